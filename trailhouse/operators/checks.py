@@ -1,0 +1,51 @@
+"""Checks that a table must pass before it is published."""
+
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from trailhouse.schemas import Schema
+
+Check = Callable[[DataFrame], None]
+
+
+class CheckFailed(ValueError):
+    """A table broke one of its rules."""
+
+
+def has_schema(schema: Schema) -> Check:
+    """The table has exactly these columns and types, in this order."""
+
+    def check(rows: DataFrame) -> None:
+        if rows.dtypes != list(schema.items()):
+            raise CheckFailed(f"expected the columns {schema}, found {dict(rows.dtypes)}")
+
+    return check
+
+
+def has_key(*columns: str) -> Check:
+    """No row has a null in ``columns``, and no two rows are equal in them."""
+
+    def check(rows: DataFrame) -> None:
+        has_null = F.array_contains(F.array(*[F.col(column).isNull() for column in columns]), True)
+        refuse_any(rows.groupBy(*columns).count().where((F.col("count") > 1) | has_null), "null or repeated key")
+
+    return check
+
+
+def one_per_key(key: str, marked: Column) -> Check:
+    """Each key has exactly one row for which ``marked`` is true."""
+
+    def check(rows: DataFrame) -> None:
+        counts = rows.groupBy(key).agg(F.count_if(marked).alias("marked"))
+        refuse_any(counts.where(F.col("marked") != 1), f"{key} without exactly one current row")
+
+    return check
+
+
+def refuse_any(offenders: DataFrame, problem: str) -> None:
+    """Raise :class:`CheckFailed`, with an example, if there are offenders."""
+    example = offenders.first()
+    if example is not None:
+        raise CheckFailed(f"{problem}: {example.asDict()}")

@@ -1,0 +1,60 @@
+"""Feeds of record files, the loop that consumes them, and the replay of a table as a feed."""
+
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from trailhouse.functions.dates import epoch_micros
+from trailhouse.schemas import Schema, ddl
+from trailhouse.sources.storage import Location
+from trailhouse.sources.tables import Batch
+
+
+@dataclass(frozen=True)
+class Feed:
+    """A folder in which Parquet files of raw records appear. Without a limit, all new files form one batch."""
+
+    folder: Location
+    files_per_batch: int | None = None
+
+    def stream(self, schema: Schema) -> DataFrame:
+        reader = self.folder.spark.readStream.schema(ddl(schema)).option("recursiveFileLookup", True)
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        return reader.parquet(self.folder.path)
+
+
+def consume(stream: DataFrame, home: Location, take: Callable[[DataFrame, Batch], None]) -> None:
+    """Pass everything that has arrived since the last call to ``take``, batch by batch, then return.
+
+    Progress is saved under ``home``. After a stop the unfinished batch comes again with the same rows and
+    number, so ``take`` must hand its :class:`Batch` to every write.
+    """
+    name = home.path.rpartition("/")[2]
+    writer = stream.writeStream.foreachBatch(lambda rows, number: take(rows, Batch(name, number)))
+    query = writer.option("checkpointLocation", (home / "checkpoint").path).trigger(availableNow=True).start()
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
+def replay(tables: Sequence[tuple[DataFrame, Feed]], deliveries: int) -> Iterator[int]:
+    """Put each table's rows into its feed in the order they landed, pausing after each of several deliveries.
+
+    This backfills a stream from history: let it catch up at every pause. Each table is written once.
+    """
+    arrival = epoch_micros(F.col("landed_at"))
+    for rows, feed in tables:
+        shares = [part / deliveries for part in range(1, deliveries)]
+        bounds = rows.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01)
+        delivery = sum(((arrival > bound).cast("int") for bound in bounds), F.lit(0))
+        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet((feed.folder / "_waiting").path)
+    for number in range(deliveries):
+        for _, feed in tables:
+            waiting = feed.folder / "_waiting" / f"delivery={number}"
+            if waiting.exists():
+                waiting.move_to(feed.folder / f"delivery-{number}")
+        yield number
