@@ -61,7 +61,7 @@ class Delivery:
     sport_categories: DataFrame | None = None
 
 
-def refresh(lake: Lake, reporting: Reporting, delivery: Delivery = Delivery(), graph_name: str = "daily") -> Run:
+def refresh(lake: Lake, reporting: Reporting, delivery: Delivery | None = None, graph_name: str = "daily") -> Run:
     """Land the delivery, bring silver up to date and rebuild the star.
 
     'sequential' runs the steps one after another; 'daily' runs the activity, gear and calendar branches side
@@ -71,7 +71,7 @@ def refresh(lake: Lake, reporting: Reporting, delivery: Delivery = Delivery(), g
     if graph_name not in GRAPHS:
         raise ValueError(f"unknown graph {graph_name!r}; choose from {sorted(GRAPHS)}")
     run = Run.begin(lake, graph_name, reporting)
-    attempt_steps(run, refresh_steps(lake, reporting, delivery))
+    attempt_steps(run, refresh_steps(lake, reporting, delivery or Delivery()))
     return run
 
 

@@ -2,40 +2,49 @@
 
 from __future__ import annotations
 
+import copy
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 class Location:
-    """A file or folder on any storage that the session can reach."""
+    """A file or folder on any storage that the session can reach. ``location / name`` is a child of it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._files = self._hadoop_path().getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.path}/{name}")
+        return self._at(f"{self.path}/{name}")
+
+    @property
+    def name(self) -> str:
+        return self.path.rpartition("/")[2]
+
+    @property
+    def parent(self) -> Location:
+        return self._at(self.path.rpartition("/")[0])
 
     @property
     def uri(self) -> str:
         """The absolute address, with its scheme."""
-        files, path = self._resolve()
-        return files.makeQualified(path).toUri().toASCIIString()
+        return self._files.makeQualified(self._hadoop_path()).toUri().toASCIIString()
 
     def exists(self) -> bool:
-        files, path = self._resolve()
-        return files.exists(path)
+        return self._files.exists(self._hadoop_path())
 
     def names(self) -> list[str]:
         """The sorted names in this folder, without hidden ones; none if the folder is missing."""
-        files, path = self._resolve()
-        names = [status.getPath().getName() for status in files.listStatus(path)] if files.exists(path) else []
+        if not self.exists():
+            return []
+        names = [status.getPath().getName() for status in self._files.listStatus(self._hadoop_path())]
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def read_text(self) -> str:
-        files, path = self._resolve()
-        stream = files.open(path)
+        stream = self._files.open(self._hadoop_path())
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -43,9 +52,8 @@ class Location:
 
     def create_text(self, text: str) -> None:
         """Create this file, which appears whole or not at all. Refuses to replace one."""
-        draft = Location(self.spark, f"{self.path.rpartition('/')[0]}/_{uuid.uuid4().hex}")
-        files, path = draft._resolve()
-        stream = files.create(path, False)
+        draft = self.parent / f"_{uuid.uuid4().hex}"
+        stream = self._files.create(draft._hadoop_path(), False)
         try:
             stream.write(text.encode())
         finally:
@@ -53,26 +61,24 @@ class Location:
         draft.move_to(self)
 
     def create_folder(self) -> None:
-        files, path = self._resolve()
-        files.mkdirs(path)
+        self._files.mkdirs(self._hadoop_path())
 
     def move_to(self, target: Location) -> None:
-        """Rename this file or folder. Refuses to replace one."""
-        files, path = self._resolve()
-        _, destination = target._resolve()
-        if not files.exists(destination.getParent()):
-            files.mkdirs(destination.getParent())
-        if files.exists(destination) or not files.rename(path, destination):
+        """Rename this file or folder into a folder that exists. Refuses to replace anything."""
+        if target.exists() or not self._files.rename(self._hadoop_path(), target._hadoop_path()):
             raise FileExistsError(f"{target.path} exists already or cannot be created")
 
     def new_temporary_folder(self, prefix: str) -> Location:
         """Make a folder with a fresh name in this one. That new folder is removed when the application ends."""
         folder = self / f"{prefix}-{uuid.uuid4().hex}"
         folder.create_folder()
-        files, path = folder._resolve()
-        files.deleteOnExit(path)
+        self._files.deleteOnExit(folder._hadoop_path())
         return folder
 
-    def _resolve(self):
-        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
-        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+    def _at(self, path: str) -> Location:
+        location = copy.copy(self)
+        location.path = path
+        return location
+
+    def _hadoop_path(self):
+        return self._path_class(self.path)

@@ -76,7 +76,7 @@ class Table:
 
     @property
     def name(self) -> str:
-        return self.location.path.rpartition("/")[2]
+        return self.location.name
 
     def version(self, number: int | None = None) -> Version:
         """The given version, by default the newest."""

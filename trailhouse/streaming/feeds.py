@@ -32,8 +32,7 @@ def consume(stream: DataFrame, home: Location, take: Callable[[DataFrame, Batch]
     Progress is saved under ``home``. After a stop the unfinished batch comes again with the same rows and
     number, so ``take`` must hand its :class:`Batch` to every write.
     """
-    name = home.path.rpartition("/")[2]
-    writer = stream.writeStream.foreachBatch(lambda rows, number: take(rows, Batch(name, number)))
+    writer = stream.writeStream.foreachBatch(lambda rows, number: take(rows, Batch(home.name, number)))
     query = writer.option("checkpointLocation", (home / "checkpoint").path).trigger(availableNow=True).start()
     try:
         query.awaitTermination()
