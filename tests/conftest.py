@@ -3,8 +3,8 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import settings
-from trailhouse.operators.skew import MIN_SLICE_ROWS_SETTING
+from tests.awkward import write_awkward_dataset, write_empty_dataset
+from tests.support import AS_IF_LARGE, settings
 from trailhouse.plans.lake import Lake
 from trailhouse.session import build_session
 
@@ -17,7 +17,7 @@ def spark():
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "6g",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -30,6 +30,21 @@ def datasets() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample(datasets) -> Path:
+    return datasets / "sf0.01"
+
+
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> Path:
+    return write_awkward_dataset(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> Path:
+    return write_empty_dataset(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
@@ -37,8 +52,7 @@ def lake(spark, tmp_path) -> Lake:
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small tables take the paths of large ones: nothing fits a broadcast, and frequent keys count as heavy."""
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_SLICE_ROWS_SETTING: "4"}):
+    with settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -9,9 +9,13 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from trailhouse.schemas import Schema
+from trailhouse.operators.skew import MIN_SLICE_ROWS_SETTING
+from trailhouse.schemas import Schema, ddl
 from trailhouse.sources.dataset import TABLES
 
+# Makes small tables take the paths of large ones: nothing fits a broadcast, and frequent keys count as heavy.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_SLICE_ROWS_SETTING: "4"}
+
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
@@ -30,8 +34,7 @@ def arrow_table(schema: Schema, rows: Iterable[dict | Sequence]) -> pa.Table:
 
 
 def frame(spark: SparkSession, schema: Schema, rows: Iterable[dict | Sequence]) -> DataFrame:
-    columns = ", ".join(f"`{column}` {kind}" for column, kind in schema.items())
-    return spark.createDataFrame(arrow_table(schema, rows), columns)
+    return spark.createDataFrame(arrow_table(schema, rows), ddl(schema))
 
 
 def run_sql(statement: str, folder: Path) -> pa.Table:
@@ -56,13 +59,6 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: DataFrame |
     assert len(left) == len(right)
 
 
-def assert_matches_sql(result: DataFrame, statement: str, folder: Path) -> None:
-    actual, expected = result.toArrow(), run_sql(statement, folder)
-    assert actual.schema.names == expected.schema.names
-    assert actual.schema.types == expected.schema.types
-    assert_same_rows(tuples(actual), tuples(expected))
-
-
 def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
