@@ -38,7 +38,8 @@ MOMENTS = [
 ]
 RUN_TIMES = [*MOMENTS[6:11], datetime(2025, 3, 9, 2, 30, 0, 250)]
 UNFIT_VALUES = ["n/a", "12,5", "3600", "-7", "12.5", "", " 1", "true", "TRUE", True, 12.5, 2**31, [1], {"a": 1}, None]
-BROKEN_TEXTS = [None, "", " \n", "[", "[] x", "[]]", "{}{}", "<html>", "null", "7", '"[]"', "[1]", "[{}, null]", "[[]]", "{}", "[]"]
+NO_JSON = [None, "", " \n", "[", "[] x", "[]]", "{}{}", "<html>"]
+BROKEN_TEXTS = [*NO_JSON, "null", "7", '"[]"', "[1]", "[{}, null]", "[[]]", "{}", "[]"]
 
 
 def write_awkward_dataset(folder: Path, seed: int = 0) -> Path:
@@ -65,7 +66,8 @@ class _Maker:
             payload = self._payload(activity_id)
             row = {field.column: payload[field.source] for field in ACTIVITY_FIELDS}
             start = self.pick([None, *[self._moment()] * 15])
-            rows.append(row | {"start_date_time": start, "athlete_id": self.pick(ATHLETES), "last_updated": self.pick(RUN_TIMES)})
+            origin = {"athlete_id": self.pick(ATHLETES), "last_updated": self.pick(RUN_TIMES)}
+            rows.append(row | origin | {"start_date_time": start})
         blank = {"athlete_id": 1, "last_updated": RUN_TIMES[0]}
         return [*rows, {"activity_id": 1000, **blank}, {"activity_id": 1001, "activity_name": "", **blank}]
 
@@ -76,7 +78,8 @@ class _Maker:
             payload = self._payload(activity_id)
             if rows and self.chance.random() < 0.4:
                 payload = self.pick(rows) | self.pick([{}, {"name": self.pick(TEXTS)}, {"commute": None}])
-            rows.append(payload | {"record_no": record_no, "athlete_id": self.pick(ATHLETES), **self._run(self.pick(RUN_TIMES))})
+            origin = {"record_no": record_no, "athlete_id": self.pick(ATHLETES)}
+            rows.append(payload | origin | self._run(self.pick(RUN_TIMES)))
         rows += [{"id": key, "record_no": key, "athlete_id": 1, **self._run(RUN_TIMES[0])} for key in (1000, 1001)]
         return self._with_copies(rows)
 
@@ -99,12 +102,14 @@ class _Maker:
     def activity_files(self) -> list[dict]:
         def content() -> str:
             ids = [7, 8, 9, "9", "009", None, "x", 2**63, -3, self.chance.randrange(100)]
-            return json.dumps([self._damaged(self._payload(self.pick(ids))) for _ in range(self.pick([1, 5]))] + self.pick([[], [{}]]), indent=2)
+            elements = [self._damaged(self._payload(self.pick(ids))) for _ in range(self.pick([1, 5]))]
+            return json.dumps(elements + self.pick([[], [{}]]), indent=2)
 
         return self._files("activities_full_history", content)
 
     def gear_files(self) -> list[dict]:
-        return self._files("gear_g1", self._gear_document) + self._files("gear_a_é/\n" + "x" * 300, self._gear_document, 100)
+        plainly_named = self._files("gear_g1", self._gear_document)
+        return plainly_named + self._files("gear_a_é/\n" + "x" * 300, self._gear_document, first_id=100)
 
     def api_responses(self) -> list[dict]:
         rows = []
@@ -116,7 +121,8 @@ class _Maker:
                 calls += [{"page_no": self.pick([None, 0, -1, 1, 2, 9, 2**31 - 1]), "body": "[{}]"}]
                 calls += [{"gear_id": self.pick([*GEARS, ""]), "body": self._gear_document()} for _ in range(3)]
                 for call in calls:
-                    fault = self.pick([{}] * 14 + [{"http_status": 429}, {"http_status": None}, {"body": self.pick(BROKEN_TEXTS)}])
+                    faults = [{"http_status": 429}, {"http_status": None}, {"body": self.pick(BROKEN_TEXTS)}]
+                    fault = self.pick([{}] * 14 + faults)
                     if self.chance.random() > 0.05:
                         rows.append({"response_no": len(rows), "http_status": 200, **run, **call, **fault})
         rows.append({"response_no": len(rows), "athlete_id": 77, "run_at": RUN_TIMES[0]})
@@ -168,8 +174,8 @@ class _Maker:
         return [("jog", "Running"), ("bécane", "Cycling"), ("misc", "Others"), ("everything", "All")]
 
     def _moment(self) -> datetime:
-        shift = timedelta(days=self.pick([0, 0, 0, 1, 2, -7, -28]), seconds=self.pick([0, 0, 1, 119, 120, 121, 240, 3600]))
-        return self.pick(MOMENTS) + shift
+        days, seconds = self.pick([0, 0, 0, 1, 2, -7, -28]), self.pick([0, 0, 1, 119, 120, 121, 240, 3600])
+        return self.pick(MOMENTS) + timedelta(days, seconds)
 
     def _run(self, snapshot_at: datetime) -> dict:
         delay = timedelta(seconds=self.pick([0, 3600, 3600.000001, 9e5, 4e7]))
@@ -177,7 +183,8 @@ class _Maker:
 
     def _payload(self, activity_id: object) -> dict:
         start = f"{self._moment():%Y-%m-%dT%H:%M:%SZ}"
-        unreal = [None, "", "2025-02-30T07:00:00Z", "2025-03-09T24:00:00Z", "2025-3-9T07:00:00Z", start[:-1], f"{start}\n"]
+        impossible = ["2025-02-30T07:00:00Z", "2025-03-09T24:00:00Z"]
+        unreal = [None, "", *impossible, "2025-3-9T07:00:00Z", start[:-1], f"{start}\n"]
         return {
             "id": activity_id,
             "external_id": self.pick(TEXTS),
@@ -200,7 +207,8 @@ class _Maker:
         }
 
     def _gear_document(self) -> str:
-        gear = {"name": self.pick(TEXTS), "primary": True, "retired": "false", "distance": self.pick(METRES[:7]), "weight": 9}
+        name, distance = self.pick(TEXTS), self.pick(METRES[:7])
+        gear = {"name": name, "primary": True, "retired": "false", "distance": distance, "weight": 9}
         return json.dumps(self._damaged(gear) | {"id": self.pick([*GEARS, "", None, 5])}, ensure_ascii=False)
 
     def _damaged(self, document: dict) -> dict:
@@ -210,7 +218,8 @@ class _Maker:
 
     def _files(self, prefix: str, make_content, first_id: int = 0) -> list[dict]:
         good = [f"{prefix}_{moment:%Y%m%d_%H%M%S}.json" for moment in RUN_TIMES]
-        bad = [f"{prefix}_20250230_070000.json", f"{good[0]}\n", good[0].upper(), "../up.json", "_hidden", "", "a (1).json"]
+        bad = [f"{prefix}_20250230_070000.json", f"{good[0]}\n", good[0].upper()]
+        bad += ["../up.json", "_hidden", "", "a (1).json"]
         return [
             {
                 "file_id": file_id,

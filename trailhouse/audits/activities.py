@@ -24,36 +24,20 @@ MIN_ACTIVITIES_FOR_MEDIAN = 10
 
 def latest_versions(records: DataFrame) -> DataFrame:
     """Each activity's latest record, with how many records it has had and in how many forms."""
-    latest = F.struct("snapshot_at", "record_no", "athlete_id", "name", "sport_type", "distance", "gear_id")
-    payload = [field.source for field in ACTIVITY_FIELDS]
-    variants = (
-        records.where(F.col("id").isNotNull())
-        .groupBy(*payload, "record_no")
-        .agg(F.max("snapshot_at").alias("snapshot_at"), F.max("athlete_id").alias("athlete_id"))
-        .groupBy(*payload)
-        .agg(F.max(latest).alias("latest"), F.min("snapshot_at").alias("first_seen_at"), F.count("*").alias("records"))
+    identified = records.where(F.col("id").isNotNull())
+    latest = latest_per_key(identified, ["id"], ["snapshot_at", "record_no"]).select(
+        "id", "record_no", "athlete_id", "snapshot_at", "name", "sport_type", "distance", "gear_id"
     )
+    sightings = identified.groupBy("id").agg(
+        F.min("snapshot_at").alias("first_seen_at"), F.count_distinct("record_no").alias("records")
+    )
+    forms = identified.select(*[field.source for field in ACTIVITY_FIELDS]).distinct()
+    variants = forms.groupBy("id").agg(F.count("*").alias("variants"))
+    # All three are partitioned by id already, so the joins shuffle nothing.
     return (
-        variants.groupBy(F.col("id").alias("activity_id"))
-        .agg(
-            F.max("latest").alias("latest"),
-            F.min("first_seen_at").alias("first_seen_at"),
-            F.sum("records").alias("records"),
-            F.count("*").alias("variants"),
-        )
-        .select(
-            "activity_id",
-            "latest.record_no",
-            "latest.athlete_id",
-            "latest.snapshot_at",
-            F.col("latest.name").alias("activity_name"),
-            "latest.sport_type",
-            F.col("latest.distance").alias("distance_m"),
-            "latest.gear_id",
-            "first_seen_at",
-            "records",
-            "variants",
-        )
+        latest.join(sightings, "id")
+        .join(variants, "id")
+        .withColumnsRenamed({"id": "activity_id", "name": "activity_name", "distance": "distance_m"})
     )
 
 
@@ -61,8 +45,9 @@ def edit_log(records: DataFrame) -> DataFrame:
     """One row per field that differs between an activity's successive snapshots, with both values."""
     editable = [*EDITABLE_TEXTS, *EDITABLE_NUMBERS]
     identified = records.where(F.col("id").isNotNull()).select("id", "snapshot_at", "record_no", *editable)
-    versions = latest_per_key(identified, ["id", "snapshot_at"], ["record_no"])
-    compared = Timeline(identified, ["id"], ["snapshot_at"]).scan(versions, old=previous(F.struct(*editable)))
+    timeline = Timeline(identified, ["id"], ["snapshot_at"])
+    versions = latest_per_key(timeline.gather(identified), ["id", "snapshot_at"], ["record_no"])
+    compared = timeline.scan(versions, old=previous(F.struct(*editable)))
     edits = F.array(*[_edit(field) for field in editable])
     return (
         compared.where(F.col("old") != F.struct(*editable))
@@ -74,7 +59,9 @@ def edit_log(records: DataFrame) -> DataFrame:
 def deleted_at_source(records: DataFrame, staged: DataFrame) -> DataFrame:
     """Staged activities that a later full history of their athlete no longer holds. Upserts never remove them."""
     checks = records.groupBy("athlete_id").agg(F.max("snapshot_at").alias("checked_at"))
-    sightings = records.groupBy("athlete_id", F.col("id").alias("activity_id")).agg(F.max("snapshot_at").alias("seen_at"))
+    sightings = records.groupBy("athlete_id", F.col("id").alias("activity_id")).agg(
+        F.max("snapshot_at").alias("seen_at")
+    )
     return (
         lookup(staged, checks, ["athlete_id"], spread_by=["activity_id"])
         .where(F.col("last_updated") < F.col("checked_at"))

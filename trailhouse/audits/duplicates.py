@@ -47,7 +47,7 @@ def recording_groups(staged: DataFrame) -> DataFrame:
 
 
 def _on_grid(staged: DataFrame) -> DataFrame:
-    usable = staged.where(F.col("start_date_time").isNotNull() & F.col("sport_type").isNotNull() & (F.col("distance_m") > 0))
+    usable = staged.dropna(subset=["start_date_time", "sport_type"]).where(F.col("distance_m") > 0)
     timed = usable.select("activity_id", *_SPORT, "distance_m", epoch_micros(F.col("start_date_time")).alias("at"))
     slot_start = F.col("at") - F.pmod("at", F.lit(MAX_START_GAP_MICROS))
     return timed.withColumns(
@@ -75,21 +75,16 @@ def _in_company(points: DataFrame) -> DataFrame:
 def _with_cells(points: DataFrame) -> DataFrame:
     """Add ``cell_id``, the cell's smallest activity id, and the ids of the up to seven occupied ``cells_ahead``."""
     cells = points.groupBy(*_CELL).agg(F.min("activity_id").alias("cell_id"))
+    slot, band, steps = F.col("slot"), F.col("band"), [(0, 0), *_CELLS_AHEAD]
     seen_from = [
-        F.struct(
-            (F.col("slot") - slots).alias("slot"),
-            (F.col("band") - bands).alias("band"),
-            F.lit((slots, bands) == (0, 0)).alias("is_own"),
-        )
-        for slots, bands in [(0, 0), *_CELLS_AHEAD]
+        F.struct((slot - slots).alias("slot"), (band - bands).alias("band"), F.lit(step).alias("step"))
+        for step, (slots, bands) in enumerate(steps)
     ]
+    own, *ahead = [F.max(F.when(F.col("step") == step, F.col("cell_id"))) for step in range(len(steps))]
     neighbourhoods = (
         cells.select(*_SPORT, "cell_id", F.inline(F.array(*seen_from)))
         .groupBy(*_CELL)
-        .agg(
-            F.max(F.when(F.col("is_own"), F.col("cell_id"))).alias("cell_id"),
-            F.collect_list(F.when(~F.col("is_own"), F.col("cell_id"))).alias("cells_ahead"),
-        )
+        .agg(own.alias("cell_id"), F.array_compact(F.array(*ahead)).alias("cells_ahead"))
         .where(F.col("cell_id").isNotNull())
     )
     return lookup(points, neighbourhoods, _CELL, spread_by=["activity_id"])
@@ -114,6 +109,6 @@ def _touching_cells(members: DataFrame) -> DataFrame:
     met = Timeline(events, ["cell_id"], ["at", "home", "activity_id"]).scan(
         events, shortest=min_before(F.col("resident_m")), longest=max_before(F.col("resident_m"))
     )
-    distance = F.col("distance_m")
-    is_linked = (distance >= MIN_DISTANCE_RATIO * F.col("shortest")) & (F.col("longest") >= MIN_DISTANCE_RATIO * distance)
+    distance, shortest, longest = F.col("distance_m"), F.col("shortest"), F.col("longest")
+    is_linked = (distance >= MIN_DISTANCE_RATIO * shortest) & (longest >= MIN_DISTANCE_RATIO * distance)
     return met.where(is_linked).select(F.col("home").alias("node"), F.col("cell_id").alias("neighbour"))

@@ -15,7 +15,8 @@ def odometer_drops(records: DataFrame) -> DataFrame:
         "gear_id", "snapshot_at", kilometres("distance").alias("distance_km")
     )
     reading = F.struct(F.col("snapshot_at").alias("previous_at"), F.col("distance_km").alias("previous_km"))
-    compared = Timeline(readings, ["gear_id"], ["snapshot_at"]).scan(readings.distinct(), earlier=previous(reading))
+    timeline = Timeline(readings, ["gear_id"], ["snapshot_at"])
+    compared = timeline.scan(timeline.thin_out_copies(readings), earlier=previous(reading))
     drops = compared.where(F.col("distance_km") < F.col("earlier.previous_km"))
 
     # Matching on the time of a value's first reading, rather than on the value, leaves no heavy join key.

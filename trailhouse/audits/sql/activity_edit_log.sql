@@ -14,4 +14,5 @@ SELECT id AS activity_id, snapshot_at AS changed_at, field_name, lag(new_text) O
        lag(new_number) OVER in_order AS old_number, new_number
 FROM fields
 WINDOW in_order AS (PARTITION BY id, field_name ORDER BY snapshot_at)
-QUALIFY row_number() OVER in_order > 1 AND (old_text IS DISTINCT FROM new_text OR old_number IS DISTINCT FROM new_number)
+QUALIFY row_number() OVER in_order > 1
+     AND (old_text IS DISTINCT FROM new_text OR old_number IS DISTINCT FROM new_number)

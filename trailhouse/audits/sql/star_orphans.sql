@@ -10,7 +10,8 @@ WITH facts AS (
     FROM facts
 )
 SELECT fact_name, dimension_name, count(one) AS fact_rows, count(one) - count(used_key) AS null_rows,
-       count(used_key) FILTER (NOT is_known) AS orphan_rows, count(DISTINCT used_key) FILTER (NOT is_known) AS orphan_keys
+       count(used_key) FILTER (NOT is_known) AS orphan_rows,
+       count(DISTINCT used_key) FILTER (NOT is_known) AS orphan_keys
 FROM (
     SELECT fact_name, unnest(['gear', 'calendar', 'snapshot']) AS dimension_name
     FROM (SELECT unnest(['activities', 'gears']) AS fact_name)

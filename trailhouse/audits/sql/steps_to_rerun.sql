@@ -11,11 +11,13 @@ WITH RECURSIVE steps AS (
     FROM steps s
     WHERE status IS DISTINCT FROM 'Succeeded' OR EXISTS (
         FROM step_dependencies d JOIN steps n ON n.graph_name = d.graph_name AND n.step_name = d.needs_step
-        WHERE d.graph_name = s.graph_name AND d.step_name = s.step_name AND n.run_id = s.run_id AND s.started_at < n.ended_at
+        WHERE d.graph_name = s.graph_name AND d.step_name = s.step_name AND n.run_id = s.run_id
+          AND s.started_at < n.ended_at
     )
     UNION
     SELECT run_id, a.graph_name, d.step_name, 'downstream', depth + 1
     FROM affected a JOIN step_dependencies d ON d.graph_name = a.graph_name AND d.needs_step = a.step_name
     WHERE depth < (SELECT count(*) FROM step_dependencies)
 )
-SELECT run_id, graph_name, step_name, arg_min(reason, depth) AS reason, min(depth) AS depth FROM affected GROUP BY 1, 2, 3
+SELECT run_id, graph_name, step_name, arg_min(reason, depth) AS reason, min(depth) AS depth
+FROM affected GROUP BY 1, 2, 3

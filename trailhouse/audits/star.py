@@ -17,7 +17,9 @@ RELATIONSHIPS = {
 }
 
 
-def check_relationships(facts: dict[str, DataFrame], dimensions: dict[str, DataFrame], unknown_keys: Table) -> DataFrame:
+def check_relationships(
+    facts: dict[str, DataFrame], dimensions: dict[str, DataFrame], unknown_keys: Table
+) -> DataFrame:
     """Count null and unknown keys for each of the six relationships, and store the unknown keys with their rows.
 
     Raises ``CheckFailed`` if a dimension's key is null or repeated. Each fact is read once, and reduced to its

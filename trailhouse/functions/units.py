@@ -4,20 +4,33 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def rounded(value: Column, decimals: int = 0) -> Column:
+    """A double rounded with decimal halves away from zero, so 1.005 gives 1.01.
+
+    Equal to ``F.round``, which goes through ``BigDecimal`` and would cost more than the rest of a scan. It is
+    needed only for the few values that lie close to a half.
+    """
+    scaled = value * 10**decimals
+    nearest = F.rint(scaled)
+    is_clear = (F.abs(scaled - nearest) < 0.499) & (F.abs(scaled) < 1e12)
+    # Adding zero turns -0.0 into 0.0.
+    return F.when(is_clear, nearest / 10**decimals + 0.0).otherwise(F.round(value, decimals))
+
+
 def kilometres(metres: str) -> Column:
     """Kilometres to two decimals, halves away from zero."""
-    return F.round(F.col(metres) / 1000, 2)
+    return rounded(F.col(metres) / 1000, 2)
 
 
 def minutes(seconds: str) -> Column:
     """Minutes to two decimals, halves away from zero."""
-    return F.round(F.col(seconds) / 60, 2)
+    return rounded(F.col(seconds) / 60, 2)
 
 
 def climb_rate(gain_m: str, seconds: str) -> Column:
     """Whole metres climbed per hour (VAM). Without a positive time the rate is 0, whatever the gain."""
     time = F.col(seconds)
-    return F.when(time.isNull() | (time <= 0), 0.0).otherwise(F.round(F.col(gain_m) / time * 3600))
+    return F.when(time.isNull() | (time <= 0), 0.0).otherwise(rounded(F.try_divide(gain_m, time) * 3600))
 
 
 def ratio_or_zero(dividend: Column, divisor: Column) -> Column:

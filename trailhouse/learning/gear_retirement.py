@@ -46,7 +46,7 @@ def _fit(gears: DataFrame) -> Column:
     """Train on ``gears`` and return the model as an expression."""
     examples = _labelled(gears).withColumn("features", array_to_vector(F.col("terms")))
     model = LogisticRegression(regParam=0.001, maxIter=25, tol=1e-3).fit(examples)
-    margin = sum((F.col("terms")[index] * weight for index, weight in enumerate(model.coefficients)), F.lit(model.intercept))
+    margin = model.intercept + sum(F.col("terms")[index] * weight for index, weight in enumerate(model.coefficients))
     return 1 / (1 + F.exp(-margin))
 
 
@@ -68,5 +68,8 @@ def _describe(gear_records: DataFrame, staged: DataFrame) -> DataFrame:
         for term in (F.lit(1.0), mileage, mileage * steepness)
     ]
     return gears.join(terrain_per_gear(staged), "gear_id", "left").select(
-        "gear_id", "is_retired", F.pmod(F.xxhash64("gear_id"), F.lit(FOLDS)).alias("fold"), F.array(*terms).alias("terms")
+        "gear_id",
+        "is_retired",
+        F.pmod(F.xxhash64("gear_id"), F.lit(FOLDS)).alias("fold"),
+        F.array(*terms).alias("terms"),
     )

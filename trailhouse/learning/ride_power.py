@@ -37,7 +37,10 @@ def learn_power(staged: DataFrame, test_from: date, models: Location) -> Learned
         return Learned(rides.withColumn("estimated_power", F.lit(None).cast("double")), {})
 
     features = _features()
-    stages = [VectorAssembler(inputCols=list(features), outputCol="features"), LinearRegression(regParam=0.01, solver="normal")]
+    stages = [
+        VectorAssembler(inputCols=list(features), outputCol="features"),
+        LinearRegression(regParam=0.01, solver="normal"),
+    ]
     model = Pipeline(stages=stages).fit(train.withColumns(features | {"label": F.least(power, F.lit(MAX_POWER_W))}))
     path = save_model(model, models)
     scored = estimate_power(rides, path)

@@ -20,7 +20,7 @@ def segment_athletes(categorized: DataFrame, profiles: Table) -> DataFrame:
     API does not offer. No pass can widen the spread, so the result is at least as tight as that grouping, and
     a segment's number keeps pointing to the sport it grew from.
     """
-    shares = [F.avg((F.col("sport_category") == category).cast("int")).alias(share) for share, category in SHARES.items()]
+    shares = [F.avg((F.col("sport_category") == name).cast("int")).alias(share) for share, name in SHARES.items()]
     athletes = materialize(categorized.groupBy("athlete_id").agg(F.count("*").alias("activities"), *shares))
 
     mix = F.array(*SHARES)

@@ -31,7 +31,8 @@ def data_role(is_labelled: Column, test_from: date) -> Column:
 
 def clipped(value: Column, low: float, high: float, missing: float) -> Column:
     """The value held within plausible bounds, so that an absurd reading cannot steer a model."""
-    return F.when(value.isNull() | F.isnan(value), missing).otherwise(F.least(F.greatest(value, F.lit(low)), F.lit(high)))
+    bounded = F.least(F.greatest(value, F.lit(low)), F.lit(high))
+    return F.when(value.isNull() | F.isnan(value), missing).otherwise(bounded)
 
 
 def save_model(model: PipelineModel, folder: Location) -> str:

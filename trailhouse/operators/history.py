@@ -16,7 +16,8 @@ def validity_intervals(snapshots: DataFrame, keys: Sequence[str], at: str, track
     """
     timeline = Timeline(snapshots, keys, [at])
     state = F.struct(*tracked)
-    compared = timeline.scan(snapshots.select(*keys, at, *tracked).distinct(), earlier_state=previous(state))
+    readings = timeline.thin_out_copies(snapshots.select(*keys, at, *tracked))
+    compared = timeline.scan(readings, earlier_state=previous(state))
     changes = compared.where(~state.eqNullSafe(F.col("earlier_state"))).drop("earlier_state")
     return timeline.scan(changes, valid_to=following(F.col(at)), earlier_versions=sum_before(F.lit(1))).select(
         *keys,
@@ -28,7 +29,9 @@ def validity_intervals(snapshots: DataFrame, keys: Sequence[str], at: str, track
     )
 
 
-def as_of_join(events: DataFrame, states: DataFrame, key: str, event_at: str, state_at: str, event_id: str) -> DataFrame:
+def as_of_join(
+    events: DataFrame, states: DataFrame, key: str, event_at: str, state_at: str, event_id: str
+) -> DataFrame:
     """Give every event the columns of its key's latest state at or before it, or nulls if there is none.
 
     Both tables are put on one timeline, so no event is ever paired with more than one state. States that
@@ -41,7 +44,7 @@ def as_of_join(events: DataFrame, states: DataFrame, key: str, event_at: str, st
 
     # A state has no event id, and so sorts before the events of the same instant.
     timeline = Timeline(asking.unionByName(telling, allowMissingColumns=True), [key], ["_at", event_id])
-    merged = asking.unionByName(telling.distinct(), allowMissingColumns=True)
+    merged = asking.unionByName(timeline.thin_out_copies(telling), allowMissingColumns=True)
     matched = (
         timeline.scan(merged, _found=previous(F.col("_state")))
         .where(F.col("_state").isNull())

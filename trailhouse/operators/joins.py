@@ -6,25 +6,29 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailhouse.operators.skew import fan_out, find_cuts, key_hash
+from trailhouse.operators.skew import fan_out, find_heavy_keys, key_hash
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], spread_by: Sequence[str], like: DataFrame | None = None
+) -> DataFrame:
     """Left-join ``rows`` to ``table``, which has one row per key.
 
     ``table`` is broadcast if it passes :func:`fits_broadcast`. Otherwise both sides are shuffled, and the rows
     of each heavy key are salted by ``spread_by``, the columns that tell them apart. Only the table's rows
-    for those few keys are copied.
+    for those few keys are copied. Leave ``spread_by`` empty if the number of rows per key is bounded.
+
+    Heavy keys are found in a sample of ``rows``, or of ``like`` if that has the same keys and is cheaper to read.
     """
     on = list(on)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, "left")
-    heavy = sorted({cut.key_hash for cut in find_cuts(rows, on)})
-    if not heavy or not spread_by:
+    heavy = find_heavy_keys(rows if like is None else like, on) if spread_by else None
+    if heavy is None:
         return rows.join(table, on, "left")
 
     salts = fan_out(rows.sparkSession)
-    is_heavy = key_hash(on).isin(heavy)
+    is_heavy = key_hash(on).isin(heavy.hashes)
     salt = F.when(is_heavy, F.pmod(F.hash(*spread_by), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_heavy, salts - 1).otherwise(0)))
     # Equal keys hash alike only if their types are the same.

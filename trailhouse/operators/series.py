@@ -17,8 +17,9 @@ def range_sums(
 ) -> DataFrame:
     """Per ``range_id``, the sums of ``figures`` over its key's points with ``start <= position < stop``.
 
-    ``points`` has a ``position``; ``ranges`` has ``start`` and ``stop``. Empty ranges give no row. Each range
-    is the difference of two running sums, so the work is points plus ranges, never their product.
+    ``points`` has a ``position``; ``ranges`` has ``start`` and ``stop``. Ranges that share an id are added up,
+    and empty ones give no row. Each range is the difference of two running sums, so the work is points plus
+    ranges, never their product.
     """
     ends = F.array(
         F.struct(F.col("start").alias("position"), F.lit(-1).alias("sign")),

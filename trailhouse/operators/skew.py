@@ -18,11 +18,17 @@ _SLICES_PER_PARTITION = 4
 _SAMPLED_PER_SLICE = 32
 
 
-class Cut(NamedTuple):
-    """Where a slice of a heavy key ends: the key's hash, and the :func:`place` of a row as JSON."""
+class HeavyKeys(NamedTuple):
+    """The heavy keys of a table and where to cut them. There are at most ``2 * MAX_SLICES`` cuts in all.
 
-    key_hash: int
-    place: str
+    ``cuts`` has one row per heavy key: its ``_key_hash`` and the sorted array of its ``_cuts``.
+    ``has_heavy_ties`` tells that more than a slice of rows are equal in key and order, so no cut parts them.
+    """
+
+    hashes: list[int]
+    cuts: DataFrame
+    most_cuts: int
+    has_heavy_ties: bool
 
 
 def key_hash(keys: Sequence[str]) -> Column:
@@ -30,32 +36,38 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys)
 
 
-def place(keys: Sequence[str], order: Sequence[str]) -> Column:
-    """A sortable position that follows ``order`` within each key."""
-    return F.struct(key_hash(keys).alias("key_hash"), *order)
-
-
 def fan_out(spark: SparkSession) -> int:
     """Into how many slices the whole of a table is cut at most."""
     return min(MAX_SLICES, _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> list[Cut]:
-    """Cuts that divide each heavy key into slices of about equal size.
-
-    There are at most ``2 * MAX_SLICES`` of them, and none for a key that fits in one slice.
-    """
+def find_heavy_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> HeavyKeys | None:
+    """Cut each heavy key along ``order`` into slices of about equal size; None if every key fits in one slice."""
     spark = rows.sparkSession
     total = rows.count()
     slices = min(fan_out(spark), total // int(spark.conf.get(MIN_SLICE_ROWS_SETTING, _DEFAULT_MIN_SLICE_ROWS)))
     if slices < 2:
-        return []
+        return None
+
     stride = min(_SAMPLED_PER_SLICE, total // slices)
-    cuts = (
-        rows.select(place(keys, order).alias("place"))
+    place = F.struct(*order) if order else F.lit(0)
+    per_key = (
+        rows.select(key_hash(keys).alias("_key_hash"), place.alias("place"))
         .sample(stride * slices / total, seed=0)
-        .withColumn("number", F.row_number().over(Window.partitionBy("place.key_hash").orderBy("place")))
+        .withColumn("number", F.row_number().over(Window.partitionBy("_key_hash").orderBy("place")))
         .where(F.col("number") % stride == 0)
-        .select("place.key_hash", F.to_json("place", {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}))
+        .limit(2 * slices)
+        .groupBy("_key_hash")
+        .agg(F.sort_array(F.collect_list("place")).alias("_cuts"), F.count("*").alias("cut_count"))
+        .withColumn("is_tied", F.size(F.array_distinct("_cuts")) < F.col("cut_count"))
+    )
+    # Fixed once, so that every branch of a plan and every retried task cuts at the same places.
+    found = per_key.toArrow()
+    if not found.num_rows:
+        return None
+    return HeavyKeys(
+        hashes=found["_key_hash"].to_pylist(),
+        cuts=spark.createDataFrame(found, per_key.schema).select("_key_hash", "_cuts"),
+        most_cuts=max(found["cut_count"].to_pylist()),
+        has_heavy_ties=any(found["is_tied"].to_pylist()),
     )
-    return [Cut(*row) for row in cuts.take(2 * slices)]

@@ -10,9 +10,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from trailhouse.operators.skew import find_cuts, key_hash, place
+from trailhouse.operators.skew import find_heavy_keys, key_hash
 
 Aggregate = Callable[[Column], Column]
 Merge = Callable[[Column, Column], Column]
@@ -71,61 +70,65 @@ def overall(aggregate: Aggregate, value: Column) -> Carry:
 class Timeline:
     """The rows of each key in ascending ``order``, nulls first.
 
-    ``like`` is read once to see where heavy keys should be cut. It only has to be distributed roughly as the
+    ``like`` is sampled to see where heavy keys should be cut. It only has to be distributed roughly as the
     rows that are scanned later, so pass the cheapest such table, for instance before deduplication.
     """
 
     def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self.keys = list(keys)
         self.order = list(order)
-        self._cuts = find_cuts(like, keys, order)
+        self._heavy = find_heavy_keys(like, keys, order)
 
     def scan(self, rows: DataFrame, **carries: Carry) -> DataFrame:
         """Add one column per carry. Rows of a key that are equal in ``order`` come in no fixed order."""
-        sliced = rows.withColumns({f"_value_{name}": carry.value for name, carry in carries.items()})
-        if self._cuts:
-            sliced = self._with_other_slices(sliced.withColumn("_slice", self._slice_number(rows)), carries)
+        valued = rows.withColumns({f"_value_{name}": carry.value for name, carry in carries.items()})
+        if self._heavy:
+            valued = self._with_other_slices(self._with_slice(valued), carries)
             window = Window.partitionBy(*self.keys, "_slice").orderBy(*self.order)
         else:
-            sliced = sliced.withColumns({f"_across_{name}": F.lit(None) for name in carries})
+            valued = valued.withColumns({f"_across_{name}": F.lit(None) for name in carries})
             window = Window.partitionBy(*self.keys).orderBy(*self.order)
         within = {f"_within_{name}": carry.over(F.col(f"_value_{name}"), window) for name, carry in carries.items()}
         merged = [
             carry.merge(F.col(f"_within_{name}"), F.col(f"_across_{name}")).alias(name)
             for name, carry in carries.items()
         ]
-        return sliced.withColumns(within).select(*rows.columns, *merged)
-
-    def _is_heavy(self) -> Column:
-        return key_hash(self.keys).isin(sorted({cut.key_hash for cut in self._cuts}))
-
-    def _slice_number(self, rows: DataFrame) -> Column:
-        """How many cuts lie before the row, by binary search in a constant array."""
-        position = place(self.keys, self.order)
-        listed = F.lit(f"[{','.join(cut.place for cut in self._cuts)}]")
-        cuts = F.sort_array(F.from_json(listed, ArrayType(rows.select(position).schema[0].dataType)))
-        steps = F.lit([1 << bit for bit in reversed(range(len(self._cuts).bit_length()))])
-
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(F.get(cuts, passed + step - 1) < position, passed + step).otherwise(passed)
-
-        return F.when(self._is_heavy(), F.aggregate(steps, F.lit(0), advance)).otherwise(0)
+        return valued.withColumns(within).select(*rows.columns, *merged)
+
+    def thin_out_copies(self, rows: DataFrame) -> DataFrame:
+        """For a scan whose result copies do not change: remove them only if they would overload a slice."""
+        return rows.distinct() if self._heavy and self._heavy.has_heavy_ties else rows
+
+    def gather(self, rows: DataFrame) -> DataFrame:
+        """Bring each key's rows together if no key is heavy, so that a step before the scan shares its shuffle."""
+        return rows if self._heavy else rows.repartition(*self.keys)
+
+    def _with_slice(self, rows: DataFrame) -> DataFrame:
+        """Add ``_slice``: how many of its key's cuts lie before the row."""
+        placed = rows.withColumns({"_key_hash": key_hash(self.keys), "_place": F.struct(*self.order)})
+        sliced = placed.join(F.broadcast(self._heavy.cuts), "_key_hash", "left").withColumn("_slice", F.lit(0))
+        # A binary search, one projection per step: a lambda function would take the stage out of code generation.
+        for bit in reversed(range(self._heavy.most_cuts.bit_length())):
+            farther = F.col("_slice") + 2**bit
+            is_passed = F.get("_cuts", farther - 1) < F.col("_place")
+            sliced = sliced.withColumn("_slice", F.when(is_passed, farther).otherwise(F.col("_slice")))
+        return sliced
 
     def _with_other_slices(self, sliced: DataFrame, carries: dict[str, Carry]) -> DataFrame:
-        position = F.struct(*self.order)
         slice_id = F.struct(*self.keys, "_slice").alias("_slice_id")
         window = Window.partitionBy(*self.keys).orderBy("_slice")
-        across = (
-            sliced.where(self._is_heavy())
+        summaries = [
+            carry.summary(F.col(f"_value_{name}"), F.col("_place")).alias(name) for name, carry in carries.items()
+        ]
+        across = [carry.over(F.col(name), window).alias(f"_across_{name}") for name, carry in carries.items()]
+        per_slice = (
+            sliced.where(key_hash(self.keys).isin(self._heavy.hashes))
             .groupBy(*self.keys, "_slice")
-            .agg(*[carry.summary(F.col(f"_value_{name}"), position).alias(name) for name, carry in carries.items()])
-            .select(
-                slice_id,
-                *[carry.over(F.col(name), window).alias(f"_across_{name}") for name, carry in carries.items()],
-            )
+            .agg(*summaries)
+            .select(slice_id, *across)
         )
         # One row per slice of a heavy key: at most two per cut, and the number of cuts has a fixed bound.
-        return sliced.select("*", slice_id).join(F.broadcast(across), "_slice_id", "left")
+        return sliced.select("*", slice_id).join(F.broadcast(per_slice), "_slice_id", "left")
 
 
 def _aggregated(value: Column, aggregate: Aggregate, frame: Callable[[WindowSpec], WindowSpec], merge: Merge) -> Carry:

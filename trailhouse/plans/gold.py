@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from trailhouse import schemas
 from trailhouse.functions import dates
-from trailhouse.functions.units import climb_rate, kilometres, minutes
+from trailhouse.functions.units import climb_rate, kilometres, minutes, rounded
 from trailhouse.operators.checks import has_key, has_schema, one_per_key, refuse_any
 from trailhouse.operators.joins import union_all
 from trailhouse.operators.ranking import flag_latest
@@ -25,6 +25,15 @@ log = logging.getLogger(__name__)
 CURRENT = "Current"
 HISTORICAL = "Historical"
 
+# The date patterns in which the calendar's labels are written.
+_CALENDAR_LABELS = {
+    "month_name": "MMMM",
+    "quarter": "QQQ",
+    "quarter_year": "QQQ yy",
+    "month_year": "MMM yy",
+    "day_name": "EEEE",
+}
+
 
 def with_figures(staged: DataFrame) -> DataFrame:
     """Add an activity's date and its figures in report units. ``elevation_gain_m`` becomes whole metres."""
@@ -34,7 +43,7 @@ def with_figures(staged: DataFrame) -> DataFrame:
             "distance_km": kilometres("distance_m"),
             "moving_time_min": minutes("moving_time_s"),
             "vam_mh": climb_rate("elevation_gain_m", "moving_time_s"),
-            "elevation_gain_m": F.round("elevation_gain_m"),
+            "elevation_gain_m": rounded(F.col("elevation_gain_m")),
         }
     )
 
@@ -46,7 +55,7 @@ def with_activity_snapshot(activities: DataFrame, reporting_month: int) -> DataF
     """
     month = dates.month_key("activity_date")
     tagged = _with_snapshot(activities, month, is_current=month >= reporting_month)
-    row_key = F.format_string("%d-%s", "activity_id", F.coalesce("snapshot_id", "snapshot_type"))
+    row_key = F.concat_ws("-", "activity_id", F.coalesce("snapshot_id", "snapshot_type"))
     return tagged.withColumn("snapshot_activity_key", row_key)
 
 
@@ -80,8 +89,6 @@ def calendar_dimension(spark: SparkSession, reporting: Reporting) -> DataFrame:
     days = spark.range(length, numPartitions=1).select(
         F.date_add(F.lit(reporting.first_day), F.col("id").cast("int")).alias("date")
     )
-    # How each label is written.
-    patterns = {"month_name": "MMMM", "quarter": "QQQ", "quarter_year": "QQQ yy", "month_year": "MMM yy", "day_name": "EEEE"}
     numbers = {
         "year": F.year,
         "quarter_key": dates.quarter_key,
@@ -93,7 +100,7 @@ def calendar_dimension(spark: SparkSession, reporting: Reporting) -> DataFrame:
     }
     return (
         days.withColumns({column: number("date") for column, number in numbers.items()})
-        .withColumns({column: F.date_format("date", pattern) for column, pattern in patterns.items()})
+        .withColumns({column: F.date_format("date", pattern) for column, pattern in _CALENDAR_LABELS.items()})
         .withColumns(
             {
                 "week_year": dates.week_label(F.col("week_key")),

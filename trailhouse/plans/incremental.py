@@ -21,11 +21,12 @@ def apply_records(lake: Lake, records: DataFrame, categories: DataFrame, reporti
     compared = silver_activities.compare_with_stored(lake, records)
     new_month = month_key("offered.start_date_time")
     old_month = F.when(F.col("stored").isNull(), new_month).otherwise(month_key("stored.start_date_time"))
-    changed = materialize(
-        compared.where(F.col("action").isin(*silver_activities.CHANGING_ACTIONS)).select(
-            "offered.*", F.array_distinct(F.array(old_month, new_month)).alias("months")
+    accepted = materialize(
+        compared.where(F.col("action").isin(*silver_activities.CHANGING_ACTIONS, "unchanged")).select(
+            "offered.*", "action", F.array_distinct(F.array(old_month, new_month)).alias("months")
         )
     )
+    changed = accepted.where(F.col("action") != "unchanged")
     touches = changed.select(F.explode("months").alias("snapshot_month_key"))
     months = [row.snapshot_month_key for row in touches.distinct().collect()]
 
@@ -36,7 +37,8 @@ def apply_records(lake: Lake, records: DataFrame, categories: DataFrame, reporti
         rebuilt = gold.activity_fact(changed, categories, reporting_month).unionByName(kept)
         lake.fct_activities.replace_partitions(rebuilt, months)
         _follow_with_snapshot_dimension(lake)
-    silver_activities.merge_activity_records(lake, records)
+    silver_activities.set_aside_records_without_id(lake, records)
+    lake.stg_activities.upsert(accepted.select(*silver_activities.STORED_SCHEMA))
     return _month_report(before, lake.fct_activities.read(), touches)
 
 
@@ -46,7 +48,8 @@ def roll_over(lake: Lake, from_month: int, to_month: int) -> DataFrame:
     Only the months between the two are read and rewritten.
     """
     month = F.col("snapshot_month_key")
-    between = lake.fct_activities.read().where((month >= min(from_month, to_month)) & (month < max(from_month, to_month)))
+    earlier, later = sorted((from_month, to_month))
+    between = lake.fct_activities.read().where((month >= earlier) & (month < later))
     old_keys = {"old_snapshot_id": F.col("snapshot_id"), "old_activity_key": F.col("snapshot_activity_key")}
     retagged = gold.with_activity_snapshot(between.withColumns(old_keys), to_month)
     # The type depends on the month alone, so a month changes whole or not at all.
@@ -56,7 +59,8 @@ def roll_over(lake: Lake, from_month: int, to_month: int) -> DataFrame:
         lake.fct_activities.replace_partitions(moved.select(*FCT_ACTIVITIES), months)
     _follow_with_snapshot_dimension(lake)
     if lake.dim_calendar.exists():
-        lake.dim_calendar.publish(lake.dim_calendar.read().withColumn("is_current_month", F.col("month_key") == to_month))
+        calendar = lake.dim_calendar.read()
+        lake.dim_calendar.publish(calendar.withColumn("is_current_month", F.col("month_key") == to_month))
     return moved.select(
         "activity_id",
         "old_snapshot_id",

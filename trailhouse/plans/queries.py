@@ -15,6 +15,7 @@ from trailhouse.plans.run_log import Run
 from trailhouse.plans.silver_gears import readings_of_records
 from trailhouse.plans.sports import with_sport_category
 from trailhouse.reporting import Reporting
+from trailhouse.session import concurrently
 from trailhouse.sources import documents
 from trailhouse.sources.dataset import Dataset
 from trailhouse.sources.raw_files import read_files, write_files
@@ -150,8 +151,8 @@ def gold_gear_fact(spark: SparkSession, folder: str) -> DataFrame:
 def gold_snapshot_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """Publish both facts, and then the dimension of their snapshots."""
     data, lake = _open(spark, folder)
-    _publish_activity_fact(data, lake, data.reporting.month)
-    _publish_gear_fact(data, lake)
+    month = data.reporting.month
+    concurrently(spark, lambda: _publish_activity_fact(data, lake, month), lambda: _publish_gear_fact(data, lake))
     gold.publish_snapshot_dimension(lake)
     return lake.dim_snapshot.read()
 
@@ -220,8 +221,9 @@ def refresh_resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
         return lake.stg_gears.publish(states, checks=[stop])["rows"]
 
     steps = refresh.refresh_steps(lake, data.reporting, _delivery(data, "activity_snapshots", "gear_snapshots"))
+    run = Run.begin(lake, "sequential", data.reporting)
     try:
-        refresh.attempt_steps(Run.begin(lake, "sequential", data.reporting), {**steps, "silver_gears": write_gears_then_stop})
+        refresh.attempt_steps(run, {**steps, "silver_gears": write_gears_then_stop})
     except refresh.RefreshFailed as failure:
         if not isinstance(failure.__cause__, InterruptedError):
             raise

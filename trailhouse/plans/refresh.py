@@ -5,6 +5,7 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 from itertools import pairwise
 
 from pyspark import inheritable_thread_target
@@ -21,6 +22,7 @@ from trailhouse.plans.run_log import Run
 from trailhouse.plans.sports import default_categories
 from trailhouse.reporting import Reporting
 from trailhouse.schemas import DIM_GEARS, STEP_DEPENDENCIES, STG_GEARS
+from trailhouse.session import concurrently
 from trailhouse.sources.raw_files import write_files
 from trailhouse.sources.tables import Batch, rows_of
 
@@ -28,7 +30,15 @@ log = logging.getLogger(__name__)
 
 Steps = Mapping[str, Callable[[], int]]
 
-STEP_NAMES = ("bronze", "silver_activities", "gold_activities", "silver_gears", "gold_gears", "dim_snapshot", "dim_calendar")
+STEP_NAMES = (
+    "bronze",
+    "silver_activities",
+    "gold_activities",
+    "silver_gears",
+    "gold_gears",
+    "dim_snapshot",
+    "dim_calendar",
+)
 
 # For each way of running a refresh, the steps that each step waits for.
 GRAPHS: dict[str, dict[str, tuple[str, ...]]] = {
@@ -143,8 +153,8 @@ def table_counts(lake: Lake) -> DataFrame:
         lake.dim_snapshot,
         lake.dim_calendar,
     )
-    counts = [table.read().select(F.lit(table.name).alias("table_name"), F.count("*").alias("row_count")) for table in tables]
-    return union_all(counts)
+    row_count = F.count("*").alias("row_count")
+    return union_all([table.read().select(F.lit(table.name).alias("table_name"), row_count) for table in tables])
 
 
 def snapshot_totals(lake: Lake) -> DataFrame:
@@ -182,22 +192,23 @@ def _now() -> datetime:
 
 def _land(lake: Lake, delivery: Delivery) -> int:
     """Returns the number of files and records landed."""
-    landed = 0
     if delivery.sport_categories is not None:
         lake.sport_categories.publish(delivery.sport_categories)
-    if delivery.api_responses is not None:
-        runs = bronze.land_activity_pages(delivery.api_responses, lake.raw_activities)
-        calls = bronze.land_gear_calls(delivery.api_responses, lake.raw_gears)
-        landed += runs.select("file_name").union(calls.select("file_name")).dropna().count()
-    if delivery.activity_files is not None:
-        landed += write_files(delivery.activity_files, lake.raw_activities)
-    if delivery.gear_files is not None:
-        landed += write_files(delivery.gear_files, lake.raw_gears)
-    if delivery.activity_snapshots is not None:
-        landed += bronze.land_records(delivery.activity_snapshots, lake.activity_records, ["record_no"])
-    if delivery.gear_snapshots is not None:
-        landed += bronze.land_records(delivery.gear_snapshots, lake.gear_records, ["gear_id", "snapshot_at"])
-    return landed
+    landings = [
+        (_land_responses, delivery.api_responses, lake),
+        (write_files, delivery.activity_files, lake.raw_activities),
+        (write_files, delivery.gear_files, lake.raw_gears),
+        (bronze.land_records, delivery.activity_snapshots, lake.activity_records, ["record_no"]),
+        (bronze.land_records, delivery.gear_snapshots, lake.gear_records, ["gear_id", "snapshot_at"]),
+    ]
+    delivered = [partial(land, rows, *target) for land, rows, *target in landings if rows is not None]
+    return sum(concurrently(lake.spark, *delivered))
+
+
+def _land_responses(responses: DataFrame, lake: Lake) -> int:
+    runs = bronze.land_activity_pages(responses, lake.raw_activities)
+    calls = bronze.land_gear_calls(responses, lake.raw_gears)
+    return runs.select("file_name").union(calls.select("file_name")).dropna().count()
 
 
 def _load_activities(lake: Lake) -> int:
@@ -227,9 +238,14 @@ def _load_gears(lake: Lake) -> int:
 
 def _publish_activities(lake: Lake, reporting: Reporting) -> int:
     categories = lake.sport_categories.read() if lake.sport_categories.exists() else default_categories(lake.spark)
-    return gold.publish_activity_fact(lake, silver_activities.read_activities(lake), categories, reporting.month)["rows"]
+    staged = silver_activities.read_activities(lake)
+    return gold.publish_activity_fact(lake, staged, categories, reporting.month)["rows"]
 
 
 def _publish_gears(lake: Lake) -> int:
-    gold.publish_gear_dimension(lake, lake.stg_gear_descriptions.read(if_missing=DIM_GEARS))
-    return gold.publish_gear_fact(lake, lake.stg_gears.read(if_missing=STG_GEARS))["rows"]
+    figures, _ = concurrently(
+        lake.spark,
+        lambda: gold.publish_gear_fact(lake, lake.stg_gears.read(if_missing=STG_GEARS)),
+        lambda: gold.publish_gear_dimension(lake, lake.stg_gear_descriptions.read(if_missing=DIM_GEARS)),
+    )
+    return figures["rows"]

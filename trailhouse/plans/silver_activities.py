@@ -14,6 +14,7 @@ from trailhouse.operators.checks import has_key, has_schema
 from trailhouse.operators.ranking import latest_per_key
 from trailhouse.plans.lake import Lake, newest_versions
 from trailhouse.schemas import ACTIVITY_FIELDS, RAW_FILES, STG_ACTIVITIES
+from trailhouse.session import concurrently
 from trailhouse.sources import documents
 from trailhouse.sources.raw_files import read_files
 from trailhouse.sources.scratch import materialize
@@ -52,18 +53,22 @@ def load_activity_files(lake: Lake) -> Figures:
     The files are parsed once. Unusable files and elements without an id go to quarantine with a reason.
     """
     parsed = materialize(documents.parse_activity_files(read_files(lake.raw_activities)).hint("rebalance"))
-    unusable = lake.unusable_activity_files.publish(parsed.where(F.col("reason").isNotNull()).select(*RAW_FILES, "reason"))
-    without_id = lake.elements_without_id.publish(
-        parsed.where(F.col("element_no").isNotNull() & F.col("activity_id").isNull()).select(
-            *RAW_FILES, "element_no", F.lit("no_id").alias("reason")
-        )
+    unusable = parsed.dropna(subset="reason").select(*RAW_FILES, "reason")
+    without_id = parsed.where(F.col("element_no").isNotNull() & F.col("activity_id").isNull()).select(
+        *RAW_FILES, "element_no", F.lit("no_id").alias("reason")
     )
-    identified = parsed.where(F.col("activity_id").isNotNull()).withColumnsRenamed(
+    identified = parsed.dropna(subset="activity_id").withColumnsRenamed(
         {"snapshot_at": "last_updated", "file_id": "sequence_no"}
     )
     newest = latest_per_key(identified, ["activity_id"], ["last_updated", "sequence_no", "element_no", "athlete_id"])
-    stored = lake.stg_activities.merge(newest.select(*STORED_SCHEMA), [has_schema(STORED_SCHEMA), has_key("activity_id")])
-    return stored | {"unusable_files": unusable["rows"], "without_id": without_id["rows"]}
+    checks = [has_schema(STORED_SCHEMA), has_key("activity_id")]
+    stored, files_set_aside, elements_set_aside = concurrently(
+        lake.spark,
+        lambda: lake.stg_activities.merge(newest.select(*STORED_SCHEMA), checks),
+        lambda: lake.unusable_activity_files.publish(unusable),
+        lambda: lake.elements_without_id.publish(without_id),
+    )
+    return stored | {"unusable_files": files_set_aside["rows"], "without_id": elements_set_aside["rows"]}
 
 
 def merge_activity_records(lake: Lake, records: DataFrame, batch: Batch | None = None) -> Figures:

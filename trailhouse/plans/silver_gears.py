@@ -16,6 +16,7 @@ from trailhouse.operators.joins import flag_members
 from trailhouse.operators.ranking import earliest_per_key, latest_per_key
 from trailhouse.plans.lake import Lake
 from trailhouse.schemas import DIM_GEARS, GEAR_FIELDS, RAW_FILES, STG_GEARS
+from trailhouse.session import concurrently
 from trailhouse.sources import documents
 from trailhouse.sources.raw_files import read_files
 from trailhouse.sources.scratch import materialize
@@ -66,8 +67,12 @@ def latest_descriptions(readings: DataFrame) -> DataFrame:
 
 def rebuild_gears(lake: Lake, readings: DataFrame) -> Figures:
     """Replace the silver wear states and descriptions; the figures count the states."""
-    lake.stg_gear_descriptions.publish(latest_descriptions(readings))
-    return lake.stg_gears.publish(wear_states(readings), [has_schema(STG_GEARS)])
+    figures, _ = concurrently(
+        lake.spark,
+        lambda: lake.stg_gears.publish(wear_states(readings), [has_schema(STG_GEARS)]),
+        lambda: lake.stg_gear_descriptions.publish(latest_descriptions(readings)),
+    )
+    return figures
 
 
 def rebuild_gears_from_files(lake: Lake) -> Figures | None:

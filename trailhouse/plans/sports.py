@@ -32,7 +32,10 @@ def with_sport_category(activities: DataFrame, categories: DataFrame) -> DataFra
     others = [column for column in activities.columns if column != "sport_type"]
     spread_by = ["activity_id"] if "activity_id" in others else others
     return lookup(activities, categories, ["sport_type"], spread_by).withColumns(
-        {"is_listed": F.col("sport_category").isNotNull(), "sport_category": F.coalesce("sport_category", F.lit(OTHERS))}
+        {
+            "is_listed": F.col("sport_category").isNotNull(),
+            "sport_category": F.coalesce("sport_category", F.lit(OTHERS)),
+        }
     )
 
 

@@ -48,7 +48,8 @@ QUALIFY row_number() OVER (PARTITION BY id ORDER BY snapshot_at DESC, record_no
 
 CREATE VIEW merged_activities AS
 SELECT * EXCLUDE (is_record)
-FROM (SELECT *, true AS is_record FROM latest_records UNION ALL BY NAME SELECT *, false AS is_record FROM staged_activities)
+FROM (SELECT *, true AS is_record FROM latest_records UNION ALL BY NAME SELECT *, false AS is_record
+     FROM staged_activities)
 QUALIFY row_number() OVER (PARTITION BY activity_id ORDER BY last_updated DESC, is_record DESC) = 1;
 
 CREATE VIEW changed_records AS
@@ -66,7 +67,8 @@ SELECT *,
             WHEN document IS NULL THEN 'bad_json'
             WHEN json_type(document) <> CASE kind WHEN 'gear' THEN 'OBJECT' ELSE 'ARRAY' END THEN 'wrong_shape'
             WHEN kind = 'activity' AND NOT list_has_all(['OBJECT'], json_type(document, '$[*]')) THEN 'wrong_shape'
-            WHEN kind = 'gear' AND (json_type(document, '$.id') IS DISTINCT FROM 'VARCHAR' OR (document ->> '$.id') = '')
+            WHEN kind = 'gear' AND (json_type(document,
+                 '$.id') IS DISTINCT FROM 'VARCHAR' OR (document ->> '$.id') = '')
                 THEN 'no_id'
        END AS reason
 FROM (
@@ -92,7 +94,8 @@ SELECT * EXCLUDE (item),
        CASE WHEN value_type = 'string' THEN raw END AS as_text,
        CASE WHEN regexp_full_match(raw, '-?\d+') THEN try_cast(raw AS BIGINT) END AS as_long,
        try_cast(as_long AS INT) AS as_int,
-       CASE WHEN value_type = 'number' OR regexp_full_match(raw, '-?\d+(\.\d+)?') THEN try_cast(raw AS DOUBLE) END AS as_double,
+       CASE WHEN value_type = 'number' OR regexp_full_match(raw, '-?\d+(\.\d+)?')
+            THEN try_cast(raw AS DOUBLE) END AS as_double,
        CASE raw WHEN 'true' THEN true WHEN 'false' THEN false END AS as_flag,
        CASE WHEN strftime(try_strptime(as_text, '%Y-%m-%dT%H:%M:%SZ'), '%Y-%m-%dT%H:%M:%SZ') = as_text
             THEN try_strptime(as_text, '%Y-%m-%dT%H:%M:%SZ') END AS as_time

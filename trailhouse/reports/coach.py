@@ -1,6 +1,6 @@
 """The data behind the coaching assistant: everyday sport words and bulk answers to requests."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailhouse.functions.sums import ReversibleSum
@@ -29,8 +29,9 @@ def activities_for_word(categorized: DataFrame, terms: DataFrame, word: str) ->
 def answer_requests(requests: DataFrame, terms: DataFrame, categorized: DataFrame) -> DataFrame:
     """Per request, the number, distance and time of the athlete's activities that pass its filters.
 
-    A busy account has many requests and many activities, so the two are never joined. Each combination of
-    athlete, sport filter and real-only filter is a series of days, and a request is a range of one series.
+    A busy account has many requests and many activities, so the two are never joined. Each athlete has a series
+    of days per sport category and one for all sports, and a request is a range of one series. Virtual rides
+    also stand, with weight -1, in series of their own, which a request for real outings adds.
     """
     term = F.coalesce(folded("term"), F.lit(""))
     is_open = F.col("term") == ""
@@ -42,19 +43,20 @@ def answer_requests(requests: DataFrame, terms: DataFrame, categorized: DataFram
         "request_id",
         "athlete_id",
         F.when(~is_open, F.col("sport_category")).alias("only_category"),
-        F.col("real_only").eqNullSafe(True).alias("only_real"),
+        _weights(F.col("real_only")).alias("weight"),
         F.coalesce(first_day, F.when(last_day.isNull(), _UNDATED).otherwise(_UNDATED + 1)).alias("start"),
         F.coalesce(last_day + 1, F.lit(_NO_END)).alias("stop"),
     )
 
     distance, time = ReversibleSum("distance_km"), ReversibleSum("moving_time_min")
     figures = {"activities": F.lit(1), **distance.parts(F.col("distance_km")), **time.parts(F.col("moving_time_min"))}
-    series = ["athlete_id", "only_category", "only_real"]
+    series = ["athlete_id", "only_category", "weight"]
     points = (
         with_figures(categorized)
-        .withColumns(figures | {"position": F.coalesce(F.unix_date("activity_date"), F.lit(_UNDATED))})
+        .withColumn("position", F.coalesce(F.unix_date("activity_date"), F.lit(_UNDATED)))
         .withColumn("only_category", F.explode(F.array("sport_category", F.lit(None))))
-        .withColumn("only_real", F.explode(F.array_distinct(F.array(F.lit(False), is_real(F.col("sport_type"))))))
+        .withColumn("weight", _weights(~is_real(F.col("sport_type"))))
+        .withColumns({name: figure * F.col("weight") for name, figure in figures.items()})
     )
     return resolved.join(range_sums(points, ranges, series, "request_id", list(figures)), "request_id", "left").select(
         "request_id",
@@ -64,3 +66,8 @@ def answer_requests(requests: DataFrame, terms: DataFrame, categorized: DataFram
         distance.value,
         time.value,
     )
+
+
+def _weights(subtracts: Column) -> Column:
+    """One row with weight 1, and where ``subtracts`` is true a second with weight -1."""
+    return F.explode(F.when(subtracts, F.lit([1, -1])).otherwise(F.lit([1])))

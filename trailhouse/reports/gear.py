@@ -43,11 +43,11 @@ def usage_by_name(categorized: DataFrame, gears: DataFrame) -> DataFrame:
         F.count("*").alias("activities"), F.max("activity_date").alias("last_used"), *sums
     )
     per_name = (
-        lookup(per_gear, gears.select("gear_id", "gear_name"), ["gear_id"], spread_by=["athlete_id"])
+        lookup(per_gear, gears.select("gear_id", "gear_name"), ["gear_id"], spread_by=["athlete_id"], like=used)
         .groupBy(*kind, or_unknown("gear_name").alias("gear_name"))
         .agg(F.sum("activities").alias("activities"), F.max("last_used").alias("last_used"), *sums)
     )
-    shared = lookup(per_name, used.groupBy(*kind).count(), kind, spread_by=["gear_name"])
+    shared = lookup(per_name, used.groupBy(*kind).count(), kind, spread_by=["gear_name"], like=used)
     return shared.withColumn("activity_share", F.col("activities") / F.col("count")).drop("count")
 
 
@@ -60,7 +60,8 @@ def logged_against_odometer(staged: DataFrame, records: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("activities"), exact_sum(kilometres("distance_m")).alias("logged_km"))
     )
     earlier_km = F.lag("odometer_km").over(Window.partitionBy("gear_id").orderBy("month_key"))
-    worn = _month_end_readings(records, ["gear_id"]).withColumn("wear_km", F.round(F.col("odometer_km") - earlier_km, 2))
+    gained_km = F.round(F.col("odometer_km") - earlier_km, 2)
+    worn = _month_end_readings(records, ["gear_id"]).withColumn("wear_km", gained_km)
     return logged.join(worn, grain, "full").fillna({"activities": 0})
 
 
@@ -85,7 +86,8 @@ def monthly_odometer_totals(records: DataFrame) -> DataFrame:
             *[F.sum(added[part] - removed[part]).alias(part) for part in carried.columns],
         )
         .withColumns({part: F.sum(part).over(so_far) for part in carried.columns})
-        .select("athlete_id", "month_key", "gears_read", "odometer_km", carried.count.alias("gears_known"), carried.value)
+        .withColumn("gears_known", carried.count)
+        .select("athlete_id", "month_key", "gears_read", "odometer_km", "gears_known", carried.value)
     )
 
 
@@ -99,7 +101,10 @@ def state_at_start(staged: DataFrame, records: DataFrame) -> DataFrame:
         kilometres("distance").alias("odometer_km"),
     )
     activities = staged.select("activity_id", "gear_id", "start_date_time")
-    return as_of_join(activities, states, "gear_id", "start_date_time", "snapshot_at", "activity_id").drop("start_date_time")
+    matched = as_of_join(
+        activities, states, key="gear_id", event_at="start_date_time", state_at="snapshot_at", event_id="activity_id"
+    )
+    return matched.drop("start_date_time")
 
 
 def due_for_replacement(records: DataFrame) -> DataFrame:
@@ -117,7 +122,9 @@ def due_for_replacement(records: DataFrame) -> DataFrame:
     # One row per kind of gear: two at most.
     judged = gears.where(~F.col("retired")).join(F.broadcast(lives), "gear_kind")
     return judged.where(F.col("odometer_km") >= F.col("typical_life_km")).select(
-        *gears.drop("retired").columns, "typical_life_km", F.try_divide("odometer_km", "typical_life_km").alias("life_used")
+        *gears.drop("retired").columns,
+        "typical_life_km",
+        F.try_divide("odometer_km", "typical_life_km").alias("life_used"),
     )
 
 
@@ -164,8 +171,9 @@ def wear_forecast(records: DataFrame) -> DataFrame:
     day, km = seconds.cast("double") / SECONDS_PER_DAY, F.col("distance") / 1000
     slope = F.when(F.min(km) == F.max(km), 0.0).otherwise(F.regr_slope(km, day))
     fitted = F.avg(km) - slope * F.avg(day)
+    points = readings.select("gear_id", "snapshot_at", "distance").distinct()
     return (
-        lookup(readings.select("gear_id", "snapshot_at", "distance").distinct(), in_use, ["gear_id"], ["snapshot_at"])
+        lookup(points, in_use, ["gear_id"], spread_by=["snapshot_at"], like=readings)
         .where(seconds >= -TREND_DAYS * SECONDS_PER_DAY)
         .groupBy("gear_id", "last_at")
         .agg(

@@ -80,7 +80,8 @@ def insight_notes(categorized: DataFrame, gear_records: DataFrame, reporting: Re
     synced = _last_synced(categorized, "last_updated", reporting)
     activities = lookup(with_figures(categorized), synced, ["athlete_id"], spread_by=["activity_id"])
     days_ago = F.datediff("period_end", "activity_date")
-    activities = activities.where(days_ago.between(0, 2 * PERIOD_DAYS - 1)).withColumn("is_recent", days_ago < PERIOD_DAYS)
+    activities = activities.where(days_ago.between(0, 2 * PERIOD_DAYS - 1))
+    activities = activities.withColumn("is_recent", days_ago < PERIOD_DAYS)
 
     gears_synced = _last_synced(gear_records, "snapshot_at", reporting)
     findings = [
@@ -93,7 +94,8 @@ def insight_notes(categorized: DataFrame, gear_records: DataFrame, reporting: Re
     chosen = latest_per_key(union_all(findings), ["athlete_id"], ["notability", *ties])
 
     note = F.col("note")
-    for placeholder, text in {"{before}": _text("previous_value"), "{now}": _text("recent_value"), "{subject}": "subject"}.items():
+    texts = {"{before}": _text("previous_value"), "{now}": _text("recent_value"), "{subject}": F.col("subject")}
+    for placeholder, text in texts.items():
         note = F.replace(note, F.lit(placeholder), text)
     return chosen.withColumn("note", note)
 
@@ -169,7 +171,8 @@ def _wear_findings(gear_records: DataFrame, synced: DataFrame) -> DataFrame:
     )
     before, now = kilometres("before.distance"), kilometres("now.distance")
     is_due = F.floor(now / SERVICE_INTERVAL_KM) > F.floor(before / SERVICE_INTERVAL_KM)
-    notability = F.least((now - before) / SERVICE_INTERVAL_KM, F.lit(1.0)) + F.when(is_due, _SERVICE_NOTABILITY).otherwise(0)
+    share_of_interval = F.least((now - before) / SERVICE_INTERVAL_KM, F.lit(1.0))
+    notability = share_of_interval + F.when(is_due, _SERVICE_NOTABILITY).otherwise(0)
     name = F.coalesce(F.nullif(F.trim("now.name"), F.lit("")), "gear_id")
     template = F.when(is_due, _SERVICE_NOTE).otherwise(_WEAR_NOTE)
     finding = _finding("gear_wear", name, before, now, "km", notability, template)
@@ -192,7 +195,8 @@ def _change(name: str, subject: Column, before: Column, now: Column, evidence: C
     topic = TOPICS[name]
     relative_change = F.try_divide(F.abs(now - before), F.greatest(before, now))
     notability = relative_change / topic.usual_change * evidence / (evidence + _HALF_EVIDENCE)
-    return _finding(name, subject, before, now, topic.unit, notability, F.when(now > before, topic.rise).otherwise(topic.fall))
+    template = F.when(now > before, topic.rise).otherwise(topic.fall)
+    return _finding(name, subject, before, now, topic.unit, notability, template)
 
 
 def _finding(

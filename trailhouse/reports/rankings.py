@@ -42,7 +42,7 @@ def monthly_leaderboards(categorized: DataFrame, reporting: Reporting, k: int) -
     # Counting by `activities` makes both branches need the same columns, so they share one scan and shuffle.
     fields = totals.groupBy(*board).agg(F.count_if(F.col("activities") > 0).alias("competitors"))
     leaders = top_per_key(totals, board, [F.desc("distance_km"), F.asc("athlete_id")], k)
-    return leaders.join(fields, board).select(*board, "rank_no", "athlete_id", "activities", "distance_km", "competitors")
+    return leaders.select(*board, "rank_no", "athlete_id", "activities", "distance_km").join(fields, board)
 
 
 def last_outings(categorized: DataFrame, gears: DataFrame, reporting: Reporting, k: int) -> DataFrame:
@@ -74,5 +74,6 @@ def successive_records(categorized: DataFrame) -> DataFrame:
     return (
         timeline.scan(values, previous_value=max_before(value), best=overall(F.max, value))
         .where(value > F.zeroifnull("previous_value"))
-        .select("activity_id", "measure_name", *described, value, "previous_value", (value == F.col("best")).alias("still_stands"))
+        .withColumn("still_stands", value == F.col("best"))
+        .select("activity_id", "measure_name", *described, value, "previous_value", "still_stands")
     )

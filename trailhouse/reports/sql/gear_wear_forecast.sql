@@ -5,7 +5,8 @@ WITH positive AS (
     WINDOW latest_first AS (PARTITION BY gear_id ORDER BY snapshot_at DESC)
 )
 SELECT gear_id, last_at, count(*) AS readings, round(regr_slope(distance / 1000, age), 4) AS km_per_day,
-       regr_intercept(distance / 1000, age) AS fitted_km, fitted_km + 30 * regr_slope(distance / 1000, age) AS forecast_km
+       regr_intercept(distance / 1000, age) AS fitted_km,
+       fitted_km + 30 * regr_slope(distance / 1000, age) AS forecast_km
 FROM positive
 WHERE age >= -90 AND last_retired IS NOT TRUE
 GROUP BY gear_id, last_at

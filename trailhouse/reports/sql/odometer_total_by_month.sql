@@ -7,7 +7,8 @@ WITH monthly AS (
     JOIN monthly r ON r.athlete_id = m.athlete_id AND r.month_key <= m.month_key
     GROUP BY m.athlete_id, m.month_key, gear_id
 )
-SELECT athlete_id, month_key, count(*) FILTER (was_read) AS gears_read, (sum(km) FILTER (was_read))::DOUBLE AS odometer_km,
+SELECT athlete_id, month_key, count(*) FILTER (was_read) AS gears_read,
+       (sum(km) FILTER (was_read))::DOUBLE AS odometer_km,
        count(*) AS gears_known, sum(km)::DOUBLE AS carried_odometer_km
 FROM carried
 GROUP BY 1, 2

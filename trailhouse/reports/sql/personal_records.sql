@@ -1,5 +1,6 @@
 WITH attempts AS (
-    SELECT *, unnest(['distance_m', 'elevation_gain_m']) AS measure_name, unnest([distance_m, elevation_gain_m]) AS value
+    SELECT *, unnest(['distance_m', 'elevation_gain_m']) AS measure_name,
+           unnest([distance_m, elevation_gain_m]) AS value
     FROM categorized WHERE start_date_time IS NOT NULL
 ), records AS (
     SELECT * FROM attempts WHERE value > 0

@@ -1,5 +1,6 @@
 WITH dated AS (
-    SELECT *, date_trunc('week', calendar_date)::DATE AS week_start FROM activity_figures WHERE calendar_date IS NOT NULL
+    SELECT *, date_trunc('week', calendar_date)::DATE AS week_start
+    FROM activity_figures WHERE calendar_date IS NOT NULL
 ), weeks AS (
     SELECT athlete_id, unnest(generate_series(min(week_start), max(week_start), INTERVAL 7 DAY))::DATE AS week_start
     FROM dated GROUP BY athlete_id

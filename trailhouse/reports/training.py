@@ -79,7 +79,8 @@ def unbroken_weeks(staged: DataFrame, reporting: Reporting) -> DataFrame:
         weeks.withColumn("until", F.coalesce(next_active_week - 7, active_week))
         .withColumn("week_start", F.explode(F.sequence(active_week, "until", F.expr("interval 7 days"))))
         .withColumn("totals", F.when(F.col("week_start") == active_week, F.col("totals")))
-        .select("athlete_id", week_key.alias("week_key"), "week_start", dates.week_label(week_key).alias("week_year"), "totals.*")
+        .withColumns({"week_key": week_key, "week_year": dates.week_label(week_key)})
+        .select("athlete_id", "week_key", "week_start", "week_year", "totals.*")
         .fillna({"activities": 0})
     )
 
@@ -112,7 +113,8 @@ def year_to_date(staged: DataFrame, reporting: Reporting) -> DataFrame:
     )
     # Each month also stands in the following year, as its own predecessor; one window then yields both sums.
     is_prior = F.col("years_ago") == 1
-    both_years = months.withColumn("years_ago", F.explode(F.lit([0, 1]))).withColumn("year", F.col("year") + F.col("years_ago"))
+    both_years = months.withColumn("years_ago", F.explode(F.lit([0, 1])))
+    both_years = both_years.withColumn("year", F.col("year") + F.col("years_ago"))
     so_far = Window.partitionBy("athlete_id", "year").orderBy("month")
     ytd = exact_sum(F.when(~is_prior, F.col("distance_km")), so_far)
     prior_ytd = F.zeroifnull(exact_sum(F.when(is_prior, F.col("distance_km")), so_far))
@@ -173,7 +175,9 @@ def fitness_and_fatigue(staged: DataFrame, reporting: Reporting) -> DataFrame:
     """Per athlete and training day, a slow and a fast decaying average of daily minutes, and their ratio."""
     days = _training_days(staged.where(reporting.covers(START)))
     loads = days.select("athlete_id", "activity_date", (F.col("seconds") / 60).alias("load_min"))
-    curves = decaying_averages(loads, ["athlete_id"], "activity_date", "load_min", fitness=FITNESS_DAYS, fatigue=FATIGUE_DAYS)
+    curves = decaying_averages(
+        loads, ["athlete_id"], "activity_date", "load_min", fitness=FITNESS_DAYS, fatigue=FATIGUE_DAYS
+    )
     return curves.withColumn("strain", F.col("fatigue") / F.col("fitness"))
 
 

@@ -40,7 +40,10 @@ def drill_down_matrix(activities: DataFrame, reporting: Reporting) -> DataFrame:
         *aggregates(activities="activities_count"),
         F.count_distinct("athlete_id").alias("athletes"),
         *aggregates(
-            distance_km="total_distance", avg_distance_km="avg_distance", avg_heart_rate="avg_heart_rate", speed_kmh="speed"
+            distance_km="total_distance",
+            avg_distance_km="avg_distance",
+            avg_heart_rate="avg_heart_rate",
+            speed_kmh="speed",
         ),
     )
     return matrix.select("depth", *matrix.drop("depth").columns).fillna(ALL, list(labels))

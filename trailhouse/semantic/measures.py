@@ -16,7 +16,16 @@ from trailhouse.functions.sums import exact_sum, hundredths
 from trailhouse.functions.text import duration_text, pace_text, quantity_text
 from trailhouse.functions.units import ratio_or_zero
 
-FIGURES = ("distance_km", "moving_time_min", "elevation_gain_m", "vam_mh", "avg_heart_rate", "max_heart_rate", "avg_power")
+# The numeric columns of the activity fact, with their units.
+FIGURES = {
+    "distance_km": "km",
+    "moving_time_min": "min",
+    "elevation_gain_m": "m",
+    "vam_mh": "m/h",
+    "avg_heart_rate": "bpm",
+    "max_heart_rate": "bpm",
+    "avg_power": "W",
+}
 
 _IN_HUNDREDTHS = ("distance_km", "moving_time_min")
 _TALLIES = ("activity_id_count", *(f"{figure}_{part}" for figure in FIGURES for part in ("sum", "count")))
@@ -76,8 +85,25 @@ def _count(column: str) -> Column:
     return F.zeroifnull(F.sum(column))
 
 
-_km = partial(total, "distance_km")
-_minutes = partial(total, "moving_time_min")
+def _km() -> Column:
+    return total("distance_km")
+
+
+def _minutes() -> Column:
+    return total("moving_time_min")
+
+
+def _pace() -> Column:
+    return ratio_or_zero(_minutes(), _km())
+
+
+def _speed() -> Column:
+    return ratio_or_zero(_km(), _minutes() / 60)
+
+
+def _gears_used() -> Column:
+    return F.count_distinct("known_gear_id")
+
 
 # The measures that every report offers, with their units and displayed decimals.
 CORE_MEASURES = {
@@ -94,15 +120,13 @@ CORE_MEASURES = {
     "avg_max_heart_rate": Measure("activities", partial(mean, "max_heart_rate"), "bpm"),
     "avg_power": Measure("activities", partial(mean, "avg_power"), "W"),
     "avg_vam": Measure("activities", partial(mean, "vam_mh"), "m/h"),
-    "pace": Measure(
-        "activities", lambda: ratio_or_zero(_minutes(), _km()), "min/km", custom_text=lambda: pace_text(_minutes(), _km())
-    ),
-    "speed": Measure("activities", lambda: ratio_or_zero(_km(), _minutes() / 60), "km/h", 1),
+    "pace": Measure("activities", _pace, "min/km", custom_text=lambda: pace_text(_minutes(), _km())),
+    "speed": Measure("activities", _speed, "km/h", 1),
 }
 
 MEASURES = {
     **CORE_MEASURES,
-    "gears_used": Measure("activities", lambda: F.count_distinct("known_gear_id"), "gears", is_count=True, needs_gear=True),
+    "gears_used": Measure("activities", _gears_used, "gears", is_count=True, needs_gear=True),
     "retired_gears": Measure("gear", lambda: F.count_if("is_retired"), "gears", is_count=True),
     "wear_states": Measure("wear", partial(_count, "states"), "states", is_count=True),
     # An odometer is a running total: add each gear's last reading, never all of its readings.
@@ -111,10 +135,7 @@ MEASURES = {
 
 # What a numeric fact field gives when it is asked for as a measure.
 FIELD_SUMS = {
-    **{
-        f"activities.{figure}": Measure("activities", partial(total, figure), unit)
-        for figure, unit in zip(FIGURES, ("km", "min", "m", "m/h", "bpm", "bpm", "W"), strict=True)
-    },
+    **{f"activities.{name}": Measure("activities", partial(total, name), unit) for name, unit in FIGURES.items()},
     "wear.distance_km": Measure("wear", lambda: exact_sum(F.col("distance_km_sum")), "km"),
     "wear.weight_kg": Measure("wear", lambda: F.sum("weight_kg_sum"), "kg", 1),
 }

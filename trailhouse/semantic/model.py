@@ -98,7 +98,7 @@ def flatten(star: Star, fields: Sequence[str]) -> DataFrame:
     if _uses(wanted, "gear"):
         texts = [column for column, kind in DIM_GEARS.items() if kind == "string"]
         unknown = {text: F.when(F.col("known_gear_id").isNull(), UNKNOWN).otherwise(F.col(text)) for text in texts}
-        rows = _with_gear(star, rows, spread_by=["activity_id"]).withColumns(unknown)
+        rows = _with_gear(star, rows, ["activity_id"], like=star.activities(with_category=False)).withColumns(unknown)
     labelled = _label_unknown(rows, [field for field in wanted if field.table != "gear"])
     return labelled.select("activity_id", *[field.column for field in wanted])
 
@@ -119,16 +119,18 @@ def _measurable(
         return _label_unknown(_filter(star.gears(), filters, {"gear"}), fields)
 
     used = [*fields, *filters]
-    rows = _filter(_fact_with_periods(star, table, used), filters, REACHED_BY[table] - {"gear"})
+    fact = _filter(_fact_with_periods(star, table, used), filters, REACHED_BY[table] - {"gear"})
     joins_gear = needs_gear or _uses(used, "gear")
     # The gear dimension grows with the data and one gear can hold most facts, so add up per gear before joining.
     other_groups = _columns([field for field in fields if field.table != "gear"])
     if table == "wear":
-        rows = wear_per_gear(rows, other_groups)
+        rows = wear_per_gear(fact, other_groups)
     else:
-        rows = subtotal(with_tallies(rows), [*other_groups, "gear_id"]) if joins_gear else with_tallies(rows)
+        rows = subtotal(with_tallies(fact), [*other_groups, "gear_id"]) if joins_gear else with_tallies(fact)
     if joins_gear:
-        rows = _filter(_with_gear(star, rows, spread_by=other_groups), filters, {"gear"})
+        # Periods leave a gear with a bounded number of rows; only other fields can make it heavy again.
+        unbounded = _columns([field for field in fields if field.table in (table, "athlete")])
+        rows = _filter(_with_gear(star, rows, spread_by=unbounded, like=fact), filters, {"gear"})
     return _label_unknown(rows, fields)
 
 
@@ -145,9 +147,9 @@ def _fact_with_periods(star: Star, table: str, fields: list[Field]) -> DataFrame
     return rows
 
 
-def _with_gear(star: Star, rows: DataFrame, spread_by: Sequence[str]) -> DataFrame:
+def _with_gear(star: Star, rows: DataFrame, spread_by: Sequence[str], like: DataFrame) -> DataFrame:
     gears = star.gears().withColumn("known_gear_id", F.col("gear_id"))
-    return lookup(rows, gears, ["gear_id"], spread_by).withColumn("gear_id", F.col("known_gear_id"))
+    return lookup(rows, gears, ["gear_id"], spread_by, like).withColumn("gear_id", F.col("known_gear_id"))
 
 
 def _members(star: Star, fields: list[Field], filters: Mapping[Field, Column]) -> DataFrame:

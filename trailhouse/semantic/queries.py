@@ -10,7 +10,11 @@ from trailhouse.semantic.star import DerivedStar
 from trailhouse.sources.dataset import Dataset
 
 ATHLETE = "athlete.athlete_id"
-TOTALS = {"distance_km": "total_distance", "moving_time_min": "total_moving_time", "elevation_gain_m": "total_elevation_gain"}
+TOTALS = {
+    "distance_km": "total_distance",
+    "moving_time_min": "total_moving_time",
+    "elevation_gain_m": "total_elevation_gain",
+}
 
 
 def measure_cards(spark: SparkSession, folder: str) -> DataFrame:

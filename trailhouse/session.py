@@ -1,5 +1,11 @@
-"""A Spark session with the settings that suit the lake's jobs."""
+"""A Spark session with the settings that suit the lake's jobs, and ways to keep it busy."""
 
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from typing import Any
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 # None of these changes a result, so the library also runs in a session made elsewhere.
@@ -13,8 +19,36 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session, or return the running one. Leave ``master`` out under spark-submit."""
     builder = SparkSession.builder.appName("trailhouse").config(map=SETTINGS | (settings or {}))
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions at the same time, so that one uses the cores that another leaves idle.
+
+    Returns their results in order. The first failure is raised once all have ended.
+    """
+    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in started]
+
+
+@contextmanager
+def one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
+    """Spark lists up to 10,000 paths with a task each, which can take longer than reading the files does.
+
+    A session that has a setting of its own keeps it.
+    """
+    if spark.conf.get(_LISTING_TASKS_SETTING, None) is not None:
+        yield
+        return
+    spark.conf.set(_LISTING_TASKS_SETTING, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_LISTING_TASKS_SETTING)

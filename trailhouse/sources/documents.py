@@ -91,7 +91,8 @@ def parse_activity_files(files: DataFrame) -> DataFrame:
     )
     lineage = [*RAW_FILES, "snapshot_at", "reason"]
     elements = judged.select(*lineage, F.posexplode_outer("document").alias("index", "element"))
-    rows = elements.select(*lineage, "element", (F.col("index") + 1).alias("element_no"), *typed_columns("element", ACTIVITY_FIELDS))
+    element_no = (F.col("index") + 1).alias("element_no")
+    rows = elements.select(*lineage, "element", element_no, *typed_columns("element", ACTIVITY_FIELDS))
     unidentified = F.when(F.col("activity_id").isNull(), F.to_json("element"))
     return rows.withColumn("content", F.coalesce("content", unidentified)).drop("element")
 

@@ -1,6 +1,6 @@
 """Folders of raw JSON files, written and read by the executors.
 
-A file lies at ``<folder>/athlete_id=<n>/file_id=<n>/<file name>``, so a name can arrive twice without one file
+A file lies at ``<folder>/athlete_id=<n>/<file id>-<file name>``, so a name can arrive twice without one file
 replacing the other. In a DataFrame a file is a row of ``file_id, athlete_id, file_name, content``.
 """
 
@@ -10,12 +10,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailhouse.schemas import RAW_FILES
+from trailhouse.session import one_listing_task_per_core
 from trailhouse.sources.storage import Location
 from trailhouse.sources.tables import no_rows
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_LAYOUT = r"/athlete_id=(-?\d+)/file_id=(-?\d+)/(.+)"
-_PLAIN_NAME = r"^[A-Za-z0-9][\w ()-]{0,200}\.json\z"
+_LAYOUT = r"/athlete_id=(-?\d+)/(?:(-?\d+)-)?(.+)"
+_PLAIN_NAME = r"^[\w ()-]{1,200}\.json\z"
 
 
 def write_files(files: DataFrame, folder: Location) -> int:
@@ -33,9 +34,9 @@ def write_file_parts(parts: DataFrame, folder: Location) -> int:
 
 
 def read_files(folder: Location, if_missing: Literal["error", "empty"] = "error", names: str = "*") -> DataFrame:
-    """The files below ``folder`` whose names match the glob ``names``. Spark passes over files of zero bytes.
+    """The files below ``folder`` whose names end in the glob ``names``. Spark passes over files of zero bytes.
 
-    Files that were put there without the two id folders belong to athlete 0 and have file id 0.
+    A file that was put there without an id has file id 0, and one outside an athlete's folder belongs to athlete 0.
     """
     if if_missing not in ("error", "empty"):
         raise ValueError(f"if_missing must be 'error' or 'empty', not {if_missing!r}")
@@ -43,8 +44,9 @@ def read_files(folder: Location, if_missing: Literal["error", "empty"] = "error"
         if if_missing == "error":
             raise FileNotFoundError(f"the raw folder {folder.path} does not exist")
         return no_rows(folder.spark, RAW_FILES)
-    reader = folder.spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=names)
-    return _as_rows(reader.load(folder.path))
+    reader = folder.spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=f"*{names}")
+    with one_listing_task_per_core(folder.spark):
+        return _as_rows(reader.load(folder.path))
 
 
 def stream_files(folder: Location, files_per_batch: int) -> DataFrame:
@@ -54,20 +56,24 @@ def stream_files(folder: Location, files_per_batch: int) -> DataFrame:
 
 
 def _relative_path() -> Column:
-    """Names come from the data. One that could leave the folder, be hidden or be too long is stored as hex."""
+    """Names come from the data. One that could leave the folder or be too long is stored as hex."""
     name = F.col("file_name")
     escaped = F.concat(F.lit("~"), F.regexp_replace(F.hex(name), "(.{200})", "$1/~"))
     stored_name = F.when(name.rlike(_PLAIN_NAME), name).otherwise(escaped)
-    return F.format_string("athlete_id=%d/file_id=%d/%s", "athlete_id", "file_id", stored_name).alias("path")
+    return F.format_string("athlete_id=%d/%d-%s", "athlete_id", "file_id", stored_name).alias("path")
 
 
 def _as_rows(binary_files: DataFrame) -> DataFrame:
     athlete_id, file_id, stored_name = (F.regexp_extract("path", _LAYOUT, group) for group in (1, 2, 3))
-    unescaped = F.when(stored_name.startswith("~"), F.unhex(F.translate(stored_name, "/~", "")).cast("string"))
+    name = (
+        F.when(stored_name.startswith("~"), F.unhex(F.translate(stored_name, "/~", "")).cast("string"))
+        .when(file_id != "", stored_name)
+        .otherwise(F.substring_index("path", "/", -1))
+    )
     return binary_files.select(
         F.zeroifnull(file_id.try_cast("bigint")).alias("file_id"),
         F.zeroifnull(athlete_id.try_cast("bigint")).alias("athlete_id"),
-        F.coalesce(unescaped, F.substring_index("path", "/", -1)).alias("file_name"),
+        name.alias("file_name"),
         F.col("content").cast("string"),
     )
 

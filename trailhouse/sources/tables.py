@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from trailhouse.operators.checks import Check, has_schema
 from trailhouse.schemas import Schema, ddl
+from trailhouse.session import one_listing_task_per_core
 from trailhouse.sources.storage import Location
 
 log = logging.getLogger(__name__)
@@ -177,7 +178,8 @@ class Table:
             return no_rows(spark, schema)
         reader = spark.read.format(self.file_format).options(**_FORMAT_OPTIONS[self.file_format])
         reader = reader.schema(ddl({**schema, "write": "string"})).option("basePath", self._data.path)
-        return reader.load([(self._data / folder).path for folder in folders]).select(*schema)
+        with one_listing_task_per_core(spark):
+            return reader.load([(self._data / folder).path for folder in folders]).select(*schema)
 
     def _write(
         self, rows: DataFrame, checks: Sequence[Check] = (), figures: Mapping[str, Column] | None = None

@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep tables current as records and files arrive.
 
-Snapshots arrive weeks late and still count in full, so no watermark could ever release state. The state
-therefore lives in lake tables rather than in the executors. Each micro-batch is reduced with ordinary, partially
-aggregated batch operators and written once, however often it is replayed.
+Snapshots arrive weeks late and still count in full, so no watermark could ever release state, and a streaming
+``dropDuplicates`` would send all copies of a row to one task. The state therefore lives in lake tables rather
+than in the executors. Each micro-batch is reduced with ordinary, partially aggregated batch operators and
+written once, however often it is replayed.
 """

@@ -5,15 +5,17 @@ from pyspark.sql import functions as F
 
 from trailhouse.functions import dates
 from trailhouse.functions.sums import ReversibleSum
+from trailhouse.functions.units import kilometres, minutes
 from trailhouse.operators.joins import union_all
-from trailhouse.plans.gold import with_figures
-from trailhouse.plans.lake import Lake, newest_versions
+from trailhouse.operators.ranking import latest_per_key
+from trailhouse.plans.lake import Lake
 from trailhouse.plans.silver_activities import conform_records, read_activities
 from trailhouse.plans.sports import with_sport_category
 from trailhouse.reporting import Reporting
 from trailhouse.schemas import ACTIVITY_RECORDS
+from trailhouse.session import concurrently
 from trailhouse.sources.tables import Batch, KeyedTable
-from trailhouse.streaming.feeds import Feed, consume
+from trailhouse.streaming.feeds import Feed, cached, consume
 from trailhouse.streaming.ledger import Ledger
 
 LATE_AFTER_SECONDS = 3600
@@ -30,8 +32,11 @@ class ActivityUpsert:
         consume(feed.stream(ACTIVITY_RECORDS), self._home, self.take)
 
     def take(self, records: DataFrame, batch: Batch) -> None:
-        self._lake.records_without_id.upsert(records.where(F.col("id").isNull()), batch)
-        self._lake.stg_activities.upsert(conform_records(records), batch)
+        concurrently(
+            records.sparkSession,
+            lambda: self._lake.records_without_id.upsert(records.where(F.col("id").isNull()), batch),
+            lambda: self._lake.stg_activities.upsert(conform_records(records), batch),
+        )
 
     def read(self) -> DataFrame:
         return read_activities(self._lake)
@@ -44,6 +49,8 @@ class WeeklyTotals:
     its week and the new one put in, so a batch writes only the groups that it changes.
     """
 
+    VERSION = ["snapshot_at", "record_no"]
+    READS = ["id", *VERSION, "athlete_id", "start_date_local", "sport_type", "distance", "moving_time"]
     GROUP = ["athlete_id", "week_key", "sport_category"]
     SUMS = (ReversibleSum("distance_km"), ReversibleSum("moving_time_min"))
     SCHEMA = {
@@ -59,32 +66,51 @@ class WeeklyTotals:
         self._categories = categories
         self._reporting = reporting
         self._home = lake.streams / "weekly_totals"
-        self._counted = KeyedTable(self._home / "counted", newest_versions)
+        self._counted = KeyedTable(self._home / "counted", self._newest)
         self._totals = KeyedTable(self._home / "totals", self._add_up)
 
     def catch_up(self, feed: Feed) -> None:
-        consume(feed.stream(ACTIVITY_RECORDS), self._home, self.take)
+        consume(feed.stream(ACTIVITY_RECORDS).select(*self.READS), self._home, self.take)
 
     def take(self, records: DataFrame, batch: Batch) -> None:
-        offered = self._contributions(newest_versions(conform_records(records)))
-        counted = self._counted.read_keys(offered.select("activity_id"), if_missing=dict(offered.dtypes))
-        winners = newest_versions(counted.unionByName(offered))
-        # The totals go first: until `counted` has taken the batch, a replay works out the same changes.
-        self._totals.upsert(union_all([self._signed(winners, 1), self._signed(counted, -1)]), batch)
-        self._counted.upsert(offered, batch)
+        with cached(self._contributions(self._newest(records.dropna(subset="id")))) as offered:
+            counted = self._counted.read_keys(offered.select("id"), if_missing=dict(offered.dtypes))
+            # The totals go first: until `counted` has taken the batch, a replay works out the same changes.
+            self._totals.upsert(self._changes(offered, counted), batch)
+            self._counted.upsert(offered, batch)
 
     def read(self) -> DataFrame:
         totals = self._totals.read(if_missing=self.SCHEMA).where(F.col("activities") > 0)
         return totals.select(*self.GROUP, "activities", *[total.value for total in self.SUMS])
 
-    def _contributions(self, versions: DataFrame) -> DataFrame:
-        week = F.when(self._reporting.covers("activity_date"), dates.week_key("activity_date")).otherwise(0)
-        described = with_sport_category(with_figures(versions), self._categories).withColumn("week_key", week)
-        return described.select("activity_id", "last_updated", "sequence_no", *self.GROUP, "distance_km", "moving_time_min")
+    def _newest(self, versions: DataFrame) -> DataFrame:
+        return latest_per_key(versions, ["id"], self.VERSION)
+
+    def _contributions(self, records: DataFrame) -> DataFrame:
+        dated = records.withColumn("start", dates.parse_api_time(F.col("start_date_local")))
+        week = F.when(self._reporting.covers("start"), dates.week_key("start")).otherwise(0)
+        return with_sport_category(dated.withColumn("week_key", week), self._categories).select(
+            "id",
+            *self.VERSION,
+            *self.GROUP,
+            kilometres("distance").alias("distance_km"),
+            minutes("moving_time").alias("moving_time_min"),
+        )
 
-    def _signed(self, contributions: DataFrame, sign: int) -> DataFrame:
-        parts = [(part * sign).alias(name) for total in self.SUMS for name, part in total.parts(F.col(total.name)).items()]
-        return contributions.select(*self.GROUP, F.lit(sign).cast("bigint").alias("activities"), *parts)
+    def _changes(self, offered: DataFrame, counted: DataFrame) -> DataFrame:
+        """What to add to the totals: each newer version with a plus, the one it replaces with a minus."""
+        new = offered.select("id", F.struct(*offered.columns, F.lit(1).alias("sign")).alias("new"))
+        old = counted.select("id", F.struct(*offered.columns, F.lit(-1).alias("sign")).alias("old"))
+        new_version, old_version = (F.struct(*[f"{side}.{name}" for name in self.VERSION]) for side in ("new", "old"))
+        signed = (
+            new.join(old, "id", "left")
+            .where(F.col("old").isNull() | (new_version > old_version))
+            .select(F.inline(F.array("new", "old")))
+            .dropna(subset="sign")
+        )
+        sign = F.col("sign").cast("bigint")
+        parts = {name: part * sign for total in self.SUMS for name, part in total.parts(F.col(total.name)).items()}
+        return signed.withColumns({"activities": sign, **parts}).select(*self.SCHEMA)
 
     def _add_up(self, changes: DataFrame) -> DataFrame:
         """Sum per group, and forget the groups in which everything has cancelled out."""
@@ -96,6 +122,7 @@ class WeeklyTotals:
 class IntakeWindows:
     """Per clock hour of run time: deliveries, distinct records, late ones, those without id, and runs."""
 
+    READS = ["record_no", "athlete_id", "snapshot_at", "landed_at", "id"]
     SCHEMA = {
         "window_start": "timestamp_ntz",
         **dict.fromkeys(["deliveries", "records", "late_records", "records_without_id", "runs"], "bigint"),
@@ -107,13 +134,14 @@ class IntakeWindows:
         self._windows = KeyedTable(self._home / "windows", self._add_up)
 
     def catch_up(self, feed: Feed) -> None:
-        consume(feed.stream(ACTIVITY_RECORDS), self._home, self.take)
+        consume(feed.stream(ACTIVITY_RECORDS).select(*self.READS), self._home, self.take)
 
     def take(self, records: DataFrame, batch: Batch) -> None:
         is_late = dates.seconds_between(F.col("snapshot_at"), F.col("landed_at")) > LATE_AFTER_SECONDS
         # One ledger serves both: a record's row has no athlete, and a run's row has no record number.
-        record_rows = records.select("snapshot_at", "record_no", is_late.alias("is_late"), F.isnull("id").alias("lacks_id"))
-        new = self._seen.admit(union_all([record_rows, records.select("snapshot_at", "athlete_id")]), batch)
+        flags = [is_late.alias("is_late"), F.isnull("id").alias("lacks_id")]
+        sightings = [records.select("snapshot_at", "record_no", *flags), records.select("snapshot_at", "athlete_id")]
+        new = self._seen.admit(union_all(sightings), batch)
 
         hour = dates.hour_start("snapshot_at").alias("window_start")
         firsts = new.groupBy(hour).agg(
@@ -130,4 +158,4 @@ class IntakeWindows:
     @staticmethod
     def _add_up(counts: DataFrame) -> DataFrame:
         figures = counts.drop("window_start").columns
-        return counts.groupBy("window_start").agg(*[F.zeroifnull(F.sum(figure)).alias(figure) for figure in figures])
+        return counts.groupBy("window_start").agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in figures])

@@ -1,6 +1,7 @@
 """Feeds of record files, the loop that consumes them, and the replay of a table as a feed."""
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -40,6 +41,15 @@ def consume(stream: DataFrame, home: Location, take: Callable[[DataFrame, Batch]
         query.stop()
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Let several writes share rows computed from one batch. They are computed again if an executor is lost."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def replay(tables: Sequence[tuple[DataFrame, Feed]], deliveries: int) -> Iterator[int]:
     """Put each table's rows into its feed in the order they landed, pausing after each of several deliveries.
 

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from trailhouse.operators.joins import union_all
 from trailhouse.plans.lake import Lake
 from trailhouse.schemas import RAW_FILES
+from trailhouse.session import concurrently, one_listing_task_per_core
 from trailhouse.sources import documents
 from trailhouse.sources.raw_files import stream_files
 from trailhouse.sources.tables import Batch, KeyedTable, Table
-from trailhouse.streaming.feeds import consume
+from trailhouse.streaming.feeds import cached, consume
 from trailhouse.streaming.ledger import Ledger
 
 
@@ -31,25 +32,24 @@ class FileIntake:
         self._figures = KeyedTable(self._home / "figures", self._add_up)
 
     def catch_up(self, files_per_batch: int = 100_000) -> None:
-        consume(stream_files(self._folder, files_per_batch), self._home, self.take)
+        with one_listing_task_per_core(self._folder.spark):
+            consume(stream_files(self._folder, files_per_batch), self._home, self.take)
 
     def take(self, files: DataFrame, batch: Batch) -> None:
-        # Four writes share one parse. The cache holds a single batch and is rebuilt if an executor is lost.
-        parsed = documents.parse_activity_files(files).persist()
-        try:
-            self._store(parsed, batch)
-        finally:
-            parsed.unpersist()
+        with cached(documents.parse_activity_files(files)) as parsed:
+            self.elements.append(parsed.dropna(subset="element_no").drop("reason", "content"), batch)
+            unusable = parsed.dropna(subset="reason").select(*RAW_FILES, "reason")
+            concurrently(
+                files.sparkSession,
+                lambda: self.unusable_files.append(unusable, batch),
+                lambda: self._count(parsed, batch),
+            )
 
     def read(self) -> DataFrame:
         return self._figures.read(if_missing=self.SCHEMA)
 
-    def _store(self, parsed: DataFrame, batch: Batch) -> None:
+    def _count(self, parsed: DataFrame, batch: Batch) -> None:
         is_usable, is_element = F.col("reason").isNull(), F.col("element_no").isNotNull()
-        self.elements.append(parsed.where(is_element).drop("reason", "content"), batch)
-        self.unusable_files.append(parsed.where(~is_usable).select(*RAW_FILES, "reason"), batch)
-        new = self._seen.admit(parsed.select("athlete_id", "activity_id").dropna(), batch)
-
         opens_file = ~is_element | (F.col("element_no") == 1)
         files = parsed.groupBy("athlete_id").agg(
             F.count_if(is_usable & opens_file).alias("files_loaded"),
@@ -57,7 +57,9 @@ class FileIntake:
             F.count_if(is_element).alias("elements"),
             F.max(F.when(is_usable, F.col("snapshot_at"))).alias("latest_snapshot_at"),
         )
-        self._figures.upsert(union_all([files, new.groupBy("athlete_id").agg(F.count("*").alias("activities"))]), batch)
+        new = self._seen.admit(parsed.select("athlete_id", "activity_id").dropna(), batch)
+        activities = new.groupBy("athlete_id").agg(F.count("*").alias("activities"))
+        self._figures.upsert(union_all([files, activities]), batch)
 
     def _add_up(self, figures: DataFrame) -> DataFrame:
         return figures.groupBy("athlete_id").agg(

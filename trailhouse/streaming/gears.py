@@ -11,7 +11,7 @@ from trailhouse.plans.lake import Lake
 from trailhouse.reports.gear import SERVICE_INTERVAL_KM
 from trailhouse.schemas import ACTIVITY_RECORDS, GEAR_RECORDS
 from trailhouse.sources.tables import Batch, KeyedTable, Table
-from trailhouse.streaming.feeds import Feed, consume
+from trailhouse.streaming.feeds import Feed, cached, consume
 from trailhouse.streaming.ledger import Ledger
 
 
@@ -35,10 +35,15 @@ class WearStates:
         consume(feed.stream(GEAR_RECORDS), self._home, self.take)
 
     def take(self, records: DataFrame, batch: Batch) -> None:
-        new = self._seen.admit(records.select("gear_id", "snapshot_at", kilometres("distance").alias("distance_km")), batch)
-        seen_at = F.col("snapshot_at")
-        sightings = new.withColumns({"first_seen_at": seen_at, "last_seen_at": seen_at, "sightings": F.lit(1).cast("bigint")})
-        self._states.upsert(sightings.select(*self.SCHEMA), batch)
+        readings = records.select("gear_id", "snapshot_at", kilometres("distance").alias("distance_km"))
+        sightings = self._seen.admit(readings, batch).select(
+            "gear_id",
+            F.col("snapshot_at").alias("first_seen_at"),
+            F.col("snapshot_at").alias("last_seen_at"),
+            "distance_km",
+            F.lit(1).cast("bigint").alias("sightings"),
+        )
+        self._states.upsert(sightings, batch)
 
     def read(self) -> DataFrame:
         """The states; ``is_latest`` marks the one that holds a gear's latest snapshot."""
@@ -94,9 +99,10 @@ class ServiceAlerts:
         candidates = earliest_per_key(passed, ["gear_id", "milestone_km"], self.ARRIVAL)
         # Without an arrival time, each gear's highest alert so far comes first on its timeline.
         raised = self.read().groupBy("gear_id").agg(F.max(milestone).alias("milestone_km"))
-        compared = Timeline(passed, ["gear_id"], self.ARRIVAL).scan(union_all([candidates, raised]), highest=max_before(milestone))
-        alerts = compared.where(F.col("landed_at").isNotNull() & (milestone > F.zeroifnull("highest")))
-        self._alerts.append(alerts.drop("highest"), batch)
+        with cached(union_all([candidates, raised])) as steps:
+            compared = Timeline(steps, ["gear_id"], self.ARRIVAL).scan(steps, highest=max_before(milestone))
+            alerts = compared.where(F.col("landed_at").isNotNull() & (milestone > F.zeroifnull("highest")))
+            self._alerts.append(alerts.drop("highest"), batch)
 
     def read(self) -> DataFrame:
         return self._alerts.read(if_missing=self.SCHEMA)
@@ -106,6 +112,7 @@ class GearMatch:
     """Whether each run took a snapshot of every gear that its activities mention, whichever feed is first."""
 
     SNAPSHOT = ["snapshot_at", "gear_id"]
+    READS = [*SNAPSHOT, "athlete_id", "id"]
     SCHEMA = {
         "athlete_id": "bigint",
         "snapshot_at": "timestamp_ntz",
@@ -122,32 +129,28 @@ class GearMatch:
 
     def catch_up(self, activity_feed: Feed, gear_feed: Feed) -> None:
         mentions = activity_feed.stream(ACTIVITY_RECORDS).where(F.col("gear_id") != "")
-        readings = gear_feed.stream(GEAR_RECORDS)
-        both = union_all(
-            [
-                mentions.select(*self.SNAPSHOT, F.lit(False).alias("is_reading"), "athlete_id", "id"),
-                readings.select(*self.SNAPSHOT, F.lit(True).alias("is_reading"), kilometres("distance").alias("odometer_km")),
-            ]
+        mentions = mentions.select(*self.READS, F.lit(False).alias("is_reading"))
+        readings = gear_feed.stream(GEAR_RECORDS).select(
+            *self.SNAPSHOT, F.lit(True).alias("is_reading"), kilometres("distance").alias("odometer_km")
         )
-        consume(both, self._home, self.take)
+        consume(union_all([mentions, readings]), self._home, self.take)
 
     def take(self, events: DataFrame, batch: Batch) -> None:
-        """New mentions look for any reading so far, and new readings for the mentions that were waiting."""
+        """New mentions, and the stored ones that a new reading concerns, are looked up in all readings so far."""
         new = self._seen.admit(events, batch)
-        mentioned = new.where(~F.col("is_reading")).groupBy("athlete_id", *self.SNAPSHOT).agg(F.count("id").alias("activities"))
-        found = self._with_readings(mentioned, self._seen.around(new))
+        mention, is_reading = ["athlete_id", *self.SNAPSHOT], F.col("is_reading")
+        mentioned = new.where(~is_reading).groupBy(*mention).agg(F.count("id").alias("activities"))
+        waiting = self._matches.read_keys(new.where(is_reading).select(*self.SNAPSHOT), if_missing=self.SCHEMA)
+        concerned = mentioned.unionByName(waiting.select(*mention, F.lit(0).alias("activities")))
 
-        waiting = self._matches.read_keys(new.where("is_reading").select(*self.SNAPSHOT), if_missing=self.SCHEMA)
-        waiting = waiting.select("athlete_id", *self.SNAPSHOT, F.lit(0).cast("bigint").alias("activities"))
-        self._matches.upsert(found.unionByName(self._with_readings(waiting, new)), batch)
+        readings = self._seen.around(new).where(is_reading)
+        readings = readings.select(*self.SNAPSHOT, is_reading.alias("matched"), "odometer_km")
+        matches = lookup(concerned, readings, self.SNAPSHOT, spread_by=["athlete_id"], like=new)
+        self._matches.upsert(matches.fillna({"matched": False}), batch)
 
     def read(self) -> DataFrame:
         return self._matches.read(if_missing=self.SCHEMA)
 
-    def _with_readings(self, mentions: DataFrame, events: DataFrame) -> DataFrame:
-        readings = events.where("is_reading").select(*self.SNAPSHOT, F.col("is_reading").alias("matched"), "odometer_km")
-        return lookup(mentions, readings, self.SNAPSHOT, spread_by=["athlete_id"]).fillna({"matched": False})
-
     def _add_up(self, matches: DataFrame) -> DataFrame:
         return matches.groupBy("athlete_id", *self.SNAPSHOT).agg(
             F.sum("activities").alias("activities"),

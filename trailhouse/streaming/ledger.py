@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailhouse.functions.dates import month_key
 from trailhouse.sources.storage import Location
 from trailhouse.sources.tables import Batch, Table
 
@@ -11,19 +10,19 @@ from trailhouse.sources.tables import Batch, Table
 class Ledger:
     """The distinct rows that a stream has delivered so far. Keep them narrow: keys, and little else.
 
-    With ``dated_by`` the ledger is partitioned by the month of that column, and a batch is compared only with
-    the months that it mentions.
+    With ``dated_by`` the day of that column is stored too, and a batch is compared only with the days that it
+    mentions. Parquet's statistics let the scan skip the others.
     """
 
     def __init__(self, location: Location, dated_by: str | None = None):
         self._dated_by = dated_by
-        self._table = Table(location, ["month_key"] if dated_by else [])
+        self._table = Table(location)
 
     def admit(self, rows: DataFrame, batch: Batch) -> DataFrame:
         """Record the rows and return those that no earlier batch had, each once. A replay returns the same."""
         if not self._table.has_taken(batch):
-            new = rows.subtract(self.around(rows)) if self._table.exists() else rows.distinct()
-            self._table.append(new.withColumn("month_key", month_key(self._dated_by)) if self._dated_by else new, batch)
+            new = self._unseen(rows)
+            self._table.append(new.withColumn("day", F.to_date(self._dated_by)) if self._dated_by else new, batch)
         version = self._table.version().number
         return self._table.read_appended(version - 1, version).select(*rows.columns)
 
@@ -31,6 +30,13 @@ class Ledger:
         """The part of the ledger that can hold rows of the same time as any of ``rows``."""
         recorded = self._table.read()
         if self._dated_by:
-            months = [month for (month,) in rows.select(month_key(self._dated_by)).distinct().collect()]
-            recorded = recorded.where(F.col("month_key").isin(months)).drop("month_key")
+            days = [day for (day,) in rows.select(F.to_date(self._dated_by)).distinct().collect()]
+            recorded = recorded.where(F.col("day").isin(days)).drop("day")
         return recorded
+
+    def _unseen(self, rows: DataFrame) -> DataFrame:
+        """An aggregation rather than an anti-join, so that a flood of copies collapses before the shuffle."""
+        if not self._table.exists():
+            return rows.distinct()
+        both = rows.withColumn("is_new", F.lit(True)).unionByName(self.around(rows).withColumn("is_new", F.lit(False)))
+        return both.groupBy(*rows.columns).agg(F.bool_and("is_new").alias("is_new")).where("is_new").drop("is_new")

@@ -34,7 +34,7 @@ def stream_activity_upsert(spark: SparkSession, folder: str, batches: int = BATC
     data, lake = Dataset(spark, folder), Lake.temporary(spark)
     seed_activities(lake, data.or_empty("staged_activities"))
     upsert = ActivityUpsert(lake)
-    _backfill(upsert.catch_up, data, lake, ["activity_snapshots"], batches)
+    _backfill(upsert.catch_up, lake, [data["activity_snapshots"]], batches)
     return upsert.read()
 
 
@@ -42,43 +42,48 @@ def stream_weekly_totals(spark: SparkSession, folder: str, batches: int = BATCHE
     """Weekly totals that have followed every edit and redelivery."""
     data, lake = Dataset(spark, folder), Lake.temporary(spark)
     totals = WeeklyTotals(lake, data["sport_categories"], data.reporting)
-    _backfill(totals.catch_up, data, lake, ["activity_snapshots"], batches)
+    _backfill(totals.catch_up, lake, [_activity_records(data, totals.READS)], batches)
     return totals.read()
 
 
 def stream_intake_windows(spark: SparkSession, folder: str, batches: int = BATCHES) -> DataFrame:
     """The health of the activity feed, hour by hour."""
-    lake = Lake.temporary(spark)
+    data, lake = Dataset(spark, folder), Lake.temporary(spark)
     windows = IntakeWindows(lake)
-    _backfill(windows.catch_up, Dataset(spark, folder), lake, ["activity_snapshots"], batches)
+    _backfill(windows.catch_up, lake, [_activity_records(data, windows.READS)], batches)
     return windows.read()
 
 
 def stream_gear_wear_states(spark: SparkSession, folder: str, batches: int = BATCHES) -> DataFrame:
     """Each gear's wear states, with their first and last sighting."""
-    lake = Lake.temporary(spark)
+    data, lake = Dataset(spark, folder), Lake.temporary(spark)
     states = WearStates(lake)
-    _backfill(states.catch_up, Dataset(spark, folder), lake, ["gear_snapshots"], batches)
+    _backfill(states.catch_up, lake, [data["gear_snapshots"]], batches)
     return states.read()
 
 
 def stream_gear_service_alerts(spark: SparkSession, folder: str, batches: int = BATCHES) -> DataFrame:
     """The maintenance alerts raised as gears passed each 500 km."""
-    lake = Lake.temporary(spark)
+    data, lake = Dataset(spark, folder), Lake.temporary(spark)
     alerts = ServiceAlerts(lake)
-    _backfill(alerts.catch_up, Dataset(spark, folder), lake, ["gear_snapshots"], batches)
+    _backfill(alerts.catch_up, lake, [data["gear_snapshots"]], batches)
     return alerts.read()
 
 
 def stream_activity_gear_match(spark: SparkSession, folder: str, batches: int = BATCHES) -> DataFrame:
     """Whether every gear that a run mentions got its snapshot."""
-    lake = Lake.temporary(spark)
+    data, lake = Dataset(spark, folder), Lake.temporary(spark)
     match = GearMatch(lake)
-    _backfill(match.catch_up, Dataset(spark, folder), lake, ["activity_snapshots", "gear_snapshots"], batches)
+    _backfill(match.catch_up, lake, [_activity_records(data, match.READS), data["gear_snapshots"]], batches)
     return match.read()
 
 
-def _backfill(catch_up: Callable[..., None], data: Dataset, lake: Lake, tables: list[str], batches: int) -> None:
-    feeds = [Feed(lake.root / "feeds" / table) for table in tables]
-    for _ in replay([(data[table], feed) for table, feed in zip(tables, feeds)], batches):
+def _activity_records(data: Dataset, columns: list[str]) -> DataFrame:
+    """A backfill has to copy only the columns that its stream reads, and the time of landing."""
+    return data["activity_snapshots"].select(*dict.fromkeys(["landed_at", *columns]))
+
+
+def _backfill(catch_up: Callable[..., None], lake: Lake, tables: list[DataFrame], batches: int) -> None:
+    feeds = [Feed(lake.root / "feeds" / str(number)) for number in range(len(tables))]
+    for _ in replay(list(zip(tables, feeds)), batches):
         catch_up(*feeds)

@@ -1,4 +1,5 @@
-SELECT gear_id, snapshot_at, athlete_id, landed_at, floor(distance / 500000) * 500 AS milestone_km, distance / 1000 AS odometer_km
+SELECT gear_id, snapshot_at, athlete_id, landed_at, floor(distance / 500000) * 500 AS milestone_km,
+       distance / 1000 AS odometer_km
 FROM gear_readings
 WHERE distance IS NOT NULL AND retired IS NOT TRUE
 QUALIFY milestone_km >= 500 AND milestone_km > coalesce(max(milestone_km) OVER (
