@@ -9,9 +9,7 @@ import random
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
-import pyarrow.parquet as pq
-
-from tests.support import arrow_table
+from tests.support import write_dataset
 from trailhouse.plans.sports import DEFAULT_CATEGORIES
 from trailhouse.schemas import ACTIVITY_FIELDS
 from trailhouse.sources.dataset import TABLES
@@ -44,14 +42,12 @@ BROKEN_TEXTS = [*NO_JSON, "null", "7", '"[]"', "[1]", "[{}, null]", "[[]]", "{}"
 
 def write_awkward_dataset(folder: Path, seed: int = 0) -> Path:
     maker = _Maker(random.Random(seed))
-    for table, schema in TABLES.items():
-        pq.write_table(arrow_table(schema, getattr(maker, table)()), folder / f"{table}.parquet")
+    write_dataset(folder, **{table: getattr(maker, table)() for table in TABLES})
     return folder
 
 
 def write_empty_dataset(folder: Path) -> Path:
-    for table, schema in TABLES.items():
-        pq.write_table(arrow_table(schema, []), folder / f"{table}.parquet")
+    write_dataset(folder, **dict.fromkeys(TABLES, ()))
     return folder
 
 

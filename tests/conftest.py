@@ -4,20 +4,22 @@ from pathlib import Path
 import pytest
 
 from tests.awkward import write_awkward_dataset, write_empty_dataset
-from tests.support import AS_IF_LARGE, settings
+from tests.support import AS_IF_LARGE
 from trailhouse.plans.lake import Lake
-from trailhouse.session import build_session
+from trailhouse.session import build_session, settings
 
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone with daylight saving, so that any use of a zoned timestamp shows.
+    # Tasks get a second attempt, as on a cluster. The zone has daylight saving, so that zoned timestamps show.
     session = build_session(
-        "local[*]",
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
-            "spark.driver.memory": "6g",
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
         },
     )
     session.sparkContext.setLogLevel("ERROR")

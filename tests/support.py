@@ -1,20 +1,28 @@
-"""Building small tables and comparing results."""
+"""Building small tables, comparing results, and making jobs fail at chosen points."""
 
 import math
 from collections.abc import Iterable, Sequence
-from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
+from trailhouse.operators.sizes import SMALL_TABLE_BYTES_SETTING
 from trailhouse.operators.skew import MIN_SLICE_ROWS_SETTING
 from trailhouse.schemas import Schema, ddl
 from trailhouse.sources.dataset import TABLES
+from trailhouse.sources.tables import Table
 
 # Makes small tables take the paths of large ones: nothing fits a broadcast, and frequent keys count as heavy.
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_SLICE_ROWS_SETTING: "4"}
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    SMALL_TABLE_BYTES_SETTING: "-1",
+    MIN_SLICE_ROWS_SETTING: "4",
+}
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -37,6 +45,13 @@ def frame(spark: SparkSession, schema: Schema, rows: Iterable[dict | Sequence])
     return spark.createDataFrame(arrow_table(schema, rows), ddl(schema))
 
 
+def write_dataset(folder: Path, **tables: Iterable[dict | Sequence]) -> str:
+    """Write the named source tables, and no others, as a dataset folder."""
+    for table, rows in tables.items():
+        pq.write_table(arrow_table(TABLES[table], rows), folder / f"{table}.parquet")
+    return str(folder)
+
+
 def run_sql(statement: str, folder: Path) -> pa.Table:
     with duckdb.connect() as connection:
         for table in TABLES:
@@ -63,15 +78,42 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]):
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in values:
-            spark.conf.unset(name)
+class Stopped(Exception):
+    """Stands for the death of the application."""
+
+
+def stopping_before_commit(table_name: str):
+    """A context in which every write to the named table stops with its files written but not yet visible."""
+    commit = Table._commit
+
+    def stop_or_commit(table: Table, *arguments, **named) -> None:
+        if table.name == table_name:
+            raise Stopped(table.name)
+        commit(table, *arguments, **named)
+
+    return patch.object(Table, "_commit", stop_or_commit)
+
+
+def stopping_after_every_commit():
+    """A context in which a job stops as soon as one of its writes has become visible."""
+    commit = Table._commit
+
+    def commit_and_stop(table: Table, *arguments, **named) -> None:
+        commit(table, *arguments, **named)
+        raise Stopped(table.name)
+
+    return patch.object(Table, "_commit", commit_and_stop)
+
+
+def failing_once(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks that die at the end of their first attempt, as on a lost executor."""
+
+    def pass_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("executor lost")
+
+    return rows.mapInArrow(pass_on, rows.schema)
 
 
 def _same_value(found: object, wanted: object) -> bool:

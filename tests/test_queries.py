@@ -4,13 +4,15 @@ from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 from typing import NamedTuple
 
+import pyarrow as pa
 import pytest
 
-from tests.support import AS_IF_LARGE, assert_same_rows, run_sql, settings, tuples
+from tests.support import AS_IF_LARGE, assert_same_rows, physical_plan, run_sql, tuples
 from trailhouse.catalog import QUERIES
+from trailhouse.session import settings
 from trailhouse.statements import statement_of
 
-# Estimates, learned models and prose. Each has tests of its own.
+# Estimates, learned models, prose, and a chain of jobs that have statements. Each has tests of its own.
 WITHOUT_STATEMENT = {
     "approx_active_athletes",
     "approx_pace_percentiles",
@@ -18,14 +20,20 @@ WITHOUT_STATEMENT = {
     "coach_insight_notes",
     "gear_retirement_score",
     "measure_card_texts",
+    "refresh_from_api",
     "ride_power_estimate",
     "sport_category_classifier",
 }
 
 
+class Result(NamedTuple):
+    plan: str
+    rows: pa.Table
+
+
 class Started(NamedTuple):
     folder: Path
-    results: dict[str, Future]
+    results: dict[str, Future[Result]]
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
@@ -35,8 +43,9 @@ def started(request, spark):
     cases = [item.callspec.params for item in request.session.items if "started" in item.fixturenames]
     names = [case["name"] for case in cases if case["started"] == request.param]
 
-    def run(name: str):
-        return QUERIES[name](spark, str(folder)).toArrow()
+    def run(name: str) -> Result:
+        rows = QUERIES[name](spark, str(folder))
+        return Result(physical_plan(rows), rows.toArrow())
 
     with settings(spark, AS_IF_LARGE if request.param == "awkward" else {}), ThreadPoolExecutor(5) as pool:
         yield Started(folder, {name: pool.submit(run, name) for name in names})
@@ -45,10 +54,12 @@ def started(request, spark):
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITHOUT_STATEMENT])
 def test_query_returns_what_its_statement_does(started, name):
-    actual, expected = started.results[name].result(), run_sql(statement_of(QUERIES[name]), started.folder)
+    plan, actual = started.results[name].result()
+    expected = run_sql(statement_of(QUERIES[name]), started.folder)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(tuples(actual), tuples(expected))
+    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan]
 
 
 @pytest.mark.parametrize("name", sorted(WITHOUT_STATEMENT - {"measure_card_texts"}))

@@ -13,7 +13,6 @@ from trailhouse.operators.ranking import latest_per_key
 from trailhouse.operators.timeline import Timeline, previous
 from trailhouse.plans.sports import with_sport_category
 from trailhouse.schemas import ACTIVITY_FIELDS
-from trailhouse.sources.scratch import materialize
 
 EDITABLE_TEXTS = ("name", "sport_type", "gear_id", "start_date_local")
 EDITABLE_NUMBERS = ("distance", "moving_time", "total_elevation_gain", "average_heartrate", "commute")
@@ -79,8 +78,7 @@ def speed_outliers(staged: DataFrame) -> DataFrame:
         "activity_id", "athlete_id", "sport_type", F.try_divide("distance_m", "moving_time_s").alias("speed_ms")
     )
     medians = exact_percentiles(speeds, ["sport_type"], "speed_ms", median_speed_ms=50)
-    # Written out, the medians have their true size, which spares the activities a shuffle.
-    medians = materialize(medians.where(F.col("values") >= MIN_ACTIVITIES_FOR_MEDIAN))
+    medians = medians.where(F.col("values") >= MIN_ACTIVITIES_FOR_MEDIAN)
     return (
         lookup(speeds, medians, ["sport_type"], spread_by=["activity_id"])
         .where(F.col("speed_ms") > OUTLIER_FACTOR * F.col("median_speed_ms"))

@@ -12,69 +12,117 @@ from trailhouse.sources.scratch import materialize
 
 
 def bronze_file_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw files that cannot be loaded, and why."""
+    """The raw files that cannot be loaded, and why.
+
+    The reason is the first of 'bad_name', 'empty', 'bad_json', 'wrong_shape' and, for gears, 'no_id' that applies.
+    The files are copied to quarantine and stay where they are.
+    """
     data, lake = Dataset(spark, folder), Lake.temporary(spark)
     raw.quarantine_files(lake, data["activity_files"], data["gear_files"])
     return raw.quarantined_files(lake).drop("content")
 
 
 def activity_cast_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw activity values that typing would lose."""
+    """The raw activity values that typing would lose.
+
+    Silver turns a value that does not fit its column into null. This lists each such value, and each missing id, by
+    file, element and field.
+    """
     lake = Lake.temporary(spark)
     raw.publish_rejected_values(lake, Dataset(spark, folder)["activity_files"])
     return lake.rejected_values.read().drop("raw_value")
 
 
 def bronze_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """The fields and types that the API really sends, against the declared ones."""
+    """The fields and types that the API really sends, against the declared ones.
+
+    One row per field and JSON type, with how often it occurs and when it was first and last seen, so that a change
+    in the API is noticed and dated.
+    """
     return raw.schema_drift(Dataset(spark, folder)["activity_files"])
 
 
 def activity_latest_version(spark: SparkSession, folder: str) -> DataFrame:
-    """Each activity's latest record, and how often it was seen and changed."""
+    """Each activity's latest record, and how often it was seen and changed.
+
+    Every run repeats every activity. The latest record is the last one of the latest run, whenever that landed;
+    ``variants`` counts the forms that the activity has had.
+    """
     return activities.latest_versions(Dataset(spark, folder)["activity_snapshots"])
 
 
 def activity_edit_log(spark: SparkSession, folder: str) -> DataFrame:
-    """The edits that athletes made to their activities."""
+    """The edits that athletes made to their activities.
+
+    The API reports no edits, so they are recovered from successive runs: one row per field that changed, with its
+    old and new value.
+    """
     return activities.edit_log(Dataset(spark, folder)["activity_snapshots"])
 
 
 def activities_deleted_at_source(spark: SparkSession, folder: str) -> DataFrame:
-    """Staged activities that their athlete has since deleted."""
+    """Staged activities that their athlete has since deleted.
+
+    An upsert never removes a row. An activity that is missing from its athlete's newest full history still counts
+    in all totals until someone acts on this list.
+    """
     data = Dataset(spark, folder)
     return activities.deleted_at_source(data["activity_snapshots"], data["staged_activities"])
 
 
 def activity_speed_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    """Activities far too fast for their sport."""
+    """Activities far too fast for their sport.
+
+    More than three times the sport's median speed points to a tracking fault or a forgotten stop button. Sports
+    with fewer than ten activities are not judged.
+    """
     return activities.speed_outliers(Dataset(spark, folder)["staged_activities"])
 
 
 def sport_category_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """How well the category rules cover the sport types in use."""
+    """How well the category rules cover the sport types in use.
+
+    One row per sport type with its share of all activities. A type that misses a rule only by case or spaces gets
+    that rule's category as a suggestion.
+    """
     data = Dataset(spark, folder)
     return activities.category_coverage(data["staged_activities"], data["sport_categories"])
 
 
 def duplicate_recording_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Outings that several devices recorded, and which totals therefore count twice."""
+    """Outings that several devices recorded, and which totals therefore count twice.
+
+    Activities of one athlete and sport that start within two minutes and differ by at most 2 % in distance form a
+    group, also through chains. The lowest id is the one to keep.
+    """
     return duplicates.recording_groups(Dataset(spark, folder)["staged_activities"])
 
 
 def gear_odometer_drops(spark: SparkSession, folder: str) -> DataFrame:
-    """Readings at which an odometer went backwards."""
+    """Readings at which an odometer went backwards.
+
+    Each is a 'reset' to zero, a 'return' to a value seen before, which the wear states hide, or some other
+    'correction'.
+    """
     return gears.odometer_drops(Dataset(spark, folder)["gear_snapshots"])
 
 
 def gear_snapshot_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """How reliably each gear's daily snapshot arrives."""
+    """How reliably each gear's daily snapshot arrives.
+
+    Per gear: the days covered and missed, the longest gap, and the days from its last snapshot to the reporting
+    date.
+    """
     data = Dataset(spark, folder)
     return gears.snapshot_gaps(data["gear_snapshots"], data.reporting.as_of)
 
 
 def star_orphans(spark: SparkSession, folder: str) -> DataFrame:
-    """Null and unknown keys on each of the star's six relationships."""
+    """Null and unknown keys on each of the star's six relationships.
+
+    Such facts are counted under the unknown member of a report. The unknown keys are stored with their numbers of
+    rows.
+    """
     star = DerivedStar(Dataset(spark, folder))
     facts = {"activities": star.activities(with_category=False), "gears": materialize(star.wear())}
     dimensions = {"gear": star.gears(), "calendar": star.calendar(), "snapshot": snapshot_dimension(*facts.values())}
@@ -82,18 +130,29 @@ def star_orphans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    """Store and return whether each logged run succeeded, failed or is incomplete."""
+    """Store and return whether each logged run succeeded, failed or is incomplete.
+
+    Each step counts by its last attempt, and a run succeeds only if all steps of its graph did. This is the record
+    that a success or failure notice is written from.
+    """
     data, table = Dataset(spark, folder), Lake.temporary(spark).run_outcomes
     table.publish(runs.outcomes(data["step_runs"], data["step_dependencies"]))
     return table.read()
 
 
 def steps_to_rerun(spark: SparkSession, folder: str) -> DataFrame:
-    """What a restart of each logged run has to do again."""
+    """What a restart of each logged run has to do again.
+
+    These are the steps that did not succeed, those that ran before a step they need had ended, and all that depend
+    on either.
+    """
     data = Dataset(spark, folder)
     return runs.steps_to_rerun(data["step_runs"], data["step_dependencies"])
 
 
 def step_duration_stats(spark: SparkSession, folder: str) -> DataFrame:
-    """How long each step takes and how often it fails, month by month."""
+    """How long each step takes and how often it fails, month by month.
+
+    Gives the total, median and 95th percentile in seconds, to show where the refresh spends its time.
+    """
     return runs.duration_stats(Dataset(spark, folder)["step_runs"])

@@ -25,7 +25,7 @@ def quarantine_files(lake: Lake, activity_files: DataFrame, gear_files: DataFram
     }
     counts = {}
     for kind, (files, inspect, table) in kinds.items():
-        unusable = table.publish(inspect(files).where(F.col("reason").isNotNull()).select(*RAW_FILES, "reason"))["rows"]
+        unusable = table.upsert(inspect(files).where(F.col("reason").isNotNull()).select(*RAW_FILES, "reason"))["rows"]
         counts[kind] = {"usable": files.count() - unusable, "unusable": unusable}
     log.info("raw files: %s", counts)
     return counts

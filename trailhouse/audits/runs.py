@@ -10,6 +10,7 @@ from trailhouse.functions.dates import month_key, seconds_between
 from trailhouse.operators.joins import flag_members, lookup
 from trailhouse.operators.quantiles import exact_percentiles
 from trailhouse.operators.ranking import latest_per_key
+from trailhouse.sources.scratch import materialize_if_large
 
 SUCCEEDED = "Succeeded"
 IN_PROGRESS = "InProgress"
@@ -92,7 +93,7 @@ def duration_stats(step_runs: DataFrame) -> DataFrame:
     group = ["graph_name", "step_name", "month_key"]
     seconds = seconds_between(F.col("started_at"), F.col("ended_at"))
     logged = step_runs.withColumns({"month_key": month_key("started_at"), "seconds": F.when(seconds >= 0, seconds)})
-    attempts = logged.select("log_no", *group, "status", "seconds").distinct()
+    attempts = materialize_if_large(logged.select("log_no", *group, "status", "seconds").distinct())
     totals = attempts.groupBy(*group).agg(
         F.count("*").alias("attempts"),
         F.count_if(_is_failure(F.col("status"))).alias("failures"),

@@ -1,6 +1,6 @@
 WITH states AS (
-    SELECT * FROM step_runs QUALIFY row_number() OVER (PARTITION BY run_id, graph_name,
-         step_name ORDER BY log_no DESC) = 1
+    SELECT * FROM step_runs
+    QUALIFY row_number() OVER (PARTITION BY run_id, graph_name, step_name ORDER BY log_no DESC) = 1
 ), counted AS (
     SELECT run_id, graph_name, count(step_name) AS required,
            count(*) FILTER (status = 'Succeeded') AS succeeded_steps,

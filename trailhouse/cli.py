@@ -1,27 +1,35 @@
-"""The command line: refresh a lake, ask it for measures, or run a query on a dataset folder."""
+"""The command line: keep a lake up to date, ask it questions, or run a query on a dataset folder."""
 
 import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trailhouse.catalog import QUERIES
-from trailhouse.plans import refresh
+from trailhouse.plans import incremental, refresh, run_log
 from trailhouse.plans.lake import Lake
+from trailhouse.plans.sports import categories_of
 from trailhouse.reporting import Reporting
 from trailhouse.semantic import model
 from trailhouse.semantic.fields import FIELDS, GRAINS
 from trailhouse.semantic.measures import MEASURES
 from trailhouse.semantic.star import PublishedStar
-from trailhouse.session import build_session
+from trailhouse.session import build_session, settings
 from trailhouse.sources.dataset import REPORTING_DATE_SETTING, Dataset
+from trailhouse.streaming.activities import ActivityUpsert, IntakeWindows, WeeklyTotals
+from trailhouse.streaming.files import FileIntake
+from trailhouse.streaming.gears import GearMatch, ServiceAlerts, WearStates
 
 _SHOWN_ROWS = 50
+_STREAMS = {
+    job.name: job
+    for job in (FileIntake, ActivityUpsert, WeeklyTotals, IntakeWindows, WearStates, ServiceAlerts, GearMatch)
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -37,29 +45,62 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _list(_: argparse.Namespace) -> None:
     """List the queries, measures and fields."""
     for name, query in QUERIES.items():
-        print(f"{name:32} {inspect.getdoc(query)}")
+        print(f"{name:32} {inspect.getdoc(query).splitlines()[0]}")
     print("\nmeasures:", ", ".join(f"{name} ({measure.unit})" for name, measure in MEASURES.items()))
     print("\nfields:", ", ".join(name for name, field in FIELDS.items() if field.is_visible))
 
 
+def _describe(arguments: argparse.Namespace) -> None:
+    """Tell what a query returns and what it is for."""
+    print(inspect.getdoc(_query(arguments.query)))
+
+
+def _run(arguments: argparse.Namespace) -> None:
+    """Run a query on a dataset folder."""
+    query, spark = _query(arguments.query), _session()
+    with settings(spark, {REPORTING_DATE_SETTING: arguments.as_of} if arguments.as_of else {}):
+        _deliver(query(spark, arguments.dataset), arguments.output)
+
+
 def _refresh(arguments: argparse.Namespace) -> None:
     """Land a delivery and rebuild the lake's silver and gold tables."""
-    lake = Lake(_session(), arguments.lake)
-    reporting = Reporting(arguments.as_of, *arguments.calendar)
-    refresh.refresh(lake, reporting, _delivery(lake.spark, arguments.delivery), arguments.graph)
+    lake = _lake(arguments)
+    refresh.refresh(lake, _reporting(arguments), _delivery(lake.spark, arguments.delivery), arguments.graph)
     refresh.table_counts(lake).show(truncate=False)
 
 
 def _resume(arguments: argparse.Namespace) -> None:
     """Finish the lake's last refresh after a stop."""
-    lake = Lake(_session(), arguments.lake)
+    lake = _lake(arguments)
     refresh.resume(lake, _delivery(lake.spark, arguments.delivery))
     refresh.table_counts(lake).show(truncate=False)
 
 
+def _status(arguments: argparse.Namespace) -> None:
+    """Show how the lake's refreshes ended, and the steps of the last one."""
+    lake = _lake(arguments)
+    steps = run_log.Run.last(lake).steps().orderBy("log_no").drop("log_no", "graph_name")
+    run_log.read_outcomes(lake).orderBy("run_id", ascending=False).show(truncate=False)
+    steps.show(_SHOWN_ROWS, truncate=60)
+
+
+def _roll_over(arguments: argparse.Namespace) -> None:
+    """Close a month without rebuilding the activity fact."""
+    moved = incremental.roll_over(_lake(arguments), arguments.from_month, arguments.to_month)
+    print(f"{moved.count()} activities changed their snapshot")
+
+
+def _stream(arguments: argparse.Namespace) -> None:
+    """Let a stream catch up with the lake's feeds, and show its table."""
+    lake, kind = _lake(arguments), _STREAMS[arguments.name]
+    job = WeeklyTotals(lake, categories_of(lake), _reporting(arguments)) if kind is WeeklyTotals else kind(lake)
+    job.catch_up(arguments.files_per_batch)
+    _deliver(job.read(), arguments.output)
+
+
 def _measure(arguments: argparse.Namespace) -> None:
     """Compute measures on the lake's published star."""
-    star = PublishedStar(Lake(_session(), arguments.lake))
+    star = PublishedStar(_lake(arguments))
     request = {"measures": arguments.measures, "by": arguments.by, "where": dict(arguments.where)}
     if arguments.grain:
         result = model.trend(star, grain=arguments.grain, **request)
@@ -69,20 +110,37 @@ def _measure(arguments: argparse.Namespace) -> None:
     _deliver(result, arguments.output)
 
 
-def _run(arguments: argparse.Namespace) -> None:
-    """Run a query on a dataset folder."""
-    if arguments.query not in QUERIES:
-        raise ValueError(f"unknown query {arguments.query!r}; the list command names them all")
-    spark = _session()
-    if arguments.as_of:
-        spark.conf.set(REPORTING_DATE_SETTING, arguments.as_of.isoformat())
-    _deliver(QUERIES[arguments.query](spark, arguments.dataset), arguments.output)
+def _sql(arguments: argparse.Namespace) -> None:
+    """Run Spark SQL on the lake's silver and gold tables."""
+    lake = _lake(arguments)
+    lake.register_views()
+    _deliver(lake.spark.sql(arguments.statement), arguments.output)
+
+
+def _superseded(arguments: argparse.Namespace) -> None:
+    """List the folders of old table versions, which may be removed while no job runs."""
+    for folder in _lake(arguments).superseded_folders():
+        print(folder)
 
 
 def _session() -> SparkSession:
     return SparkSession.getActiveSession() or build_session()
 
 
+def _lake(arguments: argparse.Namespace) -> Lake:
+    return Lake(_session(), arguments.lake)
+
+
+def _reporting(arguments: argparse.Namespace) -> Reporting:
+    return Reporting(arguments.as_of, *arguments.calendar)
+
+
+def _query(name: str) -> Callable[..., DataFrame]:
+    if name not in QUERIES:
+        raise ValueError(f"unknown query {name!r}; the list command names them all")
+    return QUERIES[name]
+
+
 def _delivery(spark: SparkSession, folder: str | None) -> refresh.Delivery | None:
     if folder is None:
         return None
@@ -110,27 +168,42 @@ def _filter(text: str) -> tuple[str, object]:
 
 
 def _parser() -> argparse.ArgumentParser:
+    lake, delivery, dates, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    lake.add_argument("lake", help="the lake's root folder")
+    delivery.add_argument("--delivery", help="a dataset folder with the tables to land")
+    dates.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="the reporting date")
+    dates.add_argument("--calendar", nargs=2, type=date.fromisoformat, default=(), metavar=("FIRST", "LAST"))
+    output.add_argument("--output", help="write the whole result to this new Parquet folder")
+
     parser = argparse.ArgumentParser(prog="trailhouse", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def add(command) -> argparse.ArgumentParser:
-        subparser = commands.add_parser(command.__name__.lstrip("_"), help=command.__doc__, description=command.__doc__)
+    def add(name: str, command: Callable, *shared: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        subparser = commands.add_parser(name, parents=shared, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         return subparser
 
-    add(_list)
-    refreshing, resuming, measuring, running = map(add, (_refresh, _resume, _measure, _run))
-    for subparser in (refreshing, resuming, measuring):
-        subparser.add_argument("lake", help="the lake's root folder")
-    for subparser in (refreshing, resuming):
-        subparser.add_argument("--delivery", help="a dataset folder with the tables to land")
-    for subparser in (measuring, running):
-        subparser.add_argument("--output", help="write the whole result to this new Parquet folder")
+    add("list", _list)
+    add("describe", _describe).add_argument("query")
+
+    running = add("run", _run, output)
+    running.add_argument("query")
+    running.add_argument("dataset", help="a folder with one <table>.parquet per source table")
+    running.add_argument("--as-of", type=date.fromisoformat, help="the reporting date")
+
+    add("refresh", _refresh, lake, delivery, dates).add_argument("--graph", choices=refresh.GRAPHS, default="daily")
+    add("resume", _resume, lake, delivery)
+    add("status", _status, lake)
 
-    refreshing.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="the reporting date")
-    refreshing.add_argument("--calendar", nargs=2, type=date.fromisoformat, default=(), metavar=("FIRST", "LAST"))
-    refreshing.add_argument("--graph", choices=refresh.GRAPHS, default="daily")
+    rolling = add("roll-over", _roll_over, lake)
+    rolling.add_argument("from_month", type=int, help="the month that the fact stands at, as yyyyMM")
+    rolling.add_argument("to_month", type=int, help="the new reporting month")
 
+    streaming = add("stream", _stream, lake, dates, output)
+    streaming.add_argument("name", choices=_STREAMS)
+    streaming.add_argument("--files-per-batch", type=int)
+
+    measuring = add("measure", _measure, lake, output)
     measuring.add_argument("measures", nargs="+")
     measuring.add_argument("--by", nargs="+", default=[], metavar="FIELD")
     measuring.add_argument("--where", nargs="+", type=_filter, default=[], metavar="FIELD=VALUE")
@@ -138,7 +211,6 @@ def _parser() -> argparse.ArgumentParser:
     layout.add_argument("--grain", choices=GRAINS, help="show a trend by this period")
     layout.add_argument("--include-empty", action="store_true", help="also show members without facts")
 
-    running.add_argument("query")
-    running.add_argument("dataset", help="a folder with one <table>.parquet per source table")
-    running.add_argument("--as-of", type=date.fromisoformat, help="the reporting date")
+    add("sql", _sql, lake, output).add_argument("statement")
+    add("superseded", _superseded, lake)
     return parser

@@ -15,27 +15,42 @@ from trailhouse.sources.tables import Table
 
 
 def sport_category_classifier(spark: SparkSession, folder: str) -> DataFrame:
-    """A predicted category for every activity, above all for those that the rules leave in Others."""
+    """A predicted category for every activity, above all for those that the rules leave in Others.
+
+    A decision tree learns from distance, times, gain, speed, heart rate and power. ``data_role`` tells which rows
+    it was trained and tested on.
+    """
     data, lake = Dataset(spark, folder), Lake.temporary(spark)
     learned = learn_categories(categorized_activities(data), _test_from(data), lake.models / "sport_category")
     return learned.rows.select("activity_id", "data_role", "known_category", "predicted_category", "confidence")
 
 
 def ride_power_estimate(spark: SparkSession, folder: str) -> DataFrame:
-    """An estimated average power for every ride."""
+    """An estimated average power for every ride.
+
+    Most rides have no power meter. A linear model of speed, climbing and heart rate is trained on those that have
+    one.
+    """
     data, lake = Dataset(spark, folder), Lake.temporary(spark)
     learned = learn_power(data["staged_activities"], _test_from(data), lake.models / "ride_power")
     return learned.rows.select("activity_id", "data_role", "avg_power", "estimated_power")
 
 
 def athlete_segments(spark: SparkSession, folder: str) -> DataFrame:
-    """Runners, cyclists, all-rounders and so on: up to five segments by mix of sports."""
+    """Runners, cyclists, all-rounders and so on: up to five segments by mix of sports.
+
+    One row per athlete, with the share of their activities in each sport category.
+    """
     profiles = Table(Lake.temporary(spark).models / "athlete_segments")
     return segment_athletes(categorized_activities(Dataset(spark, folder)), profiles)
 
 
 def gear_retirement_score(spark: SparkSession, folder: str) -> DataFrame:
-    """How worn-out each gear looks."""
+    """How worn-out each gear looks.
+
+    A score from 0 to 1, learned from the mileage and terrain of retired gears. No gear is scored by a model that
+    knew whether it is retired.
+    """
     data = Dataset(spark, folder)
     return learn_retirement(data["gear_snapshots"], data["staged_activities"]).rows
 

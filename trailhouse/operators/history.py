@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailhouse.operators.timeline import Timeline, following, previous, sum_before
+from trailhouse.sources.scratch import materialize
 
 
 def validity_intervals(snapshots: DataFrame, keys: Sequence[str], at: str, tracked: Sequence[str]) -> DataFrame:
@@ -19,6 +20,8 @@ def validity_intervals(snapshots: DataFrame, keys: Sequence[str], at: str, track
     readings = timeline.thin_out_copies(snapshots.select(*keys, at, *tracked))
     compared = timeline.scan(readings, earlier_state=previous(state))
     changes = compared.where(~state.eqNullSafe(F.col("earlier_state"))).drop("earlier_state")
+    if timeline.is_sliced:
+        changes = materialize(changes)
     return timeline.scan(changes, valid_to=following(F.col(at)), earlier_versions=sum_before(F.lit(1))).select(
         *keys,
         (F.col("earlier_versions") + 1).cast("int").alias("version_no"),

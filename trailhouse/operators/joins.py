@@ -6,7 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailhouse.operators.sizes import is_small
 from trailhouse.operators.skew import fan_out, find_heavy_keys, key_hash
+from trailhouse.sources.scratch import materialize
 
 
 def lookup(
@@ -14,27 +16,22 @@ def lookup(
 ) -> DataFrame:
     """Left-join ``rows`` to ``table``, which has one row per key.
 
-    ``table`` is broadcast if it passes :func:`fits_broadcast`. Otherwise both sides are shuffled, and the rows
+    ``table`` is broadcast if it passes :func:`is_small`. Otherwise both sides are shuffled, and the rows
     of each heavy key are salted by ``spread_by``, the columns that tell them apart. Only the table's rows
     for those few keys are copied. Leave ``spread_by`` empty if the number of rows per key is bounded.
 
     Heavy keys are found in a sample of ``rows``, or of ``like`` if that has the same keys and is cheaper to read.
     """
     on = list(on)
-    if fits_broadcast(table):
+    fits_broadcast = is_small(table)
+    if spread_by and not fits_broadcast:
+        # Spark sizes an aggregate by its input. Written out it has its true size, which may spare `rows` a shuffle.
+        table = materialize(table)
+        fits_broadcast = is_small(table)
+    if fits_broadcast:
         return rows.join(F.broadcast(table), on, "left")
     heavy = find_heavy_keys(rows if like is None else like, on) if spread_by else None
-    if heavy is None:
-        return rows.join(table, on, "left")
-
-    salts = fan_out(rows.sparkSession)
-    is_heavy = key_hash(on).isin(heavy.hashes)
-    salt = F.when(is_heavy, F.pmod(F.hash(*spread_by), F.lit(salts))).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_heavy, salts - 1).otherwise(0)))
-    # Equal keys hash alike only if their types are the same.
-    table = table.withColumns({key: F.col(key).try_cast(rows.schema[key].dataType) for key in on})
-    copies = table.withColumn("_salt", every_salt)
-    return rows.withColumn("_salt", salt).join(copies, [*on, "_salt"], "left").drop("_salt")
+    return _salted_join(rows, table, on, spread_by, heavy.hashes) if heavy else rows.join(table, on, "left")
 
 
 def flag_members(rows: DataFrame, members: DataFrame, flag: str, spread_by: Sequence[str]) -> DataFrame:
@@ -43,19 +40,19 @@ def flag_members(rows: DataFrame, members: DataFrame, flag: str, spread_by: Sequ
     return flagged.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``. Runs no job.
-
-    Spark sizes a join as the product of its sides, which would rule out every table that was itself looked
-    up. A table with one row per key is no larger than its inputs together, so their sum is a bound too.
-    """
-    plan = table._jdf.queryExecution().optimizedPlan()
-    leaves = plan.collectLeaves()
-    inputs = sum(leaves.apply(index).stats().sizeInBytes() for index in range(leaves.size()))
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return min(plan.stats().sizeInBytes(), inputs) <= limit
-
-
 def union_all(tables: Sequence[DataFrame]) -> DataFrame:
     """Stack tables by column name. A column that a table lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+
+
+def _salted_join(
+    rows: DataFrame, table: DataFrame, on: list[str], spread_by: Sequence[str], heavy_hashes: list[int]
+) -> DataFrame:
+    salts = fan_out(rows.sparkSession)
+    is_heavy = key_hash(on).isin(heavy_hashes)
+    salt = F.when(is_heavy, F.pmod(F.hash(*spread_by), F.lit(salts))).otherwise(0)
+    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_heavy, salts - 1).otherwise(0)))
+    # Equal keys hash alike only if their types are the same.
+    table = table.withColumns({key: F.col(key).try_cast(kind) for key, kind in rows.dtypes if key in on})
+    copies = table.withColumn("_salt", every_salt)
+    return rows.withColumn("_salt", salt).join(copies, [*on, "_salt"], "left").drop("_salt")

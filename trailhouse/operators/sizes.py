@@ -1,0 +1,20 @@
+"""How large a table is, as far as that can be told without running a job."""
+
+from pyspark.sql import DataFrame
+
+SMALL_TABLE_BYTES_SETTING = "spark.trailhouse.smallTableBytes"
+
+_DEFAULT_SMALL_TABLE_BYTES = str(10 * 2**20)
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether ``table`` is within ``spark.trailhouse.smallTableBytes``: fit to broadcast, and cheap to recompute.
+
+    Spark sizes a join as the product of its sides, which would rule out every table that has looked something
+    up. All joins here are many-to-one, so the sum of a table's inputs is taken where that is less.
+    """
+    plan = table._jdf.queryExecution().optimizedPlan()
+    leaves = plan.collectLeaves()
+    inputs = sum(leaves.apply(index).stats().sizeInBytes() for index in range(leaves.size()))
+    limit = int(table.sparkSession.conf.get(SMALL_TABLE_BYTES_SETTING, _DEFAULT_SMALL_TABLE_BYTES))
+    return min(plan.stats().sizeInBytes(), inputs) <= limit

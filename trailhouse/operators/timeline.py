@@ -79,6 +79,11 @@ class Timeline:
         self.order = list(order)
         self._heavy = find_heavy_keys(like, keys, order)
 
+    @property
+    def is_sliced(self) -> bool:
+        """Whether any key is heavy. A scan then reads its rows twice: for the summaries, and for the window."""
+        return self._heavy is not None
+
     def scan(self, rows: DataFrame, **carries: Carry) -> DataFrame:
         """Add one column per carry. Rows of a key that are equal in ``order`` come in no fixed order."""
         valued = rows.withColumns({f"_value_{name}": carry.value for name, carry in carries.items()})

@@ -126,13 +126,20 @@ def gears_to_refresh(records: DataFrame, staged: DataFrame) -> DataFrame:
 
 
 def land_records(records: DataFrame, table: Table, keys: Sequence[str]) -> int:
-    """Append the records whose key the table does not hold yet, repeats and all, and return their number."""
+    """Append the records whose key the table does not hold yet, repeats and all, and return their number.
+
+    Each is stored with its ``run_date``, so that a delivery is compared only with the days that it spans and
+    Parquet's statistics let the scan skip the rest of the history.
+    """
+    dated = records.withColumn("run_date", F.to_date("snapshot_at"))
     if table.exists():
+        first, last = dated.agg(F.min("run_date"), F.max("run_date")).first()
+        stored = table.read().where(F.col("run_date").between(F.lit(first), F.lit(last)))
         # The overlap is usually small. Written out, it has a known size, so Spark can broadcast it; if it is
         # large, both sides of the join are plain shuffles, whose skewed partitions Spark splits.
-        known = table.read().select(*keys).distinct().join(records.select(*keys).distinct(), list(keys), "left_semi")
-        records = records.join(materialize(known), list(keys), "left_anti").select(*records.columns)
-    return table.append(records)["rows"]
+        known = stored.select(*keys).distinct().join(dated.select(*keys).distinct(), list(keys), "left_semi")
+        dated = dated.join(materialize(known), list(keys), "left_anti").select(*dated.columns)
+    return table.append(dated)["rows"]
 
 
 def archive_batches(records: DataFrame, archive: Table) -> int:

@@ -21,8 +21,10 @@ def apply_records(lake: Lake, records: DataFrame, categories: DataFrame, reporti
     compared = silver_activities.compare_with_stored(lake, records)
     new_month = month_key("offered.start_date_time")
     old_month = F.when(F.col("stored").isNull(), new_month).otherwise(month_key("stored.start_date_time"))
+    # An unchanged activity from a later run leaves the fact alone, but silver must know that it is newer.
+    is_newer = ~F.col("action").isin("absent", "stale") & ~F.col("offered").eqNullSafe(F.col("stored"))
     accepted = materialize(
-        compared.where(F.col("action").isin(*silver_activities.CHANGING_ACTIONS, "unchanged")).select(
+        compared.where(is_newer).select(
             "offered.*", "action", F.array_distinct(F.array(old_month, new_month)).alias("months")
         )
     )
@@ -38,7 +40,8 @@ def apply_records(lake: Lake, records: DataFrame, categories: DataFrame, reporti
         lake.fct_activities.replace_partitions(rebuilt, months)
         _follow_with_snapshot_dimension(lake)
     silver_activities.set_aside_records_without_id(lake, records)
-    lake.stg_activities.upsert(accepted.select(*silver_activities.STORED_SCHEMA))
+    if not accepted.isEmpty():
+        lake.stg_activities.upsert(accepted.select(*silver_activities.STORED_SCHEMA))
     return _month_report(before, lake.fct_activities.read(), touches)
 
 

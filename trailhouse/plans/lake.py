@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trailhouse.operators.ranking import latest_per_key
+from trailhouse.schemas import ACTIVITY_RECORDS, GEAR_RECORDS
+from trailhouse.sources.feeds import Feed
 from trailhouse.sources.scratch import scratch_folder
 from trailhouse.sources.storage import Location
 from trailhouse.sources.tables import KeyedTable, Table
@@ -26,12 +28,15 @@ class Lake:
 
         self.raw_activities = bronze / "activities"
         self.raw_gears = bronze / "gears"
+        self.activity_feed = Feed(bronze / "activity_feed", ACTIVITY_RECORDS)
+        self.gear_feed = Feed(bronze / "gear_feed", GEAR_RECORDS)
         self.activity_records = Table(bronze / "activity_records")
         self.gear_records = Table(bronze / "gear_records")
         self.archive = Table(bronze / "archive", ["batch_date", "run_date"], file_format="json")
         self.sport_categories = Table(bronze / "sport_categories")
 
         self.stg_activities = KeyedTable(silver / "stg_activities", newest_versions)
+        self.gear_file_readings = Table(silver / "gear_file_readings")
         self.stg_gears = Table(silver / "stg_gears")
         self.stg_gear_descriptions = Table(silver / "stg_gear_descriptions")
         self.gear_history = Table(silver / "gear_history")
@@ -44,10 +49,10 @@ class Lake:
         self.dim_snapshot = Table(gold / "dim_snapshot")
         self.dim_calendar = Table(gold / "dim_calendar")
 
-        self.unusable_activity_files = Table(quarantine / "activity_files")
-        self.unusable_gear_files = Table(quarantine / "gear_files")
-        self.elements_without_id = Table(quarantine / "elements_without_id")
-        self.records_without_id = KeyedTable(quarantine / "records_without_id", lambda rows: rows.distinct())
+        self.unusable_activity_files = KeyedTable(quarantine / "activity_files", _each_once)
+        self.unusable_gear_files = KeyedTable(quarantine / "gear_files", _each_once)
+        self.elements_without_id = KeyedTable(quarantine / "elements_without_id", _each_once)
+        self.records_without_id = KeyedTable(quarantine / "records_without_id", _each_once)
         self.rejected_values = Table(quarantine / "rejected_values")
         self.unknown_keys = Table(quarantine / "unknown_keys")
 
@@ -60,3 +65,26 @@ class Lake:
     def temporary(cls, spark: SparkSession) -> Lake:
         """An empty lake in shared scratch space that lasts as long as the application."""
         return cls(spark, scratch_folder(spark, "lake").path)
+
+    @property
+    def main_tables(self) -> list[Table]:
+        """The two silver and five gold tables that a refresh publishes for users."""
+        facts = [self.fct_activities, self.fct_gears]
+        return [self.stg_activities, self.stg_gears, *facts, self.dim_gears, self.dim_snapshot, self.dim_calendar]
+
+    def superseded_folders(self) -> list[str]:
+        """The data folders that no table's newest version uses. The library itself never removes them."""
+        tables = [table for table in vars(self).values() if isinstance(table, Table)]
+        homes = [self.streams / stream for stream in self.streams.names()]
+        tables += [Table(home / name) for home in homes for name in home.names()]
+        return [folder for table in tables for folder in table.superseded_folders()]
+
+    def register_views(self) -> None:
+        """Let ``spark.sql`` and ``spark.table`` find the main tables by name, each as it stands now."""
+        for table in self.main_tables:
+            if table.exists():
+                table.read().createOrReplaceTempView(table.name)
+
+
+def _each_once(rows: DataFrame) -> DataFrame:
+    return rows.distinct()

@@ -19,29 +19,46 @@ from trailhouse.session import concurrently
 from trailhouse.sources import documents
 from trailhouse.sources.dataset import Dataset
 from trailhouse.sources.raw_files import read_files, write_files
+from trailhouse.sources.scratch import materialize_if_large
 from trailhouse.sources.tables import Figures, Table
 
 
 def bronze_land_activities(spark: SparkSession, folder: str) -> DataFrame:
-    """Splice each run's API pages into one history file; a run with a gap lands nothing."""
+    """Splice each run's API pages into one history file; a run with a gap lands nothing.
+
+    Silver takes a file for an athlete's whole history, so half a history must never land. One row per run tells its
+    outcome, the page at which reading stopped and, if it landed, the file's name and number of activities.
+    """
     data, lake = _open(spark, folder)
     return bronze.land_activity_pages(data["api_responses"], lake.raw_activities)
 
 
 def bronze_land_gears(spark: SparkSession, folder: str) -> DataFrame:
-    """Land one file per gear and run, and list the calls that failed."""
+    """Land one file per gear and run, and list the calls that failed.
+
+    The last answer to a call counts, and it lands only if it is a JSON object with status 200. A gear that cannot
+    be fetched does not hold up the others.
+    """
     data, lake = _open(spark, folder)
     return bronze.land_gear_calls(data["api_responses"], lake.raw_gears)
 
 
 def bronze_gear_refresh_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """The gears that the next run must snapshot."""
+    """The gears that the next run must snapshot.
+
+    The API has no list of gears, so they are collected from the activities: one row per athlete and gear id, with
+    whether the new records name it, the staged ones, or both.
+    """
     data = Dataset(spark, folder)
     return bronze.gears_to_refresh(data["activity_snapshots"], data.or_empty("staged_activities"))
 
 
 def bronze_append_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Archive all daily batches, retry the last as a restarted job would, and describe the archive."""
+    """Archive all daily batches, retry the last as a restarted job would, and describe the archive.
+
+    The archive keeps every raw record as JSON, repeats included, so that silver can be rebuilt. One row per day of
+    landing and day of run counts what is read back from it; the retry must have added nothing.
+    """
     data, lake = _open(spark, folder)
     records = data["activity_snapshots"]
     bronze.archive_batches(records, lake.archive)
@@ -51,7 +68,11 @@ def bronze_append_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def activity_files_read(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the raw activity folder into one row per element, with the file and run that it came from."""
+    """Read the raw activity folder into one row per element, with the file and run that it came from.
+
+    This is the view for tracing a value back to its file. Nothing is deduplicated, and a broken file gives no rows
+    rather than an error.
+    """
     data, lake = _open(spark, folder)
     write_files(data["activity_files"], lake.raw_activities)
     files = read_files(lake.raw_activities, if_missing="empty", names=documents.ACTIVITY_FILE_GLOB)
@@ -70,22 +91,34 @@ def activity_files_read(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_activities_first_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Create the silver activity table from raw files."""
+    """Create the silver activity table from raw files.
+
+    Every file repeats the athlete's whole history, so each activity is taken from the newest file that has it. A
+    value that does not fit its column becomes null; files and elements that cannot be used go to quarantine.
+    """
     data, lake = _open(spark, folder)
     write_files(data["activity_files"], lake.raw_activities)
-    silver_activities.load_activity_files(lake)
+    silver_activities.load_all_files(lake)
     return silver_activities.read_activities(lake)
 
 
 def silver_activities_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert the waiting records into the staged activities."""
+    """Upsert the waiting records into the staged activities.
+
+    Returns the whole table afterwards. An activity's newest record replaces its row, nulls included, unless the row
+    is newer still. Activities that no record mentions stay.
+    """
     data, lake = _open_staged(spark, folder)
     silver_activities.merge_activity_records(lake, data["activity_snapshots"])
     return silver_activities.read_activities(lake)
 
 
 def activity_upsert_changed_only(spark: SparkSession, folder: str) -> DataFrame:
-    """Upsert only what changed, and show each activity's action beside its stored row."""
+    """Upsert only what changed, and show each activity's action beside its stored row.
+
+    Most of a full history is unchanged, and leaving those rows alone makes ``last_updated`` the time of the last
+    real change. The actions are 'inserted', 'updated', 'unchanged', 'stale' and 'absent'.
+    """
     data, lake = _open_staged(spark, folder)
     actions = silver_activities.merge_changed_records(lake, data["activity_snapshots"])
     stored = silver_activities.read_activities(lake).select("activity_id", "last_updated", "activity_name", "gear_id")
@@ -93,7 +126,11 @@ def activity_upsert_changed_only(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_gears_rebuild(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild the wear states from raw gear files."""
+    """Rebuild the wear states from raw gear files.
+
+    A gear is snapshotted daily but seldom used, so only the first file of each odometer value is kept: one row per
+    gear and distance.
+    """
     data, lake = _open(spark, folder)
     write_files(data["gear_files"], lake.raw_gears)
     silver_gears.rebuild_gears_from_files(lake)
@@ -101,14 +138,22 @@ def silver_gears_rebuild(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gear_history_scd2(spark: SparkSession, folder: str) -> DataFrame:
-    """Each gear's full history as validity intervals."""
+    """Each gear's full history as validity intervals.
+
+    A new interval begins whenever the distance or the description changes. Unlike the wear states, this keeps
+    renames, retirements and returns to an earlier distance.
+    """
     data, lake = _open(spark, folder)
     silver_gears.publish_gear_history(lake, readings_of_records(data["gear_snapshots"]))
     return lake.gear_history.read()
 
 
 def gear_history_late_merge(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the readings that landed in the reporting month or later into the wear history from before it."""
+    """Merge the readings that landed in the reporting month or later into the wear history from before it.
+
+    Late readings change the past. Each interval of the merged history is marked 'kept', 'shifted' if it now ends
+    elsewhere, or 'new', so that consumers know what to reload.
+    """
     data, lake = _open(spark, folder)
     records = data["gear_snapshots"]
     is_earlier = F.to_date("landed_at") < F.lit(data.reporting.as_of.replace(day=1))
@@ -119,14 +164,22 @@ def gear_history_late_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_activity_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the activity fact."""
+    """Publish the activity fact.
+
+    One row per activity, in kilometres and minutes, with its sport category, its climb rate and its snapshot:
+    Current from the reporting month on, Historical before it or without a date.
+    """
     data, lake = _open(spark, folder)
     _publish_activity_fact(data, lake, data.reporting.month)
     return lake.fct_activities.read()
 
 
 def gold_control_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the activity fact and return the control figures of that write."""
+    """Publish the activity fact and return the control figures of that write.
+
+    One row: how many activities were written, how many are Current and Historical, and how many lack a date, a
+    time, a gear or a listed sport. A jump in one of these shows a fault upstream.
+    """
     data, lake = _open(spark, folder)
     figures = _publish_activity_fact(data, lake, data.reporting.month)
     month = F.lit(figures.pop("reporting_month")).alias("reporting_month")
@@ -135,21 +188,32 @@ def gold_control_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_gear_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish each gear's latest description."""
+    """Publish each gear's latest description.
+
+    One row per gear, taken whole from its newest snapshot, so that reports show today's name even if the gear has
+    not moved since it was renamed.
+    """
     data, lake = _open(spark, folder)
     gold.publish_gear_dimension(lake, silver_gears.latest_descriptions(readings_of_records(data["gear_snapshots"])))
     return lake.dim_gears.read()
 
 
 def gold_gear_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish the wear log."""
+    """Publish the wear log.
+
+    One row per gear and odometer value, dated by when that value was first seen. The value that a gear reached last
+    is Current, and all others are Historical.
+    """
     data, lake = _open(spark, folder)
     _publish_gear_fact(data, lake)
     return lake.fct_gears.read()
 
 
 def gold_snapshot_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish both facts, and then the dimension of their snapshots."""
+    """Publish both facts, and then the dimension of their snapshots.
+
+    One row per month and snapshot type that either fact uses, so that a single filter narrows both of them.
+    """
     data, lake = _open(spark, folder)
     month = data.reporting.month
     concurrently(spark, lambda: _publish_activity_fact(data, lake, month), lambda: _publish_gear_fact(data, lake))
@@ -158,7 +222,10 @@ def gold_snapshot_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_calendar_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish a calendar of the whole years that activities and gear readings span, so no dated fact misses it."""
+    """Publish a calendar of the whole years that activities and gear readings span, so no dated fact misses it.
+
+    One row per day, with a label and a sort key for its week, month and quarter.
+    """
     data, lake = _open(spark, folder)
     moments = data["staged_activities"].select("start_date_time").union(data["gear_snapshots"].select("snapshot_at"))
     first, last = moments.agg(F.year(F.min("start_date_time")), F.year(F.max("start_date_time"))).first()
@@ -168,7 +235,11 @@ def gold_calendar_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def publish_with_schema_change(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish a table of distances, then replace it by other columns computed from itself."""
+    """Publish a table of distances, then replace it by other columns computed from itself.
+
+    This is how a published table is migrated: readers get the old version until the new one is complete and its key
+    has been checked.
+    """
     data, lake = _open(spark, folder)
     table = Table(lake.root / "gold" / "activity_distances")
     checks = [has_key("activity_id")]
@@ -181,14 +252,23 @@ def publish_with_schema_change(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply the waiting records to the stored fact, and tell which months had to be rewritten."""
-    data, lake = _open_staged(spark, folder)
-    _publish_activity_fact(data, lake, data.reporting.month)
-    return incremental.apply_records(lake, data["activity_snapshots"], data["sport_categories"], data.reporting.month)
+    """Apply the waiting records to the stored fact, and tell which months had to be rewritten.
+
+    The fact is stored by month, and only months with a new, edited or moved activity are written again. One row per
+    month gives its rows before and after, its changed activities and its distance.
+    """
+    data, lake = _open(spark, folder)
+    month = data.reporting.month
+    concurrently(spark, lambda: _stage(data, lake), lambda: _publish_activity_fact(data, lake, month))
+    return incremental.apply_records(lake, data["activity_snapshots"], data["sport_categories"], month)
 
 
 def fact_month_rollover(spark: SparkSession, folder: str) -> DataFrame:
-    """Close the month before the reporting month, and list the activities that got new keys."""
+    """Close the month before the reporting month, and list the activities that got new keys.
+
+    When the reporting month moves on, last month's activities turn from Current to Historical. Only that month is
+    rewritten, and the old and new keys are returned for whoever has stored them.
+    """
     data, lake = _open(spark, folder)
     reporting = data.reporting
     _publish_activity_fact(data, lake, reporting.previous_month)
@@ -196,21 +276,43 @@ def fact_month_rollover(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_sequential(spark: SparkSession, folder: str) -> DataFrame:
-    """Fill an empty lake from raw files, step by step, and count the rows of every table."""
+    """Fill an empty lake from raw files, step by step, and count the rows of every table.
+
+    The seven steps run one at a time, which suits a small cluster, and the first failure stops the rest.
+    """
     data, lake = _open(spark, folder)
     refresh.refresh(lake, data.reporting, _delivery(data, "activity_files", "gear_files"), "sequential")
     return refresh.table_counts(lake)
 
 
 def refresh_daily(spark: SparkSession, folder: str) -> DataFrame:
-    """Refresh an existing lake with the day's records, branches side by side, and total each snapshot."""
+    """Refresh an existing lake with the day's records, branches side by side, and total each snapshot.
+
+    This is the nightly job. It returns the activities, wear states and distance of every snapshot in the stored
+    facts.
+    """
     data, lake = _open_staged(spark, folder)
     refresh.refresh(lake, data.reporting, _delivery(data, "activity_snapshots", "gear_snapshots"), "daily")
     return refresh.snapshot_totals(lake)
 
 
+def refresh_from_api(spark: SparkSession, folder: str) -> DataFrame:
+    """Carry API answers all the way into the star of an empty lake, and total each snapshot.
+
+    Pages are spliced into history files, gear answers become gear files, and the daily refresh takes it from there.
+    The activities of a run that broke off do not show at all.
+    """
+    data, lake = _open(spark, folder)
+    refresh.refresh(lake, data.reporting, _delivery(data, "api_responses"), "daily")
+    return refresh.snapshot_totals(lake)
+
+
 def refresh_resume_after_stop(spark: SparkSession, folder: str) -> DataFrame:
-    """A recovery drill: stop a refresh while it writes the silver gears, resume it, and show who finished when."""
+    """A recovery drill: stop a refresh while it writes the silver gears, resume it, and show who finished when.
+
+    The resumed attempt knows only what the lake's log holds. One row per step gives the attempt that finished it
+    and the rows it stored.
+    """
     data, lake = _open_staged(spark, folder)
 
     def stop(_: DataFrame) -> None:
@@ -238,10 +340,14 @@ def _open(spark: SparkSession, folder: str) -> tuple[Dataset, Lake]:
 def _open_staged(spark: SparkSession, folder: str) -> tuple[Dataset, Lake]:
     """A lake whose silver table holds the dataset's staged activities."""
     data, lake = _open(spark, folder)
-    silver_activities.seed_activities(lake, data.or_empty("staged_activities"))
+    _stage(data, lake)
     return data, lake
 
 
+def _stage(data: Dataset, lake: Lake) -> Figures:
+    return silver_activities.seed_activities(lake, data.or_empty("staged_activities"))
+
+
 def _delivery(data: Dataset, *tables: str) -> refresh.Delivery:
     return refresh.Delivery(**{table: data[table] for table in (*tables, "sport_categories")})
 
@@ -251,4 +357,5 @@ def _publish_activity_fact(data: Dataset, lake: Lake, reporting_month: int) -> F
 
 
 def _publish_gear_fact(data: Dataset, lake: Lake) -> Figures:
-    return gold.publish_gear_fact(lake, silver_gears.wear_states(readings_of_records(data["gear_snapshots"])))
+    states = silver_gears.wear_states(readings_of_records(data["gear_snapshots"]))
+    return gold.publish_gear_fact(lake, materialize_if_large(states))

@@ -19,12 +19,12 @@ from trailhouse.operators.joins import union_all
 from trailhouse.plans import bronze, gold, silver_activities, silver_gears
 from trailhouse.plans.lake import Lake
 from trailhouse.plans.run_log import Run
-from trailhouse.plans.sports import default_categories
+from trailhouse.plans.sports import categories_of
 from trailhouse.reporting import Reporting
-from trailhouse.schemas import DIM_GEARS, STEP_DEPENDENCIES, STG_GEARS
+from trailhouse.schemas import STEP_DEPENDENCIES
 from trailhouse.session import concurrently
 from trailhouse.sources.raw_files import write_files
-from trailhouse.sources.tables import Batch, rows_of
+from trailhouse.sources.tables import rows_of
 
 log = logging.getLogger(__name__)
 
@@ -108,7 +108,7 @@ def refresh_steps(lake: Lake, reporting: Reporting, delivery: Delivery) -> Steps
         "bronze": lambda: _land(lake, delivery),
         "silver_activities": lambda: _load_activities(lake),
         "gold_activities": lambda: _publish_activities(lake, reporting),
-        "silver_gears": lambda: _load_gears(lake),
+        "silver_gears": lambda: silver_gears.rebuild_gears_from_bronze(lake)["rows"],
         "gold_gears": lambda: _publish_gears(lake),
         "dim_snapshot": lambda: gold.publish_snapshot_dimension(lake)["rows"],
         "dim_calendar": lambda: gold.publish_calendar(lake, reporting)["rows"],
@@ -143,18 +143,10 @@ def step_dependencies(spark: SparkSession) -> DataFrame:
 
 
 def table_counts(lake: Lake) -> DataFrame:
-    """The rows in each of the seven silver and gold tables, counted from their files."""
-    tables = (
-        lake.stg_activities,
-        lake.stg_gears,
-        lake.fct_activities,
-        lake.fct_gears,
-        lake.dim_gears,
-        lake.dim_snapshot,
-        lake.dim_calendar,
-    )
+    """The rows in each of the lake's main tables, counted from their files."""
     row_count = F.count("*").alias("row_count")
-    return union_all([table.read().select(F.lit(table.name).alias("table_name"), row_count) for table in tables])
+    counts = [table.read().select(F.lit(table.name).alias("table_name"), row_count) for table in lake.main_tables]
+    return union_all(counts)
 
 
 def snapshot_totals(lake: Lake) -> DataFrame:
@@ -173,6 +165,7 @@ def snapshot_totals(lake: Lake) -> DataFrame:
 
 
 def _run_step(run: Run, attempt: int, name: str, action: Callable[[], int]) -> None:
+    # Unique in the lake and greater for later attempts, without a counter that parallel steps would have to share.
     log_no = (run.run_id * 1000 + attempt) * 10 + STEP_NAMES.index(name)
     entry = {"step_name": name, "attempt": attempt, "started_at": _now()}
     run.record_step(log_no, IN_PROGRESS, **entry)
@@ -206,46 +199,28 @@ def _land(lake: Lake, delivery: Delivery) -> int:
 
 
 def _land_responses(responses: DataFrame, lake: Lake) -> int:
-    runs = bronze.land_activity_pages(responses, lake.raw_activities)
-    calls = bronze.land_gear_calls(responses, lake.raw_gears)
+    runs, calls = concurrently(
+        lake.spark,
+        lambda: bronze.land_activity_pages(responses, lake.raw_activities),
+        lambda: bronze.land_gear_calls(responses, lake.raw_gears),
+    )
     return runs.select("file_name").union(calls.select("file_name")).dropna().count()
 
 
 def _load_activities(lake: Lake) -> int:
-    """Upserts the raw files, and those bronze records that silver has not taken yet."""
-    stored = None
-    if lake.raw_activities.exists():
-        stored = silver_activities.load_activity_files(lake)
-    landed = Batch(lake.activity_records.name, lake.activity_records.version().number)
-    taken = lake.stg_activities.version().progress.get(landed.source, 0)
-    if landed.number > taken:
-        records = lake.activity_records.read_appended(taken, landed.number)
-        stored = silver_activities.merge_activity_records(lake, records, landed)
-    return stored["rows"] if stored else silver_activities.read_activities(lake).count()
-
-
-def _load_gears(lake: Lake) -> int:
-    readings = []
-    if lake.raw_gears.exists():
-        readings.append(silver_gears.readings_of_files(lake))
-    if lake.gear_records.exists():
-        readings.append(silver_gears.readings_of_records(lake.gear_records.read()))
-    if not readings:
-        log.warning("no gears have landed; the silver gear table stays as it is")
-        return lake.stg_gears.read(if_missing=STG_GEARS).count()
-    return silver_gears.rebuild_gears(lake, union_all(readings))["rows"]
+    silver_activities.load_what_is_new(lake)
+    return silver_activities.read_activities(lake).count()
 
 
 def _publish_activities(lake: Lake, reporting: Reporting) -> int:
-    categories = lake.sport_categories.read() if lake.sport_categories.exists() else default_categories(lake.spark)
     staged = silver_activities.read_activities(lake)
-    return gold.publish_activity_fact(lake, staged, categories, reporting.month)["rows"]
+    return gold.publish_activity_fact(lake, staged, categories_of(lake), reporting.month)["rows"]
 
 
 def _publish_gears(lake: Lake) -> int:
     figures, _ = concurrently(
         lake.spark,
-        lambda: gold.publish_gear_fact(lake, lake.stg_gears.read(if_missing=STG_GEARS)),
-        lambda: gold.publish_gear_dimension(lake, lake.stg_gear_descriptions.read(if_missing=DIM_GEARS)),
+        lambda: gold.publish_gear_fact(lake, lake.stg_gears.read()),
+        lambda: gold.publish_gear_dimension(lake, lake.stg_gear_descriptions.read()),
     )
     return figures["rows"]

@@ -5,6 +5,7 @@ file that a row came from. It settles ties between versions of the same run, whe
 """
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,12 +14,13 @@ from trailhouse.functions.dates import parse_api_time
 from trailhouse.operators.checks import has_key, has_schema
 from trailhouse.operators.ranking import latest_per_key
 from trailhouse.plans.lake import Lake, newest_versions
-from trailhouse.schemas import ACTIVITY_FIELDS, RAW_FILES, STG_ACTIVITIES
+from trailhouse.schemas import ACTIVITY_FIELDS, ACTIVITY_RECORDS, RAW_FILES, STG_ACTIVITIES
 from trailhouse.session import concurrently
 from trailhouse.sources import documents
-from trailhouse.sources.raw_files import read_files
+from trailhouse.sources.feeds import consume
+from trailhouse.sources.raw_files import read_files, stream_files
 from trailhouse.sources.scratch import materialize
-from trailhouse.sources.tables import Batch, Figures
+from trailhouse.sources.tables import Batch, Figures, no_rows
 
 log = logging.getLogger(__name__)
 
@@ -47,12 +49,30 @@ def conform_records(records: DataFrame) -> DataFrame:
     return renamed.select(*STORED_SCHEMA)
 
 
-def load_activity_files(lake: Lake) -> Figures:
-    """Read the raw activity folder and upsert each activity's newest element, creating the table if need be.
+def load_what_is_new(lake: Lake) -> None:
+    """Upsert the raw files and the bronze records that have landed since the last call; older ones are not read."""
+    if lake.raw_activities.exists():
+        consume(stream_files(lake.raw_activities), lake.streams / "activity_files", partial(merge_activity_files, lake))
+    landed = Batch(lake.activity_records.name, lake.activity_records.version().number)
+    taken = lake.stg_activities.version().progress.get(landed.source, 0)
+    if landed.number > taken:
+        merge_activity_records(lake, lake.activity_records.read_appended(taken, landed.number), landed)
+    if not lake.stg_activities.exists():
+        lake.stg_activities.publish(no_rows(lake.spark, STORED_SCHEMA))
+
+
+def load_all_files(lake: Lake) -> Figures:
+    """Upsert the whole raw activity folder: for a first load, or after the rules for typing have changed."""
+    return merge_activity_files(lake, read_files(lake.raw_activities))
+
+
+def merge_activity_files(lake: Lake, files: DataFrame, batch: Batch | None = None) -> Figures:
+    """Upsert each activity's newest element in ``files``, creating the table if need be.
 
     The files are parsed once. Unusable files and elements without an id go to quarantine with a reason.
+    Returns the table's ``rows`` and how much was set aside.
     """
-    parsed = materialize(documents.parse_activity_files(read_files(lake.raw_activities)).hint("rebalance"))
+    parsed = materialize(documents.parse_activity_files(files).hint("rebalance"))
     unusable = parsed.dropna(subset="reason").select(*RAW_FILES, "reason")
     without_id = parsed.where(F.col("element_no").isNotNull() & F.col("activity_id").isNull()).select(
         *RAW_FILES, "element_no", F.lit("no_id").alias("reason")
@@ -64,23 +84,23 @@ def load_activity_files(lake: Lake) -> Figures:
     checks = [has_schema(STORED_SCHEMA), has_key("activity_id")]
     stored, files_set_aside, elements_set_aside = concurrently(
         lake.spark,
-        lambda: lake.stg_activities.merge(newest.select(*STORED_SCHEMA), checks),
-        lambda: lake.unusable_activity_files.publish(unusable),
-        lambda: lake.elements_without_id.publish(without_id),
+        lambda: lake.stg_activities.merge(newest.select(*STORED_SCHEMA), checks, batch),
+        lambda: lake.unusable_activity_files.upsert(unusable, batch),
+        lambda: lake.elements_without_id.upsert(without_id, batch),
     )
     return stored | {"unusable_files": files_set_aside["rows"], "without_id": elements_set_aside["rows"]}
 
 
 def merge_activity_records(lake: Lake, records: DataFrame, batch: Batch | None = None) -> Figures:
     """Upsert raw records: a record replaces the stored row whole unless it is older. Nothing is deleted."""
-    without_id = set_aside_records_without_id(lake, records)
+    without_id = set_aside_records_without_id(lake, records, batch)
     stored = lake.stg_activities.merge(conform_records(records), [has_schema(STORED_SCHEMA)], batch)
     return stored | {"without_id": without_id}
 
 
-def set_aside_records_without_id(lake: Lake, records: DataFrame) -> int:
-    """Add the records that can never be matched to quarantine, and return how many it holds."""
-    return lake.records_without_id.merge(records.where(F.col("id").isNull()))["rows"]
+def set_aside_records_without_id(lake: Lake, records: DataFrame, batch: Batch | None = None) -> int:
+    """Add the records that can never be matched to quarantine, and return their number without repeats."""
+    return lake.records_without_id.upsert(records.where(F.col("id").isNull()).select(*ACTIVITY_RECORDS), batch)["rows"]
 
 
 def compare_with_stored(lake: Lake, records: DataFrame) -> DataFrame:

@@ -15,12 +15,13 @@ from trailhouse.operators.history import validity_intervals
 from trailhouse.operators.joins import flag_members
 from trailhouse.operators.ranking import earliest_per_key, latest_per_key
 from trailhouse.plans.lake import Lake
-from trailhouse.schemas import DIM_GEARS, GEAR_FIELDS, RAW_FILES, STG_GEARS
+from trailhouse.schemas import DIM_GEARS, GEAR_FIELDS, GEAR_RECORDS, RAW_FILES, STG_GEARS
 from trailhouse.session import concurrently
 from trailhouse.sources import documents
-from trailhouse.sources.raw_files import read_files
+from trailhouse.sources.feeds import consume
+from trailhouse.sources.raw_files import read_files, stream_files
 from trailhouse.sources.scratch import materialize
-from trailhouse.sources.tables import Figures
+from trailhouse.sources.tables import Batch, Figures
 
 log = logging.getLogger(__name__)
 
@@ -41,16 +42,16 @@ def readings_of_records(records: DataFrame) -> DataFrame:
     )
 
 
-def readings_of_files(lake: Lake) -> DataFrame:
-    """Parse the raw gear folder once: unusable files go to quarantine, the others become readings."""
+def readings_of_files(lake: Lake, files: DataFrame, batch: Batch | None = None) -> DataFrame:
+    """Parse raw gear files once: unusable ones go to the lake's quarantine, the others become readings."""
     is_usable = F.col("reason").isNull()
     parsed = materialize(
-        documents.inspect_gear_files(read_files(lake.raw_gears))
+        documents.inspect_gear_files(files)
         .withColumn("content", F.when(~is_usable, F.col("content")))
         .select(*RAW_FILES, "reason", "snapshot_at", *documents.typed_columns("document", GEAR_FIELDS))
         .hint("rebalance")
     )
-    lake.unusable_gear_files.publish(parsed.where(~is_usable).select(*RAW_FILES, "reason"))
+    lake.unusable_gear_files.upsert(parsed.where(~is_usable).select(*RAW_FILES, "reason"), batch)
     readings = parsed.withColumns({"ingested_at": F.col("snapshot_at"), "distance_km": kilometres("distance_m")})
     return readings.where(is_usable).select(*STG_GEARS)
 
@@ -80,7 +81,25 @@ def rebuild_gears_from_files(lake: Lake) -> Figures | None:
     if not lake.raw_gears.exists():
         log.warning("no gear folder at %s; the silver gear table stays as it is", lake.raw_gears.path)
         return None
-    return rebuild_gears(lake, readings_of_files(lake))
+    return rebuild_gears(lake, readings_of_files(lake, read_files(lake.raw_gears)))
+
+
+def rebuild_gears_from_bronze(lake: Lake) -> Figures:
+    """:func:`rebuild_gears` from all files and records that have landed.
+
+    Gear files are tiny and many, so each is opened only once, and its reading is kept for later rebuilds.
+    """
+
+    def keep_readings(files: DataFrame, batch: Batch) -> None:
+        lake.gear_file_readings.append(readings_of_files(lake, files, batch), batch)
+
+    if lake.raw_gears.exists():
+        consume(stream_files(lake.raw_gears), lake.streams / "gear_files", keep_readings)
+    if lake.stg_gears.exists() and not (lake.gear_file_readings.exists() or lake.gear_records.exists()):
+        log.warning("no gears have landed; the silver gear table stays as it is")
+        return {"rows": lake.stg_gears.read().count()}
+    from_records = readings_of_records(lake.gear_records.read(if_missing=GEAR_RECORDS))
+    return rebuild_gears(lake, from_records.unionByName(lake.gear_file_readings.read(if_missing=STG_GEARS)))
 
 
 def publish_gear_history(lake: Lake, readings: DataFrame) -> Figures:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailhouse.operators.joins import lookup
+from trailhouse.plans.lake import Lake
 from trailhouse.schemas import SPORT_CATEGORIES
 from trailhouse.sources.dataset import Dataset
 from trailhouse.sources.tables import rows_of
@@ -27,6 +28,11 @@ def default_categories(spark: SparkSession) -> DataFrame:
     return rows_of(spark, SPORT_CATEGORIES, rules)
 
 
+def categories_of(lake: Lake) -> DataFrame:
+    """The rule table that was last delivered to the lake, or else the default one."""
+    return lake.sport_categories.read() if lake.sport_categories.exists() else default_categories(lake.spark)
+
+
 def with_sport_category(activities: DataFrame, categories: DataFrame) -> DataFrame:
     """Add ``sport_category`` by exact sport type, and ``is_listed``: whether a rule gave it rather than 'Others'."""
     others = [column for column in activities.columns if column != "sport_type"]

@@ -12,7 +12,8 @@ WITH both_inputs AS (
     FROM changes
 )
 SELECT gear_id, valid_from, m.valid_to, m.km::DOUBLE AS distance_km,
-       CASE WHEN s.history IS NULL THEN 'new' WHEN s.valid_to IS DISTINCT FROM m.valid_to
-            THEN 'shifted' ELSE 'kept' END AS change
+       CASE WHEN s.history IS NULL THEN 'new'
+            WHEN s.valid_to IS DISTINCT FROM m.valid_to THEN 'shifted'
+            ELSE 'kept' END AS change
 FROM (FROM intervals WHERE history = 'merged') m
 LEFT JOIN (FROM intervals WHERE history = 'stored') s USING (gear_id, valid_from)

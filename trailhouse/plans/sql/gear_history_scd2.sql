@@ -1,6 +1,7 @@
 WITH changes AS (
-    SELECT * FROM (SELECT *, to_json((brand_name, model_name, name, is_primary, retired, weight, km)) AS state
-         FROM gear_readings)
+    SELECT *
+    FROM (SELECT *, to_json((brand_name, model_name, name, is_primary, retired, weight, km)) AS state
+          FROM gear_readings)
     QUALIFY state IS DISTINCT FROM lag(state) OVER (PARTITION BY gear_id ORDER BY snapshot_at)
 )
 SELECT gear_id, (row_number() OVER in_order)::INT AS version_no, snapshot_at AS valid_from,

@@ -1,7 +1,6 @@
 WITH facts AS (
     SELECT strftime(start_date_time, '%Y%m')
-               || CASE WHEN start_date_time >= TIMESTAMP '2026-02-01'
-                    THEN '-Current' ELSE '-Historical' END AS snapshot,
+               || CASE WHEN start_date_time >= DATE '2026-02-01' THEN '-Current' ELSE '-Historical' END AS snapshot,
            true AS is_activity, (distance_m / 1000)::VARCHAR::DECIMAL(28, 2) AS km
     FROM merged_activities
     UNION ALL

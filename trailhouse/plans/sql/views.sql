@@ -48,8 +48,11 @@ QUALIFY row_number() OVER (PARTITION BY id ORDER BY snapshot_at DESC, record_no
 
 CREATE VIEW merged_activities AS
 SELECT * EXCLUDE (is_record)
-FROM (SELECT *, true AS is_record FROM latest_records UNION ALL BY NAME SELECT *, false AS is_record
-     FROM staged_activities)
+FROM (
+    SELECT *, true AS is_record FROM latest_records
+    UNION ALL BY NAME
+    SELECT *, false AS is_record FROM staged_activities
+)
 QUALIFY row_number() OVER (PARTITION BY activity_id ORDER BY last_updated DESC, is_record DESC) = 1;
 
 CREATE VIEW changed_records AS
@@ -67,9 +70,8 @@ SELECT *,
             WHEN document IS NULL THEN 'bad_json'
             WHEN json_type(document) <> CASE kind WHEN 'gear' THEN 'OBJECT' ELSE 'ARRAY' END THEN 'wrong_shape'
             WHEN kind = 'activity' AND NOT list_has_all(['OBJECT'], json_type(document, '$[*]')) THEN 'wrong_shape'
-            WHEN kind = 'gear' AND (json_type(document,
-                 '$.id') IS DISTINCT FROM 'VARCHAR' OR (document ->> '$.id') = '')
-                THEN 'no_id'
+            WHEN kind = 'gear' AND json_type(document, '$.id') IS DISTINCT FROM 'VARCHAR' THEN 'no_id'
+            WHEN kind = 'gear' AND (document ->> '$.id') = '' THEN 'no_id'
        END AS reason
 FROM (
     SELECT 'activity' AS kind, *, regexp_extract(file_name, '^activities_full_history_(\d{8}_\d{6})\.json$', 1) AS stamp

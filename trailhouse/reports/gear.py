@@ -15,6 +15,7 @@ from trailhouse.operators.joins import lookup
 from trailhouse.operators.quantiles import exact_percentiles
 from trailhouse.operators.ranking import latest_per_key
 from trailhouse.plans.gold import with_figures
+from trailhouse.sources.scratch import materialize_if_large
 
 # The kind of gear that each sport category is done with, and the letter that its ids begin with.
 KIND_OF_CATEGORY = {"Running": "shoes", "Cycling": "bikes"}
@@ -110,13 +111,15 @@ def state_at_start(staged: DataFrame, records: DataFrame) -> DataFrame:
 def due_for_replacement(records: DataFrame) -> DataFrame:
     """Gears in use that have reached the median mileage at which gears of their kind were retired."""
     measured = records.where((F.col("distance") > 0) & gear_kind().isNotNull())
-    gears = latest_per_key(measured, ["gear_id"], ["snapshot_at"]).select(
-        "gear_id",
-        "athlete_id",
-        gear_kind().alias("gear_kind"),
-        F.col("name").alias("gear_name"),
-        (F.col("distance") / 1000).alias("odometer_km"),
-        F.col("retired").eqNullSafe(True).alias("retired"),
+    gears = materialize_if_large(
+        latest_per_key(measured, ["gear_id"], ["snapshot_at"]).select(
+            "gear_id",
+            "athlete_id",
+            gear_kind().alias("gear_kind"),
+            F.col("name").alias("gear_name"),
+            (F.col("distance") / 1000).alias("odometer_km"),
+            F.col("retired").eqNullSafe(True).alias("retired"),
+        )
     )
     lives = exact_percentiles(gears.where("retired"), ["gear_kind"], "odometer_km", typical_life_km=50)
     # One row per kind of gear: two at most.

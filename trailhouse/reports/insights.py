@@ -19,6 +19,7 @@ from trailhouse.plans.gold import with_figures
 from trailhouse.reporting import Reporting
 from trailhouse.reports.gear import SERVICE_INTERVAL_KM
 from trailhouse.reports.training import comparable_runs
+from trailhouse.sources.scratch import materialize_if_large
 
 PERIOD_DAYS = 28
 
@@ -101,7 +102,8 @@ def insight_notes(categorized: DataFrame, gear_records: DataFrame, reporting: Re
 
 
 def _last_synced(rows: DataFrame, moment: str, reporting: Reporting) -> DataFrame:
-    return rows.groupBy("athlete_id").agg(F.least(F.to_date(F.max(moment)), F.lit(reporting.as_of)).alias("period_end"))
+    period_end = F.least(F.to_date(F.max(moment)), F.lit(reporting.as_of))
+    return materialize_if_large(rows.groupBy("athlete_id").agg(period_end.alias("period_end")))
 
 
 def _volume_findings(activities: DataFrame) -> DataFrame:

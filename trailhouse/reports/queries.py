@@ -11,54 +11,88 @@ from trailhouse.sources.dataset import Dataset
 
 
 def current_vs_historical(spark: SparkSession, folder: str) -> DataFrame:
-    """Each athlete's Current snapshot against their Historical months."""
+    """Each athlete's Current snapshot against their Historical months.
+
+    Totals are divided by the active months of each side, so that this month can be set against a usual one. Undated
+    activities are left out.
+    """
     data = Dataset(spark, folder)
     return training.compare_snapshots(data["staged_activities"], data.reporting.month)
 
 
 def climb_rate_by_quarter(spark: SparkSession, folder: str) -> DataFrame:
-    """Three forms of the climb rate per sport category and quarter."""
+    """Three forms of the climb rate per sport category and quarter.
+
+    The model's mean counts an activity without time as 0, which drags it down. Beside it stand the mean without
+    zeros and the total gain over the total time.
+    """
     data = Dataset(spark, folder)
     return training.climb_rates(categorized_activities(data), data.reporting)
 
 
 def weekly_totals_with_empty_weeks(spark: SparkSession, folder: str) -> DataFrame:
-    """A weekly series per athlete in which no week is missing."""
+    """A weekly series per athlete in which no week is missing.
+
+    Runs from the athlete's first active ISO week to their last, so that a chart shows a break as a break.
+    """
     data = Dataset(spark, folder)
     return training.unbroken_weeks(data["staged_activities"], data.reporting)
 
 
 def bike_commute_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Yearly bike commuting per athlete."""
+    """Yearly bike commuting per athlete.
+
+    Counts commutes, the days they were made on and those by electric bike, with their distance and time and their
+    share of all real rides.
+    """
     data = Dataset(spark, folder)
     return training.bike_commutes(categorized_activities(data), data.reporting)
 
 
 def year_to_date_comparison(spark: SparkSession, folder: str) -> DataFrame:
-    """Each athlete's distance so far in a year, against the year before."""
+    """Each athlete's distance so far in a year, against the year before.
+
+    One row per active month sets the total since January against the same months a year earlier, which takes the
+    seasons out of the comparison.
+    """
     data = Dataset(spark, folder)
     return training.year_to_date(data["staged_activities"], data.reporting)
 
 
 def training_streaks(spark: SparkSession, folder: str) -> DataFrame:
-    """Each athlete's longest streak of training days and longest break."""
+    """Each athlete's longest streak of training days and longest break.
+
+    A measure of regularity over all sports: several activities on one day count once.
+    """
     data = Dataset(spark, folder)
     return training.streaks(data["staged_activities"], data.reporting)
 
 
 def rolling_training_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Training minutes of the last 7 and 28 days, to spot sudden increases."""
+    """Training minutes of the last 7 and 28 days, to spot sudden increases.
+
+    One row per athlete and training day. A ``load_ratio`` well above 1 means that the last week was much harder
+    than the four-week average.
+    """
     return training.rolling_load(Dataset(spark, folder)["staged_activities"])
 
 
 def fitness_fatigue_curve(spark: SparkSession, folder: str) -> DataFrame:
-    """Each athlete's fitness and fatigue after every training day."""
+    """Each athlete's fitness and fatigue after every training day.
+
+    Both are decaying averages of daily minutes, over 42 and 7 days, in which rest days count as 0. ``strain`` above
+    1 means that fatigue has outrun fitness.
+    """
     data = Dataset(spark, folder)
     return training.fitness_and_fatigue(data["staged_activities"], data.reporting)
 
 
 def endurance_at_same_speed(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether heart rate falls from quarter to quarter at the same running speed."""
+    """Whether heart rate falls from quarter to quarter at the same running speed.
+
+    Road runs are compared only within speed bands of 0.25 m/s, each quarter with the athlete's last earlier one in
+    that band.
+    """
     return training.endurance_by_quarter(Dataset(spark, folder)["staged_activities"])
 
 
@@ -68,91 +102,150 @@ def top_activities_by_measure(
     measures: Sequence[str] = ("distance_km", "elevation_gain_m", "vam_mh"),
     k: int = 10,
 ) -> DataFrame:
-    """The best activities of each sport category by each measure."""
+    """The best activities of each sport category by each measure.
+
+    Only positive values compete, and ties go to the lower activity id. Implausible values are not removed;
+    ``activity_speed_outliers`` finds those.
+    """
     return rankings.best_activities(categorized_activities(Dataset(spark, folder)), measures, k)
 
 
 def top_athletes_by_month(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
-    """The monthly distance leaderboard of each sport category."""
+    """The monthly distance leaderboard of each sport category.
+
+    Ties go to the lower athlete id. Each row also tells how many athletes competed.
+    """
     data = Dataset(spark, folder)
     return rankings.monthly_leaderboards(categorized_activities(data), data.reporting, k)
 
 
 def recent_outings(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
-    """Every athlete's last outings in each sport category."""
+    """Every athlete's last outings in each sport category.
+
+    The answer to 'what did I do lately', up to the reporting date, with the name of the gear used.
+    """
     data = Dataset(spark, folder)
     return rankings.last_outings(categorized_activities(data), DerivedStar(data).gears(), data.reporting, k)
 
 
 def personal_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Each athlete's successive records for distance and elevation gain."""
+    """Each athlete's successive records for distance and elevation gain.
+
+    One row per activity that beat all the athlete's earlier ones in its sport category, with the value it beat and
+    whether it still stands.
+    """
     return rankings.successive_records(categorized_activities(Dataset(spark, folder)))
 
 
 def gear_usage_by_name(spark: SparkSession, folder: str) -> DataFrame:
-    """Running per pair of shoes and cycling per bike."""
+    """Running per pair of shoes and cycling per bike.
+
+    Athletes know their gear by name, so gears of one name share a row, and activities without a known gear are
+    shown as '(unknown)'.
+    """
     data = Dataset(spark, folder)
     return gear.usage_by_name(categorized_activities(data), DerivedStar(data).gears())
 
 
 def drill_across_gear_month(spark: SparkSession, folder: str) -> DataFrame:
-    """Logged distance against odometer gain, per gear and month."""
+    """Logged distance against odometer gain, per gear and month.
+
+    The two should agree. Where they do not, activities were logged with the wrong gear or the odometer was edited.
+    """
     data = Dataset(spark, folder)
     return gear.logged_against_odometer(data["staged_activities"], data["gear_snapshots"])
 
 
 def odometer_total_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    """Each athlete's total gear mileage per month, from every gear's last reading."""
+    """Each athlete's total gear mileage per month, from every gear's last reading.
+
+    An odometer is a running total, so adding all readings would count the same kilometres daily. The carried total
+    also keeps gears that were not read that month.
+    """
     return gear.monthly_odometer_totals(Dataset(spark, folder)["gear_snapshots"])
 
 
 def gear_state_at_activity(spark: SparkSession, folder: str) -> DataFrame:
-    """How worn the gear was, and what it was called, when each activity started."""
+    """How worn the gear was, and what it was called, when each activity started.
+
+    Each activity gets its gear's last snapshot at or before the start, and nulls if there is none.
+    """
     data = Dataset(spark, folder)
     return gear.state_at_start(data["staged_activities"], data["gear_snapshots"])
 
 
 def gears_due_for_replacement(spark: SparkSession, folder: str) -> DataFrame:
-    """Gears in use that have outlived the typical gear of their kind."""
+    """Gears in use that have outlived the typical gear of their kind.
+
+    The typical life is the median mileage of retired shoes or bikes, so the limit comes from the data and not from
+    a rule of thumb.
+    """
     return gear.due_for_replacement(Dataset(spark, folder)["gear_snapshots"])
 
 
 def climb_wear_correlation(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether gear that climbs more is retired earlier."""
+    """Whether gear that climbs more is retired earlier.
+
+    For retired shoes and for retired bikes, correlates the climb rate and the steepness of their use with their
+    final mileage.
+    """
     data = Dataset(spark, folder)
     return gear.climbing_against_life(data["staged_activities"], data["gear_snapshots"])
 
 
 def gear_wear_forecast(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each odometer will stand in 30 days."""
+    """Where each odometer will stand in 30 days.
+
+    For planning maintenance: a straight line through the last 90 days of each gear in use that has at least five
+    readings in them.
+    """
     return gear.wear_forecast(Dataset(spark, folder)["gear_snapshots"])
 
 
 def approx_active_athletes(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated numbers of active athletes and gears per period and sport category."""
+    """Estimated numbers of active athletes and gears per period and sport category.
+
+    Monthly sketches are merged into quarters and years, so the activities are read once and an athlete counts once
+    per period.
+    """
     data = Dataset(spark, folder)
     return population.active_athletes(categorized_activities(data), data.reporting)
 
 
 def approx_pace_percentiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimated pace percentiles per sport category and year."""
+    """Estimated pace percentiles per sport category and year.
+
+    The 10th, 50th and 90th percentile in min/km, by which an outing can be placed among everybody's.
+    """
     data = Dataset(spark, folder)
     return population.pace_percentiles(categorized_activities(data), data.reporting)
 
 
 def activities_by_synonym(spark: SparkSession, folder: str, word: str = "Bécane") -> DataFrame:
-    """The activities meant by an everyday word for a sport."""
+    """The activities meant by an everyday word for a sport.
+
+    The word is looked up among the sport terms regardless of case and outer spaces, and stands for a whole
+    category.
+    """
     data = Dataset(spark, folder)
     return coach.activities_for_word(categorized_activities(data), data["sport_terms"], word)
 
 
 def coach_request_answers(spark: SparkSession, folder: str) -> DataFrame:
-    """The totals that answer every request to the assistant."""
+    """The totals that answer every request to the assistant.
+
+    A request names an athlete, and may name a sport word, a period and real outings only. Without a word all sports
+    count; an unknown word matches nothing.
+    """
     data = Dataset(spark, folder)
     return coach.answer_requests(data["coach_requests"], data["sport_terms"], categorized_activities(data))
 
 
 def coach_insight_notes(spark: SparkSession, folder: str) -> DataFrame:
-    """The assistant's closing note for each athlete."""
+    """The assistant's closing note for each athlete.
+
+    Sets the last four weeks against the four before in time, distance, climbing, pace, heart rate and gear wear,
+    and words the most notable change with its figures and units.
+    """
     data = Dataset(spark, folder)
     return insights.insight_notes(categorized_activities(data), data["gear_snapshots"], data.reporting)

@@ -96,9 +96,10 @@ def flatten(star: Star, fields: Sequence[str]) -> DataFrame:
         raise ValueError("fields of the wear log do not describe an activity")
     rows = _fact_with_periods(star, "activities", wanted)
     if _uses(wanted, "gear"):
-        texts = [column for column, kind in DIM_GEARS.items() if kind == "string"]
+        texts = [field.column for field in wanted if field.table == "gear" and DIM_GEARS[field.column] == "string"]
         unknown = {text: F.when(F.col("known_gear_id").isNull(), UNKNOWN).otherwise(F.col(text)) for text in texts}
-        rows = _with_gear(star, rows, ["activity_id"], like=star.activities(with_category=False)).withColumns(unknown)
+        plain_fact = star.activities(with_category=False)
+        rows = _with_gear(star, rows, wanted, spread_by=["activity_id"], like=plain_fact).withColumns(unknown)
     labelled = _label_unknown(rows, [field for field in wanted if field.table != "gear"])
     return labelled.select("activity_id", *[field.column for field in wanted])
 
@@ -130,7 +131,7 @@ def _measurable(
     if joins_gear:
         # Periods leave a gear with a bounded number of rows; only other fields can make it heavy again.
         unbounded = _columns([field for field in fields if field.table in (table, "athlete")])
-        rows = _filter(_with_gear(star, rows, spread_by=unbounded, like=fact), filters, {"gear"})
+        rows = _filter(_with_gear(star, rows, used, spread_by=unbounded, like=fact), filters, {"gear"})
     return _label_unknown(rows, fields)
 
 
@@ -147,8 +148,12 @@ def _fact_with_periods(star: Star, table: str, fields: list[Field]) -> DataFrame
     return rows
 
 
-def _with_gear(star: Star, rows: DataFrame, spread_by: Sequence[str], like: DataFrame) -> DataFrame:
-    gears = star.gears().withColumn("known_gear_id", F.col("gear_id"))
+def _with_gear(
+    star: Star, rows: DataFrame, fields: list[Field], spread_by: Sequence[str], like: DataFrame
+) -> DataFrame:
+    """Add the gear columns that ``fields`` name. The id of a gear that the dimension lacks becomes null."""
+    attributes = sorted({field.column for field in fields if field.table == "gear"} - {"gear_id"})
+    gears = star.gears().select("gear_id", F.col("gear_id").alias("known_gear_id"), *attributes)
     return lookup(rows, gears, ["gear_id"], spread_by, like).withColumn("gear_id", F.col("known_gear_id"))
 
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trailhouse.plans.gold import HISTORICAL
+from trailhouse.plans.lake import Lake
 from trailhouse.plans.sports import is_real
 from trailhouse.semantic import layouts
 from trailhouse.semantic.model import flatten, query, trend
@@ -18,7 +19,11 @@ TOTALS = {
 
 
 def measure_cards(spark: SparkSession, folder: str) -> DataFrame:
-    """The fifteen core measures over all data, with their units."""
+    """The fifteen core measures over all data, with their units.
+
+    These are the cards at the top of the report: counts, totals, unweighted means, and pace and speed as ratios of
+    totals.
+    """
     return layouts.cards(_star(spark, folder)).drop("text")
 
 
@@ -28,13 +33,21 @@ def measure_card_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def report_activity_trends(spark: SparkSession, folder: str, grain: str | None = None) -> DataFrame:
-    """The main measures per sport category and period, at one grain or at all five."""
+    """The main measures per sport category and period, at one grain or at all five.
+
+    The data behind the trend charts, by year, quarter, month, ISO week or date, in chronological order. Activities
+    outside the calendar count under '(unknown)', so every grain adds up to the same totals.
+    """
     measures = {"activities": "activities_count", **TOTALS, "avg_heart_rate": "avg_heart_rate", "speed_kmh": "speed"}
     return trend(_star(spark, folder), measures, grain, by=["activities.sport_category"])
 
 
 def measures_by_athlete_category(spark: SparkSession, folder: str) -> DataFrame:
-    """Every numeric activity measure per athlete and sport category."""
+    """Every numeric activity measure per athlete and sport category.
+
+    An athlete's profile at a glance. Means are per activity; pace and speed are ratios of totals, and 0 where there
+    is nothing to divide by.
+    """
     measures = {
         "activities": "activities_count",
         **TOTALS,
@@ -52,7 +65,10 @@ def measures_by_athlete_category(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def measures_filtered_star(spark: SparkSession, folder: str) -> DataFrame:
-    """Past weekend use of gear that is still in service, by brand and quarter: a filter on each dimension."""
+    """Past weekend use of gear that is still in service, by brand and quarter: a filter on each dimension.
+
+    Activities whose gear is not known drop out, since a filter on a dimension keeps only the facts that match it.
+    """
     return query(
         _star(spark, folder),
         {
@@ -67,7 +83,11 @@ def measures_filtered_star(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def measures_across_facts(spark: SparkSession, folder: str) -> DataFrame:
-    """Per brand and year, logged distance beside the odometer total, and the brand's number of gears."""
+    """Per brand and year, logged distance beside the odometer total, and the brand's number of gears.
+
+    Both facts are added up on their own and then set side by side. The year does not reach the gear count, which is
+    therefore the same in all of a brand's rows.
+    """
     measures = {
         "activities": "activities_count",
         "distance_km": "total_distance",
@@ -78,20 +98,46 @@ def measures_across_facts(spark: SparkSession, folder: str) -> DataFrame:
     return query(_star(spark, folder), measures, by=["gear.brand", "calendar.year"])
 
 
+def measures_on_published_star(spark: SparkSession, folder: str) -> DataFrame:
+    """The reporting year's totals per month and brand, read from published gold tables.
+
+    This is how a report reads a lake. The filter on the calendar reaches the fact's month partitions, so other
+    years are not read.
+    """
+    derived = _star(spark, folder)
+    return query(
+        derived.publish(Lake.temporary(spark)),
+        {"activities": "activities_count", **TOTALS},
+        by=["calendar.month_year", "gear.brand"],
+        where={"calendar.year": derived.data.reporting.as_of.year},
+    )
+
+
 def measures_with_empty_days(spark: SparkSession, folder: str) -> DataFrame:
-    """Totals for every day of the calendar, including those on which nobody trained."""
+    """Totals for every day of the calendar, including those on which nobody trained.
+
+    A chart of days needs its gaps. Activities outside the calendar share one further row, without a date.
+    """
     measures = {"activities": "activities_count", **TOTALS}
     return query(_star(spark, folder), measures, by=["calendar.date", "calendar.day_name"], include_empty=True)
 
 
 def measures_with_subtotals(spark: SparkSession, folder: str) -> DataFrame:
-    """The drill-down matrix from year to sport category to sport type."""
+    """The drill-down matrix from year to sport category to sport type.
+
+    Each level, up to the grand total, is computed from its own activities, so no figure is a mean of means and an
+    athlete counts once per row. Levels that are summed over read '(all)'.
+    """
     star = _star(spark, folder)
     return layouts.drill_down_matrix(star.activities(), star.data.reporting)
 
 
 def gears_count_by_brand(spark: SparkSession, folder: str) -> DataFrame:
-    """Each brand's gears beside their use in the last full year. The year does not narrow the gear counts."""
+    """Each brand's gears beside their use in the last full year. The year does not narrow the gear counts.
+
+    Filters run from dimensions to facts only, so gears that stood idle are still counted, next to those that were
+    used.
+    """
     star = _star(spark, folder)
     measures = {
         "gears_count": "gears_count",
@@ -104,7 +150,11 @@ def gears_count_by_brand(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def real_rides_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly cycling totals per athlete, without virtual rides."""
+    """Monthly cycling totals per athlete, without virtual rides.
+
+    Kilometres in a simulator are not comparable with those on the road. Electric bikes count as real. Month 0 holds
+    the rides outside the calendar.
+    """
     return query(
         _star(spark, folder),
         {"rides": "activities_count", **TOTALS, "speed_kmh": "speed"},
@@ -114,7 +164,11 @@ def real_rides_by_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_pace_by_week(spark: SparkSession, folder: str) -> DataFrame:
-    """Weekly running pace per athlete: total time over total distance, and its text."""
+    """Weekly running pace per athlete: total time over total distance, and its text.
+
+    A ratio of totals weighs a long run more than a short one, which a mean of paces would not. Week 0 holds the
+    runs outside the calendar.
+    """
     return query(
         _star(spark, folder),
         {"runs": "activities_count", "pace_min_km": "pace", "pace_text": "pace_text"},
@@ -124,13 +178,20 @@ def run_pace_by_week(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def moving_time_by_month(spark: SparkSession, folder: str) -> DataFrame:
-    """Monthly moving time per athlete, in minutes and as hours and minutes."""
+    """Monthly moving time per athlete, in minutes and as hours and minutes.
+
+    The text is rounded to whole minutes before it is split, so it never reads '1h 60min'. Month 0 holds the
+    activities outside the calendar.
+    """
     measures = {"moving_time_min": "total_moving_time", "moving_time_text": "total_moving_time_hmin_text"}
     return query(_star(spark, folder), measures, by=[ATHLETE, "calendar.month_year"]).drop("month_year")
 
 
 def star_wide_activities(spark: SparkSession, folder: str) -> DataFrame:
-    """Every activity with its gear, calendar and snapshot attributes, for tools that want one flat table."""
+    """Every activity with its gear, calendar and snapshot attributes, for tools that want one flat table.
+
+    No activity is lost for want of a dimension row; its labels then read '(unknown)'.
+    """
     fields = [
         "activities.sport_category",
         "activities.distance_km",
@@ -146,7 +207,11 @@ def star_wide_activities(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def visible_field_summaries(spark: SparkSession, folder: str) -> DataFrame:
-    """The activity fields offered to users, with their default summary and how well they are filled."""
+    """The activity fields offered to users, with their default summary and how well they are filled.
+
+    Numbers are summed and other fields have their distinct values counted, which tells a report author what a field
+    is good for. Keys are hidden and left out.
+    """
     return layouts.field_summaries(_star(spark, folder).activities())
 
 

@@ -1,8 +1,8 @@
 WITH labels AS (
-    SELECT unnest(['activity_name', 'sport_type', 'sport_category', 'is_commute', 'device',
-         'activity_date']) AS field_name,
-           unnest([activity_name, sport_type, sport_category, is_commute::VARCHAR, device,
-                activity_date::VARCHAR]) AS value
+    SELECT unnest(['activity_name', 'sport_type', 'sport_category', 'is_commute', 'device', 'activity_date'])
+               AS field_name,
+           unnest([activity_name, sport_type, sport_category, is_commute::VARCHAR, device, activity_date::VARCHAR])
+               AS value
     FROM (SELECT 1) LEFT JOIN categorized ON true
 ), figures AS (
     SELECT unnest(['distance_km', 'moving_time_min', 'elevation_gain_m', 'vam_mh', 'avg_heart_rate', 'max_heart_rate',

@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from trailhouse.plans import gold, silver_gears
 from trailhouse.plans.lake import Lake
 from trailhouse.plans.sports import with_sport_category
+from trailhouse.session import concurrently
 from trailhouse.sources.dataset import Dataset
+from trailhouse.sources.scratch import materialize_if_large
 
 
 class Star(Protocol):
@@ -48,7 +50,7 @@ class PublishedStar:
 
 @dataclass(frozen=True)
 class DerivedStar:
-    """The same tables as views on a dataset's staged activities and gear snapshots. Nothing is written."""
+    """The same tables as views on a dataset's staged activities and gear snapshots."""
 
     data: Dataset
 
@@ -57,7 +59,7 @@ class DerivedStar:
         return with_sport_category(rows, self.data["sport_categories"]) if with_category else rows
 
     def wear(self) -> DataFrame:
-        return gold.gear_fact(silver_gears.wear_states(self._readings()))
+        return gold.gear_fact(self._states())
 
     def gears(self) -> DataFrame:
         return silver_gears.latest_descriptions(self._readings())
@@ -65,5 +67,21 @@ class DerivedStar:
     def calendar(self) -> DataFrame:
         return gold.calendar_dimension(self.data.spark, self.data.reporting)
 
+    def publish(self, lake: Lake) -> PublishedStar:
+        """Store the tables in ``lake``, which pays as soon as several requests are put to them."""
+        data, reporting = self.data, self.data.reporting
+        staged, categories = data["staged_activities"], data["sport_categories"]
+        concurrently(
+            lake.spark,
+            lambda: gold.publish_activity_fact(lake, staged, categories, reporting.month),
+            lambda: gold.publish_gear_fact(lake, self._states()),
+            lambda: gold.publish_gear_dimension(lake, self.gears()),
+            lambda: gold.publish_calendar(lake, reporting),
+        )
+        return PublishedStar(lake)
+
+    def _states(self) -> DataFrame:
+        return materialize_if_large(silver_gears.wear_states(self._readings()))
+
     def _readings(self) -> DataFrame:
         return silver_gears.readings_of_records(self.data["gear_snapshots"])

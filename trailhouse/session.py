@@ -1,8 +1,8 @@
 """A Spark session with the settings that suit the lake's jobs, and ways to keep it busy."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -16,6 +16,9 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A refresh runs many short jobs. These two let them, and the sessions of streams, share generated code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -39,16 +42,25 @@ def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
 
 
 @contextmanager
-def one_listing_task_per_core(spark: SparkSession) -> Iterator[None]:
+def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+    """Change settings of the session for the length of a ``with`` block."""
+    earlier = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, str(value))
+    try:
+        yield
+    finally:
+        for name, value in earlier.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def one_listing_task_per_core(spark: SparkSession) -> AbstractContextManager[None]:
     """Spark lists up to 10,000 paths with a task each, which can take longer than reading the files does.
 
     A session that has a setting of its own keeps it.
     """
-    if spark.conf.get(_LISTING_TASKS_SETTING, None) is not None:
-        yield
-        return
-    spark.conf.set(_LISTING_TASKS_SETTING, spark.sparkContext.defaultParallelism)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_LISTING_TASKS_SETTING)
+    has_its_own = spark.conf.get(_LISTING_TASKS_SETTING, None) is not None
+    return settings(spark, {} if has_its_own else {_LISTING_TASKS_SETTING: spark.sparkContext.defaultParallelism})

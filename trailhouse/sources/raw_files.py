@@ -11,17 +11,19 @@ from pyspark.sql import functions as F
 
 from trailhouse.schemas import RAW_FILES
 from trailhouse.session import one_listing_task_per_core
+from trailhouse.sources.feeds import Feed
 from trailhouse.sources.storage import Location
 from trailhouse.sources.tables import no_rows
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_BINARY_FILES = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
 _LAYOUT = r"/athlete_id=(-?\d+)/(?:(-?\d+)-)?(.+)"
 _PLAIN_NAME = r"^[\w ()-]{1,200}\.json\z"
 
 
 def write_files(files: DataFrame, folder: Location) -> int:
     """Write one UTF-8 file per row and return how many were new. Files that exist are left as they are."""
-    return _write(files.select(_relative_path(), "content").repartition(_writers(folder), "path"), folder)
+    placed = files.select(_relative_path(), "content").repartition(_writers(folder), "path")
+    return _write(placed.dropDuplicates(["path"]), folder)
 
 
 def write_file_parts(parts: DataFrame, folder: Location) -> int:
@@ -49,10 +51,9 @@ def read_files(folder: Location, if_missing: Literal["error", "empty"] = "error"
         return _as_rows(reader.load(folder.path))
 
 
-def stream_files(folder: Location, files_per_batch: int) -> DataFrame:
+def stream_files(folder: Location, files_per_batch: int | None = None) -> DataFrame:
     """The files below ``folder`` as a stream that delivers each of them once."""
-    reader = folder.spark.readStream.format("binaryFile").schema(_BINARY_FILE_SCHEMA)
-    return _as_rows(reader.options(recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch).load(folder.path))
+    return _as_rows(Feed(folder, _BINARY_FILES, "binaryFile").stream(files_per_batch))
 
 
 def _relative_path() -> Column:

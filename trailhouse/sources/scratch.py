@@ -1,9 +1,12 @@
-"""Scratch space in the cluster's shared checkpoint folder."""
+"""Keeping intermediate results, in the cluster's shared checkpoint folder or in the executors."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trailhouse.operators.sizes import is_small
 from trailhouse.sources.storage import Location
 
 
@@ -27,3 +30,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = (scratch_folder(rows.sparkSession, "rows") / "data").path
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_if_large(rows: DataFrame) -> DataFrame:
+    """For a result that is used several times: :func:`materialize` it, unless computing it again is cheaper."""
+    return rows if is_small(rows) else materialize(rows)
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Let several writes share ``rows`` without leaving files behind. They are recomputed if an executor is lost."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -162,8 +162,8 @@ class Table:
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the newest version does not use. Housekeeping may remove them while no job runs."""
-        used = {folder.partition("/")[0] for folder in self.version().folders}
-        return [(self._data / name).path for name in self._data.names() if name not in used]
+        used = set(self.version().folders)
+        return [(self._data / folder).path for folder in self._leaves(self._data.names()) if folder not in used]
 
     @property
     def _data(self) -> Location:
@@ -172,6 +172,13 @@ class Table:
     def _version_file(self, number: int) -> Location:
         return self.location / "versions" / f"{number:010d}.json"
 
+    def _leaves(self, writes: list[str]) -> list[str]:
+        """The folders that hold the files of these writes: one per write and partition."""
+        folders = writes
+        for _ in self.partition_by:
+            folders = [f"{folder}/{name}" for folder in folders for name in (self._data / folder).names()]
+        return folders
+
     def _read(self, folders: Sequence[str], schema: Schema) -> DataFrame:
         spark = self.location.spark
         if not folders:
@@ -184,7 +191,7 @@ class Table:
     def _write(
         self, rows: DataFrame, checks: Sequence[Check] = (), figures: Mapping[str, Column] | None = None
     ) -> tuple[list[str], Figures]:
-        folders = [f"write={uuid.uuid4().hex}"]
+        write = f"write={uuid.uuid4().hex}"
         if self.partition_by:
             # Brings each partition's rows together, and splits those too large for one task.
             rows = rows.hint("rebalance", *self.partition_by)
@@ -192,9 +199,8 @@ class Table:
         aggregates = [figure.alias(name) for name, figure in {"rows": F.count("*"), **(figures or {})}.items()]
         writer = rows.observe(observation, *aggregates).select(*_stored_schema(rows)).write
         writer = writer.format(self.file_format).options(**_FORMAT_OPTIONS[self.file_format])
-        writer.partitionBy(*self.partition_by).save((self._data / folders[0]).path)
-        for _ in self.partition_by:
-            folders = [f"{folder}/{name}" for folder in folders for name in (self._data / folder).names()]
+        writer.partitionBy(*self.partition_by).save((self._data / write).path)
+        folders = self._leaves([write])
         if checks:
             written = self._read(folders, _stored_schema(rows))
             for check in checks:
@@ -247,19 +253,16 @@ class KeyedTable(Table):
         stored = super().read(if_missing=dict(updates.dtypes))
         return self.publish(self.combine(stored.unionByName(updates)), checks, batch=batch)
 
-    def upsert(self, updates: DataFrame, batch: Batch | None = None) -> None:
-        """Upsert at the cost of the updates, not of the table. A batch taken before is ignored.
+    def upsert(self, updates: DataFrame, batch: Batch | None = None) -> Figures:
+        """Upsert at the cost of the updates, not of the table, and count them. A batch taken before is ignored.
 
-        The updates are appended, and combined with the stored rows on reading. Only when they have outgrown
-        the table, or have come in many writes, is the table rewritten.
+        The updates are appended, and combined with the stored rows on reading. The table is rewritten only
+        when earlier updates have grown to twice its size, or have come in many writes.
         """
-        if batch and self.has_taken(batch):
-            return
         current = self.version()
-        if current.appended_rows > current.published_rows or len(current.folders) > self.MAX_UNMERGED_WRITES:
-            self.merge(updates, batch=batch)
-        else:
-            self.append(self.combine(updates), batch)
+        if current.appended_rows > 2 * current.published_rows or len(current.folders) > self.MAX_UNMERGED_WRITES:
+            self.compact()
+        return self.append(self.combine(updates), batch)
 
     def compact(self) -> None:
         """Fold appended updates into the table now."""

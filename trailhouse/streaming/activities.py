@@ -9,46 +9,46 @@ from trailhouse.functions.units import kilometres, minutes
 from trailhouse.operators.joins import union_all
 from trailhouse.operators.ranking import latest_per_key
 from trailhouse.plans.lake import Lake
-from trailhouse.plans.silver_activities import conform_records, read_activities
+from trailhouse.plans.silver_activities import conform_records, read_activities, set_aside_records_without_id
 from trailhouse.plans.sports import with_sport_category
 from trailhouse.reporting import Reporting
-from trailhouse.schemas import ACTIVITY_RECORDS
 from trailhouse.session import concurrently
+from trailhouse.sources.scratch import cached
 from trailhouse.sources.tables import Batch, KeyedTable
-from trailhouse.streaming.feeds import Feed, cached, consume
+from trailhouse.streaming.job import StreamJob
 from trailhouse.streaming.ledger import Ledger
 
 LATE_AFTER_SECONDS = 3600
 
 
-class ActivityUpsert:
+class ActivityUpsert(StreamJob):
     """Keeps the lake's silver activities current. An older record never replaces a newer one."""
 
-    def __init__(self, lake: Lake):
-        self._lake = lake
-        self._home = lake.streams / "activity_upsert"
+    name = "activity_upsert"
 
-    def catch_up(self, feed: Feed) -> None:
-        consume(feed.stream(ACTIVITY_RECORDS), self._home, self.take)
+    def source(self, files_per_batch: int | None) -> DataFrame:
+        return self.lake.activity_feed.stream(files_per_batch)
 
     def take(self, records: DataFrame, batch: Batch) -> None:
         concurrently(
             records.sparkSession,
-            lambda: self._lake.records_without_id.upsert(records.where(F.col("id").isNull()), batch),
-            lambda: self._lake.stg_activities.upsert(conform_records(records), batch),
+            lambda: set_aside_records_without_id(self.lake, records, batch),
+            lambda: self.lake.stg_activities.upsert(conform_records(records), batch),
         )
 
     def read(self) -> DataFrame:
-        return read_activities(self._lake)
+        return read_activities(self.lake)
 
 
-class WeeklyTotals:
+class WeeklyTotals(StreamJob):
     """Totals per athlete, ISO week and sport category, in which each activity counts in its newest version.
 
     What each activity has been counted as is stored. When a newer version arrives, the old one is taken out of
     its week and the new one put in, so a batch writes only the groups that it changes.
     """
 
+    name = "weekly_totals"
+
     VERSION = ["snapshot_at", "record_no"]
     READS = ["id", *VERSION, "athlete_id", "start_date_local", "sport_type", "distance", "moving_time"]
     GROUP = ["athlete_id", "week_key", "sport_category"]
@@ -63,14 +63,14 @@ class WeeklyTotals:
     }
 
     def __init__(self, lake: Lake, categories: DataFrame, reporting: Reporting):
+        super().__init__(lake)
         self._categories = categories
         self._reporting = reporting
-        self._home = lake.streams / "weekly_totals"
-        self._counted = KeyedTable(self._home / "counted", self._newest)
-        self._totals = KeyedTable(self._home / "totals", self._add_up)
+        self._counted = KeyedTable(self.home / "counted", self._newest)
+        self._totals = KeyedTable(self.home / "totals", self._add_up)
 
-    def catch_up(self, feed: Feed) -> None:
-        consume(feed.stream(ACTIVITY_RECORDS).select(*self.READS), self._home, self.take)
+    def source(self, files_per_batch: int | None) -> DataFrame:
+        return self.lake.activity_feed.stream(files_per_batch).select(*self.READS)
 
     def take(self, records: DataFrame, batch: Batch) -> None:
         with cached(self._contributions(self._newest(records.dropna(subset="id")))) as offered:
@@ -119,9 +119,11 @@ class WeeklyTotals:
         return sums.where(F.greatest(*[F.col(figure) != 0 for figure in figures]))
 
 
-class IntakeWindows:
+class IntakeWindows(StreamJob):
     """Per clock hour of run time: deliveries, distinct records, late ones, those without id, and runs."""
 
+    name = "intake_windows"
+
     READS = ["record_no", "athlete_id", "snapshot_at", "landed_at", "id"]
     SCHEMA = {
         "window_start": "timestamp_ntz",
@@ -129,12 +131,12 @@ class IntakeWindows:
     }
 
     def __init__(self, lake: Lake):
-        self._home = lake.streams / "intake_windows"
-        self._seen = Ledger(self._home / "seen", dated_by="snapshot_at")
-        self._windows = KeyedTable(self._home / "windows", self._add_up)
+        super().__init__(lake)
+        self._seen = Ledger(self.home / "seen", dated_by="snapshot_at")
+        self._windows = KeyedTable(self.home / "windows", self._add_up)
 
-    def catch_up(self, feed: Feed) -> None:
-        consume(feed.stream(ACTIVITY_RECORDS).select(*self.READS), self._home, self.take)
+    def source(self, files_per_batch: int | None) -> DataFrame:
+        return self.lake.activity_feed.stream(files_per_batch).select(*self.READS)
 
     def take(self, records: DataFrame, batch: Batch) -> None:
         is_late = dates.seconds_between(F.col("snapshot_at"), F.col("landed_at")) > LATE_AFTER_SECONDS

@@ -6,44 +6,46 @@ from pyspark.sql import functions as F
 from trailhouse.operators.joins import union_all
 from trailhouse.plans.lake import Lake
 from trailhouse.schemas import RAW_FILES
-from trailhouse.session import concurrently, one_listing_task_per_core
+from trailhouse.session import concurrently
 from trailhouse.sources import documents
 from trailhouse.sources.raw_files import stream_files
+from trailhouse.sources.scratch import materialize
 from trailhouse.sources.tables import Batch, KeyedTable, Table
-from trailhouse.streaming.feeds import cached, consume
+from trailhouse.streaming.job import StreamJob
 from trailhouse.streaming.ledger import Ledger
 
 
-class FileIntake:
+class FileIntake(StreamJob):
     """Reads each raw activity file once, as it arrives, and keeps intake figures per athlete.
 
     The typed elements are appended to ``elements`` and unusable files to ``unusable_files``.
     """
 
+    name = "file_intake"
+
     COUNTS = ["files_loaded", "files_rejected", "elements", "activities"]
     SCHEMA = {"athlete_id": "bigint", **dict.fromkeys(COUNTS, "bigint"), "latest_snapshot_at": "timestamp_ntz"}
 
     def __init__(self, lake: Lake):
-        self._folder = lake.raw_activities
-        self._home = lake.streams / "file_intake"
-        self.elements = Table(self._home / "elements")
-        self.unusable_files = Table(self._home / "unusable_files")
-        self._seen = Ledger(self._home / "seen")
-        self._figures = KeyedTable(self._home / "figures", self._add_up)
+        super().__init__(lake)
+        self.elements = Table(self.home / "elements")
+        self.unusable_files = Table(self.home / "unusable_files")
+        self._seen = Ledger(self.home / "seen")
+        self._figures = KeyedTable(self.home / "figures", self._add_up)
 
-    def catch_up(self, files_per_batch: int = 100_000) -> None:
-        with one_listing_task_per_core(self._folder.spark):
-            consume(stream_files(self._folder, files_per_batch), self._home, self.take)
+    def source(self, files_per_batch: int | None) -> DataFrame:
+        return stream_files(self.lake.raw_activities, files_per_batch)
 
     def take(self, files: DataFrame, batch: Batch) -> None:
-        with cached(documents.parse_activity_files(files)) as parsed:
-            self.elements.append(parsed.dropna(subset="element_no").drop("reason", "content"), batch)
-            unusable = parsed.dropna(subset="reason").select(*RAW_FILES, "reason")
-            concurrently(
-                files.sparkSession,
-                lambda: self.unusable_files.append(unusable, batch),
-                lambda: self._count(parsed, batch),
-            )
+        parsed = materialize(documents.parse_activity_files(files).hint("rebalance"))
+        elements = parsed.dropna(subset="element_no").drop("reason", "content")
+        unusable = parsed.dropna(subset="reason").select(*RAW_FILES, "reason")
+        concurrently(
+            files.sparkSession,
+            lambda: self.elements.append(elements, batch),
+            lambda: self.unusable_files.append(unusable, batch),
+            lambda: self._count(parsed, batch),
+        )
 
     def read(self) -> DataFrame:
         return self._figures.read(if_missing=self.SCHEMA)

@@ -9,15 +9,17 @@ from trailhouse.operators.ranking import earliest_per_key, flag_latest
 from trailhouse.operators.timeline import Timeline, max_before
 from trailhouse.plans.lake import Lake
 from trailhouse.reports.gear import SERVICE_INTERVAL_KM
-from trailhouse.schemas import ACTIVITY_RECORDS, GEAR_RECORDS
+from trailhouse.sources.scratch import cached
 from trailhouse.sources.tables import Batch, KeyedTable, Table
-from trailhouse.streaming.feeds import Feed, cached, consume
+from trailhouse.streaming.job import StreamJob
 from trailhouse.streaming.ledger import Ledger
 
 
-class WearStates:
+class WearStates(StreamJob):
     """Each gear's odometer values, with when and how often each was seen."""
 
+    name = "wear_states"
+
     SCHEMA = {
         "gear_id": "string",
         "first_seen_at": "timestamp_ntz",
@@ -27,15 +29,15 @@ class WearStates:
     }
 
     def __init__(self, lake: Lake):
-        self._home = lake.streams / "wear_states"
-        self._seen = Ledger(self._home / "seen", dated_by="snapshot_at")
-        self._states = KeyedTable(self._home / "states", self._add_up)
+        super().__init__(lake)
+        self._seen = Ledger(self.home / "seen", dated_by="snapshot_at")
+        self._states = KeyedTable(self.home / "states", self._add_up)
 
-    def catch_up(self, feed: Feed) -> None:
-        consume(feed.stream(GEAR_RECORDS), self._home, self.take)
+    def source(self, files_per_batch: int | None) -> DataFrame:
+        records = self.lake.gear_feed.stream(files_per_batch)
+        return records.select("gear_id", "snapshot_at", kilometres("distance").alias("distance_km"))
 
-    def take(self, records: DataFrame, batch: Batch) -> None:
-        readings = records.select("gear_id", "snapshot_at", kilometres("distance").alias("distance_km"))
+    def take(self, readings: DataFrame, batch: Batch) -> None:
         sightings = self._seen.admit(readings, batch).select(
             "gear_id",
             F.col("snapshot_at").alias("first_seen_at"),
@@ -62,12 +64,14 @@ class WearStates:
         )
 
 
-class ServiceAlerts:
+class ServiceAlerts(StreamJob):
     """One alert whenever a gear in use passes a higher multiple of 500 km than it ever has.
 
     The feed must deliver snapshots in the order they landed. The stored alerts are all the state there is.
     """
 
+    name = "service_alerts"
+
     ARRIVAL = ["landed_at", "snapshot_at"]
     SCHEMA = {
         "gear_id": "string",
@@ -79,22 +83,22 @@ class ServiceAlerts:
     }
 
     def __init__(self, lake: Lake):
-        self._home = lake.streams / "service_alerts"
-        self._alerts = Table(self._home / "alerts")
-
-    def catch_up(self, feed: Feed) -> None:
-        consume(feed.stream(GEAR_RECORDS), self._home, self.take)
+        super().__init__(lake)
+        self._alerts = Table(self.home / "alerts")
 
-    def take(self, records: DataFrame, batch: Batch) -> None:
-        if self._alerts.has_taken(batch):
-            return
+    def source(self, files_per_batch: int | None) -> DataFrame:
         intervals = F.col("distance") / (SERVICE_INTERVAL_KM * 1000)
-        passed = (
-            records.where((intervals >= 1) & ~F.col("retired").eqNullSafe(True))
+        return (
+            self.lake.gear_feed.stream(files_per_batch)
+            .where((intervals >= 1) & ~F.col("retired").eqNullSafe(True))
             .withColumn("milestone_km", (intervals - intervals % 1) * SERVICE_INTERVAL_KM)
             .withColumn("odometer_km", F.col("distance") / 1000)
             .select(*self.SCHEMA)
         )
+
+    def take(self, passed: DataFrame, batch: Batch) -> None:
+        if self._alerts.has_taken(batch):
+            return
         milestone = F.col("milestone_km")
         candidates = earliest_per_key(passed, ["gear_id", "milestone_km"], self.ARRIVAL)
         # Without an arrival time, each gear's highest alert so far comes first on its timeline.
@@ -108,9 +112,11 @@ class ServiceAlerts:
         return self._alerts.read(if_missing=self.SCHEMA)
 
 
-class GearMatch:
+class GearMatch(StreamJob):
     """Whether each run took a snapshot of every gear that its activities mention, whichever feed is first."""
 
+    name = "gear_match"
+
     SNAPSHOT = ["snapshot_at", "gear_id"]
     READS = [*SNAPSHOT, "athlete_id", "id"]
     SCHEMA = {
@@ -123,17 +129,17 @@ class GearMatch:
     }
 
     def __init__(self, lake: Lake):
-        self._home = lake.streams / "gear_match"
-        self._seen = Ledger(self._home / "seen", dated_by="snapshot_at")
-        self._matches = KeyedTable(self._home / "matches", self._add_up)
+        super().__init__(lake)
+        self._seen = Ledger(self.home / "seen", dated_by="snapshot_at")
+        self._matches = KeyedTable(self.home / "matches", self._add_up)
 
-    def catch_up(self, activity_feed: Feed, gear_feed: Feed) -> None:
-        mentions = activity_feed.stream(ACTIVITY_RECORDS).where(F.col("gear_id") != "")
+    def source(self, files_per_batch: int | None) -> DataFrame:
+        mentions = self.lake.activity_feed.stream(files_per_batch).where(F.col("gear_id") != "")
         mentions = mentions.select(*self.READS, F.lit(False).alias("is_reading"))
-        readings = gear_feed.stream(GEAR_RECORDS).select(
+        readings = self.lake.gear_feed.stream(files_per_batch).select(
             *self.SNAPSHOT, F.lit(True).alias("is_reading"), kilometres("distance").alias("odometer_km")
         )
-        consume(union_all([mentions, readings]), self._home, self.take)
+        return union_all([mentions, readings])
 
     def take(self, events: DataFrame, batch: Batch) -> None:
         """New mentions, and the stored ones that a new reading concerns, are looked up in all readings so far."""

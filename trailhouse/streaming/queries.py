@@ -4,8 +4,6 @@ The records are delivered in the order they landed. The stream stops after every
 one from its saved progress, as it does when it is run on a schedule.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from trailhouse.plans.lake import Lake
@@ -13,7 +11,7 @@ from trailhouse.plans.silver_activities import seed_activities
 from trailhouse.sources.dataset import Dataset
 from trailhouse.sources.raw_files import write_files
 from trailhouse.streaming.activities import ActivityUpsert, IntakeWindows, WeeklyTotals
-from trailhouse.streaming.feeds import Feed, replay
+from trailhouse.streaming.backfill import backfill
 from trailhouse.streaming.files import FileIntake
 from trailhouse.streaming.gears import GearMatch, ServiceAlerts, WearStates
 
@@ -21,69 +19,77 @@ BATCHES = 3
 
 
 def stream_file_intake(spark: SparkSession, folder: str, batches: int = BATCHES) -> DataFrame:
-    """Intake figures per athlete, from reading each raw activity file once."""
-    lake = Lake.temporary(spark)
-    files = write_files(Dataset(spark, folder)["activity_files"], lake.raw_activities)
-    intake = FileIntake(lake)
+    """Intake figures per athlete, from reading each raw activity file once.
+
+    Counts the files loaded and rejected, their elements and the distinct activities among them, and gives the
+    time of the newest usable file, so that an account whose files have stopped or gone bad stands out.
+    """
+    intake = FileIntake(Lake.temporary(spark))
+    files = write_files(Dataset(spark, folder)["activity_files"], intake.lake.raw_activities)
     intake.catch_up(files_per_batch=files // batches + 1)
     return intake.read()
 
 
 def stream_activity_upsert(spark: SparkSession, folder: str, batches: int = BATCHES) -> DataFrame:
-    """The staged activities after all records have streamed into them."""
-    data, lake = Dataset(spark, folder), Lake.temporary(spark)
-    seed_activities(lake, data.or_empty("staged_activities"))
-    upsert = ActivityUpsert(lake)
-    _backfill(upsert.catch_up, lake, [data["activity_snapshots"]], batches)
-    return upsert.read()
+    """The staged activities after all records have streamed into them.
+
+    Keeps silver current between refreshes. Each activity ends in its newest version, in whatever order and
+    however often its records arrive.
+    """
+    data, upsert = Dataset(spark, folder), ActivityUpsert(Lake.temporary(spark))
+    seed_activities(upsert.lake, data.or_empty("staged_activities"))
+    return backfill(upsert, batches, activities=data["activity_snapshots"])
 
 
 def stream_weekly_totals(spark: SparkSession, folder: str, batches: int = BATCHES) -> DataFrame:
-    """Weekly totals that have followed every edit and redelivery."""
-    data, lake = Dataset(spark, folder), Lake.temporary(spark)
-    totals = WeeklyTotals(lake, data["sport_categories"], data.reporting)
-    _backfill(totals.catch_up, lake, [_activity_records(data, totals.READS)], batches)
-    return totals.read()
+    """Weekly totals that have followed every edit and redelivery.
+
+    One row per athlete, ISO week and sport category. An activity that is moved to another week or sport leaves
+    its old row, and a row that is left without activities disappears.
+    """
+    data = Dataset(spark, folder)
+    totals = WeeklyTotals(Lake.temporary(spark), data["sport_categories"], data.reporting)
+    return backfill(totals, batches, activities=_activity_records(data, totals.READS))
 
 
 def stream_intake_windows(spark: SparkSession, folder: str, batches: int = BATCHES) -> DataFrame:
-    """The health of the activity feed, hour by hour."""
-    data, lake = Dataset(spark, folder), Lake.temporary(spark)
-    windows = IntakeWindows(lake)
-    _backfill(windows.catch_up, lake, [_activity_records(data, windows.READS)], batches)
-    return windows.read()
+    """The health of the activity feed, hour by hour.
+
+    Per hour of run time: how many rows came, how many were distinct, over an hour late or without an id, and
+    from how many runs. An hour is never closed, so rows that are weeks late still count.
+    """
+    windows = IntakeWindows(Lake.temporary(spark))
+    return backfill(windows, batches, activities=_activity_records(Dataset(spark, folder), windows.READS))
 
 
 def stream_gear_wear_states(spark: SparkSession, folder: str, batches: int = BATCHES) -> DataFrame:
-    """Each gear's wear states, with their first and last sighting."""
-    data, lake = Dataset(spark, folder), Lake.temporary(spark)
-    states = WearStates(lake)
-    _backfill(states.catch_up, lake, [data["gear_snapshots"]], batches)
-    return states.read()
+    """Each gear's wear states, with their first and last sighting.
+
+    One row per gear and odometer value. The value of the newest snapshot is marked, even if the odometer has
+    returned to it.
+    """
+    return backfill(WearStates(Lake.temporary(spark)), batches, gears=Dataset(spark, folder)["gear_snapshots"])
 
 
 def stream_gear_service_alerts(spark: SparkSession, folder: str, batches: int = BATCHES) -> DataFrame:
-    """The maintenance alerts raised as gears passed each 500 km."""
-    data, lake = Dataset(spark, folder), Lake.temporary(spark)
-    alerts = ServiceAlerts(lake)
-    _backfill(alerts.catch_up, lake, [data["gear_snapshots"]], batches)
-    return alerts.read()
+    """The maintenance alerts raised as gears passed each 500 km.
+
+    A gear in use gets one alert for every new highest milestone, in the order its snapshots landed. An odometer
+    that falls and climbs back does not alert twice. Alerts are stored, not sent.
+    """
+    return backfill(ServiceAlerts(Lake.temporary(spark)), batches, gears=Dataset(spark, folder)["gear_snapshots"])
 
 
 def stream_activity_gear_match(spark: SparkSession, folder: str, batches: int = BATCHES) -> DataFrame:
-    """Whether every gear that a run mentions got its snapshot."""
-    data, lake = Dataset(spark, folder), Lake.temporary(spark)
-    match = GearMatch(lake)
-    _backfill(match.catch_up, lake, [_activity_records(data, match.READS), data["gear_snapshots"]], batches)
-    return match.read()
+    """Whether every gear that a run mentions got its snapshot.
+
+    One row per run and gear named by its activities. It is stored as unmatched until the gear's snapshot of the
+    same run arrives, and then shows the odometer.
+    """
+    data, match = Dataset(spark, folder), GearMatch(Lake.temporary(spark))
+    return backfill(match, batches, activities=_activity_records(data, match.READS), gears=data["gear_snapshots"])
 
 
 def _activity_records(data: Dataset, columns: list[str]) -> DataFrame:
     """A backfill has to copy only the columns that its stream reads, and the time of landing."""
     return data["activity_snapshots"].select(*dict.fromkeys(["landed_at", *columns]))
-
-
-def _backfill(catch_up: Callable[..., None], lake: Lake, tables: list[DataFrame], batches: int) -> None:
-    feeds = [Feed(lake.root / "feeds" / str(number)) for number in range(len(tables))]
-    for _ in replay(list(zip(tables, feeds)), batches):
-        catch_up(*feeds)
