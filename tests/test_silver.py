@@ -103,11 +103,10 @@ def test_a_late_reading_splits_an_interval_also_after_stops_and_repeats(spark, l
 
     merge(snapshot("g1", 1, 5), snapshot("g1", 3, 5), snapshot("g2", 1, 7))
     untouched, late = ("g2", at(1), None, 7.0), snapshot("g1", 2, 6)
-    with stopping_before_commit("wear_history"), pytest.raises(Stopped):
-        merge(late)
-    assert_same_rows(lake.wear_history.read(), [("g1", at(1), None, 5.0), untouched])
-    with stopping_before_commit("wear_readings"), pytest.raises(Stopped):
-        merge(late)
+    for table in ("wear_readings", "wear_history"):
+        with stopping_before_commit(table), pytest.raises(Stopped):
+            merge(late)
+        assert_same_rows(lake.wear_history.read(), [("g1", at(1), None, 5.0), untouched])
 
     merge(late)
     version = lake.wear_history.version()

@@ -9,18 +9,19 @@ from pyspark.errors import StreamingQueryException
 
 from tests.rows import REPORTING, activity_file, at, record, snapshot
 from tests.support import arrow_table, assert_same_rows, frame, run_sql, stopping_after_every_commit, tuples
+from trailhouse.plans.lake import Lake
 from trailhouse.plans.silver_activities import seed_activities
 from trailhouse.plans.sports import default_categories
 from trailhouse.schemas import RAW_FILES
 from trailhouse.sources.dataset import Dataset
-from trailhouse.sources.feeds import Feed
 from trailhouse.sources.raw_files import write_files
 from trailhouse.statements import statement_of
 from trailhouse.streaming import queries
 from trailhouse.streaming.activities import ActivityUpsert, IntakeWindows, WeeklyTotals
+from trailhouse.streaming.backfill import backfill, lake_for_backfill
 from trailhouse.streaming.files import FileIntake
 from trailhouse.streaming.gears import GearMatch, ServiceAlerts, WearStates
-from trailhouse.streaming.job import StreamJob
+from trailhouse.streaming.job import ACTIVITY_FEED, GEAR_FEED, StreamJob
 
 QUERY_OF = {
     FileIntake: queries.stream_file_intake,
@@ -33,7 +34,8 @@ QUERY_OF = {
 }
 
 
-def deliver(feed: Feed, *rows: dict) -> None:
+def deliver(lake: Lake, table: str, *rows: dict) -> None:
+    feed = lake.feeds.feed(table)
     folder = Path(feed.folder.path)
     folder.mkdir(parents=True, exist_ok=True)
     pq.write_table(arrow_table(feed.schema, rows), folder / f"{len(feed.folder.names())}.parquet")
@@ -62,13 +64,13 @@ def test_stops_and_order_of_arrival_change_nothing(spark, lake, awkward, kind):
     def halves(table: str) -> tuple[list[dict], list[dict]]:
         rows = pq.read_table(awkward / f"{table}.parquet").to_pylist()
         random.Random(0).shuffle(rows)
-        if kind is ServiceAlerts and table == "gear_snapshots":
+        if kind.needs_arrival_order:
             rows.sort(key=lambda row: (row["landed_at"], row["snapshot_at"]))
         return rows[: len(rows) // 2], rows[len(rows) // 2 :]
 
     for half in (0, 1):
-        deliver(lake.activity_feed, *halves("activity_snapshots")[half])
-        deliver(lake.gear_feed, *halves("gear_snapshots")[half])
+        for table in kind.reads:
+            deliver(lake, table, *halves(table)[half])
         if kind is FileIntake:
             write_files(frame(spark, RAW_FILES, halves("activity_files")[half]), lake.raw_activities)
         if half == 0:
@@ -77,6 +79,20 @@ def test_stops_and_order_of_arrival_change_nothing(spark, lake, awkward, kind):
     assert_same_rows(job.read(), tuples(run_sql(statement_of(QUERY_OF[kind]), awkward)))
 
 
+def test_tables_of_many_files_are_streamed_where_they_lie_unless_order_matters(lake, awkward):
+    for table in GearMatch.reads:
+        rows = pq.read_table(awkward / f"{table}.parquet").to_pylist()
+        for part in range(4):
+            deliver(lake, table, *rows[part::4])
+    history = lake.feeds
+    assert lake_for_backfill(ServiceAlerts, history, 2).feeds.folder.path != history.folder.path
+
+    job = GearMatch(lake_for_backfill(GearMatch, history, 2))
+    assert_same_rows(backfill(job, history, 2), tuples(run_sql(statement_of(QUERY_OF[GearMatch]), awkward)))
+    assert (job.home / "checkpoint" / "commits").names() == ["0", "1"]
+    assert job.lake.root.names() == ["streams"]
+
+
 def test_an_edit_moves_an_activity_out_of_its_week_and_a_late_record_does_not_move_it_back(spark, lake):
     totals = WeeklyTotals(lake, default_categories(spark), REPORTING)
     versions = [
@@ -85,32 +101,33 @@ def test_an_edit_moves_an_activity_out_of_its_week_and_a_late_record_does_not_mo
         (record(1, 7, 1, at(2), sport_type="Run", distance=9000.0), (1, 202607, "Walking", 1, 1.01, None)),
     ]
     for version, expected in versions:
-        deliver(lake.activity_feed, version)
+        deliver(lake, ACTIVITY_FEED, version)
         totals.catch_up()
         assert_same_rows(totals.read(), [expected])
 
 
 def test_a_stored_mention_turns_into_a_match_when_its_snapshot_arrives(lake):
     match = GearMatch(lake)
-    deliver(lake.activity_feed, record(1, 7, 1, gear_id="g1"), record(2, 7, 1, gear_id="g1"))
+    deliver(lake, ACTIVITY_FEED, record(1, 7, 1, gear_id="g1"), record(2, 7, 1, gear_id="g1"))
     match.catch_up()
     assert_same_rows(match.read(), [(1, at(1), "g1", 1, False, None)])
-    deliver(lake.gear_feed, snapshot("g1", 1, 12.5, landed_at=at(90)), snapshot("g1", 2, 20))
+    deliver(lake, GEAR_FEED, snapshot("g1", 1, 12.5, landed_at=at(90)), snapshot("g1", 2, 20))
     match.catch_up()
     assert_same_rows(match.read(), [(1, at(1), "g1", 1, True, 12.5)])
 
 
 def test_a_milestone_raises_one_alert_however_often_it_is_passed(lake):
     alerts = ServiceAlerts(lake)
+    deliver(lake, GEAR_FEED, snapshot("g2", 1, 900, retired=True))
     for readings in ([(1, 499.9), (2, 500), (3, 0)], [(4, 600), (5, 1700), (6, 1000)]):
-        deliver(lake.gear_feed, *[snapshot("g1", day, km) for day, km in readings], snapshot("g2", 1, 900, retired=True))
+        deliver(lake, GEAR_FEED, *[snapshot("g1", day, km) for day, km in readings])
         alerts.catch_up()
     assert_same_rows(alerts.read().select("snapshot_at", "milestone_km"), [(at(2), 500.0), (at(5), 1500.0)])
 
 
 def test_the_upsert_sets_records_without_id_aside_once(lake):
     for _ in range(2):
-        deliver(lake.activity_feed, record(1, None, 1), record(2, 7, 1))
+        deliver(lake, ACTIVITY_FEED, record(1, None, 1), record(2, 7, 1))
     upsert = ActivityUpsert(lake)
     upsert.catch_up(files_per_batch=1)
     assert_same_rows(upsert.read().select("activity_id"), [(7,)])

@@ -6,7 +6,7 @@ A step's *state* in a run is its last logged attempt.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailhouse.functions.dates import month_key, seconds_between
+from trailhouse.functions.dates import MICROS_PER_SECOND, micros_between, month_key
 from trailhouse.operators.joins import flag_members, lookup
 from trailhouse.operators.quantiles import exact_percentiles
 from trailhouse.operators.ranking import latest_per_key
@@ -91,16 +91,16 @@ def steps_to_rerun(step_runs: DataFrame, dependencies: DataFrame) -> DataFrame:
 def duration_stats(step_runs: DataFrame) -> DataFrame:
     """Attempts, failures and total, median and 95th percentile duration per graph, step and month."""
     group = ["graph_name", "step_name", "month_key"]
-    seconds = seconds_between(F.col("started_at"), F.col("ended_at"))
-    logged = step_runs.withColumns({"month_key": month_key("started_at"), "seconds": F.when(seconds >= 0, seconds)})
-    attempts = materialize_if_large(logged.select("log_no", *group, "status", "seconds").distinct())
+    micros = micros_between(F.col("started_at"), F.col("ended_at"))
+    logged = step_runs.withColumns({"month_key": month_key("started_at"), "micros": F.when(micros >= 0, micros)})
+    attempts = materialize_if_large(logged.select("log_no", *group, "status", "micros").distinct())
     totals = attempts.groupBy(*group).agg(
         F.count("*").alias("attempts"),
         F.count_if(_is_failure(F.col("status"))).alias("failures"),
-        F.sum("seconds").alias("total_seconds"),
+        F.sum(F.col("micros").cast("double")).alias("total"),
     )
-    percentiles = exact_percentiles(attempts, group, "seconds", median_seconds=50, p95_seconds=95)
-    durations = [F.col(name).cast("double") for name in ("total_seconds", "median_seconds", "p95_seconds")]
+    percentiles = exact_percentiles(attempts, group, "micros", median=50, p95=95)
+    durations = [(F.col(name) / MICROS_PER_SECOND).alias(f"{name}_seconds") for name in ("total", "median", "p95")]
     return totals.join(percentiles, group, "left").select(*group, "attempts", "failures", *durations)
 
 

@@ -92,7 +92,7 @@ def _roll_over(arguments: argparse.Namespace) -> None:
 
 def _stream(arguments: argparse.Namespace) -> None:
     """Let a stream catch up with the lake's feeds, and show its table."""
-    lake, kind = _lake(arguments), _STREAMS[arguments.name]
+    lake, kind = Lake(_session(), arguments.lake, arguments.feeds), _STREAMS[arguments.name]
     job = WeeklyTotals(lake, categories_of(lake), _reporting(arguments)) if kind is WeeklyTotals else kind(lake)
     job.catch_up(arguments.files_per_batch)
     _deliver(job.read(), arguments.output)
@@ -201,6 +201,7 @@ def _parser() -> argparse.ArgumentParser:
 
     streaming = add("stream", _stream, lake, dates, output)
     streaming.add_argument("name", choices=_STREAMS)
+    streaming.add_argument("--feeds", help="the dataset folder in which records arrive, if not the lake's own")
     streaming.add_argument("--files-per-batch", type=int)
 
     measuring = add("measure", _measure, lake, output)

@@ -7,7 +7,8 @@ depends on the session's time zone or on daylight saving.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SECONDS_PER_DAY = 86_400
+MICROS_PER_SECOND = 1_000_000
+MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 
 _API_TIME = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
 _RUN_STAMP = r"^(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)(\d\d)\z"
@@ -48,14 +49,14 @@ def hour_start(moment: Column | str) -> Column:
     return F.to_date(moment).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(moment))
 
 
-def seconds_between(start: Column, end: Column) -> Column:
-    """``end - start`` in seconds, exact to the microsecond."""
-    return (end - start).cast("decimal(18,6)")
+def micros_between(start: Column, end: Column) -> Column:
+    """``end - start`` in microseconds. ``F.timestamp_diff`` would go through the session's time zone."""
+    return F.call_function("div", end - start, F.expr("interval 1 microsecond"))
 
 
 def epoch_micros(moment: Column) -> Column:
     """Microseconds on the wall clock since 1970-01-01 00:00."""
-    return (seconds_between(F.lit("1970-01-01").cast("timestamp_ntz"), moment) * 1_000_000).cast("bigint")
+    return micros_between(F.lit("1970-01-01").cast("timestamp_ntz"), moment)
 
 
 def parse_api_time(text: Column) -> Column:

@@ -8,7 +8,7 @@ from trailhouse.functions.sums import exact_sum
 from trailhouse.plans import gold, silver_activities
 from trailhouse.plans.lake import Lake
 from trailhouse.schemas import FCT_ACTIVITIES
-from trailhouse.sources.scratch import materialize
+from trailhouse.sources.scratch import materialize, materialize_if_large
 
 
 def apply_records(lake: Lake, records: DataFrame, categories: DataFrame, reporting_month: int) -> DataFrame:
@@ -35,13 +35,14 @@ def apply_records(lake: Lake, records: DataFrame, categories: DataFrame, reporti
     before = lake.fct_activities.read()
     if months:
         in_months = F.zeroifnull("snapshot_month_key").isin([month or 0 for month in months])
-        kept = before.where(in_months).join(changed, "activity_id", "left_anti")
+        changed_ids = materialize_if_large(changed.select("activity_id"))
+        kept = before.where(in_months).join(changed_ids, "activity_id", "left_anti")
         rebuilt = gold.activity_fact(changed, categories, reporting_month).unionByName(kept)
         lake.fct_activities.replace_partitions(rebuilt, months)
         _follow_with_snapshot_dimension(lake)
     silver_activities.set_aside_records_without_id(lake, records)
     if not accepted.isEmpty():
-        lake.stg_activities.upsert(accepted.select(*silver_activities.STORED_SCHEMA))
+        lake.stg_activities.append(accepted.select(*silver_activities.STORED_SCHEMA))
     return _month_report(before, lake.fct_activities.read(), touches)
 
 

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from trailhouse.operators.ranking import latest_per_key
-from trailhouse.schemas import ACTIVITY_RECORDS, GEAR_RECORDS
-from trailhouse.sources.feeds import Feed
+from trailhouse.sources.dataset import Dataset
 from trailhouse.sources.scratch import scratch_folder
 from trailhouse.sources.storage import Location
 from trailhouse.sources.tables import KeyedTable, Table
@@ -18,9 +17,12 @@ def newest_versions(activities: DataFrame) -> DataFrame:
 
 
 class Lake:
-    """The lake under ``root``. Nothing is created until a job writes to it."""
+    """The lake under ``root``. Nothing is created until a job writes to it.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Streams read raw records from the dataset folder ``feeds``, by default ``bronze/feeds`` in the lake.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, feeds: str | None = None):
         self.spark = spark
         self.root = Location(spark, root)
         bronze, silver, gold = self.root / "bronze", self.root / "silver", self.root / "gold"
@@ -28,11 +30,10 @@ class Lake:
 
         self.raw_activities = bronze / "activities"
         self.raw_gears = bronze / "gears"
-        self.activity_feed = Feed(bronze / "activity_feed", ACTIVITY_RECORDS)
-        self.gear_feed = Feed(bronze / "gear_feed", GEAR_RECORDS)
+        self.feeds = Dataset(spark, feeds or (bronze / "feeds").path)
         self.activity_records = Table(bronze / "activity_records")
         self.gear_records = Table(bronze / "gear_records")
-        self.archive = Table(bronze / "archive", ["batch_date", "run_date"], file_format="json")
+        self.archive = Table(bronze / "archive", ["batch_date", "run_date"], file_format="json", arrives_in_order=True)
         self.sport_categories = Table(bronze / "sport_categories")
 
         self.stg_activities = KeyedTable(silver / "stg_activities", newest_versions)
@@ -62,9 +63,9 @@ class Lake:
         self.models = self.root / "models"
 
     @classmethod
-    def temporary(cls, spark: SparkSession) -> Lake:
+    def temporary(cls, spark: SparkSession, feeds: str | None = None) -> Lake:
         """An empty lake in shared scratch space that lasts as long as the application."""
-        return cls(spark, scratch_folder(spark, "lake").path)
+        return cls(spark, scratch_folder(spark, "lake").path, feeds)
 
     @property
     def main_tables(self) -> list[Table]:

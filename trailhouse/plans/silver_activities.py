@@ -53,10 +53,10 @@ def load_what_is_new(lake: Lake) -> None:
     """Upsert the raw files and the bronze records that have landed since the last call; older ones are not read."""
     if lake.raw_activities.exists():
         consume(stream_files(lake.raw_activities), lake.streams / "activity_files", partial(merge_activity_files, lake))
-    landed = Batch(lake.activity_records.name, lake.activity_records.version().number)
-    taken = lake.stg_activities.version().progress.get(landed.source, 0)
-    if landed.number > taken:
-        merge_activity_records(lake, lake.activity_records.read_appended(taken, landed.number), landed)
+    if lake.activity_records.exists():
+        records, batch = lake.activity_records.unread_by(lake.stg_activities)
+        if not lake.stg_activities.has_taken(batch):
+            merge_activity_records(lake, records, batch)
     if not lake.stg_activities.exists():
         lake.stg_activities.publish(no_rows(lake.spark, STORED_SCHEMA))
 
@@ -142,5 +142,5 @@ def merge_changed_records(lake: Lake, records: DataFrame) -> DataFrame:
     counts = dict(compared.groupBy("action").count().collect())
     log.info("activities per action: %s", counts)
     if counts.keys() & CHANGING_ACTIONS:
-        lake.stg_activities.upsert(compared.where(is_change).select("offered.*"))
+        lake.stg_activities.append(compared.where(is_change).select("offered.*"))
     return compared.select("activity_id", "action")

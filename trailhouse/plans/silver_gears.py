@@ -112,24 +112,20 @@ def merge_wear_history(lake: Lake, readings: DataFrame) -> None:
     """Merge readings of any age into the stored odometer intervals, recomputing only the gears they concern.
 
     A late reading can split an interval, and the second half then begins at a reading that no interval shows.
-    So the readings are kept too. They are added last: a merge that stops before that is simply run again.
+    So the readings are kept too. The history remembers which of them it has taken, and after a stop the next
+    merge makes up for the rest.
     """
-    offered = readings.select(*_WEAR_READINGS).distinct()
-    if not lake.wear_readings.exists():
-        first = materialize(offered)
-        lake.wear_history.publish(_wear_intervals(first))
-        lake.wear_readings.publish(first)
-        return
-
-    known = lake.wear_readings.read()
-    new = materialize(offered.join(known, ["gear_id", "ingested_at"], "left_anti"))
-    if new.isEmpty():
-        return
-    gears = new.select("gear_id").distinct()
-    earlier = flag_members(known, gears, "touched", ["ingested_at"]).where("touched").drop("touched")
-    others = flag_members(lake.wear_history.read(), gears, "touched", ["valid_from"]).where(~F.col("touched"))
-    lake.wear_history.publish(others.drop("touched").unionByName(_wear_intervals(earlier.unionByName(new))))
-    lake.wear_readings.append(new)
+    offered, known = readings.select(*_WEAR_READINGS).distinct(), lake.wear_readings.read(if_missing=_WEAR_READINGS)
+    lake.wear_readings.append(offered.join(known, ["gear_id", "ingested_at"], "left_anti"))
+
+    new, batch = lake.wear_readings.unread_by(lake.wear_history)
+    if not lake.wear_history.exists():
+        lake.wear_history.publish(_wear_intervals(new), batch=batch)
+    elif not new.isEmpty():
+        gears = new.select("gear_id").distinct()
+        touched = flag_members(lake.wear_readings.read(), gears, "touched", ["ingested_at"]).where("touched")
+        others = flag_members(lake.wear_history.read(), gears, "touched", ["valid_from"]).where(~F.col("touched"))
+        lake.wear_history.publish(others.drop("touched").unionByName(_wear_intervals(touched)), batch=batch)
 
 
 def interval_changes(before: DataFrame, after: DataFrame) -> DataFrame:

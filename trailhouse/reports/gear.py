@@ -6,7 +6,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailhouse.functions.dates import SECONDS_PER_DAY, month_key, seconds_between
+from trailhouse.functions.dates import MICROS_PER_DAY, micros_between, month_key
 from trailhouse.functions.sums import ReversibleSum, exact_sum
 from trailhouse.functions.text import or_unknown
 from trailhouse.functions.units import kilometres
@@ -170,14 +170,15 @@ def wear_forecast(records: DataFrame) -> DataFrame:
         .where(~F.col("retired").eqNullSafe(True))
         .drop("retired")
     )
-    seconds = seconds_between(F.col("last_at"), F.col("snapshot_at"))
-    day, km = seconds.cast("double") / SECONDS_PER_DAY, F.col("distance") / 1000
+    micros = micros_between(F.col("last_at"), F.col("snapshot_at"))
+    day, km = F.col("day"), F.col("km")
     slope = F.when(F.min(km) == F.max(km), 0.0).otherwise(F.regr_slope(km, day))
     fitted = F.avg(km) - slope * F.avg(day)
     points = readings.select("gear_id", "snapshot_at", "distance").distinct()
     return (
         lookup(points, in_use, ["gear_id"], spread_by=["snapshot_at"], like=readings)
-        .where(seconds >= -TREND_DAYS * SECONDS_PER_DAY)
+        .where(micros >= -TREND_DAYS * MICROS_PER_DAY)
+        .withColumns({"day": micros / MICROS_PER_DAY, "km": F.col("distance") / 1000})
         .groupBy("gear_id", "last_at")
         .agg(
             F.count("*").alias("readings"),

@@ -1,4 +1,4 @@
-"""An input dataset: a folder with one ``<table>.parquet`` per source table."""
+"""An input dataset: a folder with one ``<table>.parquet`` per source table, be it a file or a folder of files."""
 
 from datetime import date
 
@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trailhouse import schemas
 from trailhouse.reporting import Reporting
+from trailhouse.sources.feeds import Feed
 from trailhouse.sources.storage import Location
 from trailhouse.sources.tables import no_rows
 
@@ -35,16 +36,27 @@ class Dataset:
         self.folder = Location(spark, folder)
 
     def __getitem__(self, table: str) -> DataFrame:
-        return self.spark.read.schema(schemas.ddl(TABLES[table])).parquet((self.folder / f"{table}.parquet").path)
+        return self.spark.read.schema(schemas.ddl(TABLES[table])).parquet(self._location(table).path)
 
     def __contains__(self, table: str) -> bool:
-        return (self.folder / f"{table}.parquet").exists()
+        return self._location(table).exists()
 
     def or_empty(self, table: str) -> DataFrame:
         """The table, or no rows if it does not exist yet."""
         return self[table] if table in self else no_rows(self.spark, TABLES[table])
 
+    def feed(self, table: str) -> Feed:
+        """The table as a folder in which more files may appear."""
+        return Feed(self._location(table), TABLES[table])
+
+    def file_count(self, table: str) -> int:
+        """How many files lie directly in the table's folder: none if it is a single file or is partitioned."""
+        return sum(path.rpartition("/")[0].endswith(f"/{table}.parquet") for path in self[table].inputFiles())
+
     @property
     def reporting(self) -> Reporting:
         """The default calendar, at the date in the session's ``spark.trailhouse.reportingDate``."""
         return Reporting(date.fromisoformat(self.spark.conf.get(REPORTING_DATE_SETTING, DEFAULT_REPORTING_DATE)))
+
+    def _location(self, table: str) -> Location:
+        return self.folder / f"{table}.parquet"

@@ -24,7 +24,8 @@ class Feed:
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The files' rows. Without a limit, all new files form one batch."""
-        self.folder.create_folder()
+        if not self.folder.exists():
+            self.folder.create_folder()
         reader = self.folder.spark.readStream.format(self.file_format).schema(ddl(self.schema))
         reader = reader.options(recursiveFileLookup=True, maxFileAge=_ANY_FILE_AGE)
         if files_per_batch:

@@ -32,7 +32,13 @@ Figures = dict[str, int]
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _FORMAT_OPTIONS = {
     "parquet": {},
-    "json": {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS", "ignoreNullFields": "false", "mode": "FAILFAST"},
+    "json": {
+        "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+        "ignoreNullFields": "false",
+        "mode": "FAILFAST",
+        "compression": "gzip",
+        "zlib.compress.level": "BEST_SPEED",
+    },
 }
 
 
@@ -68,12 +74,23 @@ def rows_of(spark: SparkSession, schema: Schema, rows: Sequence[Sequence[object]
 
 
 class Table:
-    """A stored table. Partition columns must be numbers or dates."""
+    """A stored table. Partition columns must be numbers or dates.
 
-    def __init__(self, location: Location, partition_by: Sequence[str] = (), file_format: str = "parquet"):
+    Rows are shuffled to their partitions before a write, so that each gets few and large files. Say
+    ``arrives_in_order`` to spare that shuffle where they come roughly partition by partition anyway.
+    """
+
+    def __init__(
+        self,
+        location: Location,
+        partition_by: Sequence[str] = (),
+        file_format: str = "parquet",
+        arrives_in_order: bool = False,
+    ):
         self.location = location
         self.partition_by = list(partition_by)
         self.file_format = file_format
+        self.arrives_in_order = arrives_in_order
 
     @property
     def name(self) -> str:
@@ -114,6 +131,11 @@ class Table:
         old, new = set(self.version(after).folders), self.version(until)
         return self._read([folder for folder in new.folders if folder not in old], new.schema)
 
+    def unread_by(self, follower: "Table") -> tuple[DataFrame, Batch]:
+        """The rows appended since ``follower`` last took a batch from here, and the batch to write them under."""
+        batch = Batch(self.name, self.version().number)
+        return self.read_appended(follower.version().progress.get(self.name, 0), batch.number), batch
+
     def publish(
         self,
         rows: DataFrame,
@@ -192,8 +214,8 @@ class Table:
         self, rows: DataFrame, checks: Sequence[Check] = (), figures: Mapping[str, Column] | None = None
     ) -> tuple[list[str], Figures]:
         write = f"write={uuid.uuid4().hex}"
-        if self.partition_by:
-            # Brings each partition's rows together, and splits those too large for one task.
+        if self.partition_by and not self.arrives_in_order:
+            # Unlike `repartition`, this splits a partition that is too large for one task.
             rows = rows.hint("rebalance", *self.partition_by)
         observation = Observation()
         aggregates = [figure.alias(name) for name, figure in {"rows": F.count("*"), **(figures or {})}.items()]
@@ -254,15 +276,18 @@ class KeyedTable(Table):
         return self.publish(self.combine(stored.unionByName(updates)), checks, batch=batch)
 
     def upsert(self, updates: DataFrame, batch: Batch | None = None) -> Figures:
-        """Upsert at the cost of the updates, not of the table, and count them. A batch taken before is ignored.
+        """Upsert at the cost of the updates, not of the table, and count them. A batch taken before is ignored."""
+        return self.append(self.combine(updates), batch)
+
+    def append(self, rows: DataFrame, batch: Batch | None = None) -> Figures:
+        """:meth:`upsert` rows that are one per key already. They are combined with the stored rows on reading.
 
-        The updates are appended, and combined with the stored rows on reading. The table is rewritten only
-        when earlier updates have grown to twice its size, or have come in many writes.
+        The table is rewritten only when earlier updates have grown to twice its size, or came in many writes.
         """
         current = self.version()
         if current.appended_rows > 2 * current.published_rows or len(current.folders) > self.MAX_UNMERGED_WRITES:
             self.compact()
-        return self.append(self.combine(updates), batch)
+        return super().append(rows, batch)
 
     def compact(self) -> None:
         """Fold appended updates into the table now."""

@@ -12,22 +12,27 @@ from trailhouse.plans.lake import Lake
 from trailhouse.plans.silver_activities import conform_records, read_activities, set_aside_records_without_id
 from trailhouse.plans.sports import with_sport_category
 from trailhouse.reporting import Reporting
+from trailhouse.schemas import ACTIVITY_RECORDS
 from trailhouse.session import concurrently
 from trailhouse.sources.scratch import cached
 from trailhouse.sources.tables import Batch, KeyedTable
-from trailhouse.streaming.job import StreamJob
+from trailhouse.streaming.job import ACTIVITY_FEED, StreamJob
 from trailhouse.streaming.ledger import Ledger
 
-LATE_AFTER_SECONDS = 3600
+LATE_AFTER_MICROS = 3600 * dates.MICROS_PER_SECOND
+
+# Of two records of an activity, the one that is greater in these columns is the newer.
+VERSION = ["snapshot_at", "record_no"]
 
 
 class ActivityUpsert(StreamJob):
     """Keeps the lake's silver activities current. An older record never replaces a newer one."""
 
     name = "activity_upsert"
+    reads = {ACTIVITY_FEED: list(ACTIVITY_RECORDS)}
 
     def source(self, files_per_batch: int | None) -> DataFrame:
-        return self.lake.activity_feed.stream(files_per_batch)
+        return self.feed(ACTIVITY_FEED, files_per_batch)
 
     def take(self, records: DataFrame, batch: Batch) -> None:
         concurrently(
@@ -48,9 +53,8 @@ class WeeklyTotals(StreamJob):
     """
 
     name = "weekly_totals"
+    reads = {ACTIVITY_FEED: ["id", *VERSION, "athlete_id", "start_date_local", "sport_type", "distance", "moving_time"]}
 
-    VERSION = ["snapshot_at", "record_no"]
-    READS = ["id", *VERSION, "athlete_id", "start_date_local", "sport_type", "distance", "moving_time"]
     GROUP = ["athlete_id", "week_key", "sport_category"]
     SUMS = (ReversibleSum("distance_km"), ReversibleSum("moving_time_min"))
     SCHEMA = {
@@ -70,28 +74,28 @@ class WeeklyTotals(StreamJob):
         self._totals = KeyedTable(self.home / "totals", self._add_up)
 
     def source(self, files_per_batch: int | None) -> DataFrame:
-        return self.lake.activity_feed.stream(files_per_batch).select(*self.READS)
+        return self.feed(ACTIVITY_FEED, files_per_batch).dropna(subset="id")
 
     def take(self, records: DataFrame, batch: Batch) -> None:
-        with cached(self._contributions(self._newest(records.dropna(subset="id")))) as offered:
+        with cached(self._contributions(self._newest(records))) as offered:
             counted = self._counted.read_keys(offered.select("id"), if_missing=dict(offered.dtypes))
             # The totals go first: until `counted` has taken the batch, a replay works out the same changes.
             self._totals.upsert(self._changes(offered, counted), batch)
-            self._counted.upsert(offered, batch)
+            self._counted.append(offered, batch)
 
     def read(self) -> DataFrame:
         totals = self._totals.read(if_missing=self.SCHEMA).where(F.col("activities") > 0)
         return totals.select(*self.GROUP, "activities", *[total.value for total in self.SUMS])
 
     def _newest(self, versions: DataFrame) -> DataFrame:
-        return latest_per_key(versions, ["id"], self.VERSION)
+        return latest_per_key(versions, ["id"], VERSION)
 
     def _contributions(self, records: DataFrame) -> DataFrame:
         dated = records.withColumn("start", dates.parse_api_time(F.col("start_date_local")))
         week = F.when(self._reporting.covers("start"), dates.week_key("start")).otherwise(0)
         return with_sport_category(dated.withColumn("week_key", week), self._categories).select(
             "id",
-            *self.VERSION,
+            *VERSION,
             *self.GROUP,
             kilometres("distance").alias("distance_km"),
             minutes("moving_time").alias("moving_time_min"),
@@ -101,7 +105,7 @@ class WeeklyTotals(StreamJob):
         """What to add to the totals: each newer version with a plus, the one it replaces with a minus."""
         new = offered.select("id", F.struct(*offered.columns, F.lit(1).alias("sign")).alias("new"))
         old = counted.select("id", F.struct(*offered.columns, F.lit(-1).alias("sign")).alias("old"))
-        new_version, old_version = (F.struct(*[f"{side}.{name}" for name in self.VERSION]) for side in ("new", "old"))
+        new_version, old_version = (F.struct(*[f"{side}.{name}" for name in VERSION]) for side in ("new", "old"))
         signed = (
             new.join(old, "id", "left")
             .where(F.col("old").isNull() | (new_version > old_version))
@@ -123,8 +127,8 @@ class IntakeWindows(StreamJob):
     """Per clock hour of run time: deliveries, distinct records, late ones, those without id, and runs."""
 
     name = "intake_windows"
+    reads = {ACTIVITY_FEED: ["record_no", "athlete_id", "snapshot_at", "landed_at", "id"]}
 
-    READS = ["record_no", "athlete_id", "snapshot_at", "landed_at", "id"]
     SCHEMA = {
         "window_start": "timestamp_ntz",
         **dict.fromkeys(["deliveries", "records", "late_records", "records_without_id", "runs"], "bigint"),
@@ -136,10 +140,10 @@ class IntakeWindows(StreamJob):
         self._windows = KeyedTable(self.home / "windows", self._add_up)
 
     def source(self, files_per_batch: int | None) -> DataFrame:
-        return self.lake.activity_feed.stream(files_per_batch).select(*self.READS)
+        return self.feed(ACTIVITY_FEED, files_per_batch)
 
     def take(self, records: DataFrame, batch: Batch) -> None:
-        is_late = dates.seconds_between(F.col("snapshot_at"), F.col("landed_at")) > LATE_AFTER_SECONDS
+        is_late = dates.micros_between(F.col("snapshot_at"), F.col("landed_at")) > LATE_AFTER_MICROS
         # One ledger serves both: a record's row has no athlete, and a run's row has no record number.
         flags = [is_late.alias("is_late"), F.isnull("id").alias("lacks_id")]
         sightings = [records.select("snapshot_at", "record_no", *flags), records.select("snapshot_at", "athlete_id")]

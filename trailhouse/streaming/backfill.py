@@ -1,41 +1,61 @@
-"""Bring a new stream up to date with history, by playing stored records into its feeds."""
+"""Run a stream over records that are already stored."""
 
+import math
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailhouse.functions.dates import epoch_micros
+from trailhouse.plans.lake import Lake
 from trailhouse.session import concurrently
-from trailhouse.sources.storage import Location
+from trailhouse.sources.dataset import Dataset
 from trailhouse.streaming.job import StreamJob
 
+_WAITING = "_waiting"
 
-def backfill(
-    job: StreamJob, deliveries: int, activities: DataFrame | None = None, gears: DataFrame | None = None
-) -> DataFrame:
-    """Deliver the records in the order they landed, let the job catch up after each delivery, and return its table.
 
-    Each table is written once, to a folder that streams do not see; a delivery is then only a rename.
+def lake_for_backfill(kind: type[StreamJob], history: Dataset, batches: int) -> Lake:
+    """A temporary lake for a job of this kind. If it can, it takes ``history`` as its feeds, so nothing is copied.
+
+    That needs a job to which the order of arrival does not matter, and tables with a file for every batch.
     """
-    if deliveries < 1:
-        raise ValueError(f"a backfill needs at least one delivery, not {deliveries}")
-    offered = [(activities, job.lake.activity_feed.folder), (gears, job.lake.gear_feed.folder)]
-    feeds = [(records, folder) for records, folder in offered if records is not None]
-    concurrently(job.lake.spark, *[partial(_divide, rows, deliveries, folder / "_waiting") for rows, folder in feeds])
-    for number in range(deliveries):
-        for _, folder in feeds:
-            waiting = folder / "_waiting" / f"delivery={number}"
+    has_files = all(history.file_count(table) >= batches for table in kind.reads)
+    in_place = has_files and not kind.needs_arrival_order
+    return Lake.temporary(history.spark, feeds=history.folder.path if in_place else None)
+
+
+def backfill(job: StreamJob, history: Dataset, batches: int) -> DataFrame:
+    """Let the job take all of ``history`` in about so many batches, and return its table.
+
+    Unless ``history`` is the lake's feeds, its records are copied there in the order they landed, and the job is
+    started anew for each delivery, as it is when it runs on a schedule.
+    """
+    if batches < 1:
+        raise ValueError(f"a backfill needs at least one batch, not {batches}")
+    if job.lake.feeds.folder.path == history.folder.path:
+        job.catch_up(files_per_batch=math.ceil(max(map(history.file_count, job.reads)) / batches))
+        return job.read()
+
+    concurrently(history.spark, *[partial(_write_deliveries, job, history, table, batches) for table in job.reads])
+    folders = [job.lake.feeds.feed(table).folder for table in job.reads]
+    for number in range(batches):
+        for folder in folders:
+            waiting = folder / _WAITING / f"delivery={number}"
             if waiting.exists():
                 waiting.move_to(folder / f"backfill-{number}")
         job.catch_up()
     return job.read()
 
 
-def _divide(records: DataFrame, deliveries: int, folder: Location) -> None:
-    """Write the records as deliveries of about equal size. Those that landed together stay together."""
-    arrival = epoch_micros(F.col("landed_at"))
+def _write_deliveries(job: StreamJob, history: Dataset, table: str, deliveries: int) -> None:
+    """Write a table once, in parts of about equal size, where its feed does not see them yet.
+
+    Records that landed together stay together.
+    """
+    records, arrival = history[table], epoch_micros(F.col("landed_at"))
     shares = [part / deliveries for part in range(1, deliveries)]
     bounds = records.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01) if shares else []
     delivery = sum(((arrival > bound).cast("int") for bound in bounds), F.lit(0))
-    records.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(folder.path)
+    waiting = job.lake.feeds.feed(table).folder / _WAITING
+    records.select(*job.reads[table], delivery.alias("delivery")).write.partitionBy("delivery").parquet(waiting.path)

@@ -11,7 +11,7 @@ from trailhouse.plans.lake import Lake
 from trailhouse.reports.gear import SERVICE_INTERVAL_KM
 from trailhouse.sources.scratch import cached
 from trailhouse.sources.tables import Batch, KeyedTable, Table
-from trailhouse.streaming.job import StreamJob
+from trailhouse.streaming.job import ACTIVITY_FEED, GEAR_FEED, StreamJob
 from trailhouse.streaming.ledger import Ledger
 
 
@@ -19,6 +19,7 @@ class WearStates(StreamJob):
     """Each gear's odometer values, with when and how often each was seen."""
 
     name = "wear_states"
+    reads = {GEAR_FEED: ["gear_id", "snapshot_at", "distance"]}
 
     SCHEMA = {
         "gear_id": "string",
@@ -34,7 +35,7 @@ class WearStates(StreamJob):
         self._states = KeyedTable(self.home / "states", self._add_up)
 
     def source(self, files_per_batch: int | None) -> DataFrame:
-        records = self.lake.gear_feed.stream(files_per_batch)
+        records = self.feed(GEAR_FEED, files_per_batch)
         return records.select("gear_id", "snapshot_at", kilometres("distance").alias("distance_km"))
 
     def take(self, readings: DataFrame, batch: Batch) -> None:
@@ -71,6 +72,8 @@ class ServiceAlerts(StreamJob):
     """
 
     name = "service_alerts"
+    reads = {GEAR_FEED: ["gear_id", "athlete_id", "snapshot_at", "landed_at", "retired", "distance"]}
+    needs_arrival_order = True
 
     ARRIVAL = ["landed_at", "snapshot_at"]
     SCHEMA = {
@@ -89,7 +92,7 @@ class ServiceAlerts(StreamJob):
     def source(self, files_per_batch: int | None) -> DataFrame:
         intervals = F.col("distance") / (SERVICE_INTERVAL_KM * 1000)
         return (
-            self.lake.gear_feed.stream(files_per_batch)
+            self.feed(GEAR_FEED, files_per_batch)
             .where((intervals >= 1) & ~F.col("retired").eqNullSafe(True))
             .withColumn("milestone_km", (intervals - intervals % 1) * SERVICE_INTERVAL_KM)
             .withColumn("odometer_km", F.col("distance") / 1000)
@@ -116,9 +119,12 @@ class GearMatch(StreamJob):
     """Whether each run took a snapshot of every gear that its activities mention, whichever feed is first."""
 
     name = "gear_match"
+    reads = {
+        ACTIVITY_FEED: ["snapshot_at", "gear_id", "athlete_id", "id"],
+        GEAR_FEED: ["snapshot_at", "gear_id", "distance"],
+    }
 
     SNAPSHOT = ["snapshot_at", "gear_id"]
-    READS = [*SNAPSHOT, "athlete_id", "id"]
     SCHEMA = {
         "athlete_id": "bigint",
         "snapshot_at": "timestamp_ntz",
@@ -134,12 +140,11 @@ class GearMatch(StreamJob):
         self._matches = KeyedTable(self.home / "matches", self._add_up)
 
     def source(self, files_per_batch: int | None) -> DataFrame:
-        mentions = self.lake.activity_feed.stream(files_per_batch).where(F.col("gear_id") != "")
-        mentions = mentions.select(*self.READS, F.lit(False).alias("is_reading"))
-        readings = self.lake.gear_feed.stream(files_per_batch).select(
+        mentions = self.feed(ACTIVITY_FEED, files_per_batch).withColumn("is_reading", F.lit(False))
+        readings = self.feed(GEAR_FEED, files_per_batch).select(
             *self.SNAPSHOT, F.lit(True).alias("is_reading"), kilometres("distance").alias("odometer_km")
         )
-        return union_all([mentions, readings])
+        return union_all([mentions, readings]).where(F.col("gear_id") != "")
 
     def take(self, events: DataFrame, batch: Batch) -> None:
         """New mentions, and the stored ones that a new reading concerns, are looked up in all readings so far."""
@@ -147,12 +152,11 @@ class GearMatch(StreamJob):
         mention, is_reading = ["athlete_id", *self.SNAPSHOT], F.col("is_reading")
         mentioned = new.where(~is_reading).groupBy(*mention).agg(F.count("id").alias("activities"))
         waiting = self._matches.read_keys(new.where(is_reading).select(*self.SNAPSHOT), if_missing=self.SCHEMA)
-        concerned = mentioned.unionByName(waiting.select(*mention, F.lit(0).alias("activities")))
-
-        readings = self._seen.around(new).where(is_reading)
-        readings = readings.select(*self.SNAPSHOT, is_reading.alias("matched"), "odometer_km")
-        matches = lookup(concerned, readings, self.SNAPSHOT, spread_by=["athlete_id"], like=new)
-        self._matches.upsert(matches.fillna({"matched": False}), batch)
+        with cached(mentioned.unionByName(waiting.select(*mention, F.lit(0).alias("activities")))) as concerned:
+            readings = self._seen.around(concerned).where(is_reading)
+            readings = readings.select(*self.SNAPSHOT, is_reading.alias("matched"), "odometer_km")
+            matches = lookup(concerned, readings, self.SNAPSHOT, spread_by=["athlete_id"])
+            self._matches.upsert(matches.fillna({"matched": False}), batch)
 
     def read(self) -> DataFrame:
         return self._matches.read(if_missing=self.SCHEMA)

@@ -9,11 +9,19 @@ from trailhouse.plans.lake import Lake
 from trailhouse.sources.feeds import consume
 from trailhouse.sources.tables import Batch
 
+ACTIVITY_FEED = "activity_snapshots"
+GEAR_FEED = "gear_snapshots"
+
 
 class StreamJob(ABC):
-    """Keeps a table current from a lake's feeds. Its progress and state lie in the lake under its ``name``."""
+    """Keeps a table current from a lake's feeds. Its progress and state lie in the lake under its ``name``.
+
+    ``reads`` gives the columns that the job needs of each feed.
+    """
 
     name: ClassVar[str]
+    reads: ClassVar[dict[str, list[str]]] = {}
+    needs_arrival_order: ClassVar[bool] = False
 
     def __init__(self, lake: Lake):
         self.lake = lake
@@ -23,9 +31,13 @@ class StreamJob(ABC):
         """Take in all that has arrived since the last call, then return. Without a limit that is one batch."""
         consume(self.source(files_per_batch), self.home, self.take)
 
+    def feed(self, table: str, files_per_batch: int | None) -> DataFrame:
+        """The columns that the job reads of one of the lake's feeds, as a stream."""
+        return self.lake.feeds.feed(table).stream(files_per_batch).select(*self.reads[table])
+
     @abstractmethod
     def source(self, files_per_batch: int | None) -> DataFrame:
-        """The streaming rows that the job reads."""
+        """The streaming rows that the job takes."""
 
     @abstractmethod
     def take(self, rows: DataFrame, batch: Batch) -> None:

@@ -1,8 +1,4 @@
-"""Backfill each stream from a dataset folder into a temporary lake, and return its table at the end.
-
-The records are delivered in the order they landed. The stream stops after every delivery and takes up the next
-one from its saved progress, as it does when it is run on a schedule.
-"""
+"""Backfill each stream from a dataset folder into a temporary lake, and return its table at the end."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,9 +7,10 @@ from trailhouse.plans.silver_activities import seed_activities
 from trailhouse.sources.dataset import Dataset
 from trailhouse.sources.raw_files import write_files
 from trailhouse.streaming.activities import ActivityUpsert, IntakeWindows, WeeklyTotals
-from trailhouse.streaming.backfill import backfill
+from trailhouse.streaming.backfill import backfill, lake_for_backfill
 from trailhouse.streaming.files import FileIntake
 from trailhouse.streaming.gears import GearMatch, ServiceAlerts, WearStates
+from trailhouse.streaming.job import StreamJob
 
 BATCHES = 3
 
@@ -36,9 +33,10 @@ def stream_activity_upsert(spark: SparkSession, folder: str, batches: int = BATC
     Keeps silver current between refreshes. Each activity ends in its newest version, in whatever order and
     however often its records arrive.
     """
-    data, upsert = Dataset(spark, folder), ActivityUpsert(Lake.temporary(spark))
-    seed_activities(upsert.lake, data.or_empty("staged_activities"))
-    return backfill(upsert, batches, activities=data["activity_snapshots"])
+    data = Dataset(spark, folder)
+    lake = lake_for_backfill(ActivityUpsert, data, batches)
+    seed_activities(lake, data.or_empty("staged_activities"))
+    return backfill(ActivityUpsert(lake), data, batches)
 
 
 def stream_weekly_totals(spark: SparkSession, folder: str, batches: int = BATCHES) -> DataFrame:
@@ -48,8 +46,8 @@ def stream_weekly_totals(spark: SparkSession, folder: str, batches: int = BATCHE
     its old row, and a row that is left without activities disappears.
     """
     data = Dataset(spark, folder)
-    totals = WeeklyTotals(Lake.temporary(spark), data["sport_categories"], data.reporting)
-    return backfill(totals, batches, activities=_activity_records(data, totals.READS))
+    lake = lake_for_backfill(WeeklyTotals, data, batches)
+    return backfill(WeeklyTotals(lake, data["sport_categories"], data.reporting), data, batches)
 
 
 def stream_intake_windows(spark: SparkSession, folder: str, batches: int = BATCHES) -> DataFrame:
@@ -58,8 +56,7 @@ def stream_intake_windows(spark: SparkSession, folder: str, batches: int = BATCH
     Per hour of run time: how many rows came, how many were distinct, over an hour late or without an id, and
     from how many runs. An hour is never closed, so rows that are weeks late still count.
     """
-    windows = IntakeWindows(Lake.temporary(spark))
-    return backfill(windows, batches, activities=_activity_records(Dataset(spark, folder), windows.READS))
+    return _backfilled(IntakeWindows, Dataset(spark, folder), batches)
 
 
 def stream_gear_wear_states(spark: SparkSession, folder: str, batches: int = BATCHES) -> DataFrame:
@@ -68,7 +65,7 @@ def stream_gear_wear_states(spark: SparkSession, folder: str, batches: int = BAT
     One row per gear and odometer value. The value of the newest snapshot is marked, even if the odometer has
     returned to it.
     """
-    return backfill(WearStates(Lake.temporary(spark)), batches, gears=Dataset(spark, folder)["gear_snapshots"])
+    return _backfilled(WearStates, Dataset(spark, folder), batches)
 
 
 def stream_gear_service_alerts(spark: SparkSession, folder: str, batches: int = BATCHES) -> DataFrame:
@@ -77,7 +74,7 @@ def stream_gear_service_alerts(spark: SparkSession, folder: str, batches: int =
     A gear in use gets one alert for every new highest milestone, in the order its snapshots landed. An odometer
     that falls and climbs back does not alert twice. Alerts are stored, not sent.
     """
-    return backfill(ServiceAlerts(Lake.temporary(spark)), batches, gears=Dataset(spark, folder)["gear_snapshots"])
+    return _backfilled(ServiceAlerts, Dataset(spark, folder), batches)
 
 
 def stream_activity_gear_match(spark: SparkSession, folder: str, batches: int = BATCHES) -> DataFrame:
@@ -86,10 +83,8 @@ def stream_activity_gear_match(spark: SparkSession, folder: str, batches: int =
     One row per run and gear named by its activities. It is stored as unmatched until the gear's snapshot of the
     same run arrives, and then shows the odometer.
     """
-    data, match = Dataset(spark, folder), GearMatch(Lake.temporary(spark))
-    return backfill(match, batches, activities=_activity_records(data, match.READS), gears=data["gear_snapshots"])
+    return _backfilled(GearMatch, Dataset(spark, folder), batches)
 
 
-def _activity_records(data: Dataset, columns: list[str]) -> DataFrame:
-    """A backfill has to copy only the columns that its stream reads, and the time of landing."""
-    return data["activity_snapshots"].select(*dict.fromkeys(["landed_at", *columns]))
+def _backfilled(kind: type[StreamJob], data: Dataset, batches: int) -> DataFrame:
+    return backfill(kind(lake_for_backfill(kind, data, batches)), data, batches)
