@@ -8,6 +8,9 @@ from tests.support import AS_IF_LARGE
 from trailhouse.plans.lake import Lake
 from trailhouse.session import build_session, settings
 
+# The tests are thousands of tiny jobs, for which a small heap and the quick compiler are fastest.
+JVM_OPTIONS = "-XX:+UseParallelGC -Xmn512m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -19,7 +22,7 @@ def spark():
             "spark.sql.session.timeZone": "America/New_York",
             "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
         },
     )
     session.sparkContext.setLogLevel("ERROR")

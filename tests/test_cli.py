@@ -64,5 +64,7 @@ def test_mistakes_end_with_a_message_and_no_trace(run, tmp_path):
         run("describe", "calories")
     with pytest.raises(SystemExit, match="no table has been published"):
         run("measure", tmp_path, "pace")
+    with pytest.raises(SystemExit, match="does not exist"):
+        run("run", "measure_cards", tmp_path)
     with pytest.raises(SystemExit, match="no table that can be landed"):
         run("refresh", tmp_path / "lake", "--delivery", tmp_path)

@@ -10,7 +10,9 @@ from tests.support import Stopped, assert_same_rows, frame, stopping_before_comm
 from trailhouse.operators.checks import CheckFailed
 from trailhouse.plans import gold, incremental, silver_activities, silver_gears
 from trailhouse.plans.sports import default_categories
+from trailhouse.reporting import Reporting
 from trailhouse.schemas import ACTIVITY_RECORDS, DIM_GEARS, GEAR_RECORDS, STG_ACTIVITIES
+from trailhouse.session import settings
 
 DECEMBER, JANUARY, FEBRUARY, MARCH = datetime(2025, 12, 31, 23, 59), at(0.999), at(1), at(40)
 STAGED = [
@@ -95,6 +97,13 @@ def test_the_calendar_has_every_day_and_iso_weeks_at_the_turn_of_the_year(spark)
     assert [calendar[day].week_year for day in (date(2024, 12, 30), date(2026, 12, 31))] == ["W01 25", "W53 26"]
 
 
+@pytest.mark.parametrize("day", [date(999, 1, 1), date(2011, 12, 30)])
+def test_the_calendar_knows_early_years_and_a_day_that_the_sessions_zone_skipped(spark, day):
+    with settings(spark, {"spark.sql.session.timeZone": "Pacific/Apia"}):
+        calendar = gold.calendar_dimension(spark, Reporting(day, day, day))
+        assert_same_rows(calendar.select("date", "day_name"), [(day, f"{day:%A}")])
+
+
 def test_applying_records_rewrites_only_the_months_that_changed(spark, lake, categories):
     publish(lake, categories)
     untouched = files_of(lake, 202601) | files_of(lake, 202603)
@@ -122,6 +131,15 @@ def test_applying_records_can_stop_between_the_fact_and_silver(spark, lake, cate
     assert_equals_rebuild(lake, categories)
 
 
+def test_rolling_over_refuses_what_is_no_month_or_not_the_facts_month(lake, categories):
+    publish(lake, categories, 202601)
+    with pytest.raises(ValueError, match="yyyyMM"):
+        incremental.roll_over(lake, 202601, 202613)
+    with pytest.raises(CheckFailed, match="does not stand at 202602"):
+        incremental.roll_over(lake, 202602, 202603)
+    assert lake.fct_activities.version().number == 1
+
+
 def test_rolling_over_equals_a_rebuild_and_takes_the_dimensions_along(lake, categories):
     publish(lake, categories, 202601)
     publish_gears(lake)

@@ -10,16 +10,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, physical_plan
+from trailhouse.functions.dates import day_number
 from trailhouse.operators import timeline
 from trailhouse.operators.components import connected_components
 from trailhouse.operators.history import as_of_join, validity_intervals
-from trailhouse.operators.joins import flag_members, lookup
+from trailhouse.operators.joins import flag_members, lookup, on_same_days
 from trailhouse.operators.quantiles import exact_percentiles
 from trailhouse.operators.ranking import flag_latest, top_per_key
 from trailhouse.operators.series import decaying_averages, range_sums
 from trailhouse.operators.sizes import SMALL_TABLE_BYTES_SETTING, is_small
 from trailhouse.operators.skew import find_heavy_keys
 from trailhouse.session import settings
+from trailhouse.sources.scratch import materialize
 
 SCHEMA = {"key": "string", "step": "bigint", "value": "bigint"}
 
@@ -70,6 +72,18 @@ def test_no_task_gets_most_of_a_heavy_key(spark, as_if_large, operator):
     assert max(per_task) < 5_000
 
 
+def test_on_same_days_filters_in_the_scan_and_takes_any_date(spark):
+    days = [(date(999, 1, 1),), (date(1582, 10, 10),), (date(2026, 2, 1),), (None,)]
+    stored, asked = (
+        materialize(frame(spark, {"date": "date"}, rows).withColumn("day", day_number("date")))
+        for rows in ([*days, (date(2026, 2, 2),)], days)
+    )
+    found = on_same_days(stored, asked, "day")
+    assert_same_rows(found.select("date"), days[:3])
+    assert "PushedFilters: [In(day" in physical_plan(found)
+    assert on_same_days(stored, stored.limit(0), "day").isEmpty()
+
+
 def test_evenly_spread_keys_are_not_heavy(spark, as_if_large):
     assert find_heavy_keys(spark.range(10_000), ["id"]) is None
 

@@ -35,7 +35,8 @@ def crowd(tmp_path_factory) -> tuple[str, list[tuple[str, dict]]]:
         )
         for activity_id in range(30_000)
     ]
-    folder = write_dataset(tmp_path_factory.mktemp("crowd"), staged_activities=rows, sport_categories=CATEGORIES.items())
+    tables = {"staged_activities": rows, "sport_categories": CATEGORIES.items()}
+    folder = write_dataset(tmp_path_factory.mktemp("crowd"), **tables)
     dated = [row for row in rows if row["start_date_time"] and row["start_date_time"].year >= 2023]
     return folder, [(CATEGORIES.get(row["sport_type"], "Others"), row) for row in dated]
 
@@ -77,7 +78,7 @@ def test_estimated_paces_are_within_one_percent_of_their_rank(spark, crowd):
 
 
 def test_each_athlete_is_told_the_one_thing_that_changed(spark, tmp_path, at_both_sizes):
-    usual = {"sport_type": "Run", "distance_m": 1e4, "moving_time_s": 3300, "avg_speed_ms": 3.03, "avg_heart_rate": 150.0}
+    usual = {"sport_type": "Run", "distance_m": 1e4, "moving_time_s": 3300, "avg_speed_ms": 3.03, "avg_heart_rate": 150}
     changes = {
         1: {},
         2: {"avg_heart_rate": 140.0},
@@ -92,6 +93,7 @@ def test_each_athlete_is_told_the_one_thing_that_changed(spark, tmp_path, at_bot
         for week in range(8)
     ]
     outings += [(None, {"athlete_id": 7}), (at(90), {"athlete_id": 7, "distance_m": -1.0})]
+    outings += [(at(27), usual | {"athlete_id": 1, "distance_m": 9e6})]
     readings = [snapshot("g6", day, km, athlete_id=6, name="Blue") for day, km in [(0, 480), (9, None), (28, 520)]]
     folder = write_dataset(
         tmp_path,
@@ -100,9 +102,10 @@ def test_each_athlete_is_told_the_one_thing_that_changed(spark, tmp_path, at_bot
         sport_categories=CATEGORIES.items(),
     )
 
-    notes = queries.coach_insight_notes(spark, folder)
+    notes = sorted(queries.coach_insight_notes(spark, folder).collect())
+    assert notes[0].note.startswith("In the 28 days to 2026-02-28: ")
     assert_same_rows(
-        notes.select("athlete_id", "topic", F.substring_index("note", ". ", 1)),
+        [(row.athlete_id, row.topic, row.note.partition(": ")[2].partition(". ")[0]) for row in notes],
         [
             (1, "steady", "No notable change: 3h 40min of training, after 3h 40min."),
             (2, "endurance", "At the same running speed your heart rate fell from 150.0 bpm to 140.0 bpm"),
@@ -110,8 +113,8 @@ def test_each_athlete_is_told_the_one_thing_that_changed(spark, tmp_path, at_bot
             (4, "moving_time", "Training time rose from 3h 40min to 7h 20min"),
             (5, "climbing", "Climbing rose from 0 m to 1 200 m"),
             (6, "gear_wear", "Blue went from 480.0 km to 520.0 km"),
-            (7, "no_training", "No training in the last 56 days (0min)"),
-            (8, "no_training", "No training in the last 56 days (0min)"),
+            (7, "no_training", "No training (0min), as in the weeks before"),
+            (8, "no_training", "No training (0min), as in the weeks before"),
         ],
     )
 
@@ -154,11 +157,12 @@ def test_recording_groups_equal_those_found_by_comparing_all_pairs(spark):
 
 
 def test_a_hundred_thousand_recordings_of_one_outing_are_never_paired(spark):
+    start = F.lit("2026-02-01").cast("timestamp_ntz") + F.make_dt_interval(secs=F.col("id") % 200)
     recordings = spark.range(100_000).select(
         F.col("id").alias("activity_id"),
         F.lit(1).alias("athlete_id"),
         F.lit("Ride").alias("sport_type"),
-        (F.lit("2026-02-01").cast("timestamp_ntz") + F.make_dt_interval(secs=F.col("id") % 200)).alias("start_date_time"),
+        start.alias("start_date_time"),
         (50_000.0 + F.col("id") % 1999).alias("distance_m"),
     )
     groups = recording_groups(recordings).groupBy("group_id", "group_size").count()

@@ -8,7 +8,7 @@ from tests.rows import at, snapshot, staged
 from tests.support import assert_same_rows, physical_plan, tuples, write_dataset
 from trailhouse.plans.lake import Lake
 from trailhouse.semantic.measures import FIELD_SUMS, MEASURES
-from trailhouse.semantic.model import flatten, query, trend
+from trailhouse.semantic.model import flatten, query, top, trend
 from trailhouse.semantic.queries import measure_card_texts
 from trailhouse.semantic.star import DerivedStar, PublishedStar
 from trailhouse.sources.dataset import Dataset
@@ -111,6 +111,17 @@ def test_pace_is_a_ratio_of_totals_and_zero_without_distance(star):
     assert_same_rows(result, expected)
 
 
+def test_the_climb_rate_can_be_had_without_its_zeros_and_names_its_unit(star):
+    result = query(star, ["avg_vam", "avg_nonzero_vam"])
+    assert_same_rows(result, [(121 / 3, 121 / 2)])
+    assert [column.metadata for column in result.schema] == [{"unit": "m/h"}] * 2
+
+
+def test_the_top_groups_come_best_first_and_ties_in_field_order(star):
+    best = top(star, ["activities_count", "total_distance"], ["activities.sport_category"], k=2)
+    assert tuples(best) == [("Others", 2, 0.0), ("Running", 2, 12.0)]
+
+
 def test_members_without_facts_are_shown_only_on_request(star):
     request = {"measures": ["activities_count", "total_distance"], "by": ["gear.brand"]}
     with_facts = [("Acme", 2, 12.0), ("(unknown)", 3, 1200.0)]

@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from trailhouse.catalog import QUERIES
@@ -38,7 +39,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("trailhouse").setLevel(logging.INFO)
     try:
         arguments.command(arguments)
-    except (ValueError, FileNotFoundError) as error:
+    except (ValueError, FileNotFoundError, AnalysisException) as error:
         raise SystemExit(f"trailhouse: {error}") from error
 
 
@@ -104,6 +105,8 @@ def _measure(arguments: argparse.Namespace) -> None:
     request = {"measures": arguments.measures, "by": arguments.by, "where": dict(arguments.where)}
     if arguments.grain:
         result = model.trend(star, grain=arguments.grain, **request)
+    elif arguments.top:
+        result = model.top(star, k=arguments.top, **request)
     else:
         result = model.query(star, include_empty=arguments.include_empty, **request)
         result = result.orderBy(*result.columns)
@@ -210,6 +213,7 @@ def _parser() -> argparse.ArgumentParser:
     measuring.add_argument("--where", nargs="+", type=_filter, default=[], metavar="FIELD=VALUE")
     layout = measuring.add_mutually_exclusive_group()
     layout.add_argument("--grain", choices=GRAINS, help="show a trend by this period")
+    layout.add_argument("--top", type=int, help="show only so many groups, best first by the first measure")
     layout.add_argument("--include-empty", action="store_true", help="also show members without facts")
 
     add("sql", _sql, lake, output).add_argument("statement")

@@ -14,6 +14,11 @@ _API_TIME = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ\z"
 _RUN_STAMP = r"^(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)(\d\d)\z"
 
 
+def day_number(moment: Column | str) -> Column:
+    """Days since 1970-01-01. Unlike an early date, the number comes through Python and pushed filters unharmed."""
+    return F.unix_date(F.to_date(moment))
+
+
 def date_key(day: Column | str) -> Column:
     """20240105 for 5 January 2024."""
     return month_key(day) * 100 + F.dayofmonth(day)

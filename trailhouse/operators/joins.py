@@ -40,6 +40,15 @@ def flag_members(rows: DataFrame, members: DataFrame, flag: str, spread_by: Sequ
     return flagged.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
 
 
+def on_same_days(stored: DataFrame, rows: DataFrame, day: str) -> DataFrame:
+    """A semi-join on the day number ``day``, as a filter, so that Parquet's statistics let the scan skip the rest.
+
+    The distinct days of ``rows`` are collected; the calendar bounds their number.
+    """
+    listed = ", ".join(str(number) for (number,) in rows.select(day).dropna().distinct().collect())
+    return stored.where(f"{day} IN ({listed or 'NULL'})")
+
+
 def union_all(tables: Sequence[DataFrame]) -> DataFrame:
     """Stack tables by column name. A column that a table lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)

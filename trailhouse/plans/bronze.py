@@ -6,8 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailhouse.functions.dates import epoch_micros, run_stamp
-from trailhouse.operators.joins import lookup
+from trailhouse.functions.dates import day_number, epoch_micros, run_stamp
+from trailhouse.operators.joins import lookup, on_same_days
 from trailhouse.operators.ranking import latest_per_key
 from trailhouse.sources import documents
 from trailhouse.sources.raw_files import write_file_parts, write_files
@@ -128,13 +128,11 @@ def gears_to_refresh(records: DataFrame, staged: DataFrame) -> DataFrame:
 def land_records(records: DataFrame, table: Table, keys: Sequence[str]) -> int:
     """Append the records whose key the table does not hold yet, repeats and all, and return their number.
 
-    Each is stored with its ``run_date``, so that a delivery is compared only with the days that it spans and
-    Parquet's statistics let the scan skip the rest of the history.
+    Each is stored with its ``run_day``, so that a delivery is compared only with the days that it mentions.
     """
-    dated = records.withColumn("run_date", F.to_date("snapshot_at"))
+    dated = records.withColumn("run_day", day_number("snapshot_at"))
     if table.exists():
-        first, last = dated.agg(F.min("run_date"), F.max("run_date")).first()
-        stored = table.read().where(F.col("run_date").between(F.lit(first), F.lit(last)))
+        stored = on_same_days(table.read(), dated, "run_day")
         # The overlap is usually small. Written out, it has a known size, so Spark can broadcast it; if it is
         # large, both sides of the join are plain shuffles, whose skewed partitions Spark splits.
         known = stored.select(*keys).distinct().join(dated.select(*keys).distinct(), list(keys), "left_semi")

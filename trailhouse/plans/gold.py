@@ -25,14 +25,9 @@ log = logging.getLogger(__name__)
 CURRENT = "Current"
 HISTORICAL = "Historical"
 
-# The date patterns in which the calendar's labels are written.
-_CALENDAR_LABELS = {
-    "month_name": "MMMM",
-    "quarter": "QQQ",
-    "quarter_year": "QQQ yy",
-    "month_year": "MMM yy",
-    "day_name": "EEEE",
-}
+# The names in the calendar's labels. `date_format` would take them from an instant in the session's time zone.
+_MONTHS = "January February March April May June July August September October November December".split()
+_DAYS = "Sunday Monday Tuesday Wednesday Thursday Friday Saturday".split()
 
 
 def with_figures(staged: DataFrame) -> DataFrame:
@@ -87,7 +82,7 @@ def calendar_dimension(spark: SparkSession, reporting: Reporting) -> DataFrame:
     """One row per day, with a label and a sort key for each period. Weeks are ISO weeks; day 1 is Sunday."""
     length = (reporting.last_day - reporting.first_day).days + 1
     days = spark.range(length, numPartitions=1).select(
-        F.date_add(F.lit(reporting.first_day), F.col("id").cast("int")).alias("date")
+        F.date_add(F.lit(reporting.first_day.isoformat()), F.col("id").cast("int")).alias("date")
     )
     numbers = {
         "year": F.year,
@@ -98,11 +93,16 @@ def calendar_dimension(spark: SparkSession, reporting: Reporting) -> DataFrame:
         "week_key": dates.week_key,
         "day_of_week_number": F.dayofweek,
     }
+    month_name, short_year = F.element_at(F.lit(_MONTHS), F.month("date")), F.year("date") % 100
     return (
         days.withColumns({column: number("date") for column, number in numbers.items()})
-        .withColumns({column: F.date_format("date", pattern) for column, pattern in _CALENDAR_LABELS.items()})
         .withColumns(
             {
+                "quarter": F.format_string("Q%d", F.quarter("date")),
+                "quarter_year": F.format_string("Q%d %02d", F.quarter("date"), short_year),
+                "month_name": month_name,
+                "month_year": F.format_string("%.3s %02d", month_name, short_year),
+                "day_name": F.element_at(F.lit(_DAYS), F.dayofweek("date")),
                 "week_year": dates.week_label(F.col("week_key")),
                 "is_weekend": F.weekday("date") >= 5,
                 "is_current_month": F.col("month_key") == reporting.month,

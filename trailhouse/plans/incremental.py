@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from trailhouse.functions.dates import month_key
 from trailhouse.functions.sums import exact_sum
+from trailhouse.operators.checks import refuse_any
 from trailhouse.plans import gold, silver_activities
 from trailhouse.plans.lake import Lake
 from trailhouse.schemas import FCT_ACTIVITIES
@@ -49,11 +50,16 @@ def apply_records(lake: Lake, records: DataFrame, categories: DataFrame, reporti
 def roll_over(lake: Lake, from_month: int, to_month: int) -> DataFrame:
     """Move the stored fact from one reporting month (yyyyMM) to another; return the old and new keys.
 
-    Only the months between the two are read and rewritten.
+    Only the months between the two are rewritten. A fact that stands at some other month is refused.
     """
-    month = F.col("snapshot_month_key")
     earlier, later = sorted((from_month, to_month))
-    between = lake.fct_activities.read().where((month >= earlier) & (month < later))
+    if not all(key > 100_000 and 1 <= key % 100 <= 12 for key in (earlier, later)):
+        raise ValueError(f"months are written as yyyyMM, unlike {from_month} or {to_month}")
+    fact, month, kind = lake.fct_activities.read(), F.col("snapshot_month_key"), F.col("snapshot_type")
+    is_misplaced = ((month < earlier) & (kind == gold.CURRENT)) | ((month >= later) & (kind == gold.HISTORICAL))
+    refuse_any(fact.where(is_misplaced).select("snapshot_id").distinct(), f"the fact does not stand at {from_month}")
+
+    between = fact.where((month >= earlier) & (month < later))
     old_keys = {"old_snapshot_id": F.col("snapshot_id"), "old_activity_key": F.col("snapshot_activity_key")}
     retagged = gold.with_activity_snapshot(between.withColumns(old_keys), to_month)
     # The type depends on the month alone, so a month changes whole or not at all.

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from trailhouse.functions.units import kilometres
 from trailhouse.operators.checks import has_schema, one_per_key
 from trailhouse.operators.history import validity_intervals
-from trailhouse.operators.joins import flag_members
+from trailhouse.operators.joins import lookup
 from trailhouse.operators.ranking import earliest_per_key, latest_per_key
 from trailhouse.plans.lake import Lake
 from trailhouse.schemas import DIM_GEARS, GEAR_FIELDS, GEAR_RECORDS, RAW_FILES, STG_GEARS
@@ -20,7 +20,7 @@ from trailhouse.session import concurrently
 from trailhouse.sources import documents
 from trailhouse.sources.feeds import consume
 from trailhouse.sources.raw_files import read_files, stream_files
-from trailhouse.sources.scratch import materialize
+from trailhouse.sources.scratch import materialize, materialize_if_large
 from trailhouse.sources.tables import Batch, Figures
 
 log = logging.getLogger(__name__)
@@ -109,7 +109,7 @@ def publish_gear_history(lake: Lake, readings: DataFrame) -> Figures:
 
 
 def merge_wear_history(lake: Lake, readings: DataFrame) -> None:
-    """Merge readings of any age into the stored odometer intervals, recomputing only the gears they concern.
+    """Merge readings of any age into the stored odometer intervals, recomputing only those they can change.
 
     A late reading can split an interval, and the second half then begins at a reading that no interval shows.
     So the readings are kept too. The history remembers which of them it has taken, and after a stop the next
@@ -122,10 +122,8 @@ def merge_wear_history(lake: Lake, readings: DataFrame) -> None:
     if not lake.wear_history.exists():
         lake.wear_history.publish(_wear_intervals(new), batch=batch)
     elif not new.isEmpty():
-        gears = new.select("gear_id").distinct()
-        touched = flag_members(lake.wear_readings.read(), gears, "touched", ["ingested_at"]).where("touched")
-        others = flag_members(lake.wear_history.read(), gears, "touched", ["valid_from"]).where(~F.col("touched"))
-        lake.wear_history.publish(others.drop("touched").unionByName(_wear_intervals(touched)), batch=batch)
+        merged = _with_new_tails(lake.wear_history.read(), lake.wear_readings.read(), new)
+        lake.wear_history.publish(merged, batch=batch)
 
 
 def interval_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -139,5 +137,18 @@ def interval_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return after.join(earlier, ["gear_id", "valid_from"], "left").select(*_WEAR_HISTORY, change.alias("change"))
 
 
+def _with_new_tails(history: DataFrame, readings: DataFrame, new: DataFrame) -> DataFrame:
+    """Recompute each gear's intervals from the one that its earliest new reading falls in; keep those before."""
+    gear, valid_from, since = ["gear_id"], F.col("valid_from"), F.col("since")
+    earliest = new.groupBy(*gear).agg(F.min("ingested_at").alias("since"))
+    reached = lookup(history, earliest, gear, spread_by=["valid_from"]).where(valid_from <= since)
+    starts = earliest.unionByName(reached.groupBy(*gear).agg(F.max(valid_from).alias("since")))
+    starts = materialize(starts.groupBy(*gear).agg(F.min(since).alias("since")))
+
+    kept = lookup(history, starts, gear, spread_by=["valid_from"]).where(since.isNull() | (valid_from < since))
+    tails = lookup(readings, starts, gear, spread_by=["ingested_at"]).where(F.col("ingested_at") >= since)
+    return kept.drop("since").unionByName(_wear_intervals(materialize_if_large(tails.drop("since"))))
+
+
 def _wear_intervals(readings: DataFrame) -> DataFrame:
     return validity_intervals(readings, ["gear_id"], "ingested_at", ["distance_km"]).select(*_WEAR_HISTORY)

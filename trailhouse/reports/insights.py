@@ -16,6 +16,7 @@ from trailhouse.functions.units import kilometres, positive
 from trailhouse.operators.joins import lookup, union_all
 from trailhouse.operators.ranking import latest_per_key
 from trailhouse.plans.gold import with_figures
+from trailhouse.plans.sports import OTHERS
 from trailhouse.reporting import Reporting
 from trailhouse.reports.gear import SERVICE_INTERVAL_KM
 from trailhouse.reports.training import comparable_runs
@@ -23,6 +24,10 @@ from trailhouse.sources.scratch import materialize_if_large
 
 PERIOD_DAYS = 28
 
+# An activity beyond either of these is a tracking fault, and no cause for praise.
+MAX_SPEED_MS = 30
+MAX_MOVING_TIME_S = 48 * 3600
+
 # A change below this share of the usual one is not worth a remark.
 _MIN_NOTABILITY = 0.2
 # So many activities count as half of full evidence.
@@ -73,13 +78,17 @@ TOPICS = {
 }
 _WEAR_NOTE = "{subject} went from {before} to {now}."
 _SERVICE_NOTE = f"{_WEAR_NOTE} That passes another {SERVICE_INTERVAL_KM} km: time to check it for wear."
+_OPENING = f"In the {PERIOD_DAYS} days to {{period_end}}: "
 _STEADY_NOTE = "No notable change: {now} of training, after {before}."
 
 
 def insight_notes(categorized: DataFrame, gear_records: DataFrame, reporting: Reporting) -> DataFrame:
     """One row per athlete with activities or gear: the ``topic``, both values with their unit, and the ``note``."""
     synced = _last_synced(categorized, "last_updated", reporting)
-    activities = lookup(with_figures(categorized), synced, ["athlete_id"], spread_by=["activity_id"])
+    seconds = F.col("moving_time_s")
+    is_fault = (seconds > MAX_MOVING_TIME_S) | (F.try_divide("distance_m", seconds) > MAX_SPEED_MS)
+    plausible = with_figures(categorized.where(~is_fault.eqNullSafe(True)))
+    activities = lookup(plausible, synced, ["athlete_id"], spread_by=["activity_id"])
     days_ago = F.datediff("period_end", "activity_date")
     activities = activities.where(days_ago.between(0, 2 * PERIOD_DAYS - 1))
     activities = activities.withColumn("is_recent", days_ago < PERIOD_DAYS)
@@ -94,8 +103,13 @@ def insight_notes(categorized: DataFrame, gear_records: DataFrame, reporting: Re
     ties = ["period_end", "topic", "subject", "recent_value", "previous_value"]
     chosen = latest_per_key(union_all(findings), ["athlete_id"], ["notability", *ties])
 
-    note = F.col("note")
-    texts = {"{before}": _text("previous_value"), "{now}": _text("recent_value"), "{subject}": F.col("subject")}
+    note = F.concat(F.lit(_OPENING), "note")
+    texts = {
+        "{period_end}": F.col("period_end").cast("string"),
+        "{before}": _text("previous_value"),
+        "{now}": _text("recent_value"),
+        "{subject}": F.col("subject"),
+    }
     for placeholder, text in texts.items():
         note = F.replace(note, F.lit(placeholder), text)
     return chosen.withColumn("note", note)
@@ -107,7 +121,7 @@ def _last_synced(rows: DataFrame, moment: str, reporting: Reporting) -> DataFram
 
 
 def _volume_findings(activities: DataFrame) -> DataFrame:
-    """Time and climbing over all sports, and distance per category."""
+    """Time and climbing over all sports, and distance per category except the mixed bag of 'Others'."""
     minutes, km, gain = (
         [F.zeroifnull(exact_sum(F.when(period, positive(F.col(figure))))) for period in _periods()]
         for figure in ("moving_time_min", "distance_km", "elevation_gain_m")
@@ -124,6 +138,7 @@ def _volume_findings(activities: DataFrame) -> DataFrame:
         activities.groupingSets([athlete, [*athlete, category]], *athlete, category)
         .agg(F.when(F.grouping(category) == 1, all_sports).otherwise(one_category).alias("findings"))
         .select(*athlete, F.inline("findings"))
+        .where(F.col("subject") != OTHERS)
     )
 
 
@@ -184,7 +199,7 @@ def _wear_findings(gear_records: DataFrame, synced: DataFrame) -> DataFrame:
 
 def _quiet_findings(athletes: DataFrame) -> DataFrame:
     """What is left to say to an athlete about whom there is nothing else."""
-    template = F.lit(f"No training in the last {2 * PERIOD_DAYS} days ({{now}}). An easy outing is the best restart.")
+    template = F.lit("No training ({now}), as in the weeks before. An easy outing is the best restart.")
     finding = _finding("no_training", F.lit("All sports"), F.lit(0.0), F.lit(0.0), "min", F.lit(0.0), template)
     return athletes.select("athlete_id", "period_end", F.inline(F.array(finding)))
 

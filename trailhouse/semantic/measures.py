@@ -28,7 +28,8 @@ FIGURES = {
 }
 
 _IN_HUNDREDTHS = ("distance_km", "moving_time_min")
-_TALLIES = ("activity_id_count", *(f"{figure}_{part}" for figure in FIGURES for part in ("sum", "count")))
+_FIGURE_TALLIES = [f"{figure}_{part}" for figure in FIGURES for part in ("sum", "count")]
+_TALLIES = ("activity_id_count", "climbs_count", *_FIGURE_TALLIES)
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,7 @@ def with_tallies(activities: DataFrame) -> DataFrame:
     """Add the tally columns to activity fact rows. Catalyst prunes those that no measure uses."""
     sums = {f"{name}_sum": hundredths(F.col(name)) if name in _IN_HUNDREDTHS else F.col(name) for name in FIGURES}
     counts = {f"{name}_count": F.col(name).isNotNull().cast("bigint") for name in ("activity_id", *FIGURES)}
-    return activities.withColumns(sums | counts)
+    return activities.withColumns(sums | counts | {"climbs_count": (F.col("vam_mh") != 0).cast("bigint")})
 
 
 def subtotal(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -101,6 +102,10 @@ def _speed() -> Column:
     return ratio_or_zero(_km(), _minutes() / 60)
 
 
+def _nonzero_vam() -> Column:
+    return F.try_divide(total("vam_mh"), F.sum("climbs_count"))
+
+
 def _gears_used() -> Column:
     return F.count_distinct("known_gear_id")
 
@@ -126,6 +131,8 @@ CORE_MEASURES = {
 
 MEASURES = {
     **CORE_MEASURES,
+    # Without the zeros of flat and of untimed activities, which pull `avg_vam` down.
+    "avg_nonzero_vam": Measure("activities", _nonzero_vam, "m/h"),
     "gears_used": Measure("activities", _gears_used, "gears", is_count=True, needs_gear=True),
     "retired_gears": Measure("gear", lambda: F.count_if("is_retired"), "gears", is_count=True),
     "wear_states": Measure("wear", partial(_count, "states"), "states", is_count=True),

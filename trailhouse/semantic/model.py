@@ -30,7 +30,7 @@ _ROW_KEY = {"activities": ["activity_id"], "wear": ["gear_id", "ingested_at"]}
 def query(
     star: Star, measures: Measures, by: Sequence[str] = (), where: Filters | None = None, include_empty: bool = False
 ) -> DataFrame:
-    """One row per group of the fields ``by``, with one column per measure.
+    """One row per group of the fields ``by``, with one column per measure, whose metadata names its ``unit``.
 
     ``measures`` lists names, or maps result columns to names. ``where`` maps fields to a value, a list of
     values or a function of the column. Fields and filters act only on the tables they reach, so a calendar
@@ -57,7 +57,15 @@ def query(
 
     result = reduce(_repeat_over_groups, coarser, _side_by_side(at_full_grain, groups))
     counts = [column for column, measure in wanted.items() if measure.is_count]
-    return result.fillna(0, counts).select(*groups, *wanted)
+    with_units = [F.col(column).alias(column, metadata={"unit": measure.unit}) for column, measure in wanted.items()]
+    return result.fillna(0, counts).select(*groups, *with_units)
+
+
+def top(star: Star, measures: Measures, by: Sequence[str], k: int, where: Filters | None = None) -> DataFrame:
+    """The ``k`` groups of :func:`query` with the greatest first measure, best first; ties go by the fields."""
+    result = query(star, measures, by, where)
+    first_measure = next(iter(_resolve_measures(measures)))
+    return result.orderBy(F.desc(first_measure), *result.columns).limit(k)
 
 
 def trend(
@@ -236,7 +244,7 @@ def _predicate(column: Column, condition: Condition) -> Column:
 
 
 def _values(measures: Mapping[str, Measure]) -> list[Column]:
-    return [measure.value().alias(column) for column, measure in measures.items()]
+    return [measure.value().alias(column, metadata={"unit": measure.unit}) for column, measure in measures.items()]
 
 
 def _columns(fields: Sequence[Field]) -> list[str]:

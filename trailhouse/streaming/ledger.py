@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailhouse.functions.dates import day_number
+from trailhouse.operators.joins import on_same_days
 from trailhouse.sources.storage import Location
 from trailhouse.sources.tables import Batch, Table
 
@@ -11,7 +13,7 @@ class Ledger:
     """The distinct rows that a stream has delivered so far. Keep them narrow: keys, and little else.
 
     With ``dated_by`` the day of that column is stored too, and a batch is compared only with the days that it
-    mentions. Parquet's statistics let the scan skip the others.
+    mentions.
     """
 
     def __init__(self, location: Location, dated_by: str | None = None):
@@ -21,18 +23,17 @@ class Ledger:
     def admit(self, rows: DataFrame, batch: Batch) -> DataFrame:
         """Record the rows and return those that no earlier batch had, each once. A replay returns the same."""
         if not self._table.has_taken(batch):
-            new = self._unseen(rows)
-            self._table.append(new.withColumn("day", F.to_date(self._dated_by)) if self._dated_by else new, batch)
+            self._table.append(self._with_day(self._unseen(rows)), batch)
         version = self._table.version().number
         return self._table.read_appended(version - 1, version).select(*rows.columns)
 
     def around(self, rows: DataFrame) -> DataFrame:
         """The part of the ledger that can hold rows of the same time as any of ``rows``."""
         recorded = self._table.read()
-        if self._dated_by:
-            days = [day for (day,) in rows.select(F.to_date(self._dated_by)).distinct().collect()]
-            recorded = recorded.where(F.col("day").isin(days)).drop("day")
-        return recorded
+        return on_same_days(recorded, self._with_day(rows), "day").drop("day") if self._dated_by else recorded
+
+    def _with_day(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn("day", day_number(self._dated_by)) if self._dated_by else rows
 
     def _unseen(self, rows: DataFrame) -> DataFrame:
         """An aggregation rather than an anti-join, so that a flood of copies collapses before the shuffle."""
