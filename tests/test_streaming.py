@@ -134,6 +134,15 @@ def test_the_upsert_sets_records_without_id_aside_once(lake):
     assert_same_rows(lake.records_without_id.read().select("record_no"), [(1,)])
 
 
+def test_the_upsert_loses_nothing_when_its_saved_progress_is_lost(lake):
+    for number in (1, 2):
+        deliver(lake, ACTIVITY_FEED, record(number, number, 1))
+        upsert = ActivityUpsert(lake)
+        upsert.home = lake.root / f"progress-{number}" / upsert.name
+        upsert.catch_up()
+    assert_same_rows(upsert.read().select("activity_id"), [(1,), (2,)])
+
+
 def test_the_file_intake_stores_elements_with_their_file_and_sets_unusable_files_aside(spark, lake):
     files = [activity_file(1, 5, [{"id": 7}, {}]), activity_file(2, 6, {"id": 7})]
     write_files(frame(spark, RAW_FILES, files), lake.raw_activities)

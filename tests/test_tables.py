@@ -1,5 +1,6 @@
 """Stored tables and scratch space: what readers see before, during and after a write."""
 
+from collections import Counter
 from datetime import datetime
 from pathlib import Path
 
@@ -110,6 +111,15 @@ def test_replacing_partitions_leaves_the_files_of_the_others(spark, lake):
     assert table.partitions() == {"1", "2"}
 
 
+def test_a_heavy_partition_is_written_by_several_tasks_and_a_light_one_by_one(spark, lake):
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 20 + 1)
+    table = Table(lake.root / "by_key", ["key"])
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "400k"}):
+        table.publish(spark.range(300_000, numPartitions=8).select(key.alias("key"), F.xxhash64("id").alias("amount")))
+    files = Counter(Path(path).parent.name for path in table.read().inputFiles())
+    assert files["key=0"] > 2 and min(files.values()) == 1
+
+
 def test_only_folders_that_nothing_reads_are_superseded(spark, lake):
     table = Table(lake.root / "by_key", ["key"])
     for _ in range(2):

@@ -8,7 +8,6 @@ from trailhouse.plans.gold import snapshot_dimension
 from trailhouse.plans.lake import Lake
 from trailhouse.semantic.star import DerivedStar
 from trailhouse.sources.dataset import Dataset
-from trailhouse.sources.scratch import materialize
 
 
 def bronze_file_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,7 +123,7 @@ def star_orphans(spark: SparkSession, folder: str) -> DataFrame:
     rows.
     """
     star = DerivedStar(Dataset(spark, folder))
-    facts = {"activities": star.activities(with_category=False), "gears": materialize(star.wear())}
+    facts = {"activities": star.activities(with_category=False), "gears": star.wear()}
     dimensions = {"gear": star.gears(), "calendar": star.calendar(), "snapshot": snapshot_dimension(*facts.values())}
     return check_relationships(facts, dimensions, Lake.temporary(spark).unknown_keys)
 

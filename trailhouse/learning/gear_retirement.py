@@ -1,6 +1,7 @@
 """Score how much a gear resembles those that have been retired."""
 
 import logging
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from trailhouse.learning.training import Learned, clipped
 from trailhouse.reports.gear import KIND_OF_ID_LETTER, gear_kind, terrain_per_gear
+from trailhouse.session import concurrently
 from trailhouse.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -25,13 +27,14 @@ def learn_retirement(gear_records: DataFrame, staged: DataFrame) -> Learned:
     """
     gears = materialize(_describe(gear_records, staged))
     labels = {(row.fold, row.is_retired) for row in gears.select("fold", "is_retired").distinct().collect()}
-    scores = []
-    for fold in range(FOLDS):
+
+    def model_for(fold: int) -> Column:
         seen = {label for other, label in labels if other != fold}
-        if len(seen) == 2:
-            scores.append(_fit(gears.where(F.col("fold") != fold)))
-        else:
-            scores.append(F.lit(float(seen.pop()) if seen else 0.5))
+        if len(seen) < 2:
+            return F.lit(float(seen.pop()) if seen else 0.5)
+        return _fit(gears.where(F.col("fold") != fold))
+
+    scores = concurrently(gears.sparkSession, *[partial(model_for, fold) for fold in range(FOLDS)])
     scored = gears.select("gear_id", "is_retired", F.array(*scores)[F.col("fold")].alias("score"))
 
     quality = {"ordered_pairs": None}

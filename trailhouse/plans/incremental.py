@@ -19,16 +19,7 @@ def apply_records(lake: Lake, records: DataFrame, categories: DataFrame, reporti
     between finds the same changes again. Returns one row per month, 0 for undated activities, with what
     happened to it.
     """
-    compared = silver_activities.compare_with_stored(lake, records)
-    new_month = month_key("offered.start_date_time")
-    old_month = F.when(F.col("stored").isNull(), new_month).otherwise(month_key("stored.start_date_time"))
-    # An unchanged activity from a later run leaves the fact alone, but silver must know that it is newer.
-    is_newer = ~F.col("action").isin("absent", "stale") & ~F.col("offered").eqNullSafe(F.col("stored"))
-    accepted = materialize(
-        compared.where(is_newer).select(
-            "offered.*", "action", F.array_distinct(F.array(old_month, new_month)).alias("months")
-        )
-    )
+    accepted = materialize(_newer_versions(lake, records))
     changed = accepted.where(F.col("action") != "unchanged")
     touches = changed.select(F.explode("months").alias("snapshot_month_key"))
     months = [row.snapshot_month_key for row in touches.distinct().collect()]
@@ -80,6 +71,22 @@ def roll_over(lake: Lake, from_month: int, to_month: int) -> DataFrame:
     )
 
 
+def _newer_versions(lake: Lake, records: DataFrame) -> DataFrame:
+    """The versions that silver must take, each with its ``action`` and the ``months`` that it leaves or enters.
+
+    An unchanged activity from a later run is among them: the fact stays as it is, but ``last_updated`` moves on.
+    """
+    mentioned = materialize_if_large(records.select(F.col("id").alias("activity_id")).distinct())
+    stored = lake.stg_activities.read_keys(mentioned, if_missing=silver_activities.STORED_SCHEMA)
+    new_month = month_key("offered.start_date_time")
+    old_month = F.when(F.col("stored").isNull(), new_month).otherwise(month_key("stored.start_date_time"))
+    return (
+        silver_activities.compare_with_stored(stored, records)
+        .where((F.col("action") != "stale") & ~F.col("offered").eqNullSafe(F.col("stored")))
+        .select("offered.*", "action", F.array_distinct(F.array(old_month, new_month)).alias("months"))
+    )
+
+
 def _follow_with_snapshot_dimension(lake: Lake) -> None:
     if lake.dim_snapshot.exists():
         gold.publish_snapshot_dimension(lake)

@@ -7,7 +7,7 @@ file that a row came from. It settles ties between versions of the same run, whe
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailhouse.functions.dates import parse_api_time
@@ -103,25 +103,24 @@ def set_aside_records_without_id(lake: Lake, records: DataFrame, batch: Batch |
     return lake.records_without_id.upsert(records.where(F.col("id").isNull()).select(*ACTIVITY_RECORDS), batch)["rows"]
 
 
-def compare_with_stored(lake: Lake, records: DataFrame) -> DataFrame:
+def compare_with_stored(activities: DataFrame, records: DataFrame) -> DataFrame:
     """Per activity, the ``stored`` row, the newest ``offered`` one, and the ``action`` that an upsert needs.
 
     The actions are 'inserted', 'absent' (not offered), 'stale', 'unchanged' and 'updated'.
     """
-    stored = lake.stg_activities.read(if_missing=STORED_SCHEMA).select("activity_id", F.struct("*").alias("stored"))
+    stored = activities.select("activity_id", F.struct("*").alias("stored"))
     offered = newest_versions(conform_records(records)).select("activity_id", F.struct("*").alias("offered"))
     version = ["last_updated", "sequence_no"]
     content = [column for column in STORED_SCHEMA if column not in version]
-    old_version, new_version, old_content, new_content = (
-        F.struct(*[f"{side}.{column}" for column in columns])
-        for columns in (version, content)
-        for side in ("stored", "offered")
-    )
+
+    def part(side: str, columns: list[str]) -> Column:
+        return F.struct(*[f"{side}.{column}" for column in columns])
+
     action = (
         F.when(F.col("stored").isNull(), "inserted")
         .when(F.col("offered").isNull(), "absent")
-        .when(new_version < old_version, "stale")
-        .when(new_content == old_content, "unchanged")
+        .when(part("offered", version) < part("stored", version), "stale")
+        .when(part("offered", content) == part("stored", content), "unchanged")
         .otherwise("updated")
     )
     return stored.join(offered, "activity_id", "full").withColumn("action", action)
@@ -135,7 +134,7 @@ def merge_changed_records(lake: Lake, records: DataFrame) -> DataFrame:
     set_aside_records_without_id(lake, records)
     is_change = F.col("action").isin(*CHANGING_ACTIONS)
     compared = materialize(
-        compare_with_stored(lake, records).select(
+        compare_with_stored(lake.stg_activities.read(if_missing=STORED_SCHEMA), records).select(
             "activity_id", "action", F.when(is_change, F.col("offered")).alias("offered")
         )
     )

@@ -4,7 +4,7 @@ WITH positive AS (
     FROM gear_readings WHERE distance > 0
     WINDOW latest_first AS (PARTITION BY gear_id ORDER BY snapshot_at DESC)
 )
-SELECT gear_id, last_at, count(*) AS readings, round(regr_slope(distance / 1000, age), 4) AS km_per_day,
+SELECT gear_id, last_at, count(*) AS readings, regr_slope(distance / 1000, age)::DECIMAL(28, 4)::DOUBLE AS km_per_day,
        regr_intercept(distance / 1000, age) AS fitted_km,
        fitted_km + 30 * regr_slope(distance / 1000, age) AS forecast_km
 FROM positive

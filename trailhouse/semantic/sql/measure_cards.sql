@@ -14,8 +14,8 @@ FROM (
         ('avg_max_heart_rate', avg(max_heart_rate), 'bpm'),
         ('avg_power', avg(avg_power), 'W'),
         ('avg_vam', avg(vam), 'm/h'),
-        ('pace', CASE WHEN sum(km) <> 0 THEN sum(mins) / sum(km) ELSE 0 END, 'min/km'),
-        ('speed', CASE WHEN sum(mins) <> 0 THEN 60 * sum(km) / sum(mins) ELSE 0 END, 'km/h')
+        ('pace', CASE WHEN sum(km) <> 0 THEN sum(mins)::DOUBLE / sum(km)::DOUBLE ELSE 0 END, 'min/km'),
+        ('speed', CASE WHEN sum(mins) <> 0 THEN sum(km)::DOUBLE / (sum(mins)::DOUBLE / 60) ELSE 0 END, 'km/h')
     ]::STRUCT(measure_name VARCHAR, value DOUBLE, unit VARCHAR)[] AS cards
     FROM activity_figures
 )

@@ -8,6 +8,6 @@ SELECT depth, CASE WHEN depth >= 1 THEN y ELSE '(all)' END AS year,
        CASE WHEN depth >= 3 THEN t ELSE '(all)' END AS sport_type,
        count(*) AS activities, count(DISTINCT athlete_id) AS athletes, sum(km)::DOUBLE AS distance_km,
        avg(km) AS avg_distance_km, avg(avg_heart_rate) AS avg_heart_rate,
-       CASE WHEN sum(mins) <> 0 THEN 60 * sum(km) / sum(mins) ELSE 0 END AS speed_kmh
+       CASE WHEN sum(mins) <> 0 THEN sum(km)::DOUBLE / (sum(mins)::DOUBLE / 60) ELSE 0 END AS speed_kmh
 FROM labelled
 GROUP BY 1, 2, 3, 4

@@ -8,6 +8,6 @@ WITH days AS (SELECT *, calendar_date AS d FROM categorized), periods AS (
 SELECT grain, coalesce(sort_key, 0)::INT AS period_key, coalesce(label, '(unknown)') AS period_label, sport_category,
        count(*) AS activities, sum(km)::DOUBLE AS distance_km, sum(mins)::DOUBLE AS moving_time_min,
        sum(gain) AS elevation_gain_m, avg(avg_heart_rate) AS avg_heart_rate,
-       CASE WHEN sum(mins) <> 0 THEN 60 * sum(km) / sum(mins) ELSE 0 END AS speed_kmh
+       CASE WHEN sum(mins) <> 0 THEN sum(km)::DOUBLE / (sum(mins)::DOUBLE / 60) ELSE 0 END AS speed_kmh
 FROM periods
 GROUP BY ALL

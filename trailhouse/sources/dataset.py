@@ -51,7 +51,7 @@ class Dataset:
 
     def file_count(self, table: str) -> int:
         """How many files lie directly in the table's folder: none if it is a single file or is partitioned."""
-        return sum(path.rpartition("/")[0].endswith(f"/{table}.parquet") for path in self[table].inputFiles())
+        return self._location(table).count("*.parquet")
 
     @property
     def reporting(self) -> Reporting:

@@ -1,6 +1,7 @@
 """Folders in which files keep arriving, read as streams so that each file is read once."""
 
 from collections.abc import Callable
+from concurrent.futures import Future
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -40,10 +41,13 @@ def consume(stream: DataFrame, home: Location, take: Callable[[DataFrame, Batch]
     Progress is saved under ``home``. After a stop the unfinished batch comes again with the same rows and
     number, so ``take`` must hand its :class:`Batch` to every write.
     """
-    writer = stream.writeStream.foreachBatch(lambda rows, number: take(rows, Batch(home.name, number)))
+    # The id lasts as long as the saved progress. If that is lost, the new batch 0 is not taken for a replay.
+    query_id: Future[str] = Future()
+    writer = stream.writeStream.foreachBatch(lambda rows, number: take(rows, Batch(query_id.result(), number)))
     with one_listing_task_per_core(home.spark):
         query = writer.option("checkpointLocation", (home / "checkpoint").path).trigger(availableNow=True).start()
         try:
+            query_id.set_result(query.id)
             query.awaitTermination()
         finally:
             query.stop()

@@ -43,6 +43,10 @@ class Location:
         names = [status.getPath().getName() for status in self._files.listStatus(self._hadoop_path())]
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def count(self, pattern: str) -> int:
+        """How many names in this folder match the glob ``pattern``."""
+        return len(self._files.globStatus((self / pattern)._hadoop_path()) or ())
+
     def read_text(self) -> str:
         stream = self._files.open(self._hadoop_path())
         try:

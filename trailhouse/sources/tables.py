@@ -99,12 +99,11 @@ class Table:
     def version(self, number: int | None = None) -> Version:
         """The given version, by default the newest."""
         if number is None:
-            names = (self.location / "versions").names()
-            number = int(names[-1].removesuffix(".json")) if names else 0
+            number = self._newest_number()
         return Version(**json.loads(self._version_file(number).read_text())) if number else Version()
 
     def exists(self) -> bool:
-        return bool((self.location / "versions").names())
+        return self._newest_number() > 0
 
     def has_taken(self, batch: Batch) -> bool:
         """Whether this batch, or a later one of its source, has been written to the table."""
@@ -191,6 +190,9 @@ class Table:
     def _data(self) -> Location:
         return self.location / "data"
 
+    def _newest_number(self) -> int:
+        return (self.location / "versions").count("*.json")
+
     def _version_file(self, number: int) -> Location:
         return self.location / "versions" / f"{number:010d}.json"
 

@@ -34,14 +34,14 @@ class FileIntake(StreamJob):
         self._figures = KeyedTable(self.home / "figures", self._add_up)
 
     def source(self, files_per_batch: int | None) -> DataFrame:
-        return stream_files(self.lake.raw_activities, files_per_batch)
+        return documents.parse_activity_files(stream_files(self.lake.raw_activities, files_per_batch))
 
-    def take(self, files: DataFrame, batch: Batch) -> None:
-        parsed = materialize(documents.parse_activity_files(files).hint("rebalance"))
+    def take(self, rows: DataFrame, batch: Batch) -> None:
+        parsed = materialize(rows.hint("rebalance"))
         elements = parsed.dropna(subset="element_no").drop("reason", "content")
         unusable = parsed.dropna(subset="reason").select(*RAW_FILES, "reason")
         concurrently(
-            files.sparkSession,
+            rows.sparkSession,
             lambda: self.elements.append(elements, batch),
             lambda: self.unusable_files.append(unusable, batch),
             lambda: self._count(parsed, batch),

@@ -21,9 +21,9 @@ def stream_file_intake(spark: SparkSession, folder: str, batches: int = BATCHES)
     Counts the files loaded and rejected, their elements and the distinct activities among them, and gives the
     time of the newest usable file, so that an account whose files have stopped or gone bad stands out.
     """
-    intake = FileIntake(Lake.temporary(spark))
-    files = write_files(Dataset(spark, folder)["activity_files"], intake.lake.raw_activities)
-    intake.catch_up(files_per_batch=files // batches + 1)
+    files, intake = Dataset(spark, folder)["activity_files"], FileIntake(Lake.temporary(spark))
+    write_files(files, intake.lake.raw_activities)
+    intake.catch_up(files_per_batch=files.count() // batches + 1)
     return intake.read()
 
 
