@@ -11,10 +11,10 @@ import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from trailhouse.operators.sizes import SMALL_TABLE_BYTES_SETTING
 from trailhouse.operators.skew import MIN_SLICE_ROWS_SETTING
 from trailhouse.schemas import Schema, ddl
 from trailhouse.sources.dataset import TABLES
+from trailhouse.sources.sizes import SMALL_TABLE_BYTES_SETTING
 from trailhouse.sources.tables import Table
 
 # Makes small tables take the paths of large ones: nothing fits a broadcast, and frequent keys count as heavy.

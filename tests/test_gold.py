@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from tests.rows import REPORTING, at, record, snapshot, staged
 from tests.support import Stopped, assert_same_rows, frame, stopping_before_commit
-from trailhouse.operators.checks import CheckFailed
 from trailhouse.plans import gold, incremental, silver_activities, silver_gears
 from trailhouse.plans.sports import default_categories
 from trailhouse.reporting import Reporting
 from trailhouse.schemas import ACTIVITY_RECORDS, DIM_GEARS, GEAR_RECORDS, STG_ACTIVITIES
 from trailhouse.session import settings
+from trailhouse.sources.checks import CheckFailed
 
 DECEMBER, JANUARY, FEBRUARY, MARCH = datetime(2025, 12, 31, 23, 59), at(0.999), at(1), at(40)
 STAGED = [

@@ -18,10 +18,10 @@ from trailhouse.operators.joins import flag_members, lookup, on_same_days
 from trailhouse.operators.quantiles import exact_percentiles
 from trailhouse.operators.ranking import flag_latest, top_per_key
 from trailhouse.operators.series import decaying_averages, range_sums
-from trailhouse.operators.sizes import SMALL_TABLE_BYTES_SETTING, is_small
 from trailhouse.operators.skew import find_heavy_keys
 from trailhouse.session import settings
 from trailhouse.sources.scratch import materialize
+from trailhouse.sources.sizes import SMALL_TABLE_BYTES_SETTING, is_small
 
 SCHEMA = {"key": "string", "step": "bigint", "value": "bigint"}
 

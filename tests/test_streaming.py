@@ -15,6 +15,7 @@ from trailhouse.plans.sports import default_categories
 from trailhouse.schemas import RAW_FILES
 from trailhouse.sources.dataset import Dataset
 from trailhouse.sources.raw_files import write_files
+from trailhouse.sources.tables import Batch
 from trailhouse.statements import statement_of
 from trailhouse.streaming import queries
 from trailhouse.streaming.activities import ActivityUpsert, IntakeWindows, WeeklyTotals
@@ -22,6 +23,7 @@ from trailhouse.streaming.backfill import backfill, lake_for_backfill
 from trailhouse.streaming.files import FileIntake
 from trailhouse.streaming.gears import GearMatch, ServiceAlerts, WearStates
 from trailhouse.streaming.job import ACTIVITY_FEED, GEAR_FEED, StreamJob
+from trailhouse.streaming.ledger import Ledger
 
 QUERY_OF = {
     FileIntake: queries.stream_file_intake,
@@ -93,6 +95,14 @@ def test_tables_of_many_files_are_streamed_where_they_lie_unless_order_matters(l
     assert job.lake.root.names() == ["streams"]
 
 
+def test_a_ledger_admits_a_row_once_and_answers_a_replay_alike_also_after_compacting(spark, lake):
+    ledger = Ledger(lake.root / "seen", dated_by="moment")
+    for number in range(5):
+        rows = frame(spark, {"moment": "timestamp_ntz"}, [(at(day),) for day in range(number + 1)] * 2)
+        for _ in range(2):
+            assert_same_rows(ledger.admit(rows, Batch("feed", number)), [(at(number),)])
+
+
 def test_an_edit_moves_an_activity_out_of_its_week_and_a_late_record_does_not_move_it_back(spark, lake):
     totals = WeeklyTotals(lake, default_categories(spark), REPORTING)
     versions = [

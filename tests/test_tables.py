@@ -9,8 +9,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, failing_once, frame
-from trailhouse.operators.checks import CheckFailed, has_key, has_schema, one_per_key
 from trailhouse.session import settings
+from trailhouse.sources.checks import CheckFailed, has_key, has_schema, one_per_key
 from trailhouse.sources.scratch import materialize, scratch_folder
 from trailhouse.sources.tables import Batch, KeyedTable, Table
 

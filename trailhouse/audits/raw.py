@@ -1,6 +1,7 @@
 """What is wrong with the raw files, found before anything is loaded."""
 
 import logging
+from collections import defaultdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from trailhouse.operators.joins import union_all
 from trailhouse.plans.lake import Lake
 from trailhouse.schemas import ACTIVITY_FIELDS, RAW_FILES
 from trailhouse.sources import documents
+from trailhouse.sources.sizes import on_all_cores
 from trailhouse.sources.tables import Figures
 
 log = logging.getLogger(__name__)
@@ -25,7 +27,8 @@ def quarantine_files(lake: Lake, activity_files: DataFrame, gear_files: DataFram
     }
     counts = {}
     for kind, (files, inspect, table) in kinds.items():
-        unusable = table.upsert(inspect(files).where(F.col("reason").isNotNull()).select(*RAW_FILES, "reason"))["rows"]
+        judged = inspect(on_all_cores(files)).select(*RAW_FILES, "reason")
+        unusable = table.upsert(judged.where(F.col("reason").isNotNull()))["rows"]
         counts[kind] = {"usable": files.count() - unusable, "unusable": unusable}
     log.info("raw files: %s", counts)
     return counts
@@ -39,23 +42,17 @@ def quarantined_files(lake: Lake) -> DataFrame:
 
 def rejected_values(activity_files: DataFrame) -> DataFrame:
     """Every value that typing turns into null, and every missing id, with its JSON type and text."""
-    checks = []
+    place, name, value = ["file_id", "element_no"], F.col("field_name"), F.col("value")
+    names_by_type = defaultdict(list)
     for field in CHECKED_FIELDS:
-        value = F.col("element")[field.source]
-        is_lost = typed(value, field.type).isNull()
-        is_rejected = is_lost if field.source == "id" else is_lost & ~is_absent(value)
-        checks.append(F.when(is_rejected, F.struct(F.lit(field.source).alias("field_name"), value.alias("value"))))
+        names_by_type[field.type].append(field.source)
+    losses = [F.when(name.isin(names), typed(value, kind).isNull()) for kind, names in names_by_type.items()]
     return (
-        documents.activity_elements(documents.inspect_activity_files(activity_files))
-        .select("file_id", "element_no", F.explode(F.array(*checks)).alias("rejected"))
-        .where(F.col("rejected").isNotNull())
-        .select(
-            "file_id",
-            "element_no",
-            "rejected.field_name",
-            json_type(F.col("rejected.value")).alias("json_type"),
-            F.to_json("rejected.value").alias("raw_value"),
-        )
+        _elements(activity_files, documents.object_of(CHECKED_FIELDS))
+        .select(*place, "element.*")
+        .unpivot(place, None, "field_name", "value")
+        .where(F.when(is_absent(value), name == "id").otherwise(F.coalesce(*losses)))
+        .select(*place, name, json_type(value).alias("json_type"), F.to_json(value).alias("raw_value"))
     )
 
 
@@ -67,7 +64,7 @@ def publish_rejected_values(lake: Lake, activity_files: DataFrame) -> Figures:
 
 def schema_drift(activity_files: DataFrame) -> DataFrame:
     """Each top-level field and JSON type in the files, whether the field is declared, and when it was seen."""
-    elements = documents.activity_elements(documents.inspect_activity_files(activity_files, documents.ANY_OBJECT))
+    elements = _elements(activity_files, documents.ANY_OBJECT)
     fields = F.transform(
         F.map_entries("element"),
         lambda entry: F.struct(entry["key"].alias("field_name"), json_type(entry["value"]).alias("json_type")),
@@ -83,3 +80,7 @@ def schema_drift(activity_files: DataFrame) -> DataFrame:
             F.max("snapshot_at").alias("last_seen_at"),
         )
     )
+
+
+def _elements(activity_files: DataFrame, shape: documents.Shape) -> DataFrame:
+    return documents.activity_elements(documents.inspect_activity_files(on_all_cores(activity_files), shape))

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailhouse.operators.checks import has_key
 from trailhouse.operators.joins import union_all
+from trailhouse.sources.checks import has_key
 from trailhouse.sources.scratch import materialize
 from trailhouse.sources.tables import Table, rows_of
 

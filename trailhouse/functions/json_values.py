@@ -6,20 +6,18 @@ from pyspark.sql import functions as F
 from trailhouse.functions.dates import parse_api_time
 
 _PLAIN_INTEGER = r"^-?\d+\z"
-_PLAIN_NUMBER = r"^-?\d+(\.\d+)?\z"
+# As JSON text: any finite number, or a plain one in quotes.
+_NUMBER = r'^(-?\d|"-?\d+(\.\d+)?"\z)'
+
+# Spark's names for the kinds of variant that are not numbers, and JSON's.
+_JSON_TYPES = {"VOID": "null", "STRING": "string", "BOOLEAN": "boolean", "OBJECT": "object", "ARRAY": "array"}
 
 
 def json_type(value: Column) -> Column:
     """'string', 'number', 'boolean', 'object', 'array' or 'null'; a missing value counts as null."""
-    kind = F.schema_of_variant(value)
-    return (
-        F.when(is_absent(value), "null")
-        .when(kind == "STRING", "string")
-        .when(kind == "BOOLEAN", "boolean")
-        .when(kind.startswith("OBJECT"), "object")
-        .when(kind.startswith("ARRAY"), "array")
-        .otherwise("number")
-    )
+    kind = F.substring_index(F.coalesce(F.schema_of_variant(value), F.lit("VOID")), "<", 1)
+    json_types = F.map_from_arrays(F.lit(list(_JSON_TYPES)), F.lit(list(_JSON_TYPES.values())))
+    return F.coalesce(F.try_element_at(json_types, kind), F.lit("number"))
 
 
 def is_absent(value: Column) -> Column:
@@ -33,19 +31,17 @@ def typed(value: Column, target: str) -> Column:
     Strings that spell a plain number, ``true`` or ``false`` fit as such. Nothing is truncated or coerced:
     12.5 is no integer, ``true`` is no number and 7 is no text.
     """
-    kind = F.schema_of_variant(value)
-    text = F.when(kind == "STRING", value.try_cast("string"))
+    kind, spelt = F.schema_of_variant(value), value.try_cast("string")
     match target:
         case "string":
-            return text
+            return F.when(kind == "STRING", spelt)
         case "timestamp_ntz":
-            return parse_api_time(text)
+            return parse_api_time(spelt)
         case "boolean":
-            return F.when((kind == "BOOLEAN") | text.isin("true", "false"), value.try_cast(target))
+            return F.when(spelt.isin("true", "false"), spelt == "true")
         case "int" | "bigint":
-            return F.when((kind == "BIGINT") | text.rlike(_PLAIN_INTEGER), value.try_cast(target))
+            is_integer = (kind == "BIGINT") | ((kind == "STRING") & spelt.rlike(_PLAIN_INTEGER))
+            return F.when(is_integer, value.try_cast(target))
         case "double":
-            number = value.try_cast(target)
-            is_number = ~kind.isin("STRING", "BOOLEAN") | text.rlike(_PLAIN_NUMBER)
-            return F.when(is_number & (F.abs(number) < float("inf")), number)
+            return F.when(F.to_json(value).rlike(_NUMBER), value.try_cast(target))
     raise ValueError(f"JSON values cannot be read as {target}")

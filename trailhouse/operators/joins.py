@@ -6,9 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailhouse.operators.sizes import is_small
 from trailhouse.operators.skew import fan_out, find_heavy_keys, key_hash
 from trailhouse.sources.scratch import materialize
+from trailhouse.sources.sizes import is_small
 
 
 def lookup(

@@ -12,6 +12,7 @@ from trailhouse.operators.ranking import latest_per_key
 from trailhouse.sources import documents
 from trailhouse.sources.raw_files import write_file_parts, write_files
 from trailhouse.sources.scratch import materialize
+from trailhouse.sources.sizes import on_all_cores
 from trailhouse.sources.storage import Location
 from trailhouse.sources.tables import Table
 
@@ -28,7 +29,7 @@ def paging_outcomes(responses: DataFrame) -> DataFrame:
     Pages are read from 1 until one is missing, broken or empty: the ``stop_page``. Only an empty page proves
     that the history is complete; a run that stops at any other has 'failed'.
     """
-    parsed = documents.with_document(responses, "body", documents.array_of(documents.ANY_VALUE))
+    parsed = documents.with_document(on_all_cores(responses), "body", documents.array_of(documents.ANY_VALUE))
     is_page = F.col("page_no") >= 1
     # All other calls become page 0, so that a run without pages is judged too.
     calls = parsed.select(

@@ -11,13 +11,13 @@ from pyspark.sql import functions as F
 from trailhouse import schemas
 from trailhouse.functions import dates
 from trailhouse.functions.units import climb_rate, kilometres, minutes, rounded
-from trailhouse.operators.checks import has_key, has_schema, one_per_key, refuse_any
 from trailhouse.operators.joins import union_all
 from trailhouse.operators.ranking import flag_latest
 from trailhouse.plans.lake import Lake
 from trailhouse.plans.silver_gears import READING_ORDER
 from trailhouse.plans.sports import with_sport_category
 from trailhouse.reporting import Reporting
+from trailhouse.sources.checks import has_key, has_schema, one_per_key, refuse_any
 from trailhouse.sources.tables import Figures
 
 log = logging.getLogger(__name__)

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from trailhouse.functions.dates import month_key
 from trailhouse.functions.sums import exact_sum
-from trailhouse.operators.checks import refuse_any
 from trailhouse.plans import gold, silver_activities
 from trailhouse.plans.lake import Lake
 from trailhouse.schemas import FCT_ACTIVITIES
+from trailhouse.sources.checks import refuse_any
 from trailhouse.sources.scratch import materialize, materialize_if_large
 
 
@@ -82,7 +82,7 @@ def _newer_versions(lake: Lake, records: DataFrame) -> DataFrame:
     old_month = F.when(F.col("stored").isNull(), new_month).otherwise(month_key("stored.start_date_time"))
     return (
         silver_activities.compare_with_stored(stored, records)
-        .where((F.col("action") != "stale") & ~F.col("offered").eqNullSafe(F.col("stored")))
+        .where("is_newer")
         .select("offered.*", "action", F.array_distinct(F.array(old_month, new_month)).alias("months"))
     )
 

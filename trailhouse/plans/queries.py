@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from trailhouse.audits.runs import SUCCEEDED
 from trailhouse.functions.json_values import typed
 from trailhouse.functions.units import kilometres
-from trailhouse.operators.checks import has_key
 from trailhouse.plans import bronze, gold, incremental, refresh, silver_activities, silver_gears
 from trailhouse.plans.lake import Lake
 from trailhouse.plans.run_log import Run
@@ -17,6 +16,7 @@ from trailhouse.plans.sports import with_sport_category
 from trailhouse.reporting import Reporting
 from trailhouse.session import concurrently
 from trailhouse.sources import documents
+from trailhouse.sources.checks import has_key
 from trailhouse.sources.dataset import Dataset
 from trailhouse.sources.raw_files import read_files, write_files
 from trailhouse.sources.scratch import materialize_if_large

@@ -11,12 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailhouse.functions.dates import parse_api_time
-from trailhouse.operators.checks import has_key, has_schema
 from trailhouse.operators.ranking import latest_per_key
 from trailhouse.plans.lake import Lake, newest_versions
 from trailhouse.schemas import ACTIVITY_FIELDS, ACTIVITY_RECORDS, RAW_FILES, STG_ACTIVITIES
 from trailhouse.session import concurrently
 from trailhouse.sources import documents
+from trailhouse.sources.checks import has_key, has_schema
 from trailhouse.sources.feeds import consume
 from trailhouse.sources.raw_files import read_files, stream_files
 from trailhouse.sources.scratch import materialize
@@ -106,7 +106,8 @@ def set_aside_records_without_id(lake: Lake, records: DataFrame, batch: Batch |
 def compare_with_stored(activities: DataFrame, records: DataFrame) -> DataFrame:
     """Per activity, the ``stored`` row, the newest ``offered`` one, and the ``action`` that an upsert needs.
 
-    The actions are 'inserted', 'absent' (not offered), 'stale', 'unchanged' and 'updated'.
+    The actions are 'inserted', 'absent' (not offered), 'stale', 'unchanged' and 'updated'. ``is_newer`` tells
+    whether the offered row comes from a later record than the stored one, changed or not.
     """
     stored = activities.select("activity_id", F.struct("*").alias("stored"))
     offered = newest_versions(conform_records(records)).select("activity_id", F.struct("*").alias("offered"))
@@ -123,7 +124,8 @@ def compare_with_stored(activities: DataFrame, records: DataFrame) -> DataFrame:
         .when(part("offered", content) == part("stored", content), "unchanged")
         .otherwise("updated")
     )
-    return stored.join(offered, "activity_id", "full").withColumn("action", action)
+    is_newer = part("offered", version) > part("stored", version)
+    return stored.join(offered, "activity_id", "full").withColumns({"action": action, "is_newer": is_newer})
 
 
 def merge_changed_records(lake: Lake, records: DataFrame) -> DataFrame:

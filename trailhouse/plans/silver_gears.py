@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailhouse.functions.units import kilometres
-from trailhouse.operators.checks import has_schema, one_per_key
 from trailhouse.operators.history import validity_intervals
 from trailhouse.operators.joins import lookup
 from trailhouse.operators.ranking import earliest_per_key, latest_per_key
@@ -18,6 +17,7 @@ from trailhouse.plans.lake import Lake
 from trailhouse.schemas import DIM_GEARS, GEAR_FIELDS, GEAR_RECORDS, RAW_FILES, STG_GEARS
 from trailhouse.session import concurrently
 from trailhouse.sources import documents
+from trailhouse.sources.checks import has_schema, one_per_key
 from trailhouse.sources.feeds import consume
 from trailhouse.sources.raw_files import read_files, stream_files
 from trailhouse.sources.scratch import materialize, materialize_if_large

@@ -18,6 +18,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Sketches per month and sport are a few hundred groups. Beyond this number Spark sorts its input instead.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # The JVM never compiles a method beyond this size, so Spark does better to split such a stage up.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A refresh runs many short jobs. These two let them, and the sessions of streams, share generated code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

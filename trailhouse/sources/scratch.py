@@ -6,7 +6,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trailhouse.operators.sizes import is_small
+from trailhouse.sources.sizes import is_small
 from trailhouse.sources.storage import Location
 
 

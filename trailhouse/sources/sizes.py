@@ -18,3 +18,12 @@ def is_small(table: DataFrame) -> bool:
     inputs = sum(leaves.apply(index).stats().sizeInBytes() for index in range(leaves.size()))
     limit = int(table.sparkSession.conf.get(SMALL_TABLE_BYTES_SETTING, _DEFAULT_SMALL_TABLE_BYTES))
     return min(plan.stats().sizeInBytes(), inputs) <= limit
+
+
+def on_all_cores(table: DataFrame) -> DataFrame:
+    """Deal out the rows of a table that has fewer files than there are cores.
+
+    For work such as parsing, which costs far more than the shuffle: a Parquet row group is read by one task.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table.repartition(cores) if len(table._jdf.inputFiles()) < cores else table

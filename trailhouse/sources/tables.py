@@ -20,9 +20,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from trailhouse.operators.checks import Check, has_schema
 from trailhouse.schemas import Schema, ddl
 from trailhouse.session import one_listing_task_per_core
+from trailhouse.sources.checks import Check, has_schema
 from trailhouse.sources.storage import Location
 
 log = logging.getLogger(__name__)

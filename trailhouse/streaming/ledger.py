@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from trailhouse.functions.dates import day_number
 from trailhouse.operators.joins import on_same_days
 from trailhouse.sources.storage import Location
-from trailhouse.sources.tables import Batch, Table
+from trailhouse.sources.tables import Batch, KeyedTable
 
 
 class Ledger:
@@ -18,7 +18,8 @@ class Ledger:
 
     def __init__(self, location: Location, dated_by: str | None = None):
         self._dated_by = dated_by
-        self._table = Table(location)
+        # Only unseen rows are ever added, so there is nothing to combine; the many small writes still get merged.
+        self._table = KeyedTable(location, combine=lambda rows: rows)
 
     def admit(self, rows: DataFrame, batch: Batch) -> DataFrame:
         """Record the rows and return those that no earlier batch had, each once. A replay returns the same."""
