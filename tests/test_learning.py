@@ -130,6 +130,14 @@ def test_segments_are_tighter_than_grouping_by_main_sport(spark, lake):
     assert_same_rows(profiles.read().select("segment", "athletes"), Counter(row.segment for row in athletes).items())
 
 
+def test_all_rounders_get_a_segment_although_running_is_everybodys_main_sport(spark, lake):
+    habits = [["Run"] * 4, ["Run", "Run", "Ride", "Swim"]]
+    sports = [(athlete_id, sport) for athlete_id in range(10) for sport in habits[athlete_id % 2]]
+    rows = [staged(number, athlete_id=owner, sport_type=sport) for number, (owner, sport) in enumerate(sports)]
+    athletes = segment_athletes(categorized(spark, rows), Table(lake.models / "segments"))
+    assert_same_rows(athletes.groupBy("running_share", "segment").count(), [(1.0, 0, 5), (0.5, 1, 5)])
+
+
 def test_retired_gears_outscore_others_without_their_own_label_being_used(spark):
     chance, records = random.Random(2), [snapshot("", 1, None), snapshot("x1", 1, -4), snapshot("g", 1, 1e12)]
     for number in range(300):

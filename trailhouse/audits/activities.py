@@ -10,7 +10,7 @@ from trailhouse.functions.text import NONE, folded
 from trailhouse.operators.joins import lookup
 from trailhouse.operators.quantiles import exact_percentiles
 from trailhouse.operators.ranking import latest_per_key
-from trailhouse.operators.timeline import Timeline, previous
+from trailhouse.operators.timeline import Timeline, max_before
 from trailhouse.plans.sports import with_sport_category
 from trailhouse.schemas import ACTIVITY_FIELDS
 
@@ -41,15 +41,21 @@ def latest_versions(records: DataFrame) -> DataFrame:
 
 
 def edit_log(records: DataFrame) -> DataFrame:
-    """One row per field that differs between an activity's successive snapshots, with both values."""
+    """One row per field that differs between an activity's successive snapshots, with both values.
+
+    Of several records in one snapshot the last counts. It is put first, so that it alone has no record of its
+    own snapshot before it, and a single ordered pass both picks and compares the versions.
+    """
     editable = [*EDITABLE_TEXTS, *EDITABLE_NUMBERS]
-    identified = records.where(F.col("id").isNotNull()).select("id", "snapshot_at", "record_no", *editable)
-    timeline = Timeline(identified, ["id"], ["snapshot_at"])
-    versions = latest_per_key(timeline.gather(identified), ["id", "snapshot_at"], ["record_no"])
-    compared = timeline.scan(versions, old=previous(F.struct(*editable)))
+    versions = records.where(F.col("id").isNotNull()).select(
+        "id", "snapshot_at", F.bitwise_not("record_no").alias("last_first"), F.struct(*editable).alias("fields")
+    )
+    timeline = Timeline(versions, ["id"], ["snapshot_at", "last_first"])
+    version = F.struct("snapshot_at", F.bitwise_not("last_first").alias("record_no"), "fields")
+    compared = timeline.scan(timeline.thin_out_copies(versions), old=max_before(version))
     edits = F.array(*[_edit(field) for field in editable])
     return (
-        compared.where(F.col("old") != F.struct(*editable))
+        compared.where((F.col("old.snapshot_at") < F.col("snapshot_at")) & (F.col("old.fields") != F.col("fields")))
         .select(F.col("id").alias("activity_id"), F.col("snapshot_at").alias("changed_at"), F.inline(edits))
         .where(F.col("field_name").isNotNull())
     )
@@ -105,7 +111,7 @@ def category_coverage(staged: DataFrame, categories: DataFrame) -> DataFrame:
 
 def _edit(field: str) -> Column:
     """The edit of one field, or null if it did not change."""
-    old, new = F.col("old")[field], F.col(field)
+    old, new = F.col("old.fields")[field], F.col("fields")[field]
     no_values = (F.lit(None), F.lit(None))
     texts, numbers = ((old, new), no_values) if field in EDITABLE_TEXTS else (no_values, (old, new))
     edit = F.struct(

@@ -2,6 +2,7 @@
 
 import logging
 from collections import defaultdict
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,9 +11,10 @@ from trailhouse.functions.json_values import is_absent, json_type, typed
 from trailhouse.operators.joins import union_all
 from trailhouse.plans.lake import Lake
 from trailhouse.schemas import ACTIVITY_FIELDS, RAW_FILES
+from trailhouse.session import concurrently
 from trailhouse.sources import documents
 from trailhouse.sources.sizes import on_all_cores
-from trailhouse.sources.tables import Figures
+from trailhouse.sources.tables import Figures, KeyedTable
 
 log = logging.getLogger(__name__)
 
@@ -21,17 +23,19 @@ CHECKED_FIELDS = [field for field in ACTIVITY_FIELDS if field.type != "string"]
 
 def quarantine_files(lake: Lake, activity_files: DataFrame, gear_files: DataFrame) -> dict[str, Figures]:
     """Copy the unusable files to quarantine with their reason. Returns usable and unusable counts per kind."""
-    kinds = {
-        "activity": (activity_files, documents.inspect_activity_files, lake.unusable_activity_files),
-        "gear": (gear_files, documents.inspect_gear_files, lake.unusable_gear_files),
-    }
-    counts = {}
-    for kind, (files, inspect, table) in kinds.items():
+
+    def set_aside(files: DataFrame, inspect: Callable[[DataFrame], DataFrame], table: KeyedTable) -> Figures:
         judged = inspect(on_all_cores(files)).select(*RAW_FILES, "reason")
         unusable = table.upsert(judged.where(F.col("reason").isNotNull()))["rows"]
-        counts[kind] = {"usable": files.count() - unusable, "unusable": unusable}
-    log.info("raw files: %s", counts)
-    return counts
+        return {"usable": files.count() - unusable, "unusable": unusable}
+
+    activity, gear = concurrently(
+        lake.spark,
+        lambda: set_aside(activity_files, documents.inspect_activity_files, lake.unusable_activity_files),
+        lambda: set_aside(gear_files, documents.inspect_gear_files, lake.unusable_gear_files),
+    )
+    log.info("activity files: %s; gear files: %s", activity, gear)
+    return {"activity": activity, "gear": gear}
 
 
 def quarantined_files(lake: Lake) -> DataFrame:

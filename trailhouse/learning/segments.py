@@ -17,8 +17,8 @@ def segment_athletes(categorized: DataFrame, profiles: Table) -> DataFrame:
     """Each athlete's shares of the five sport categories and their ``segment``; stores each segment's profile.
 
     This is k-means, started from the grouping by main sport rather than at random, which Spark ML's DataFrame
-    API does not offer. No pass can widen the spread, so the result is at least as tight as that grouping, and
-    a segment's number keeps pointing to the sport it grew from.
+    API does not offer. If a sport is nobody's main one, its number goes to a part of the widest segment. No pass
+    can widen the spread, so the result is at least as tight as that grouping.
     """
     shares = [F.avg((F.col("sport_category") == name).cast("int")).alias(share) for share, name in SHARES.items()]
     athletes = materialize(categorized.groupBy("athlete_id").agg(F.count("*").alias("activities"), *shares))
@@ -28,23 +28,39 @@ def segment_athletes(categorized: DataFrame, profiles: Table) -> DataFrame:
     spread = float("inf")
     for _ in range(_MAX_PASSES):
         centres = segment_profiles(segmented).collect()
-        earlier_spread, spread = spread, sum(centre.spread for centre in centres)
+        earlier_spread, spread = spread, sum(_spreads(centres).values())
         if not centres or spread >= earlier_spread * (1 - _MIN_IMPROVEMENT):
             break
-        segmented = athletes.withColumn("segment", _nearest(centres))
+        if len(centres) < len(SHARES):
+            segmented = segmented.withColumn("segment", _with_widest_split(centres))
+        else:
+            segmented = athletes.withColumn("segment", _nearest(centres))
     profiles.publish(segment_profiles(segmented))
     return segmented
 
 
 def segment_profiles(segmented: DataFrame) -> DataFrame:
-    """Each segment's size, mean shares and ``spread``: the summed squared distance of its athletes from the mean."""
+    """Each segment's size, its mean shares, and their spreads: the summed squared deviations from those means."""
     return segmented.groupBy("segment").agg(
         F.count("*").alias("athletes"),
         *[F.avg(share).alias(share) for share in SHARES],
-        (F.count("*") * sum(F.var_pop(share) for share in SHARES)).alias("spread"),
+        *[(F.count("*") * F.var_pop(share)).alias(f"{share}_spread") for share in SHARES],
     )
 
 
+def _spreads(centres: list[Row]) -> dict[tuple[Row, str], float]:
+    return {(centre, share): centre[f"{share}_spread"] for centre in sorted(centres) for share in SHARES}
+
+
+def _with_widest_split(centres: list[Row]) -> Column:
+    """Cut the segment and share with the greatest spread at the mean; the lower part gets an unused number."""
+    spreads = _spreads(centres)
+    widest, share = max(spreads, key=spreads.get)
+    unused = min(set(range(len(SHARES))) - {centre.segment for centre in centres})
+    is_lower_part = (F.col("segment") == widest.segment) & (F.col(share) < widest[share])
+    return F.when(is_lower_part, unused).otherwise(F.col("segment"))
+
+
 def _nearest(centres: list[Row]) -> Column:
     distances = [
         F.struct(

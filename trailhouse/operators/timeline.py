@@ -104,10 +104,6 @@ class Timeline:
         """For a scan whose result copies do not change: remove them only if they would overload a slice."""
         return rows.distinct() if self._heavy and self._heavy.has_heavy_ties else rows
 
-    def gather(self, rows: DataFrame) -> DataFrame:
-        """Bring each key's rows together if no key is heavy, so that a step before the scan shares its shuffle."""
-        return rows if self._heavy else rows.repartition(*self.keys)
-
     def _with_slice(self, rows: DataFrame) -> DataFrame:
         """Add ``_slice``: how many of its key's cuts lie before the row."""
         placed = rows.withColumns({"_key_hash": key_hash(self.keys), "_place": F.struct(*self.order)})
