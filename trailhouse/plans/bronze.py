@@ -82,7 +82,8 @@ def land_activity_pages(responses: DataFrame, folder: Location) -> DataFrame:
     opening = F.when(page_no == 1, "[").when(page_no < F.col("stop_page"), ",").otherwise("")
     content = F.concat(opening, F.when(page_no < F.col("stop_page"), elements).otherwise("]"))
     parts = _with_file_id(pages).withColumns({"part_no": page_no, "content": content})
-    log.info("landed %d new activity files", write_file_parts(parts, folder))
+    written = write_file_parts(parts, folder)
+    log.info("landed %d new activity files; %d runs failed", written, outcomes.where("outcome = 'failed'").count())
     return outcomes
 
 
