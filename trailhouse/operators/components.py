@@ -1,10 +1,12 @@
 """Connected components of a graph given as edges."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailhouse.operators.joins import lookup
-from trailhouse.sources.scratch import materialize
+from trailhouse.sources.scratch import materialize, workspace
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -12,14 +14,19 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
     Beyond" (2014). Edges never multiply, and a chain takes a number of passes that is logarithmic in its
-    length. Every step is written out, which keeps plans short and survives lost executors.
+    length. Every step is written out, which keeps plans short and survives lost executors; the files of a pass
+    are removed once the next one is written.
     """
     node, neighbour = F.col("node"), F.col("neighbour")
     downward = edges.select(F.greatest(node, neighbour).alias("node"), F.least(node, neighbour).alias("neighbour"))
-    links = materialize(downward.where(node != neighbour).distinct())
-    while not _are_stars(links):
-        links = materialize(_small_star(materialize(_large_star(links))))
-    return links.union(links.select(neighbour, neighbour).distinct()).toDF("node", "component")
+    with ExitStack() as passes:
+        keep = passes.enter_context(workspace(edges.sparkSession))
+        links = keep(downward.where(node != neighbour).distinct())
+        while not _are_stars(links):
+            with passes.pop_all():
+                keep = passes.enter_context(workspace(edges.sparkSession))
+                links = keep(_small_star(keep(_large_star(links))))
+        return materialize(links.union(links.select(neighbour, neighbour).distinct()).toDF("node", "component"))
 
 
 def _both_ways(links: DataFrame) -> DataFrame:

@@ -87,7 +87,7 @@ def _writers(folder: Location) -> int:
 def _write(parts: DataFrame, folder: Location) -> int:
     """Write rows of ``path, content``, in which the parts of a file follow one another."""
     (folder / "_drafts").create_folder()
-    uri = folder.uri.replace("s3a:", "s3:", 1)
+    uri = folder.arrow_uri
 
     # Self-contained, so that executors need PyArrow but not this package.
     def write_partition(batches):

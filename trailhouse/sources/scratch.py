@@ -1,7 +1,8 @@
 """Keeping intermediate results, in the cluster's shared checkpoint folder or in the executors."""
 
 import tempfile
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,17 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from trailhouse.sources.sizes import is_small
 from trailhouse.sources.storage import Location
 
+Keep = Callable[[DataFrame], DataFrame]
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> Location:
     """A new folder under ``spark.checkpoint.dir`` that lasts as long as the application."""
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="trailhouse-"))
-        shared = context.getCheckpointDir()
-    return Location(spark, shared).new_temporary_folder(f"trailhouse-{purpose}")
+    return _shared_folder(spark).new_temporary_folder(f"trailhouse-{purpose}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -27,9 +23,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Unlike a cache, the copy outlives executors, cuts the lineage, is read column by column and has a known size.
     """
-    path = (scratch_folder(rows.sparkSession, "rows") / "data").path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Keep]:
+    """Gives a function like :func:`materialize`, whose copies are removed when the ``with`` block ends."""
+    with _shared_folder(spark).passing_folder("trailhouse-work") as folder:
+        yield lambda rows: _written(rows, folder)
 
 
 def materialize_if_large(rows: DataFrame) -> DataFrame:
@@ -44,3 +45,16 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def _written(rows: DataFrame, folder: Location) -> DataFrame:
+    path = (folder / uuid.uuid4().hex).path
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _shared_folder(spark: SparkSession) -> Location:
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not shared and not spark.sparkContext._jsc.isLocal():
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
+    return Location(spark, shared or tempfile.gettempdir())

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import copy
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -33,6 +35,11 @@ class Location:
         """The absolute address, with its scheme."""
         return self._files.makeQualified(self._hadoop_path()).toUri().toASCIIString()
 
+    @property
+    def arrow_uri(self) -> str:
+        """The address by which PyArrow reaches this place from an executor."""
+        return self.uri.replace("s3a:", "s3:", 1)
+
     def exists(self) -> bool:
         return self._files.exists(self._hadoop_path())
 
@@ -79,6 +86,16 @@ class Location:
         self._files.deleteOnExit(folder._hadoop_path())
         return folder
 
+    @contextmanager
+    def passing_folder(self, prefix: str) -> Iterator[Location]:
+        """A :meth:`new_temporary_folder` that is removed as soon as the ``with`` block ends."""
+        folder = self.new_temporary_folder(prefix)
+        try:
+            yield folder
+        finally:
+            self._files.delete(folder._hadoop_path(), True)
+            self._files.cancelDeleteOnExit(folder._hadoop_path())
+
     def _at(self, path: str) -> Location:
         location = copy.copy(self)
         location.path = path
