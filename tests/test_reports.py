@@ -93,7 +93,9 @@ def test_each_athlete_is_told_the_one_thing_that_changed(spark, tmp_path, at_bot
         for week in range(8)
     ]
     outings += [(None, {"athlete_id": 7}), (at(90), {"athlete_id": 7, "distance_m": -1.0})]
-    outings += [(at(27), usual | {"athlete_id": 1, "distance_m": 9e6})]
+    outings += [(at(7), {"athlete_id": 9, "sport_type": "Ride", "distance_m": 1.2e6, "moving_time_s": 50 * 3600})]
+    unmonitored = {"athlete_id": 10, "avg_heart_rate": None}
+    outings += [(start, columns | unmonitored) for start, columns in outings if columns["athlete_id"] == 3]
     readings = [snapshot("g6", day, km, athlete_id=6, name="Blue") for day, km in [(0, 480), (9, None), (28, 520)]]
     folder = write_dataset(
         tmp_path,
@@ -115,8 +117,11 @@ def test_each_athlete_is_told_the_one_thing_that_changed(spark, tmp_path, at_bot
             (6, "gear_wear", "Blue went from 480.0 km to 520.0 km"),
             (7, "no_training", "No training (0min), as in the weeks before"),
             (8, "no_training", "No training (0min), as in the weeks before"),
+            (9, "moving_time", "Training time rose from 0min to 50h 00min"),
+            (10, "pace", "Road running pace improved from 5:30 min/km to 5:00 min/km"),
         ],
     )
+    assert [(row.athlete_id, row.doubtful_activities) for row in notes if "tracking faults" in row.note] == [(9, 1)]
 
 
 def test_every_athlete_of_the_awkward_data_gets_one_finished_note(spark, awkward):

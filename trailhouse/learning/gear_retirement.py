@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailhouse.learning.training import Learned, clipped
+from trailhouse.learning.training import Learned, clipped, report_convergence
 from trailhouse.reports.gear import KIND_OF_ID_LETTER, gear_kind, terrain_per_gear
 from trailhouse.session import concurrently
 from trailhouse.sources.scratch import materialize
@@ -18,6 +18,10 @@ log = logging.getLogger(__name__)
 
 FOLDS = 3
 
+# A gear beyond these enters the model at the bound, so that one faulty reading cannot steer it.
+MAX_ODOMETER_KM = 100_000.0
+MAX_STEEPNESS = 0.3
+
 
 def learn_retirement(gear_records: DataFrame, staged: DataFrame) -> Learned:
     """A ``score`` from 0 to 1 per gear, by logistic regression on its kind, mileage and terrain.
@@ -48,7 +52,8 @@ def learn_retirement(gear_records: DataFrame, staged: DataFrame) -> Learned:
 def _fit(gears: DataFrame) -> Column:
     """Train on ``gears`` and return the model as an expression."""
     examples = _labelled(gears).withColumn("features", array_to_vector(F.col("terms")))
-    model = LogisticRegression(regParam=0.001, maxIter=25, tol=1e-3).fit(examples)
+    model = LogisticRegression(regParam=0.001, maxIter=500, tol=1e-3).fit(examples)
+    report_convergence(model)
     margin = model.intercept + sum(F.col("terms")[index] * weight for index, weight in enumerate(model.coefficients))
     return 1 / (1 + F.exp(-margin))
 
@@ -63,8 +68,8 @@ def _describe(gear_records: DataFrame, staged: DataFrame) -> DataFrame:
         F.max_by("retired", "snapshot_at").eqNullSafe(True).alias("is_retired"),
         F.max_by("distance", F.when(F.col("distance") > 0, F.col("snapshot_at"))).alias("odometer_m"),
     )
-    mileage = F.sqrt(clipped(F.col("odometer_m") / 1000, 0.0, 100_000.0, missing=0.0))
-    steepness = clipped(F.col("steepness"), 0.0, 0.3, missing=0.0)
+    mileage = F.sqrt(clipped(F.col("odometer_m") / 1000, 0.0, MAX_ODOMETER_KM, missing=0.0))
+    steepness = clipped(F.col("steepness"), 0.0, MAX_STEEPNESS, missing=0.0)
     terms = [
         F.when(gear_kind().eqNullSafe(kind), term).otherwise(0.0)
         for kind in (*KIND_OF_ID_LETTER.values(), None)

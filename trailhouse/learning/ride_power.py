@@ -9,16 +9,15 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailhouse.learning.training import TEST, TRAIN, Learned, clipped, data_role, save_model
+from trailhouse.learning.training import TEST, TRAIN, Learned, data_role, report_convergence, save_model
 from trailhouse.plans.sports import VIRTUAL_RIDE
 from trailhouse.sources.storage import Location
 
 log = logging.getLogger(__name__)
 
-# Readings beyond these are sensor faults.
+# A feature beyond these is a sensor fault, and the model treats it as missing. The ride is still used and scored.
 MAX_SPEED_MS = 17.0
 MAX_CLIMB_MS = 0.6
-MAX_POWER_W = 1000.0
 HEART_RATE_BPM = (60.0, 210.0)
 
 
@@ -26,7 +25,7 @@ def learn_power(staged: DataFrame, test_from: date, models: Location) -> Learned
     """Train on unassisted rides with a power reading, save the model, and score all such rides with it.
 
     A rider works against rolling resistance (speed), air (speed cubed) and gravity (climb rate), so power is
-    close to linear in those terms. Least squares finds the weights in a single pass over the rides.
+    close to linear in those terms. Huber's loss keeps an absurd power reading from steering the weights.
     """
     is_ride = F.col("sport_type").isin("Ride", VIRTUAL_RIDE) & (F.col("distance_m") > 0) & (F.col("moving_time_s") > 0)
     power = F.col("avg_power")
@@ -39,9 +38,10 @@ def learn_power(staged: DataFrame, test_from: date, models: Location) -> Learned
     features = _features()
     stages = [
         VectorAssembler(inputCols=list(features), outputCol="features"),
-        LinearRegression(regParam=0.01, solver="normal"),
+        LinearRegression(loss="huber", maxIter=500, tol=1e-4),
     ]
-    model = Pipeline(stages=stages).fit(train.withColumns(features | {"label": F.least(power, F.lit(MAX_POWER_W))}))
+    model = Pipeline(stages=stages).fit(train.withColumns(features | {"label": power}))
+    report_convergence(model.stages[-1])
     path = save_model(model, models)
     scored = estimate_power(rides, path)
 
@@ -55,9 +55,9 @@ def learn_power(staged: DataFrame, test_from: date, models: Location) -> Learned
 
 
 def estimate_power(rides: DataFrame, model_path: str) -> DataFrame:
-    """Add the saved model's ``estimated_power`` in watts."""
+    """Add the saved model's ``estimated_power`` in watts, which is never negative."""
     scored = PipelineModel.load(model_path).transform(rides.withColumns(_features()))
-    return scored.select(*rides.columns, clipped(F.col("prediction"), 0.0, MAX_POWER_W, 0.0).alias("estimated_power"))
+    return scored.select(*rides.columns, F.greatest("prediction", F.lit(0.0)).alias("estimated_power"))
 
 
 def _features() -> dict[str, Column]:

@@ -9,7 +9,7 @@ from trailhouse.sources.tables import Table
 
 SHARES = {f"{category.lower()}_share": category for category in DEFAULT_CATEGORIES}
 
-_MAX_PASSES = 20
+# The passes end when one narrows the spread by less than this share.
 _MIN_IMPROVEMENT = 0.005
 
 
@@ -26,7 +26,7 @@ def segment_athletes(categorized: DataFrame, profiles: Table) -> DataFrame:
     mix = F.array(*SHARES)
     segmented = athletes.withColumn("segment", (F.array_position(mix, F.array_max(mix)) - 1).cast("int"))
     spread = float("inf")
-    for _ in range(_MAX_PASSES):
+    while True:
         centres = segment_profiles(segmented).collect()
         earlier_spread, spread = spread, sum(_spreads(centres).values())
         if not centres or spread >= earlier_spread * (1 - _MIN_IMPROVEMENT):

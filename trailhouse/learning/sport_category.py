@@ -1,6 +1,7 @@
 """Suggest a sport category from an activity's figures alone."""
 
 import logging
+import math
 from datetime import date
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -10,7 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailhouse.learning.training import TEST, TRAIN, Learned, clipped, data_role, save_model
+from trailhouse.learning.training import TEST, TRAIN, Learned, data_role, save_model
 from trailhouse.sources.storage import Location
 
 log = logging.getLogger(__name__)
@@ -72,10 +73,10 @@ def predict_categories(activities: DataFrame, model_path: str) -> DataFrame:
 
 
 def _features() -> dict[str, Column]:
-    """A missing figure becomes -1, which a tree can split off from all real values."""
+    """A missing figure becomes -1, which a tree can split off. It goes by order, so outliers need no bounds."""
     values = {figure: F.col(figure).cast("double") for figure in FIGURES} | {
         "speed": F.try_divide("distance_m", "moving_time_s"),
         "steepness": F.try_divide("elevation_gain_m", "distance_m"),
         "moving_share": F.try_divide("moving_time_s", "elapsed_time_s"),
     }
-    return {f"feature_{name}": clipped(value, 0.0, 1e9, missing=-1.0) for name, value in values.items()}
+    return {f"feature_{name}": F.when(F.abs(value) < math.inf, value).otherwise(-1.0) for name, value in values.items()}

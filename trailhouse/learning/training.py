@@ -1,15 +1,18 @@
 """What the supervised models share: the split by time, safe features, and saving."""
 
+import logging
 import uuid
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Model, PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailhouse.sources.storage import Location
 
+log = logging.getLogger(__name__)
+
 TRAIN = "train"
 TEST = "test"
 UNLABELLED = "unlabelled"
@@ -35,6 +38,12 @@ def clipped(value: Column, low: float, high: float, missing: float) -> Column:
     return F.when(value.isNull() | F.isnan(value), missing).otherwise(bounded)
 
 
+def report_convergence(model: Model) -> None:
+    """Warn if the model's optimiser was stopped by its limit on iterations."""
+    if model.summary.totalIterations >= model.getMaxIter():
+        log.warning("%s has not converged in %d iterations", type(model).__name__, model.getMaxIter())
+
+
 def save_model(model: PipelineModel, folder: Location) -> str:
     """Save the model under a new name, leaving earlier ones in place, and return its path."""
     path = (folder / uuid.uuid4().hex).path

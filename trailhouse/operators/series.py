@@ -46,21 +46,19 @@ def decaying_averages(daily: DataFrame, keys: Sequence[str], day: str, value: st
 
     ``daily`` has at most one row per key and day, which bounds a key's rows; a day without a row counts as 0.
     The recurrence is unrolled to a weighted running sum. Weights grow exponentially, so they start anew in
-    each era, a stretch of days so long that only the era just before still shows in a double.
+    each era. Every span has eras of its own, so long that only the one just before still shows in a double.
     """
     if min(spans.values()) < 2:
         raise ValueError("a span must be at least 2 days")
-    era_days = int(_MAX_EXPONENT / -math.log(1 - 1 / min(spans.values())))
-    day_in_era = F.pmod(F.unix_date(day), F.lit(era_days))
-    era_before = Window.partitionBy(*keys).orderBy("_era").rangeBetween(-1, -1)
-    so_far = Window.partitionBy(*keys, "_era").orderBy(day).rowsBetween(Window.unboundedPreceding, 0)
+    for name, span in spans.items():
+        kept = 1 - 1 / span
+        era_days = int(_MAX_EXPONENT / -math.log(kept))
+        day_in_era = F.pmod(F.unix_date(day), F.lit(era_days))
+        era_before = Window.partitionBy(*keys).orderBy("_era").rangeBetween(-1, -1)
+        so_far = Window.partitionBy(*keys, "_era").orderBy(day).rowsBetween(Window.unboundedPreceding, 0)
 
-    kept = {name: 1 - 1 / span for name, span in spans.items()}
-    weighted = {name: F.col(value) / span * F.pow(kept[name], -day_in_era) for name, span in spans.items()}
-    carried = {name: F.sum(weighted[name] * kept[name] ** era_days).over(era_before) for name in spans}
-    averages = {
-        name: (F.zeroifnull(name) + F.sum(weighted[name]).over(so_far)) * F.pow(kept[name], day_in_era)
-        for name in spans
-    }
-    eras = daily.withColumn("_era", F.floor(F.unix_date(day) / era_days))
-    return eras.withColumns(carried).withColumns(averages).drop("_era")
+        weighted = F.col(value) / span * F.pow(kept, -day_in_era)
+        carried = F.zeroifnull(F.sum(weighted * kept**era_days).over(era_before))
+        average = (carried + F.sum(weighted).over(so_far)) * F.pow(kept, day_in_era)
+        daily = daily.withColumn("_era", F.floor(F.unix_date(day) / era_days)).withColumn(name, average).drop("_era")
+    return daily

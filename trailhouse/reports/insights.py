@@ -24,7 +24,7 @@ from trailhouse.sources.scratch import materialize_if_large
 
 PERIOD_DAYS = 28
 
-# An activity beyond either of these is a tracking fault, and no cause for praise.
+# An activity beyond either of these may be a tracking fault. It counts like any other, but the note says so.
 MAX_SPEED_MS = 30
 MAX_MOVING_TIME_S = 48 * 3600
 
@@ -80,15 +80,16 @@ _WEAR_NOTE = "{subject} went from {before} to {now}."
 _SERVICE_NOTE = f"{_WEAR_NOTE} That passes another {SERVICE_INTERVAL_KM} km: time to check it for wear."
 _OPENING = f"In the {PERIOD_DAYS} days to {{period_end}}: "
 _STEADY_NOTE = "No notable change: {now} of training, after {before}."
+_DOUBT_NOTE = " Check your log: %d of the activities of these weeks may be tracking faults."
 
 
 def insight_notes(categorized: DataFrame, gear_records: DataFrame, reporting: Reporting) -> DataFrame:
-    """One row per athlete with activities or gear: the ``topic``, both values with their unit, and the ``note``."""
+    """One row per athlete with activities or gear: the ``topic``, both values with their unit, and the ``note``.
+
+    ``doubtful_activities`` counts those of both periods that are implausibly long or fast.
+    """
     synced = _last_synced(categorized, "last_updated", reporting)
-    seconds = F.col("moving_time_s")
-    is_fault = (seconds > MAX_MOVING_TIME_S) | (F.try_divide("distance_m", seconds) > MAX_SPEED_MS)
-    plausible = with_figures(categorized.where(~is_fault.eqNullSafe(True)))
-    activities = lookup(plausible, synced, ["athlete_id"], spread_by=["activity_id"])
+    activities = lookup(with_figures(categorized), synced, ["athlete_id"], spread_by=["activity_id"])
     days_ago = F.datediff("period_end", "activity_date")
     activities = activities.where(days_ago.between(0, 2 * PERIOD_DAYS - 1))
     activities = activities.withColumn("is_recent", days_ago < PERIOD_DAYS)
@@ -103,7 +104,13 @@ def insight_notes(categorized: DataFrame, gear_records: DataFrame, reporting: Re
     ties = ["period_end", "topic", "subject", "recent_value", "previous_value"]
     chosen = latest_per_key(union_all(findings), ["athlete_id"], ["notability", *ties])
 
-    note = F.concat(F.lit(_OPENING), "note")
+    seconds = F.col("moving_time_s")
+    doubtful = activities.where((seconds > MAX_MOVING_TIME_S) | (F.try_divide("distance_m", seconds) > MAX_SPEED_MS))
+    doubts = doubtful.groupBy("athlete_id").agg(F.count("*").alias("doubtful_activities"))
+    chosen = chosen.join(doubts, "athlete_id", "left").fillna({"doubtful_activities": 0})
+
+    doubt = F.when(F.col("doubtful_activities") > 0, F.format_string(_DOUBT_NOTE, "doubtful_activities"))
+    note = F.concat_ws("", F.lit(_OPENING), "note", doubt)
     texts = {
         "{period_end}": F.col("period_end").cast("string"),
         "{before}": _text("previous_value"),
@@ -144,28 +151,19 @@ def _volume_findings(activities: DataFrame) -> DataFrame:
 
 def _running_findings(activities: DataFrame) -> DataFrame:
     """Pace over all road runs, and heart rate over the speed bands that were run in both periods."""
-    before, now = (
-        F.struct(
-            F.count_if(period).alias("runs"),
-            F.avg(F.when(period, F.col("avg_heart_rate"))).alias("heart_rate"),
-            exact_sum(F.when(period, F.col("moving_time_min"))).alias("minutes"),
-            exact_sum(F.when(period, F.col("distance_km"))).alias("km"),
-        )
-        for period in _periods()
-    )
-    runs = comparable_runs(activities).where((F.col("distance_km") > 0) & (F.col("moving_time_min") > 0))
-    bands = runs.groupBy("athlete_id", "period_end", "speed_band").agg(before.alias("before"), now.alias("now"))
-
-    sides = ("before", "now")
-    pairs = F.least("before.runs", "now.runs")
-    paces = [F.round(F.sum(f"{side}.minutes") / F.sum(f"{side}.km"), 3) for side in sides]
-    heart_rates = [F.round(F.try_divide(F.sum(pairs * F.col(f"{side}.heart_rate")), F.sum(pairs)), 3) for side in sides]
-    findings = F.array(
-        _change("pace", F.lit("Running"), *paces, F.least(F.sum("before.runs"), F.sum("now.runs"))),
-        _change("endurance", F.lit("Running"), *heart_rates, F.sum(pairs)),
-    )
-    per_athlete = bands.groupBy("athlete_id", "period_end").agg(findings.alias("findings"))
-    return per_athlete.select("athlete_id", "period_end", F.inline("findings")).dropna(subset="notability")
+    athlete, running = ["athlete_id", "period_end"], F.lit("Running")
+    minutes, km = F.col("moving_time_min"), F.col("distance_km")
+    runs_in_both = F.least(*map(F.count_if, _periods()))
+    paces = [F.round(exact_sum(F.when(period, minutes)) / exact_sum(F.when(period, km)), 3) for period in _periods()]
+    timed_runs = activities.where((F.col("sport_type") == "Run") & (km > 0) & (minutes > 0))
+    pace = timed_runs.groupBy(*athlete).agg(_change("pace", running, *paces, runs_in_both).alias("finding"))
+
+    before, now = (F.avg(F.when(period, F.col("avg_heart_rate"))) for period in _periods())
+    bands = comparable_runs(activities).groupBy(*athlete, "speed_band")
+    bands, pairs = bands.agg(before.alias("before"), now.alias("now"), runs_in_both.alias("pairs")), F.col("pairs")
+    heart_rates = [F.round(F.try_divide(F.sum(pairs * F.col(side)), F.sum(pairs)), 3) for side in ("before", "now")]
+    endurance = bands.groupBy(*athlete).agg(_change("endurance", running, *heart_rates, F.sum(pairs)).alias("finding"))
+    return pace.union(endurance).select(*athlete, "finding.*").dropna(subset="notability")
 
 
 def _wear_findings(gear_records: DataFrame, synced: DataFrame) -> DataFrame:
