@@ -174,16 +174,17 @@ def test_range_sums(spark, rows, at_both_sizes):
     assert_same_rows(range_sums(points, asked, ["key"], "id", ["value"]), expected.items())
 
 
-def test_decaying_averages_follow_their_recurrence_over_decades(spark):
+@pytest.mark.parametrize(("long", "short"), [(42, 7), (365, 2)])
+def test_decaying_averages_follow_their_recurrence_over_decades(spark, long, short):
     chance = random.Random(5)
     slow, fast, expected = 0.0, 0.0, []
     for offset in range(15_000):
         load = chance.uniform(1, 600) if chance.random() < 0.05 else 0.0
-        slow, fast = slow + (load - slow) / 42, fast + (load - fast) / 7
+        slow, fast = slow + (load - slow) / long, fast + (load - fast) / short
         if load:
             expected.append((1, date(1960, 1, 1) + timedelta(offset), load, slow, fast))
     daily = frame(spark, {"key": "int", "day": "date", "load": "double"}, [row[:3] for row in expected])
-    assert_same_rows(decaying_averages(daily, ["key"], "day", "load", slow=42, fast=7), expected)
+    assert_same_rows(decaying_averages(daily, ["key"], "day", "load", slow=long, fast=short), expected)
 
 
 def test_connected_components_of_a_shuffled_chain_a_star_and_a_pair(spark):
@@ -191,3 +192,10 @@ def test_connected_components_of_a_shuffled_chain_a_star_and_a_pair(spark):
     edges = [*zip(chain, chain[1:]), *((150, leaf) for leaf in range(100, 150)), (200, 201), (201, 200)]
     components = connected_components(frame(spark, {"node": "bigint", "neighbour": "bigint"}, edges))
     assert_same_rows(components, [(node, node // 100 * 100) for node in {*chain, *range(100, 151), 200, 201}])
+
+
+def test_a_table_that_is_small_only_while_compressed_is_not_broadcast(spark):
+    gears = materialize(spark.range(50_000).withColumn("name", F.lit("shared " * 200)))
+    assert is_small(gears)
+    assert "Broadcast" not in physical_plan(lookup(spark.range(10), gears, ["id"], spread_by=["id"]))
+    assert "Broadcast" in physical_plan(lookup(spark.range(10), gears.withColumn("name", F.lit("short")), ["id"], []))

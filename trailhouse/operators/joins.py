@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from trailhouse.operators.skew import fan_out, find_heavy_keys, key_hash
 from trailhouse.sources.scratch import materialize
-from trailhouse.sources.sizes import is_small
+from trailhouse.sources.sizes import fits_broadcast, is_small
 
 
 def lookup(
@@ -16,22 +16,22 @@ def lookup(
 ) -> DataFrame:
     """Left-join ``rows`` to ``table``, which has one row per key.
 
-    ``table`` is broadcast if it passes :func:`is_small`. Otherwise both sides are shuffled, and the rows
+    ``table`` is broadcast if it passes :func:`fits_broadcast`. Otherwise both sides are shuffled, and the rows
     of each heavy key are salted by ``spread_by``, the columns that tell them apart. Only the table's rows
     for those few keys are copied. Leave ``spread_by`` empty if the number of rows per key is bounded.
 
     Heavy keys are found in a sample of ``rows``, or of ``like`` if that has the same keys and is cheaper to read.
     """
     on = list(on)
-    fits_broadcast = is_small(table)
-    if spread_by and not fits_broadcast:
+    if spread_by and not is_small(table):
         # Spark sizes an aggregate by its input. Written out it has its true size, which may spare `rows` a shuffle.
         table = materialize(table)
-        fits_broadcast = is_small(table)
-    if fits_broadcast:
+    if fits_broadcast(table):
         return rows.join(F.broadcast(table), on, "left")
     heavy = find_heavy_keys(rows if like is None else like, on) if spread_by else None
-    return _salted_join(rows, table, on, spread_by, heavy.hashes) if heavy else rows.join(table, on, "left")
+    if not heavy:
+        return rows.join(table.hint("merge"), on, "left")
+    return _salted_join(rows, table, on, spread_by, heavy.hashes)
 
 
 def flag_members(rows: DataFrame, members: DataFrame, flag: str, spread_by: Sequence[str]) -> DataFrame:
@@ -64,4 +64,4 @@ def _salted_join(
     # Equal keys hash alike only if their types are the same.
     table = table.withColumns({key: F.col(key).try_cast(kind) for key, kind in rows.dtypes if key in on})
     copies = table.withColumn("_salt", every_salt)
-    return rows.withColumn("_salt", salt).join(copies, [*on, "_salt"], "left").drop("_salt")
+    return rows.withColumn("_salt", salt).join(copies.hint("merge"), [*on, "_salt"], "left").drop("_salt")

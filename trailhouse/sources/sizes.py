@@ -1,14 +1,16 @@
-"""How large a table is, as far as that can be told without running a job."""
+"""How large a table is: by Spark's estimate, which needs no job, and decoded, which is what a broadcast holds."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 SMALL_TABLE_BYTES_SETTING = "spark.trailhouse.smallTableBytes"
 
 _DEFAULT_SMALL_TABLE_BYTES = str(10 * 2**20)
 
 
-def is_small(table: DataFrame) -> bool:
-    """Whether ``table`` is within ``spark.trailhouse.smallTableBytes``: fit to broadcast, and cheap to recompute.
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's estimate, which goes by compressed files.
 
     Spark sizes a join as the product of its sides, which would rule out every table that has looked something
     up. All joins here are many-to-one, so the sum of a table's inputs is taken where that is less.
@@ -16,8 +18,30 @@ def is_small(table: DataFrame) -> bool:
     plan = table._jdf.queryExecution().optimizedPlan()
     leaves = plan.collectLeaves()
     inputs = sum(leaves.apply(index).stats().sizeInBytes() for index in range(leaves.size()))
-    limit = int(table.sparkSession.conf.get(SMALL_TABLE_BYTES_SETTING, _DEFAULT_SMALL_TABLE_BYTES))
-    return min(plan.stats().sizeInBytes(), inputs) <= limit
+    return min(plan.stats().sizeInBytes(), inputs)
+
+
+def is_small(table: DataFrame) -> bool:
+    """Whether ``table`` is estimated within ``spark.trailhouse.smallTableBytes``, so it is cheap to recompute."""
+    return estimated_bytes(table) <= _limit(table)
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table that :func:`is_small` stays within that limit when decoded, which takes one pass to tell.
+
+    A long text that a million rows share takes no room in Parquet, and gigabytes in a broadcast.
+    """
+    if not is_small(table):
+        return False
+    texts = [F.col(field.name) for field in table.schema if isinstance(field.dataType, StringType | BinaryType)]
+    nested = [F.to_json(field.name) for field in table.schema if not isinstance(field.dataType, AtomicType)]
+    row_bytes = sum((F.zeroifnull(F.octet_length(value)) for value in texts + nested), F.lit(8 * len(table.columns)))
+    return (table.select(row_bytes.alias("bytes")).coalesce(1).groupBy().sum().collect()[0][0] or 0) <= _limit(table)
+
+
+def join_side(table: DataFrame) -> DataFrame:
+    """``table`` marked for a broadcast if it fits one, and else for a shuffle, whatever Spark would estimate."""
+    return table.hint("broadcast" if fits_broadcast(table) else "merge")
 
 
 def on_all_cores(table: DataFrame) -> DataFrame:
@@ -27,3 +51,7 @@ def on_all_cores(table: DataFrame) -> DataFrame:
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
     return table.repartition(cores) if len(table._jdf.inputFiles()) < cores else table
+
+
+def _limit(table: DataFrame) -> int:
+    return int(table.sparkSession.conf.get(SMALL_TABLE_BYTES_SETTING, _DEFAULT_SMALL_TABLE_BYTES))
