@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from trailhouse.functions.text import NONE, folded
 from trailhouse.operators.joins import lookup
 from trailhouse.operators.quantiles import exact_percentiles
-from trailhouse.operators.ranking import latest_per_key
 from trailhouse.operators.timeline import Timeline, max_before
 from trailhouse.plans.sports import with_sport_category
 from trailhouse.schemas import ACTIVITY_FIELDS
@@ -24,18 +23,20 @@ MIN_ACTIVITIES_FOR_MEDIAN = 10
 def latest_versions(records: DataFrame) -> DataFrame:
     """Each activity's latest record, with how many records it has had and in how many forms."""
     identified = records.where(F.col("id").isNotNull())
-    latest = latest_per_key(identified, ["id"], ["snapshot_at", "record_no"]).select(
-        "id", "record_no", "athlete_id", "snapshot_at", "name", "sport_type", "distance", "gear_id"
+    forms = identified.groupBy(*[field.source for field in ACTIVITY_FIELDS]).agg(
+        F.max(F.struct("snapshot_at", "record_no", "athlete_id")).alias("run"),
+        F.min("snapshot_at").alias("first_seen_at"),
     )
-    sightings = identified.groupBy("id").agg(
-        F.min("snapshot_at").alias("first_seen_at"), F.count_distinct("record_no").alias("records")
+    described = F.struct("run", "name", "sport_type", "distance", "gear_id")
+    activities = forms.groupBy("id").agg(
+        F.max(described).alias("latest"), F.min("first_seen_at").alias("first_seen_at"), F.count("*").alias("variants")
     )
-    forms = identified.select(*[field.source for field in ACTIVITY_FIELDS]).distinct()
-    variants = forms.groupBy("id").agg(F.count("*").alias("variants"))
-    # All three are partitioned by id already, so the joins shuffle nothing.
+    # Counted from two columns of their own: in the pass above, every record would take its payload through the shuffle.
+    counts = identified.groupBy("id").agg(F.count_distinct("record_no").alias("records"))
+    latest = ["run.record_no", "run.athlete_id", "run.snapshot_at", "name", "sport_type", "distance", "gear_id"]
     return (
-        latest.join(sightings, "id")
-        .join(variants, "id")
+        activities.join(counts, "id")
+        .select("id", *[f"latest.{field}" for field in latest], "first_seen_at", "records", "variants")
         .withColumnsRenamed({"id": "activity_id", "name": "activity_name", "distance": "distance_m"})
     )
 

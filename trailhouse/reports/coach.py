@@ -9,6 +9,7 @@ from trailhouse.operators.joins import flag_members, lookup
 from trailhouse.operators.series import range_sums
 from trailhouse.plans.gold import with_figures
 from trailhouse.plans.sports import is_real
+from trailhouse.sources.scratch import materialize
 
 ALL_SPORTS = "All"
 
@@ -51,12 +52,15 @@ def answer_requests(requests: DataFrame, terms: DataFrame, categorized: DataFram
     distance, time = ReversibleSum("distance_km"), ReversibleSum("moving_time_min")
     figures = {"activities": F.lit(1), **distance.parts(F.col("distance_km")), **time.parts(F.col("moving_time_min"))}
     series = ["athlete_id", "only_category", "weight"]
+    position = F.coalesce(F.unix_date("activity_date"), F.lit(_UNDATED)).alias("position")
+    real = is_real(F.col("sport_type")).alias("real")
+    days = with_figures(categorized).groupBy("athlete_id", "sport_category", real, position)
+    days = days.agg(*[F.sum(figure).alias(name) for name, figure in figures.items()])
     points = (
-        with_figures(categorized)
-        .withColumn("position", F.coalesce(F.unix_date("activity_date"), F.lit(_UNDATED)))
+        materialize(days.join(requests.select("athlete_id").distinct(), "athlete_id", "left_semi"))
         .withColumn("only_category", F.explode(F.array("sport_category", F.lit(None))))
-        .withColumn("weight", _weights(~is_real(F.col("sport_type"))))
-        .withColumns({name: figure * F.col("weight") for name, figure in figures.items()})
+        .withColumn("weight", _weights(~F.col("real")))
+        .withColumns({name: F.col(name) * F.col("weight") for name in figures})
     )
     return resolved.join(range_sums(points, ranges, series, "request_id", list(figures)), "request_id", "left").select(
         "request_id",
