@@ -1,16 +1,25 @@
 """Writing, reading and judging raw JSON files. The broken texts and hostile names are made up for the tests."""
 
+import json
 import os
 from pathlib import Path
 
 import pytest
-
-from tests.rows import activity_file, gear_file
-from tests.support import assert_same_rows, failing_once, frame
+from hypothesis import given
+from hypothesis import strategies as st
+from pyspark.sql import functions as F
+
+from tests.rows import activity_file, gear_file, responses
+from tests.support import assert_same_rows, failing_once, frame, write_dataset
+from trailhouse.catalog import QUERIES
+from trailhouse.plans import silver_activities, silver_gears
 from trailhouse.schemas import RAW_FILES
+from trailhouse.session import settings
 from trailhouse.sources import documents
 from trailhouse.sources.feeds import consume
+from trailhouse.sources.json_arrays import split_array
 from trailhouse.sources.raw_files import read_files, stream_files, write_files
+from trailhouse.streaming.files import FileIntake
 
 NAMES = ["a.json", "a.json", "a (1).json", "../../up.json", "_hidden", ".dot", "", "é/\n*?[%20", "~41", "x" * 700]
 FILES = [(number - 2, number % 3 - 1, name, f'{{"n": {number},\r\n "é": "朝"}}') for number, name in enumerate(NAMES)]
@@ -85,3 +94,84 @@ def test_a_gear_file_must_be_one_object_with_an_id(spark):
     files = frame(spark, RAW_FILES, [gear_file(number, 1, gear) for number, gear in enumerate(gears)])
     reasons = [None, "no_id", "no_id", "no_id", "wrong_shape"]
     assert_same_rows(documents.inspect_gear_files(files).select("file_id", "reason"), enumerate(reasons))
+
+
+def objects_of(text: bytes) -> list[dict] | None:
+    try:
+        items = json.loads(text.decode())
+    except ValueError:
+        return None
+    return items if isinstance(items, list) and all(isinstance(item, dict) for item in items) else None
+
+
+TRICKY = st.text('{}[],"\\é', max_size=4)
+OBJECTS = st.lists(st.dictionaries(TRICKY, TRICKY | st.just([{}, {}]), max_size=2), max_size=6)
+
+
+@given(OBJECTS, st.integers(1, 30), st.integers(0, 60), st.sampled_from([b"", b",", b"]", b'"', b"{", b"1,"]))
+def test_the_parts_of_an_array_are_sound_exactly_if_it_is_and_hold_its_elements(objects, size, place, damage):
+    text = json.dumps(objects, ensure_ascii=False).encode()
+    text = text[:place] + damage + text[place:]
+    parts = list(split_array((text[at : at + size] for at in range(0, len(text), size)), size))
+    whole, pieces = objects_of(text), [objects_of(part) for _, part in parts]
+    assert (None if None in pieces else sum(pieces, [])) == whole
+    assert whole is None or all(whole[before:][: len(piece)] == piece for (before, _), piece in zip(parts, pieces))
+
+
+@pytest.mark.parametrize("load", [silver_activities.load_all_files, silver_activities.load_what_is_new])
+def test_a_file_too_long_for_one_value_is_typed_by_several_tasks_and_loads_whole_or_not_at_all(spark, lake, load):
+    history = [{"id": number % 400, "name": f"}},{{ {number}"} for number in range(500)]
+    cut_off = json.dumps([{"id": 1000 + number} for number in range(500)])[:-9]
+    files = [activity_file(1, 1, history), activity_file(2, 1, None, content=cut_off)]
+    files.append(activity_file(3, 1, history, file_name="a (1).json"))
+    write_files(frame(spark, RAW_FILES, files), lake.raw_activities)
+    with settings(spark, {"spark.sql.sources.binaryFile.maxLength": 1000}):
+        parts = read_files(lake.raw_activities, in_parts=True).where("file_id = 1")
+        assert parts.select(F.spark_partition_id()).distinct().count() > 3
+        load(lake)
+    loaded = silver_activities.read_activities(lake).select("activity_id", "activity_name")
+    assert_same_rows(loaded, {element["id"]: element["name"] for element in history}.items())
+    unusable = lake.unusable_activity_files.read().select("file_id", "reason")
+    assert_same_rows(unusable, [(2, "bad_json"), (3, "bad_name")])
+
+
+def test_files_of_zero_bytes_reach_quarantine_once(lake):
+    for folder, file in ((lake.raw_activities, activity_file(5, 1, [])), (lake.raw_gears, gear_file(5, 1, {}))):
+        Path(folder.path, "athlete_id=3").mkdir(parents=True)
+        Path(folder.path, "athlete_id=3", f"5-{file['file_name']}").touch()
+    intake = FileIntake(lake)
+    for _ in range(2):
+        silver_activities.load_what_is_new(lake)
+        silver_gears.load_what_is_new(lake)
+        intake.catch_up()
+    for table in (lake.unusable_activity_files, lake.unusable_gear_files, intake.unusable_files):
+        assert_same_rows(table.read().select("file_id", "athlete_id", "reason"), [(5, 3, "empty")])
+    assert_same_rows(intake.read(), [(3, 0, 1, 0, 0, None)])
+
+
+@pytest.mark.parametrize(
+    ("name", "columns", "expected"),
+    [
+        ("bronze_file_quarantine", ["reason"], []),
+        ("bronze_schema_drift", ["field_name", "json_type"], [("id", "number"), ("distance", "object")]),
+        ("activity_cast_rejects", ["field_name", "json_type"], [("distance", "object")]),
+        ("activity_files_read", ["activity_id"], [(5,)]),
+        ("silver_activities_first_load", ["activity_id", "distance_m"], [(5, None)]),
+        ("silver_gears_rebuild", ["gear_id", "distance_km"], [("g1", None)]),
+        ("bronze_land_gears", ["landed"], [(True,)]),
+        ("stream_file_intake", ["activities"], [(1,)]),
+        ("refresh_from_api", ["activities", "gear_states"], [(1, 0), (0, 1)]),
+    ],
+)
+def test_a_nested_object_may_repeat_a_key_in_any_session(spark, tmp_path, name, columns, expected):
+    nested = '"distance": {"x": {"a": 1, "a": 2}, "id": 77}'
+    history, gear = f'[{{"id": 5, {nested}}}]', f'{{"id": "g1", {nested}}}'
+    pages = [{"page_no": 1, "body": history}, {"page_no": 2, "body": "[]"}]
+    folder = write_dataset(
+        tmp_path,
+        activity_files=[activity_file(1, 1, None, content=history)],
+        gear_files=[gear_file(1, 1, None, content=gear)],
+        api_responses=responses(*pages, {"gear_id": "g1", "body": gear}),
+        sport_categories=[],
+    )
+    assert_same_rows(QUERIES[name](spark.newSession(), folder).select(*columns), expected)

@@ -4,7 +4,7 @@ import pytest
 
 from tests.rows import activity_file, at, gear_file, record, snapshot, staged
 from tests.support import Stopped, assert_same_rows, frame, stopping_before_commit
-from trailhouse.plans import silver_activities, silver_gears
+from trailhouse.plans import bronze, silver_activities, silver_gears
 from trailhouse.schemas import ACTIVITY_RECORDS, GEAR_RECORDS, RAW_FILES, STG_ACTIVITIES
 from trailhouse.sources.raw_files import write_files
 
@@ -114,3 +114,29 @@ def test_a_late_reading_splits_an_interval_also_after_stops_and_repeats(spark, l
     split = [("g1", at(1), at(2), 5.0), ("g1", at(2), at(3), 6.0), ("g1", at(3), None, 5.0)]
     assert_same_rows(lake.wear_history.read(), [*split, untouched])
     assert lake.wear_history.version() == version
+
+
+def test_a_late_reading_rewrites_the_history_of_one_bucket_only(spark, lake):
+    def merge(records: list[dict]) -> set[str]:
+        silver_gears.merge_wear_history(lake, silver_gears.readings_of_records(frame(spark, GEAR_RECORDS, records)))
+        return set(lake.wear_history.version().folders)
+
+    before = merge([snapshot(f"g{number}", 5, number) for number in range(100)])
+    assert len(before - merge([snapshot("g7", 1, 2)])) == 1
+    assert lake.wear_history.read().count() == 101
+
+
+def test_folding_readings_in_gives_what_a_rebuild_does_even_after_a_stop(spark, lake):
+    deliveries = [
+        [snapshot("g1", 5, 20, name="Red"), snapshot("g2", 5, 7)],
+        [snapshot("g1", 2, 20, name="Blue"), snapshot("g1", 5.5, 30, name="Green"), snapshot("g3", 1, None)],
+    ]
+    for records in deliveries:
+        bronze.land_records(frame(spark, GEAR_RECORDS, records), lake.gear_records, ["gear_id", "snapshot_at"])
+        with stopping_before_commit("stg_gear_descriptions"), pytest.raises(Stopped):
+            silver_gears.load_what_is_new(lake)
+        silver_gears.load_what_is_new(lake)
+    readings = silver_gears.readings_of_records(frame(spark, GEAR_RECORDS, sum(deliveries, [])))
+    assert_same_rows(lake.stg_gears.read(), silver_gears.wear_states(readings))
+    assert_same_rows(lake.gear_days.read(), silver_gears.odometer_days(readings))
+    assert_same_rows(lake.stg_gear_descriptions.read().select("gear_name"), [("Green",), (None,), (None,)])

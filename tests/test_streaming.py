@@ -19,7 +19,6 @@ from trailhouse.sources.tables import Batch
 from trailhouse.statements import statement_of
 from trailhouse.streaming import queries
 from trailhouse.streaming.activities import ActivityUpsert, IntakeWindows, WeeklyTotals
-from trailhouse.streaming.backfill import backfill, lake_for_backfill
 from trailhouse.streaming.files import FileIntake
 from trailhouse.streaming.gears import GearMatch, ServiceAlerts, WearStates
 from trailhouse.streaming.job import ACTIVITY_FEED, GEAR_FEED, StreamJob
@@ -66,7 +65,7 @@ def test_stops_and_order_of_arrival_change_nothing(spark, lake, awkward, kind):
     def halves(table: str) -> tuple[list[dict], list[dict]]:
         rows = pq.read_table(awkward / f"{table}.parquet").to_pylist()
         random.Random(0).shuffle(rows)
-        if kind.needs_arrival_order:
+        if kind is ServiceAlerts:
             rows.sort(key=lambda row: (row["landed_at"], row["snapshot_at"]))
         return rows[: len(rows) // 2], rows[len(rows) // 2 :]
 
@@ -81,16 +80,14 @@ def test_stops_and_order_of_arrival_change_nothing(spark, lake, awkward, kind):
     assert_same_rows(job.read(), tuples(run_sql(statement_of(QUERY_OF[kind]), awkward)))
 
 
-def test_tables_of_many_files_are_streamed_where_they_lie_unless_order_matters(lake, awkward):
+def test_tables_of_many_files_are_streamed_where_they_lie(spark, lake, awkward):
     for table in GearMatch.reads:
         rows = pq.read_table(awkward / f"{table}.parquet").to_pylist()
         for part in range(4):
             deliver(lake, table, *rows[part::4])
-    history = lake.feeds
-    assert lake_for_backfill(ServiceAlerts, history, 2).feeds.folder.path != history.folder.path
-
-    job = GearMatch(lake_for_backfill(GearMatch, history, 2))
-    assert_same_rows(backfill(job, history, 2), tuples(run_sql(statement_of(QUERY_OF[GearMatch]), awkward)))
+    job = GearMatch(Lake.temporary(spark, feeds=lake.feeds.folder.path))
+    job.catch_up(files_per_batch=2)
+    assert_same_rows(job.read(), tuples(run_sql(statement_of(QUERY_OF[GearMatch]), awkward)))
     assert (job.home / "checkpoint" / "commits").names() == ["0", "1"]
     assert job.lake.root.names() == ["streams"]
 

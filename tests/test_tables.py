@@ -8,11 +8,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, failing_once, frame
+from tests.support import assert_same_rows, failing_once, frame, shuffled_rows
 from trailhouse.session import settings
 from trailhouse.sources.checks import CheckFailed, has_key, has_schema, one_per_key
-from trailhouse.sources.scratch import materialize, scratch_folder
-from trailhouse.sources.tables import Batch, KeyedTable, Table
+from trailhouse.sources.scratch import materialize, scratch_folder, workspace
+from trailhouse.sources.tables import BUCKETS_SETTING, Batch, KeyedTable, Table
 
 SCHEMA = {"key": "int", "amount": "bigint"}
 FIRST = [(1, 10), (2, 20), (None, 30)]
@@ -160,6 +160,51 @@ def test_a_keyed_table_is_rewritten_only_once_updates_have_outgrown_it(spark, su
     assert_same_rows(sums.read(), [(1, 5)])
 
 
+def test_a_small_merge_leaves_other_buckets_alone_and_shuffles_only_the_rows_that_it_changes(spark, lake, sums):
+    with settings(spark, {BUCKETS_SETTING: 5}):
+        first = KeyedTable(sums.location, sums.combine, bucket_by="key")
+        first.publish(spark.range(20_000).select(F.col("id").cast("int").alias("key"), F.col("id").alias("amount")))
+    table = KeyedTable(sums.location, sums.combine, bucket_by="key")
+    files = set(table.read().inputFiles())
+    assert len(files) == 5 and len(table.read_keys(frame(spark, {"key": "int"}, [(7,)]), SCHEMA).inputFiles()) == 1
+
+    assert shuffled_rows(spark, lambda: table.merge(frame(spark, SCHEMA, [(7, 1), (-1, 1)]))) < 100
+    assert len(files & set(table.read().inputFiles())) >= 3
+    assert_same_rows(table.read().where("key IN (-1, 7, 8)"), [(-1, 1), (7, 8), (8, 8)])
+    assert table.read().count() == 20_001
+    assert len(Table(sums.location).superseded_folders()) == len(files - set(table.read().inputFiles()))
+
+
+def test_the_newest_version_is_read_though_an_old_version_file_is_gone(spark, table):
+    table.publish(frame(spark, SCHEMA, [(8, 8)]))
+    Path(table.location.path, "versions", "0000000001.json").unlink()
+    table.append(frame(spark, SCHEMA, [(9, 9)]))
+    assert_same_rows(table.read(), [(8, 8), (9, 9)])
+
+
+def test_another_session_reads_the_newest_complete_version_by_name(spark, lake):
+    spark.sql(f"CREATE DATABASE served LOCATION '{(lake.root / 'catalog').path}'")
+    table, other = Table(lake.root / "with space" / "amounts", ["key"], database="served"), spark.newSession()
+    table.publish(frame(spark, SCHEMA, []))
+    assert dict(other.table("served.amounts").dtypes) == SCHEMA and other.table("served.amounts").isEmpty()
+
+    table.publish(frame(spark, SCHEMA, FIRST))
+    table.replace_partitions(frame(spark, SCHEMA, [(None, 33)]), [None, 1])
+    with pytest.raises(CheckFailed):
+        table.publish(frame(spark, SCHEMA, FIRST), [has_key("key")])
+    assert_same_rows(other.sql("SELECT * FROM served.amounts"), [(2, 20), (None, 33)])
+
+    table.publish(table.read().select("key", (F.col("amount") / 4).alias("quarter")))
+    assert_same_rows(other.table("served.amounts").select("quarter"), [(5.0,), (8.25,)])
+
+
+def test_a_workspace_removes_its_copies_at_the_end(spark):
+    with workspace(spark) as keep:
+        copy = Path(keep(spark.range(3)).inputFiles()[0].removeprefix("file://"))
+        assert copy.exists()
+    assert not copy.parents[1].exists()
+
+
 def test_intermediate_results_go_to_the_shared_folder_that_the_session_names(spark, tmp_path):
     with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with settings(spark, {"spark.checkpoint.dir": str(tmp_path)}):

@@ -131,7 +131,7 @@ def _session() -> SparkSession:
 
 
 def _lake(arguments: argparse.Namespace) -> Lake:
-    return Lake(_session(), arguments.lake)
+    return Lake(_session(), arguments.lake, database=arguments.database)
 
 
 def _reporting(arguments: argparse.Namespace) -> Reporting:
@@ -173,6 +173,7 @@ def _filter(text: str) -> tuple[str, object]:
 def _parser() -> argparse.ArgumentParser:
     lake, delivery, dates, output = (argparse.ArgumentParser(add_help=False) for _ in range(4))
     lake.add_argument("lake", help="the lake's root folder")
+    lake.add_argument("--database", help="keep the star's tables readable by name in this database of the catalog")
     delivery.add_argument("--delivery", help="a dataset folder with the tables to land")
     dates.add_argument("--as-of", type=date.fromisoformat, default=date.today(), help="the reporting date")
     dates.add_argument("--calendar", nargs=2, type=date.fromisoformat, default=(), metavar=("FIRST", "LAST"))

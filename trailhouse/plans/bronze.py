@@ -3,12 +3,11 @@
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from trailhouse.functions.dates import day_number, epoch_micros, run_stamp
 from trailhouse.operators.joins import lookup, on_same_days
-from trailhouse.operators.ranking import latest_per_key
 from trailhouse.sources import documents
 from trailhouse.sources.raw_files import write_file_parts, write_files
 from trailhouse.sources.scratch import materialize
@@ -29,39 +28,34 @@ def paging_outcomes(responses: DataFrame) -> DataFrame:
     Pages are read from 1 until one is missing, broken or empty: the ``stop_page``. Only an empty page proves
     that the history is complete; a run that stops at any other has 'failed'.
     """
-    parsed = documents.with_document(on_all_cores(responses), "body", documents.array_of(documents.ANY_VALUE))
-    is_page = F.col("page_no") >= 1
-    # All other calls become page 0, so that a run without pages is judged too.
-    calls = parsed.select(
+    page_no, elements = F.col("page_no"), F.col("elements")
+    # All other calls become page 0, so that a run without pages is judged too. Only bodies that may be good are parsed.
+    calls = responses.select(
         *RUN,
-        F.when(is_page, F.col("page_no")).otherwise(0).cast("bigint").alias("page_no"),
+        F.when(page_no >= 1, page_no).otherwise(0).alias("page_no"),
         "response_no",
-        F.when(is_page & (F.col("http_status") == 200), F.array_size("document")).alias("elements"),
+        F.when((page_no >= 1) & (F.col("http_status") == 200), F.col("body")).alias("body"),
     )
-    pages = materialize(calls.groupBy(*RUN, "page_no").agg(F.max_by("elements", "response_no").alias("elements")))
-
-    # The first page that is not full is page 1, or it follows a page that is there.
-    is_full = F.col("elements") > 0
-    expected = pages.select(*RUN, F.when(is_full, F.col("page_no") + 1).otherwise(1).alias("page_no"))
-    stops = (
-        expected.unionByName(pages.where(is_page), allowMissingColumns=True)
-        .groupBy(*RUN, "page_no")
-        .agg(F.max("elements").alias("elements"))
-        .where(~is_full.eqNullSafe(True))
-        .groupBy(*RUN)
-        .agg(F.min("page_no").alias("stop_page"), F.min_by("elements", "page_no").isNotNull().alias("landed"))
-    )
-    landed = F.col("landed")
+    parsed = documents.with_document(on_all_cores(calls), "body", documents.array_of(documents.ANY_VALUE))
+    pages = parsed.groupBy(*RUN, "page_no").agg(F.max_by(F.array_size("document"), "response_no").alias("elements"))
+
+    # The window holds two numbers per page of a run, which is nothing beside the one file that the run lands as.
+    earlier = Window.partitionBy(*RUN).orderBy("page_no").rowsBetween(Window.unboundedPreceding, -1)
+    is_reached, landed = F.col("is_reached"), F.col("landed")
     return (
-        lookup(pages, stops, RUN, spread_by=["page_no"])
-        .groupBy(*RUN, "stop_page", "landed")
-        .agg(F.sum(F.when(F.col("page_no") <= F.col("stop_page"), F.col("elements"))).alias("elements"))
+        pages.withColumn("is_reached", F.count_if(elements > 0).over(earlier) == page_no - 1)
+        .groupBy(*RUN)
+        .agg(
+            (F.count_if(is_reached & (elements > 0)) + 1).cast("int").alias("stop_page"),
+            F.bool_or(is_reached & (elements == 0)).alias("landed"),
+            F.sum(F.when(is_reached, elements)).alias("elements"),
+        )
         .select(
             *RUN,
             F.when(landed, "landed").otherwise("failed").alias("outcome"),
-            F.col("stop_page").cast("int"),
+            "stop_page",
             F.when(landed, documents.activity_file_name(F.col("run_at"))).alias("file_name"),
-            F.when(landed, F.col("elements")).alias("activity_count"),
+            F.when(landed, elements).alias("activity_count"),
         )
     )
 
@@ -71,19 +65,20 @@ def land_activity_pages(responses: DataFrame, folder: Location) -> DataFrame:
 
     The pages are spliced as text, so every element lands byte for byte as it came.
     """
-    outcomes = materialize(paging_outcomes(responses))
+    runs, counts = Observation(), [F.count("*").alias("all"), F.count("file_name").alias("landed")]
+    outcomes = materialize(paging_outcomes(responses).observe(runs, *counts))
     landed = outcomes.where(F.col("outcome") == "landed").select(*RUN, "stop_page", "file_name")
     page_no = F.col("page_no")
-    answers = lookup(responses.where(page_no >= 1), landed, RUN, spread_by=["response_no"])
-    pages = latest_per_key(answers.where(page_no <= F.col("stop_page")), [*RUN, "page_no"], ["response_no"])
+    answers = responses.where((page_no >= 1) & (F.col("http_status") == 200))
+    pages = lookup(answers, landed, RUN, spread_by=["response_no"]).where(page_no <= F.col("stop_page"))
 
     body = F.btrim("body", F.lit(_JSON_WHITE_SPACE))
     elements = F.substring(body, 2, F.length(body) - 2)
     opening = F.when(page_no == 1, "[").when(page_no < F.col("stop_page"), ",").otherwise("")
     content = F.concat(opening, F.when(page_no < F.col("stop_page"), elements).otherwise("]"))
     parts = _with_file_id(pages).withColumns({"part_no": page_no, "content": content})
-    written = write_file_parts(parts, folder)
-    log.info("landed %d new activity files; %d runs failed", written, outcomes.where("outcome = 'failed'").count())
+    written = write_file_parts(parts, folder, runs.get["landed"], preference=[F.desc("response_no")])
+    log.info("landed %d new activity files; %d runs failed", written, runs.get["all"] - runs.get["landed"])
     return outcomes
 
 
@@ -99,8 +94,10 @@ def land_gear_calls(responses: DataFrame, folder: Location) -> DataFrame:
         .select(*RUN, "gear_id", "last.*", "attempts")
     )
     landed = F.col("http_status").eqNullSafe(200) & F.col("document").isNotNull()
+    failures = Observation()
+    parsed = documents.with_document(calls, "body", documents.GEAR)
     judged = materialize(
-        documents.with_document(calls, "body", documents.GEAR).select(
+        parsed.observe(failures, F.count_if(~landed).alias("calls")).select(
             *RUN,
             "gear_id",
             "http_status",
@@ -111,7 +108,7 @@ def land_gear_calls(responses: DataFrame, folder: Location) -> DataFrame:
         )
     )
     written = write_files(_with_file_id(judged.where("landed")), folder)
-    log.info("landed %d new gear files; %d calls failed", written, judged.where(~F.col("landed")).count())
+    log.info("landed %d new gear files; %d calls failed", written, failures.get["calls"])
     return judged.drop("content")
 
 
@@ -145,7 +142,8 @@ def land_records(records: DataFrame, table: Table, keys: Sequence[str]) -> int:
 def archive_batches(records: DataFrame, archive: Table) -> int:
     """Add each day's batch of records to the JSON archive unless it is there already; return the rows added.
 
-    A batch is all records that landed on one date, so offer a date only when it is over.
+    A batch is all records that landed on one date, so offer a date only when it is over. A date that is archived with
+    another number of records is refused, and nothing is added.
     """
     stamped = records.withColumns(
         {
@@ -154,8 +152,16 @@ def archive_batches(records: DataFrame, archive: Table) -> int:
             "run_date": F.to_date("snapshot_at"),
         }
     )
-    new = stamped.where(~F.col("batch_date").cast("string").isin(sorted(archive.partitions())))
-    return 0 if archive.exists() and new.isEmpty() else archive.append(new)["rows"]
+    day, archived = F.col("batch_date").cast("string"), archive.partitions()
+    if not archived:
+        return archive.append(stamped)["rows"]
+    # The calendar bounds the number of dates.
+    offered = dict(stamped.groupBy(day).count().collect())
+    again = sorted(archived & offered.keys())
+    for date, stored in archive.read().where(day.isin(again)).groupBy(day).count().collect():
+        if stored != offered[date]:
+            raise ValueError(f"the batch of {date} is archived with {stored} records, but has {offered[date]} now")
+    return archive.append(stamped.where(~day.isin(again)))["rows"] if offered.keys() - archived else 0
 
 
 def archive_manifest(archived: DataFrame) -> DataFrame:

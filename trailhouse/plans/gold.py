@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from trailhouse import schemas
 from trailhouse.functions import dates
+from trailhouse.functions.sums import exact_sum
 from trailhouse.functions.units import climb_rate, kilometres, minutes, rounded
 from trailhouse.operators.joins import union_all
 from trailhouse.operators.ranking import flag_latest
@@ -25,6 +26,8 @@ log = logging.getLogger(__name__)
 CURRENT = "Current"
 HISTORICAL = "Historical"
 
+_DAYS_PER_TASK = 100_000
+
 # The names in the calendar's labels. `date_format` would take them from an instant in the session's time zone.
 _MONTHS = "January February March April May June July August September October November December".split()
 _DAYS = "Sunday Monday Tuesday Wednesday Thursday Friday Saturday".split()
@@ -81,7 +84,7 @@ def snapshot_dimension(*facts: DataFrame) -> DataFrame:
 def calendar_dimension(spark: SparkSession, reporting: Reporting) -> DataFrame:
     """One row per day, with a label and a sort key for each period. Weeks are ISO weeks; day 1 is Sunday."""
     length = (reporting.last_day - reporting.first_day).days + 1
-    days = spark.range(length, numPartitions=1).select(
+    days = spark.range(length, numPartitions=1 + length // _DAYS_PER_TASK).select(
         F.date_add(F.lit(reporting.first_day.isoformat()), F.col("id").cast("int")).alias("date")
     )
     numbers = {
@@ -159,6 +162,20 @@ def publish_calendar(lake: Lake, reporting: Reporting) -> Figures:
     return lake.dim_calendar.publish(calendar_dimension(lake.spark, reporting), [has_schema(schemas.DIM_CALENDAR)])
 
 
+def figures_by_name(spark: SparkSession) -> DataFrame:
+    """The rows, Current rows and distance of each table of the star, as the session finds it in its catalog."""
+    is_current, km = F.count_if(F.col("snapshot_type") == CURRENT), exact_sum(F.col("distance_km"))
+    figures = {
+        "fct_activities": [is_current.alias("current_rows"), km.alias("distance_km")],
+        "fct_gears": [is_current.alias("current_rows"), km.alias("distance_km")],
+        "dim_snapshot": [is_current.alias("current_rows")],
+        "dim_calendar": [F.count_if("is_current_month").alias("current_rows")],
+        "dim_gears": [],
+    }
+    rows = F.count("*").alias("row_count")
+    return union_all([spark.table(name).agg(F.lit(name).alias("table_name"), rows, *figures[name]) for name in figures])
+
+
 def _described(staged: DataFrame, categories: DataFrame, reporting_month: int) -> DataFrame:
     return with_sport_category(with_activity_snapshot(with_figures(staged), reporting_month), categories)
 

@@ -29,8 +29,7 @@ def apply_records(lake: Lake, records: DataFrame, categories: DataFrame, reporti
         in_months = F.zeroifnull("snapshot_month_key").isin([month or 0 for month in months])
         changed_ids = materialize_if_large(changed.select("activity_id"))
         kept = before.where(in_months).join(changed_ids, "activity_id", "left_anti")
-        rebuilt = gold.activity_fact(changed, categories, reporting_month).unionByName(kept)
-        lake.fct_activities.replace_partitions(rebuilt, months)
+        lake.fct_activities.replace_partitions(gold.activity_fact(changed, categories, reporting_month), months, kept)
         _follow_with_snapshot_dimension(lake)
     silver_activities.set_aside_records_without_id(lake, records)
     if not accepted.isEmpty():

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from trailhouse.operators.ranking import latest_per_key
 from trailhouse.sources.dataset import Dataset
@@ -16,13 +17,21 @@ def newest_versions(activities: DataFrame) -> DataFrame:
     return latest_per_key(activities, ["activity_id"], ["last_updated", "sequence_no"])
 
 
+def first_and_last_readings(days: DataFrame) -> DataFrame:
+    """One row per gear and day, with the time and the odometer of its first reading and of its last."""
+    first, last = F.min(F.struct("first_at", "first_km")), F.max(F.struct("last_at", "last_km"))
+    ends = days.groupBy("gear_id", "reading_date").agg(first.alias("first"), last.alias("last"))
+    return ends.select("gear_id", "reading_date", "first.*", "last.*")
+
+
 class Lake:
     """The lake under ``root``. Nothing is created until a job writes to it.
 
-    Streams read raw records from the dataset folder ``feeds``, by default ``bronze/feeds`` in the lake.
+    Streams read raw records from the dataset folder ``feeds``, by default ``bronze/feeds`` in the lake. With a
+    ``database`` of the session's catalog, the five tables of the star can be read there by name as they are published.
     """
 
-    def __init__(self, spark: SparkSession, root: str, feeds: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, feeds: str | None = None, database: str | None = None):
         self.spark = spark
         self.root = Location(spark, root)
         bronze, silver, gold = self.root / "bronze", self.root / "silver", self.root / "gold"
@@ -33,22 +42,23 @@ class Lake:
         self.feeds = Dataset(spark, feeds or (bronze / "feeds").path)
         self.activity_records = Table(bronze / "activity_records")
         self.gear_records = Table(bronze / "gear_records")
-        self.archive = Table(bronze / "archive", ["batch_date", "run_date"], file_format="json", arrives_in_order=True)
+        self.archive = Table(bronze / "archive", ["batch_date", "run_date"], file_format="json")
         self.sport_categories = Table(bronze / "sport_categories")
 
-        self.stg_activities = KeyedTable(silver / "stg_activities", newest_versions)
+        self.stg_activities = KeyedTable(silver / "stg_activities", newest_versions, bucket_by="activity_id")
         self.gear_file_readings = Table(silver / "gear_file_readings")
         self.stg_gears = Table(silver / "stg_gears")
         self.stg_gear_descriptions = Table(silver / "stg_gear_descriptions")
+        self.gear_days = KeyedTable(silver / "gear_days", first_and_last_readings)
         self.gear_history = Table(silver / "gear_history")
-        self.wear_readings = Table(silver / "wear_readings")
-        self.wear_history = Table(silver / "wear_history")
+        self.wear_readings = Table(silver / "wear_readings", bucket_by="gear_id")
+        self.wear_history = Table(silver / "wear_history", bucket_by="gear_id")
 
-        self.fct_activities = Table(gold / "fct_activities", ["snapshot_month_key"])
-        self.fct_gears = Table(gold / "fct_gears")
-        self.dim_gears = Table(gold / "dim_gears")
-        self.dim_snapshot = Table(gold / "dim_snapshot")
-        self.dim_calendar = Table(gold / "dim_calendar")
+        self.fct_activities = Table(gold / "fct_activities", ["snapshot_month_key"], database=database)
+        self.fct_gears = Table(gold / "fct_gears", database=database)
+        self.dim_gears = Table(gold / "dim_gears", database=database)
+        self.dim_snapshot = Table(gold / "dim_snapshot", database=database)
+        self.dim_calendar = Table(gold / "dim_calendar", database=database)
 
         self.unusable_activity_files = KeyedTable(quarantine / "activity_files", _each_once)
         self.unusable_gear_files = KeyedTable(quarantine / "gear_files", _each_once)
@@ -59,6 +69,7 @@ class Lake:
 
         self.runs = operations / "runs"
         self.run_outcomes = Table(operations / "run_outcomes")
+        self.retention_manifest = Table(operations / "retention_manifest")
         self.streams = self.root / "streams"
         self.models = self.root / "models"
 

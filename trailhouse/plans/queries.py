@@ -1,12 +1,9 @@
 """Run each job on a dataset folder, in a temporary lake, and return what it stored."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailhouse.audits.runs import SUCCEEDED
-from trailhouse.functions.json_values import typed
 from trailhouse.functions.units import kilometres
 from trailhouse.plans import bronze, gold, incremental, refresh, silver_activities, silver_gears
 from trailhouse.plans.lake import Lake
@@ -14,14 +11,23 @@ from trailhouse.plans.run_log import Run
 from trailhouse.plans.silver_gears import readings_of_records
 from trailhouse.plans.sports import with_sport_category
 from trailhouse.reporting import Reporting
+from trailhouse.schemas import Field
 from trailhouse.session import concurrently
 from trailhouse.sources import documents
 from trailhouse.sources.checks import has_key
 from trailhouse.sources.dataset import Dataset
 from trailhouse.sources.raw_files import read_files, write_files
-from trailhouse.sources.scratch import materialize_if_large
+from trailhouse.sources.scratch import materialize, materialize_if_large
 from trailhouse.sources.tables import Figures, Table
 
+_TRACED_FIELDS = [
+    Field("id", "activity_id", "bigint"),
+    Field("start_date_local", "start_date_local", "string"),
+    Field("name", "activity_name", "string"),
+    Field("sport_type", "sport_type", "string"),
+    Field("gear_id", "gear_id", "string"),
+]
+
 
 def bronze_land_activities(spark: SparkSession, folder: str) -> DataFrame:
     """Splice each run's API pages into one history file; a run with a gap lands nothing.
@@ -75,19 +81,10 @@ def activity_files_read(spark: SparkSession, folder: str) -> DataFrame:
     """
     data, lake = _open(spark, folder)
     write_files(data["activity_files"], lake.raw_activities)
-    files = read_files(lake.raw_activities, if_missing="empty", names=documents.ACTIVITY_FILE_GLOB)
-    element = F.col("element")
-    return documents.activity_elements(documents.inspect_activity_files(files)).select(
-        "file_id",
-        "element_no",
-        "athlete_id",
-        "snapshot_at",
-        typed(element["id"], "bigint").alias("activity_id"),
-        typed(element["start_date_local"], "string").alias("start_date_local"),
-        typed(element["name"], "string").alias("activity_name"),
-        typed(element["sport_type"], "string").alias("sport_type"),
-        typed(element["gear_id"], "string").alias("gear_id"),
-    )
+    files = read_files(lake.raw_activities, if_missing="empty", names=documents.ACTIVITY_FILE_GLOB, in_parts=True)
+    elements = documents.parse_activity_files(files, materialize, _TRACED_FIELDS).dropna(subset="element_no")
+    traced = [field.column for field in _TRACED_FIELDS]
+    return elements.select("file_id", "element_no", "athlete_id", "snapshot_at", *traced)
 
 
 def silver_activities_first_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -221,17 +218,18 @@ def gold_snapshot_dimension(spark: SparkSession, folder: str) -> DataFrame:
     return lake.dim_snapshot.read()
 
 
-def gold_calendar_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    """Publish a calendar of the whole years that activities and gear readings span, so no dated fact misses it.
+def gold_calendar_dimension(spark: SparkSession, folder: str, reporting: Reporting | None = None) -> DataFrame:
+    """Publish the calendar that a refresh does, and show how many activities and gear snapshots fall on each day.
 
-    One row per day, with a label and a sort key for its week, month and quarter.
+    One row per day from the first to the last of ``reporting``, with a label and a sort key for its week, month and
+    quarter. Stray dates in the data do not stretch it.
     """
     data, lake = _open(spark, folder)
-    moments = data["staged_activities"].select("start_date_time").union(data["gear_snapshots"].select("snapshot_at"))
-    first, last = moments.agg(F.year(F.min("start_date_time")), F.year(F.max("start_date_time"))).first()
-    as_of = data.reporting.as_of
-    gold.publish_calendar(lake, Reporting(as_of, date(first or as_of.year, 1, 1), date(last or as_of.year, 12, 31)))
-    return lake.dim_calendar.read()
+    gold.publish_calendar(lake, reporting or data.reporting)
+    activities = data["staged_activities"].select(F.to_date("start_date_time").alias("date"), F.lit(True).alias("own"))
+    days = activities.union(data["gear_snapshots"].select(F.to_date("snapshot_at"), F.lit(False))).groupBy("date")
+    use = days.agg(F.count_if("own").alias("activities"), F.count_if(~F.col("own")).alias("gear_snapshots"))
+    return lake.dim_calendar.read().join(use, "date", "left").fillna(0, ["activities", "gear_snapshots"])
 
 
 def publish_with_schema_change(spark: SparkSession, folder: str) -> DataFrame:

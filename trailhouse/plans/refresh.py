@@ -21,7 +21,7 @@ from trailhouse.plans.lake import Lake
 from trailhouse.plans.run_log import Run
 from trailhouse.plans.sports import categories_of
 from trailhouse.reporting import Reporting
-from trailhouse.schemas import STEP_DEPENDENCIES
+from trailhouse.schemas import DIM_GEARS, STEP_DEPENDENCIES
 from trailhouse.session import concurrently
 from trailhouse.sources.raw_files import write_files
 from trailhouse.sources.tables import rows_of
@@ -108,7 +108,7 @@ def refresh_steps(lake: Lake, reporting: Reporting, delivery: Delivery) -> Steps
         "bronze": lambda: _land(lake, delivery),
         "silver_activities": lambda: _load_activities(lake),
         "gold_activities": lambda: _publish_activities(lake, reporting),
-        "silver_gears": lambda: silver_gears.rebuild_gears_from_bronze(lake)["rows"],
+        "silver_gears": lambda: silver_gears.load_what_is_new(lake)["rows"],
         "gold_gears": lambda: _publish_gears(lake),
         "dim_snapshot": lambda: gold.publish_snapshot_dimension(lake)["rows"],
         "dim_calendar": lambda: gold.publish_calendar(lake, reporting)["rows"],
@@ -221,6 +221,6 @@ def _publish_gears(lake: Lake) -> int:
     figures, _ = concurrently(
         lake.spark,
         lambda: gold.publish_gear_fact(lake, lake.stg_gears.read()),
-        lambda: gold.publish_gear_dimension(lake, lake.stg_gear_descriptions.read()),
+        lambda: gold.publish_gear_dimension(lake, lake.stg_gear_descriptions.read().select(*DIM_GEARS)),
     )
     return figures["rows"]

@@ -18,8 +18,8 @@ from trailhouse.session import concurrently
 from trailhouse.sources import documents
 from trailhouse.sources.checks import has_key, has_schema
 from trailhouse.sources.feeds import consume
-from trailhouse.sources.raw_files import read_files, stream_files
-from trailhouse.sources.scratch import materialize
+from trailhouse.sources.raw_files import empty_files, read_files, stream_files
+from trailhouse.sources.scratch import materialize, workspace
 from trailhouse.sources.tables import Batch, Figures, no_rows
 
 log = logging.getLogger(__name__)
@@ -52,7 +52,9 @@ def conform_records(records: DataFrame) -> DataFrame:
 def load_what_is_new(lake: Lake) -> None:
     """Upsert the raw files and the bronze records that have landed since the last call; older ones are not read."""
     if lake.raw_activities.exists():
-        consume(stream_files(lake.raw_activities), lake.streams / "activity_files", partial(merge_activity_files, lake))
+        _set_aside_empty_files(lake)
+        arriving = stream_files(lake.raw_activities, in_parts=True)
+        consume(arriving, lake.streams / "activity_files", partial(merge_activity_files, lake))
     if lake.activity_records.exists():
         records, batch = lake.activity_records.unread_by(lake.stg_activities)
         if not lake.stg_activities.has_taken(batch):
@@ -63,32 +65,18 @@ def load_what_is_new(lake: Lake) -> None:
 
 def load_all_files(lake: Lake) -> Figures:
     """Upsert the whole raw activity folder: for a first load, or after the rules for typing have changed."""
-    return merge_activity_files(lake, read_files(lake.raw_activities))
+    figures = merge_activity_files(lake, read_files(lake.raw_activities, in_parts=True))
+    return figures | {"unusable_files": figures["unusable_files"] + _set_aside_empty_files(lake)}
 
 
 def merge_activity_files(lake: Lake, files: DataFrame, batch: Batch | None = None) -> Figures:
-    """Upsert each activity's newest element in ``files``, creating the table if need be.
+    """Upsert each activity's newest element in ``files``, which are read in parts, creating the table if need be.
 
     The files are parsed once. Unusable files and elements without an id go to quarantine with a reason.
     Returns the table's ``rows`` and how much was set aside.
     """
-    parsed = materialize(documents.parse_activity_files(files).hint("rebalance"))
-    unusable = parsed.dropna(subset="reason").select(*RAW_FILES, "reason")
-    without_id = parsed.where(F.col("element_no").isNotNull() & F.col("activity_id").isNull()).select(
-        *RAW_FILES, "element_no", F.lit("no_id").alias("reason")
-    )
-    identified = parsed.dropna(subset="activity_id").withColumnsRenamed(
-        {"snapshot_at": "last_updated", "file_id": "sequence_no"}
-    )
-    newest = latest_per_key(identified, ["activity_id"], ["last_updated", "sequence_no", "element_no", "athlete_id"])
-    checks = [has_schema(STORED_SCHEMA), has_key("activity_id")]
-    stored, files_set_aside, elements_set_aside = concurrently(
-        lake.spark,
-        lambda: lake.stg_activities.merge(newest.select(*STORED_SCHEMA), checks, batch),
-        lambda: lake.unusable_activity_files.upsert(unusable, batch),
-        lambda: lake.elements_without_id.upsert(without_id, batch),
-    )
-    return stored | {"unusable_files": files_set_aside["rows"], "without_id": elements_set_aside["rows"]}
+    with workspace(files.sparkSession) as keep:
+        return _merge_parsed_files(lake, documents.parse_activity_files(files, keep), batch)
 
 
 def merge_activity_records(lake: Lake, records: DataFrame, batch: Batch | None = None) -> Figures:
@@ -145,3 +133,29 @@ def merge_changed_records(lake: Lake, records: DataFrame) -> DataFrame:
     if counts.keys() & CHANGING_ACTIONS:
         lake.stg_activities.append(compared.where(is_change).select("offered.*"))
     return compared.select("activity_id", "action")
+
+
+def _set_aside_empty_files(lake: Lake) -> int:
+    if (files := empty_files(lake.raw_activities)) is None:
+        return 0
+    judged = documents.inspect_activity_files(files)
+    return lake.unusable_activity_files.upsert(judged.select(*RAW_FILES, "reason"))["rows"]
+
+
+def _merge_parsed_files(lake: Lake, parsed: DataFrame, batch: Batch | None) -> Figures:
+    unusable = parsed.dropna(subset="reason").select(*RAW_FILES, "reason")
+    without_id = parsed.where(F.col("element_no").isNotNull() & F.col("activity_id").isNull()).select(
+        *RAW_FILES, "element_no", F.lit("no_id").alias("reason")
+    )
+    identified = parsed.dropna(subset="activity_id").withColumnsRenamed(
+        {"snapshot_at": "last_updated", "file_id": "sequence_no"}
+    )
+    newest = latest_per_key(identified, ["activity_id"], ["last_updated", "sequence_no", "element_no", "athlete_id"])
+    checks = [has_schema(STORED_SCHEMA), has_key("activity_id")]
+    stored, files_set_aside, elements_set_aside = concurrently(
+        lake.spark,
+        lambda: lake.stg_activities.merge(newest.select(*STORED_SCHEMA), checks, batch),
+        lambda: lake.unusable_activity_files.upsert(unusable, batch),
+        lambda: lake.elements_without_id.upsert(without_id, batch),
+    )
+    return stored | {"unusable_files": files_set_aside["rows"], "without_id": elements_set_aside["rows"]}

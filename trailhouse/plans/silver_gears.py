@@ -13,15 +13,15 @@ from trailhouse.functions.units import kilometres
 from trailhouse.operators.history import validity_intervals
 from trailhouse.operators.joins import lookup
 from trailhouse.operators.ranking import earliest_per_key, latest_per_key
-from trailhouse.plans.lake import Lake
-from trailhouse.schemas import DIM_GEARS, GEAR_FIELDS, GEAR_RECORDS, RAW_FILES, STG_GEARS
+from trailhouse.plans.lake import Lake, first_and_last_readings
+from trailhouse.schemas import DIM_GEARS, GEAR_FIELDS, RAW_FILES, STG_GEARS
 from trailhouse.session import concurrently
 from trailhouse.sources import documents
 from trailhouse.sources.checks import has_schema, one_per_key
 from trailhouse.sources.feeds import consume
-from trailhouse.sources.raw_files import read_files, stream_files
+from trailhouse.sources.raw_files import empty_files, read_files, stream_files
 from trailhouse.sources.scratch import materialize, materialize_if_large
-from trailhouse.sources.tables import Batch, Figures
+from trailhouse.sources.tables import Batch, Figures, no_rows
 
 log = logging.getLogger(__name__)
 
@@ -66,28 +66,52 @@ def latest_descriptions(readings: DataFrame) -> DataFrame:
     return latest_per_key(readings, ["gear_id"], READING_ORDER).select(*DIM_GEARS)
 
 
+def odometer_days(readings: DataFrame) -> DataFrame:
+    """Each gear's first and last odometer value on every day that it was read, whether or not it had moved."""
+    time, km = F.col("ingested_at"), F.col("distance_km")
+    ends = {"reading_date": F.to_date(time), "first_at": time, "first_km": km, "last_at": time, "last_km": km}
+    return first_and_last_readings(readings.where(km.isNotNull()).withColumns(ends))
+
+
 def rebuild_gears(lake: Lake, readings: DataFrame) -> Figures:
-    """Replace the silver wear states and descriptions; the figures count the states."""
-    figures, _ = concurrently(
+    """Replace the silver wear states, descriptions and odometer days; the figures count the states."""
+    figures, *_ = concurrently(
         lake.spark,
         lambda: lake.stg_gears.publish(wear_states(readings), [has_schema(STG_GEARS)]),
-        lambda: lake.stg_gear_descriptions.publish(latest_descriptions(readings)),
+        lambda: lake.stg_gear_descriptions.publish(latest_per_key(readings, ["gear_id"], READING_ORDER)),
+        lambda: lake.gear_days.publish(odometer_days(readings)),
     )
     return figures
 
 
+def fold_readings(lake: Lake, readings: DataFrame, batch: Batch) -> None:
+    """Bring the tables of :func:`rebuild_gears` up to date from further readings of any age, without the earlier ones.
+
+    A reading that is folded in twice changes nothing.
+    """
+    states = lake.stg_gears.read(if_missing=STG_GEARS).unionByName(readings)
+    latest = lake.stg_gear_descriptions.read(if_missing=STG_GEARS).unionByName(readings)
+    concurrently(
+        lake.spark,
+        lambda: lake.stg_gears.publish(wear_states(states), [has_schema(STG_GEARS)], batch=batch),
+        lambda: lake.stg_gear_descriptions.publish(latest_per_key(latest, ["gear_id"], READING_ORDER), batch=batch),
+        lambda: lake.gear_days.append(odometer_days(readings), batch),
+    )
+
+
 def rebuild_gears_from_files(lake: Lake) -> Figures | None:
     """:func:`rebuild_gears` from the raw folder. Athletes need not own gear, so a missing folder is no error."""
     if not lake.raw_gears.exists():
         log.warning("no gear folder at %s; the silver gear table stays as it is", lake.raw_gears.path)
         return None
+    _set_aside_empty_files(lake)
     return rebuild_gears(lake, readings_of_files(lake, read_files(lake.raw_gears)))
 
 
-def rebuild_gears_from_bronze(lake: Lake) -> Figures:
-    """:func:`rebuild_gears` from all files and records that have landed.
+def load_what_is_new(lake: Lake) -> Figures:
+    """Fold in the gear files and records that have landed since the last call, and count the wear states.
 
-    Gear files are tiny and many, so each is opened only once, and its reading is kept for later rebuilds.
+    Gear files are tiny and many, so each is opened only once, and its reading is kept.
     """
 
     def keep_readings(files: DataFrame, batch: Batch) -> None:
@@ -95,11 +119,17 @@ def rebuild_gears_from_bronze(lake: Lake) -> Figures:
 
     if lake.raw_gears.exists():
         consume(stream_files(lake.raw_gears), lake.streams / "gear_files", keep_readings)
-    if lake.stg_gears.exists() and not (lake.gear_file_readings.exists() or lake.gear_records.exists()):
-        log.warning("no gears have landed; the silver gear table stays as it is")
-        return {"rows": lake.stg_gears.read().count()}
-    from_records = readings_of_records(lake.gear_records.read(if_missing=GEAR_RECORDS))
-    return rebuild_gears(lake, from_records.unionByName(lake.gear_file_readings.read(if_missing=STG_GEARS)))
+        _set_aside_empty_files(lake)
+    followers = (lake.stg_gears, lake.stg_gear_descriptions, lake.gear_days)
+    for source in (lake.gear_file_readings, lake.gear_records):
+        hindmost = min(followers, key=lambda table: table.version().progress.get(source.name, 0))
+        new, batch = source.unread_by(hindmost)
+        if source.exists() and not hindmost.has_taken(batch):
+            fold_readings(lake, readings_of_records(new) if source is lake.gear_records else new, batch)
+    if not lake.stg_gears.exists():
+        log.warning("no gears have landed")
+        return rebuild_gears(lake, no_rows(lake.spark, STG_GEARS))
+    return {"rows": lake.stg_gears.version().published_rows}
 
 
 def publish_gear_history(lake: Lake, readings: DataFrame) -> Figures:
@@ -113,17 +143,20 @@ def merge_wear_history(lake: Lake, readings: DataFrame) -> None:
 
     A late reading can split an interval, and the second half then begins at a reading that no interval shows.
     So the readings are kept too. The history remembers which of them it has taken, and after a stop the next
-    merge makes up for the rest.
+    merge makes up for the rest. Both tables are bucketed by gear, and only buckets with new readings are touched.
     """
-    offered, known = readings.select(*_WEAR_READINGS).distinct(), lake.wear_readings.read(if_missing=_WEAR_READINGS)
+    offered = readings.select(*_WEAR_READINGS).distinct()
+    known = lake.wear_readings.read_buckets(lake.wear_readings.buckets_of(readings), _WEAR_READINGS)
     lake.wear_readings.append(offered.join(known, ["gear_id", "ingested_at"], "left_anti"))
 
     new, batch = lake.wear_readings.unread_by(lake.wear_history)
     if not lake.wear_history.exists():
         lake.wear_history.publish(_wear_intervals(new), batch=batch)
-    elif not new.isEmpty():
-        merged = _with_new_tails(lake.wear_history.read(), lake.wear_readings.read(), new)
-        lake.wear_history.publish(merged, batch=batch)
+    elif buckets := lake.wear_history.buckets_of(new):
+        history = lake.wear_history.read_buckets(buckets, {})
+        known = lake.wear_readings.read_buckets(lake.wear_readings.buckets_of(new), _WEAR_READINGS)
+        kept, tails = _split_at_new_readings(history, known, new)
+        lake.wear_history.replace_partitions(tails, buckets, carried=kept, batch=batch)
 
 
 def interval_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -137,8 +170,13 @@ def interval_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     return after.join(earlier, ["gear_id", "valid_from"], "left").select(*_WEAR_HISTORY, change.alias("change"))
 
 
-def _with_new_tails(history: DataFrame, readings: DataFrame, new: DataFrame) -> DataFrame:
-    """Recompute each gear's intervals from the one that its earliest new reading falls in; keep those before."""
+def _set_aside_empty_files(lake: Lake) -> None:
+    if (files := empty_files(lake.raw_gears)) is not None:
+        lake.unusable_gear_files.upsert(documents.inspect_gear_files(files).select(*RAW_FILES, "reason"))
+
+
+def _split_at_new_readings(history: DataFrame, readings: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each gear's intervals before the one that its earliest new reading falls in, and the rest recomputed."""
     gear, valid_from, since = ["gear_id"], F.col("valid_from"), F.col("since")
     earliest = new.groupBy(*gear).agg(F.min("ingested_at").alias("since"))
     reached = lookup(history, earliest, gear, spread_by=["valid_from"]).where(valid_from <= since)
@@ -147,7 +185,7 @@ def _with_new_tails(history: DataFrame, readings: DataFrame, new: DataFrame) ->
 
     kept = lookup(history, starts, gear, spread_by=["valid_from"]).where(since.isNull() | (valid_from < since))
     tails = lookup(readings, starts, gear, spread_by=["ingested_at"]).where(F.col("ingested_at") >= since)
-    return kept.drop("since").unionByName(_wear_intervals(materialize_if_large(tails.drop("since"))))
+    return kept.drop("since"), _wear_intervals(materialize_if_large(tails.drop("since")))
 
 
 def _wear_intervals(readings: DataFrame) -> DataFrame:

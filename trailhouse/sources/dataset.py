@@ -49,10 +49,6 @@ class Dataset:
         """The table as a folder in which more files may appear."""
         return Feed(self._location(table), TABLES[table])
 
-    def file_count(self, table: str) -> int:
-        """How many files lie directly in the table's folder: none if it is a single file or is partitioned."""
-        return self._location(table).count("*.parquet")
-
     @property
     def reporting(self) -> Reporting:
         """The default calendar, at the date in the session's ``spark.trailhouse.reportingDate``."""

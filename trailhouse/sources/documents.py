@@ -3,12 +3,15 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from trailhouse.functions.dates import parse_run_stamp, run_stamp
 from trailhouse.functions.json_values import typed
+from trailhouse.operators.ranking import earliest_per_key
 from trailhouse.schemas import ACTIVITY_FIELDS, GEAR_FIELDS, RAW_FILES, Field
+from trailhouse.sources.scratch import Keep
+from trailhouse.sources.sizes import join_side
 
 # How raw files are named; the group is the time of the run.
 ACTIVITY_FILE_NAME = r"^activities_full_history_(\d{8}_\d{6})\.json\z"
@@ -51,7 +54,11 @@ def gear_file_name(gear_id: Column, run_at: Column) -> Column:
 
 
 def with_document(rows: DataFrame, text: str, shape: Shape) -> DataFrame:
-    """Add ``document``: the column ``text`` parsed, or null unless it is exactly one JSON text of that shape."""
+    """Add ``document``: the column ``text`` parsed, or null unless it is exactly one JSON text of that shape.
+
+    JSON allows an object to repeat a key. Spark's variants do so only by a setting, which this turns on in the session.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Exploding a single element keeps Catalyst from copying the parse into every filter above it.
     parsed = rows.withColumn("_pair", F.explode(F.array(_parse_sealed(F.col(text), shape))))
     document = F.when(_is_sealed(F.col("_pair"), F.col(text), shape), F.get("_pair", 0))
@@ -78,23 +85,31 @@ def activity_elements(inspected: DataFrame) -> DataFrame:
     return elements.select("file_id", (F.col("index") + 1).alias("element_no"), "athlete_id", "snapshot_at", "element")
 
 
-def parse_activity_files(files: DataFrame) -> DataFrame:
-    """Everything there is to learn from activity files, in a single parse.
+def parse_activity_files(parts: DataFrame, keep: Keep, fields: Sequence[Field] = ACTIVITY_FIELDS) -> DataFrame:
+    """Everything there is to learn from activity files that were read in parts, from a single parse that is kept.
 
-    Each element gives a row of typed columns with its ``element_no``; one without an id keeps its text in
+    Each element gives a row of typed ``fields`` with its ``element_no``; one without an id keeps its text in
     ``content``. A file without elements gives one row without ``element_no``, and if the file is unusable that
-    row has its ``reason`` and ``content``.
+    row has its ``reason`` and ``content``. One bad part spoils its file, and is all the content that is shown of it.
     """
-    is_usable = F.col("reason").isNull()
-    judged = inspect_activity_files(files).withColumns(
+    is_usable, before = F.col("reason").isNull(), F.col("elements_before")
+    judged = inspect_activity_files(parts, object_of(fields)).withColumns(
         {"content": F.when(~is_usable, F.col("content")), "document": F.when(is_usable, F.col("document"))}
     )
-    lineage = [*RAW_FILES, "snapshot_at", "reason"]
+    lineage = [*RAW_FILES, "snapshot_at", "reason", "elements_before"]
     elements = judged.select(*lineage, F.posexplode_outer("document").alias("index", "element"))
-    element_no = (F.col("index") + 1).alias("element_no")
-    rows = elements.select(*lineage, "element", element_no, *typed_columns("element", ACTIVITY_FIELDS))
+    element_no = (F.zeroifnull(before) + F.col("index") + 1).cast("int").alias("element_no")
+    rows = elements.select(*lineage, "element", element_no, *typed_columns("element", fields))
     unidentified = F.when(F.col("activity_id").isNull(), F.to_json("element"))
-    return rows.withColumn("content", F.coalesce("content", unidentified)).drop("element")
+    rows = rows.withColumn("content", F.coalesce("content", unidentified)).drop("element")
+
+    bad = Observation()
+    parsed = keep(rows.hint("rebalance").observe(bad, F.count_if(~is_usable & before.isNotNull()).alias("parts")))
+    if bad.get["parts"]:
+        file = ["file_id", "athlete_id", "file_name"]
+        unusable = earliest_per_key(parsed.where(~is_usable), file, ["reason", "elements_before"])
+        parsed = parsed.join(join_side(keep(unusable.select(*file))), file, "left_anti").unionByName(unusable)
+    return parsed.drop("elements_before")
 
 
 def typed_columns(document: str, fields: Sequence[Field]) -> list[Column]:

@@ -4,56 +4,124 @@ A file lies at ``<folder>/athlete_id=<n>/<file id>-<file name>``, so a name can
 replacing the other. In a DataFrame a file is a row of ``file_id, athlete_id, file_name, content``.
 """
 
+import itertools
+import math
+import uuid
+import zlib
+from collections.abc import Sequence
+from functools import partial
 from typing import Literal
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from trailhouse.schemas import RAW_FILES
 from trailhouse.session import one_listing_task_per_core
+from trailhouse.sources import json_arrays
 from trailhouse.sources.feeds import Feed
+from trailhouse.sources.scratch import materialize
+from trailhouse.sources.sizes import estimated_bytes
 from trailhouse.sources.storage import Location
 from trailhouse.sources.tables import no_rows
 
+PART_BYTES = 2 * 2**20
+
+_FILES_PER_WRITER = 2000
+_BYTES_PER_WRITER = 32 * 2**20
 _BINARY_FILES = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
 _LAYOUT = r"/athlete_id=(-?\d+)/(?:(-?\d+)-)?(.+)"
 _PLAIN_NAME = r"^[\w ()-]{1,200}\.json\z"
 
+# Executors need PyArrow but not this package: their functions here are nested, and travel with the one that they call.
+cloudpickle.register_pickle_by_value(json_arrays)
+
 
 def write_files(files: DataFrame, folder: Location) -> int:
     """Write one UTF-8 file per row and return how many were new. Files that exist are left as they are."""
-    placed = files.select(_relative_path(), "content").repartition(_writers(folder), "path")
-    return _write(placed.dropDuplicates(["path"]), folder)
+    return write_file_parts(files.withColumn("part_no", F.lit(1)), folder, files.count())
 
 
-def write_file_parts(parts: DataFrame, folder: Location) -> int:
-    """Like :func:`write_files`, for files given as several rows that are joined in ``part_no`` order.
+def write_file_parts(parts: DataFrame, folder: Location, files: int, preference: Sequence[Column] = ()) -> int:
+    """Like :func:`write_files`, for so many ``files`` given as rows that are joined in ``part_no`` order.
 
-    The parts are streamed to storage one after another, so a file is never held in memory.
+    Of rows with the same number, the first by ``preference`` counts. The parts are streamed to storage one after
+    another, so a file is never held in memory.
     """
-    placed = parts.select(_relative_path(), "part_no", "content").repartition(_writers(folder), "path")
-    return _write(placed.sortWithinPartitions("path", "part_no").drop("part_no"), folder)
+    # Creating a file costs more than its bytes do, so use every core even for little data.
+    writers = math.ceil(max(_cores(folder), files / _FILES_PER_WRITER, estimated_bytes(parts) / _BYTES_PER_WRITER))
+    placed = parts.select("*", _relative_path()).repartition(max(1, min(writers, files)), "path")
+    ordered = placed.sortWithinPartitions("path", "part_no", *preference)
+    return _write(ordered.select("path", "part_no", "content"), folder)
 
 
-def read_files(folder: Location, if_missing: Literal["error", "empty"] = "error", names: str = "*") -> DataFrame:
-    """The files below ``folder`` whose names end in the glob ``names``. Spark passes over files of zero bytes.
+def read_files(
+    folder: Location, if_missing: Literal["error", "empty"] = "error", names: str = "*", in_parts: bool = False
+) -> DataFrame:
+    """The files below ``folder`` whose names end in the glob ``names``, but for the :func:`empty_files`.
 
     A file that was put there without an id has file id 0, and one outside an athlete's folder belongs to athlete 0.
+
+    A file above ``PART_BYTES`` is streamed and never held whole. If it is a JSON array, it is cut into shorter arrays,
+    which are dealt out to all cores. With ``in_parts`` each is a row, and ``elements_before`` tells its place; that
+    column is null for a small file. Without, the first part stands for the file.
     """
     if if_missing not in ("error", "empty"):
         raise ValueError(f"if_missing must be 'error' or 'empty', not {if_missing!r}")
     if not folder.exists():
         if if_missing == "error":
             raise FileNotFoundError(f"the raw folder {folder.path} does not exist")
-        return no_rows(folder.spark, RAW_FILES)
+        return no_rows(folder.spark, RAW_FILES | ({"elements_before": "bigint"} if in_parts else {}))
     reader = folder.spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=f"*{names}")
     with one_listing_task_per_core(folder.spark):
-        return _as_rows(reader.load(folder.path))
+        return _with_contents(reader.load(folder.path), folder, in_parts)
+
+
+def stream_files(folder: Location, files_per_batch: int | None = None, in_parts: bool = False) -> DataFrame:
+    """:func:`read_files` as a stream that delivers each file once, with all its parts in one batch."""
+    return _with_contents(Feed(folder, _BINARY_FILES, "binaryFile").stream(files_per_batch), folder, in_parts)
+
+
+def empty_files(folder: Location) -> DataFrame | None:
+    """The files of zero bytes, which Spark's readers pass over; None if there are none. The executors list them."""
+    uri, tasks = folder.arrow_uri, _cores(folder)
+
+    def list_share(batches):
+        storage, root = FileSystem.from_uri(uri)
+        shares = {share for batch in batches for share in batch["id"].to_pylist()}
+        for entry in storage.get_file_info(FileSelector(root, allow_not_found=True)):
+            if zlib.crc32(entry.path.encode()) % tasks in shares and entry.base_name[0] not in "_.":
+                found = [entry] if entry.is_file else storage.get_file_info(FileSelector(entry.path, recursive=True))
+                if paths := [file.path for file in found if file.size == 0 and file.base_name[0] not in "_."]:
+                    yield pa.record_batch({"path": paths})
+
+    listed, found = folder.spark.range(tasks, numPartitions=tasks).mapInArrow(list_share, "path string"), Observation()
+    files = materialize(listed.select(*_identity(), F.lit("").alias("content")).observe(found, F.count("*").alias("n")))
+    return files if found.get["n"] else None
+
+
+def _with_contents(listed: DataFrame, folder: Location, in_parts: bool) -> DataFrame:
+    part_bytes = min(PART_BYTES, int(folder.spark.conf.get("spark.sql.sources.binaryFile.maxLength")))
+    uri, prefix = folder.arrow_uri, len(urlsplit(folder.uri).path)
 
+    def read_in_parts(batches):
+        storage, root = FileSystem.from_uri(uri)
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            with storage.open_input_stream(root + unquote(urlsplit(file["uri"]).path[prefix:]), None) as stream:
+                for before, part in json_arrays.split_array(iter(partial(stream.read, part_bytes), b""), part_bytes):
+                    yield pa.record_batch({"path": [file["path"]], "content": [part], "elements_before": [before]})
 
-def stream_files(folder: Location, files_per_batch: int | None = None) -> DataFrame:
-    """The files below ``folder`` as a stream that delivers each of them once."""
-    return _as_rows(Feed(folder, _BINARY_FILES, "binaryFile").stream(files_per_batch))
+    # The reader applies a filter on the length before it opens a file.
+    small = listed.where(F.col("length") <= part_bytes).select("path", "content")
+    large = listed.where(F.col("length") > part_bytes).select("path", F.col("_metadata.file_path").alias("uri"))
+    parts = large.mapInArrow(read_in_parts, "path string, content binary, elements_before bigint")
+    tasks = max(_cores(folder), int(folder.spark.conf.get("spark.sql.shuffle.partitions")))
+    files = small.unionByName(parts.repartition(tasks, "path", "elements_before"), allowMissingColumns=True)
+    rows = files.select(*_identity(), F.col("content").cast("string"), "elements_before")
+    return rows if in_parts else rows.where(F.zeroifnull("elements_before") == 0).select(*RAW_FILES)
 
 
 def _relative_path() -> Column:
@@ -64,60 +132,54 @@ def _relative_path() -> Column:
     return F.format_string("athlete_id=%d/%d-%s", "athlete_id", "file_id", stored_name).alias("path")
 
 
-def _as_rows(binary_files: DataFrame) -> DataFrame:
+def _identity() -> list[Column]:
+    """The id, athlete and name of the file at ``path``."""
     athlete_id, file_id, stored_name = (F.regexp_extract("path", _LAYOUT, group) for group in (1, 2, 3))
     name = (
         F.when(stored_name.startswith("~"), F.unhex(F.translate(stored_name, "/~", "")).cast("string"))
         .when(file_id != "", stored_name)
         .otherwise(F.substring_index("path", "/", -1))
     )
-    return binary_files.select(
+    return [
         F.zeroifnull(file_id.try_cast("bigint")).alias("file_id"),
         F.zeroifnull(athlete_id.try_cast("bigint")).alias("athlete_id"),
         name.alias("file_name"),
-        F.col("content").cast("string"),
-    )
+    ]
 
 
-def _writers(folder: Location) -> int:
-    """Creating a file costs more than its bytes do, so use every core even for little data."""
+def _cores(folder: Location) -> int:
     return folder.spark.sparkContext.defaultParallelism
 
 
 def _write(parts: DataFrame, folder: Location) -> int:
-    """Write rows of ``path, content``, in which the parts of a file follow one another."""
+    """Write sorted rows of ``path, part_no, content``."""
     (folder / "_drafts").create_folder()
     uri = folder.arrow_uri
 
-    # Self-contained, so that executors need PyArrow but not this package.
     def write_partition(batches):
-        import itertools
-        import uuid
-
-        import pyarrow
-        from pyarrow.fs import FileSystem, FileType
-
         storage, root = FileSystem.from_uri(uri)
-        rows = (row for batch in batches for row in zip(batch["path"], batch["content"]))
-        written = 0
-        for path, pieces in itertools.groupby(rows, key=lambda row: f"{root}/{row[0].as_py()}"):
+        rows = (row for batch in batches for row in batch.to_pylist())
+        written, last_folder = 0, None
+        for path, pieces in itertools.groupby(rows, key=lambda row: f"{root}/{row['path']}"):
             if storage.get_file_info(path).type != FileType.NotFound:
                 continue
+            if last_folder != path.rpartition("/")[0]:
+                last_folder = path.rpartition("/")[0]
+                storage.create_dir(last_folder)
             draft = f"{root}/_drafts/{uuid.uuid4().hex}"
             output = storage.open_output_stream(draft, compression=None)
             try:
                 with output:
-                    for _, content in pieces:
-                        output.write((content.as_py() or "").encode())
+                    for _, versions in itertools.groupby(pieces, key=lambda row: row["part_no"]):
+                        output.write((next(versions)["content"] or "").encode())
                     if output.tell() == 0:
-                        # Spark would pass over a file of zero bytes, and it could never be quarantined.
+                        # Spark's readers would pass over a file of zero bytes.
                         output.write(b"\n")
-                storage.create_dir(path.rpartition("/")[0])
                 storage.move(draft, path)
             except BaseException:
                 storage.delete_file(draft)
                 raise
             written += 1
-        yield pyarrow.record_batch({"written": [written]})
+        yield pa.record_batch({"written": [written]})
 
-    return parts.mapInArrow(write_partition, "written bigint").agg(F.sum("written")).first()[0] or 0
+    return sum(written for (written,) in parts.mapInArrow(write_partition, "written bigint").collect())

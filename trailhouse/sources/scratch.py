@@ -1,5 +1,6 @@
 """Keeping intermediate results, in the cluster's shared checkpoint folder or in the executors."""
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
@@ -55,6 +56,6 @@ def _written(rows: DataFrame, folder: Location) -> DataFrame:
 
 def _shared_folder(spark: SparkSession) -> Location:
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not shared and not spark.sparkContext._jsc.isLocal():
+    if not shared and not re.fullmatch(r"local(\[.*])?", spark.sparkContext.master):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     return Location(spark, shared or tempfile.gettempdir())

@@ -52,7 +52,17 @@ class Location:
 
     def count(self, pattern: str) -> int:
         """How many names in this folder match the glob ``pattern``."""
-        return len(self._files.globStatus((self / pattern)._hadoop_path()) or ())
+        return len(self._matches(pattern))
+
+    def last(self, pattern: str) -> str | None:
+        """The greatest name in this folder that matches the glob ``pattern``."""
+        matches = self._matches(pattern)
+        return matches[-1].getPath().getName() if len(matches) else None
+
+    def glob(self, pattern: str) -> list[str]:
+        """The sorted paths that match the glob ``pattern``, which may have several levels, relative to this folder."""
+        paths = (status.getPath().toString() for status in self._matches(pattern))
+        return ["/".join(path.split("/")[-1 - pattern.count("/") :]) for path in paths]
 
     def read_text(self) -> str:
         stream = self._files.open(self._hadoop_path())
@@ -96,6 +106,9 @@ class Location:
             self._files.delete(folder._hadoop_path(), True)
             self._files.cancelDeleteOnExit(folder._hadoop_path())
 
+    def _matches(self, pattern: str):
+        return self._files.globStatus((self / pattern)._hadoop_path()) or ()
+
     def _at(self, path: str) -> Location:
         location = copy.copy(self)
         location.path = path

@@ -15,7 +15,10 @@ import logging
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import cached_property
+from itertools import groupby
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -23,12 +26,17 @@ from pyspark.sql import functions as F
 from trailhouse.schemas import Schema, ddl
 from trailhouse.session import one_listing_task_per_core
 from trailhouse.sources.checks import Check, has_schema
+from trailhouse.sources.scratch import workspace
+from trailhouse.sources.sizes import join_side
 from trailhouse.sources.storage import Location
 
 log = logging.getLogger(__name__)
 
 Figures = dict[str, int]
 
+BUCKETS_SETTING = "spark.trailhouse.buckets"
+
+_BUCKET = "bucket"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _FORMAT_OPTIONS = {
     "parquet": {},
@@ -59,6 +67,7 @@ class Version:
     progress: dict[str, int] = field(default_factory=dict)
     published_rows: int = 0
     appended_rows: int = 0
+    buckets: int = 0
 
 
 def no_rows(spark: SparkSession, schema: Schema) -> DataFrame:
@@ -76,8 +85,11 @@ def rows_of(spark: SparkSession, schema: Schema, rows: Sequence[Sequence[object]
 class Table:
     """A stored table. Partition columns must be numbers or dates.
 
-    Rows are shuffled to their partitions before a write, so that each gets few and large files. Say
-    ``arrives_in_order`` to spare that shuffle where they come roughly partition by partition anyway.
+    With ``bucket_by`` it is partitioned by a hash of that column instead, so that work on some keys leaves the other
+    buckets alone. Their number is fixed by the first write: ``spark.trailhouse.buckets``, or else one per core.
+
+    With a ``database``, every new version also becomes a view of the table's name in that database of the catalog.
+    Any session can read the view, without this package.
     """
 
     def __init__(
@@ -85,12 +97,14 @@ class Table:
         location: Location,
         partition_by: Sequence[str] = (),
         file_format: str = "parquet",
-        arrives_in_order: bool = False,
+        bucket_by: str | None = None,
+        database: str | None = None,
     ):
         self.location = location
-        self.partition_by = list(partition_by)
+        self.partition_by = [_BUCKET] if bucket_by else list(partition_by)
         self.file_format = file_format
-        self.arrives_in_order = arrives_in_order
+        self.bucket_by = bucket_by
+        self.database = database
 
     @property
     def name(self) -> str:
@@ -125,6 +139,16 @@ class Table:
             raise FileNotFoundError(f"no table has been published at {self.location.path}")
         return no_rows(self.location.spark, if_missing)
 
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """The buckets that the keys of ``rows`` fall in."""
+        return [bucket for (bucket,) in self._placed(rows).select(_BUCKET).distinct().collect()]
+
+    def read_buckets(self, buckets: Collection[int], if_missing: Schema) -> DataFrame:
+        """The stored rows of these buckets. The files of the others are not even listed."""
+        current, wanted = self.version(), set(map(str, buckets))
+        folders = [folder for folder in current.folders if _partition_of(folder) in wanted]
+        return self._read(folders, current.schema or if_missing)
+
     def read_appended(self, after: int, until: int) -> DataFrame:
         """The rows written after version ``after``, up to and including version ``until``."""
         old, new = set(self.version(after).folders), self.version(until)
@@ -149,7 +173,7 @@ class Table:
         with an underscore are there for the figures only, and are not stored.
         """
         base = self.version()
-        folders, measured = self._write(rows, checks, figures)
+        folders, measured = self._write(self._dealt(rows), checks, figures)
         self._commit(base, _stored_schema(rows), folders, batch, published_rows=measured["rows"])
         return measured
 
@@ -161,47 +185,84 @@ class Table:
         if not base.number:
             return self.publish(rows, batch=batch)
         has_schema(base.schema)(rows)
-        folders, measured = self._write(rows)
+        folders, measured = self._write(self._dealt(rows))
         appended = base.appended_rows + measured["rows"]
         self._commit(base, base.schema, base.folders + folders, batch, base.published_rows, appended)
         return measured
 
-    def replace_partitions(self, rows: DataFrame, values: Collection[object]) -> Figures:
+    def replace_partitions(
+        self,
+        rows: DataFrame,
+        values: Collection[object],
+        carried: DataFrame | None = None,
+        checks: Sequence[Check] = (),
+        batch: Batch | None = None,
+    ) -> Figures:
         """Make ``rows`` the whole content of the given first-level partitions, emptying those it has none for.
 
-        The files of all other partitions stay as they are.
+        ``carried`` are rows read from those partitions that stay. They are written back without a shuffle. The files
+        of all other partitions stay as they are.
         """
         base = self.version()
         has_schema(base.schema)(rows)
         replaced = {_NULL_PARTITION if value is None else str(value) for value in values}
-        folders, measured = self._write(rows)
+        content = self._dealt(rows) if carried is None else self._dealt(rows).unionByName(self._placed(carried))
+        folders, measured = self._write(content, checks)
         if strays := {_partition_of(folder) for folder in folders} - replaced:
             raise ValueError(f"rows fall in partitions that are not being replaced: {sorted(strays)}")
         kept = [folder for folder in base.folders if _partition_of(folder) not in replaced]
-        self._commit(base, base.schema, kept + folders)
+        self._commit(base, base.schema, kept + folders, batch, max(base.published_rows, measured["rows"]))
         return measured
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the newest version does not use. Housekeeping may remove them while no job runs."""
-        used = set(self.version().folders)
-        return [(self._data / folder).path for folder in self._leaves(self._data.names()) if folder not in used]
+        current = self.version()
+        stored = self._data.glob(f"write=*/{_BUCKET}=*") if current.buckets else self._leaves("write=*")
+        return [(self._data / folder).path for folder in sorted(set(stored) - set(current.folders))]
+
+    def serve(self) -> None:
+        """Point the view in ``database`` at the newest version, in one step. Every write does this by itself."""
+        current = self.version()
+        columns = ", ".join(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in current.schema.items())
+        sources = []
+        for write, folders in groupby(current.folders, _write_of):
+            sources.append(f"{self.file_format}.`{unquote((self._data / write).uri)}`")
+            if self.partition_by:
+                values = ", ".join(f"'{_partition_of(folder)}'" for folder in folders)
+                sources[-1] += f" WHERE coalesce(string(`{self.partition_by[0]}`), '{_NULL_PARTITION}') IN ({values})"
+        nothing = f"(SELECT {', '.join(f'NULL AS `{name}`' for name in current.schema)}) WHERE false"
+        statement = " UNION ALL ".join(f"SELECT {columns} FROM {source}" for source in sources or [nothing])
+        spark, view = self.location.spark, f"`{self.database}`.`{self.name}`"
+        spark.sql(f"{'ALTER' if spark.catalog.tableExists(view) else 'CREATE'} VIEW {view} AS {statement}")
+
+    @cached_property
+    def _buckets(self) -> int:
+        spark = self.location.spark
+        wanted = int(spark.conf.get(BUCKETS_SETTING, None) or spark.sparkContext.defaultParallelism)
+        return self.version().buckets or wanted
 
     @property
     def _data(self) -> Location:
         return self.location / "data"
 
     def _newest_number(self) -> int:
-        return (self.location / "versions").count("*.json")
+        return int(((self.location / "versions").last("*.json") or "0").removesuffix(".json"))
 
     def _version_file(self, number: int) -> Location:
         return self.location / "versions" / f"{number:010d}.json"
 
-    def _leaves(self, writes: list[str]) -> list[str]:
-        """The folders that hold the files of these writes: one per write and partition."""
-        folders = writes
-        for _ in self.partition_by:
-            folders = [f"{folder}/{name}" for folder in folders for name in (self._data / folder).names()]
-        return folders
+    def _leaves(self, writes: str) -> list[str]:
+        """The folders that hold the files of the writes that match a glob: one per write and partition."""
+        return self._data.glob("/".join([writes, *(f"{column}=*" for column in self.partition_by)]))
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        if not self.bucket_by:
+            return rows
+        return rows.withColumn(_BUCKET, F.pmod(F.xxhash64(self.bucket_by), F.lit(self._buckets)))
+
+    def _dealt(self, rows: DataFrame) -> DataFrame:
+        """Shuffled so that each partition gets few files. Unlike ``repartition``, this splits one that is too large."""
+        return self._placed(rows).hint("rebalance", *self.partition_by) if self.partition_by else rows
 
     def _read(self, folders: Sequence[str], schema: Schema) -> DataFrame:
         spark = self.location.spark
@@ -216,17 +277,14 @@ class Table:
         self, rows: DataFrame, checks: Sequence[Check] = (), figures: Mapping[str, Column] | None = None
     ) -> tuple[list[str], Figures]:
         write = f"write={uuid.uuid4().hex}"
-        if self.partition_by and not self.arrives_in_order:
-            # Unlike `repartition`, this splits a partition that is too large for one task.
-            rows = rows.hint("rebalance", *self.partition_by)
         observation = Observation()
         aggregates = [figure.alias(name) for name, figure in {"rows": F.count("*"), **(figures or {})}.items()]
         writer = rows.observe(observation, *aggregates).select(*_stored_schema(rows)).write
         writer = writer.format(self.file_format).options(**_FORMAT_OPTIONS[self.file_format])
         writer.partitionBy(*self.partition_by).save((self._data / write).path)
-        folders = self._leaves([write])
+        folders = self._leaves(write)
         if checks:
-            written = self._read(folders, _stored_schema(rows))
+            written = self._read(folders, _stored_schema(rows.drop(_BUCKET) if self.bucket_by else rows))
             for check in checks:
                 check(written)
         measured = observation.get
@@ -243,8 +301,11 @@ class Table:
         appended_rows: int = 0,
     ) -> None:
         progress = base.progress | ({batch.source: batch.number} if batch else {})
-        version = Version(base.number + 1, schema, folders, progress, published_rows, appended_rows)
+        buckets = self._buckets if self.bucket_by else 0
+        version = Version(base.number + 1, schema, folders, progress, published_rows, appended_rows, buckets)
         self._version_file(version.number).create_text(json.dumps(asdict(version), indent=1))
+        if self.database:
+            self.serve()
 
 
 class KeyedTable(Table):
@@ -256,8 +317,8 @@ class KeyedTable(Table):
 
     MAX_UNMERGED_WRITES = 64
 
-    def __init__(self, location: Location, combine: Callable[[DataFrame], DataFrame]):
-        super().__init__(location)
+    def __init__(self, location: Location, combine: Callable[[DataFrame], DataFrame], bucket_by: str | None = None):
+        super().__init__(location, bucket_by=bucket_by)
         self.combine = combine
 
     def read(self, if_missing: Schema | None = None) -> DataFrame:
@@ -269,13 +330,24 @@ class KeyedTable(Table):
 
     def read_keys(self, keys: DataFrame, if_missing: Schema) -> DataFrame:
         """The rows that match ``keys`` in some or all key columns. Only those are combined, not the whole table."""
-        stored = super().read(if_missing)
+        stored = self.read_buckets(self.buckets_of(keys), if_missing) if self.bucket_by else super().read(if_missing)
         return self.combine(stored.join(keys, keys.columns, "left_semi").select(*stored.columns))
 
     def merge(self, updates: DataFrame, checks: Sequence[Check] = (), batch: Batch | None = None) -> Figures:
-        """Upsert by rewriting the table, which leaves plain files for readers. Suits a large update."""
-        stored = super().read(if_missing=dict(updates.dtypes))
-        return self.publish(self.combine(stored.unionByName(updates)), checks, batch=batch)
+        """Upsert into a table that is bucketed by its key, leave plain files for readers, and count its rows.
+
+        Only the buckets of the updates are rewritten, and of their rows only those with an update are shuffled.
+        """
+        if not self.exists():
+            return self.publish(self.combine(updates), checks, batch=batch)
+        self.compact()
+        with workspace(self.location.spark) as keep:
+            keys = keep(updates.select(self.bucket_by).distinct())
+            buckets, keys = self.buckets_of(keys), join_side(keys)
+            stored = self.read_buckets(buckets, dict(updates.dtypes))
+            matched, others = (stored.join(keys, self.bucket_by, how) for how in ("left_semi", "left_anti"))
+            self.replace_partitions(self.combine(updates.unionByName(matched)), buckets, others, checks, batch)
+        return {"rows": self.read().count()}
 
     def upsert(self, updates: DataFrame, batch: Batch | None = None) -> Figures:
         """Upsert at the cost of the updates, not of the table, and count them. A batch taken before is ignored."""
@@ -287,7 +359,8 @@ class KeyedTable(Table):
         The table is rewritten only when earlier updates have grown to twice its size, or came in many writes.
         """
         current = self.version()
-        if current.appended_rows > 2 * current.published_rows or len(current.folders) > self.MAX_UNMERGED_WRITES:
+        writes = len(set(map(_write_of, current.folders)))
+        if current.appended_rows > 2 * current.published_rows or writes > self.MAX_UNMERGED_WRITES:
             self.compact()
         return super().append(rows, batch)
 
@@ -301,5 +374,9 @@ def _stored_schema(rows: DataFrame) -> Schema:
     return {column: kind for column, kind in rows.dtypes if not column.startswith("_")}
 
 
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0]
+
+
 def _partition_of(folder: str) -> str:
     return folder.split("/")[1].partition("=")[2]

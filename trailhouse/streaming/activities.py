@@ -70,7 +70,7 @@ class WeeklyTotals(StreamJob):
         super().__init__(lake)
         self._categories = categories
         self._reporting = reporting
-        self._counted = KeyedTable(self.home / "counted", self._newest)
+        self._counted = KeyedTable(self.home / "counted", self._newest, bucket_by="id")
         self._totals = KeyedTable(self.home / "totals", self._add_up)
 
     def source(self, files_per_batch: int | None) -> DataFrame:

@@ -1,13 +1,11 @@
 """Run a stream over records that are already stored."""
 
-import math
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailhouse.functions.dates import epoch_micros
-from trailhouse.plans.lake import Lake
 from trailhouse.session import concurrently
 from trailhouse.sources.dataset import Dataset
 from trailhouse.streaming.job import StreamJob
@@ -15,28 +13,14 @@ from trailhouse.streaming.job import StreamJob
 _WAITING = "_waiting"
 
 
-def lake_for_backfill(kind: type[StreamJob], history: Dataset, batches: int) -> Lake:
-    """A temporary lake for a job of this kind. If it can, it takes ``history`` as its feeds, so nothing is copied.
-
-    That needs a job to which the order of arrival does not matter, and tables with a file for every batch.
-    """
-    has_files = all(history.file_count(table) >= batches for table in kind.reads)
-    in_place = has_files and not kind.needs_arrival_order
-    return Lake.temporary(history.spark, feeds=history.folder.path if in_place else None)
-
-
 def backfill(job: StreamJob, history: Dataset, batches: int) -> DataFrame:
     """Let the job take all of ``history`` in about so many batches, and return its table.
 
-    Unless ``history`` is the lake's feeds, its records are copied there in the order they landed, and the job is
-    started anew for each delivery, as it is when it runs on a schedule.
+    The records are copied to the lake's feeds in the order they landed, and the job is started anew for each delivery,
+    as it is when it runs on a schedule. To stream a folder where it lies, make it the lake's feeds and catch up.
     """
     if batches < 1:
         raise ValueError(f"a backfill needs at least one batch, not {batches}")
-    if job.lake.feeds.folder.path == history.folder.path:
-        job.catch_up(files_per_batch=math.ceil(max(map(history.file_count, job.reads)) / batches))
-        return job.read()
-
     concurrently(history.spark, *[partial(_write_deliveries, job, history, table, batches) for table in job.reads])
     folders = [job.lake.feeds.feed(table).folder for table in job.reads]
     for number in range(batches):

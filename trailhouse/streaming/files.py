@@ -8,8 +8,8 @@ from trailhouse.plans.lake import Lake
 from trailhouse.schemas import RAW_FILES
 from trailhouse.session import concurrently
 from trailhouse.sources import documents
-from trailhouse.sources.raw_files import stream_files
-from trailhouse.sources.scratch import materialize
+from trailhouse.sources.raw_files import empty_files, stream_files
+from trailhouse.sources.scratch import workspace
 from trailhouse.sources.tables import Batch, KeyedTable, Table
 from trailhouse.streaming.job import StreamJob
 from trailhouse.streaming.ledger import Ledger
@@ -25,37 +25,45 @@ class FileIntake(StreamJob):
 
     COUNTS = ["files_loaded", "files_rejected", "elements", "activities"]
     SCHEMA = {"athlete_id": "bigint", **dict.fromkeys(COUNTS, "bigint"), "latest_snapshot_at": "timestamp_ntz"}
+    UNUSABLE = {**RAW_FILES, "reason": "string"}
 
     def __init__(self, lake: Lake):
         super().__init__(lake)
         self.elements = Table(self.home / "elements")
         self.unusable_files = Table(self.home / "unusable_files")
-        self._seen = Ledger(self.home / "seen")
+        self._seen = Ledger(self.home / "seen", bucket_by="athlete_id")
         self._figures = KeyedTable(self.home / "figures", self._add_up)
 
+    def catch_up(self, files_per_batch: int | None = None) -> None:
+        super().catch_up(files_per_batch)
+        if (files := empty_files(self.lake.raw_activities)) is not None:
+            judged = documents.inspect_activity_files(files).select(*self.UNUSABLE)
+            self.unusable_files.append(judged.subtract(self.unusable_files.read(if_missing=self.UNUSABLE)))
+
     def source(self, files_per_batch: int | None) -> DataFrame:
-        return documents.parse_activity_files(stream_files(self.lake.raw_activities, files_per_batch))
+        return stream_files(self.lake.raw_activities, files_per_batch, in_parts=True)
 
-    def take(self, rows: DataFrame, batch: Batch) -> None:
-        parsed = materialize(rows.hint("rebalance"))
-        elements = parsed.dropna(subset="element_no").drop("reason", "content")
-        unusable = parsed.dropna(subset="reason").select(*RAW_FILES, "reason")
-        concurrently(
-            rows.sparkSession,
-            lambda: self.elements.append(elements, batch),
-            lambda: self.unusable_files.append(unusable, batch),
-            lambda: self._count(parsed, batch),
-        )
+    def take(self, files: DataFrame, batch: Batch) -> None:
+        with workspace(files.sparkSession) as keep:
+            parsed = documents.parse_activity_files(files, keep)
+            elements = parsed.dropna(subset="element_no").drop("reason", "content")
+            concurrently(
+                files.sparkSession,
+                lambda: self.elements.append(elements, batch),
+                lambda: self.unusable_files.append(parsed.dropna(subset="reason").select(*self.UNUSABLE), batch),
+                lambda: self._count(parsed, batch),
+            )
 
     def read(self) -> DataFrame:
-        return self._figures.read(if_missing=self.SCHEMA)
+        rejected = self.unusable_files.read(self.UNUSABLE).select("athlete_id", F.lit(1).alias("files_rejected"))
+        return self._add_up(union_all([self._figures.read(if_missing=self.SCHEMA), rejected]))
 
     def _count(self, parsed: DataFrame, batch: Batch) -> None:
         is_usable, is_element = F.col("reason").isNull(), F.col("element_no").isNotNull()
         opens_file = ~is_element | (F.col("element_no") == 1)
         files = parsed.groupBy("athlete_id").agg(
             F.count_if(is_usable & opens_file).alias("files_loaded"),
-            F.count_if(~is_usable).alias("files_rejected"),
+            F.lit(0).alias("files_rejected"),
             F.count_if(is_element).alias("elements"),
             F.max(F.when(is_usable, F.col("snapshot_at"))).alias("latest_snapshot_at"),
         )

@@ -73,7 +73,6 @@ class ServiceAlerts(StreamJob):
 
     name = "service_alerts"
     reads = {GEAR_FEED: ["gear_id", "athlete_id", "snapshot_at", "landed_at", "retired", "distance"]}
-    needs_arrival_order = True
 
     ARRIVAL = ["landed_at", "snapshot_at"]
     SCHEMA = {

@@ -21,7 +21,6 @@ class StreamJob(ABC):
 
     name: ClassVar[str]
     reads: ClassVar[dict[str, list[str]]] = {}
-    needs_arrival_order: ClassVar[bool] = False
 
     def __init__(self, lake: Lake):
         self.lake = lake

@@ -13,13 +13,13 @@ class Ledger:
     """The distinct rows that a stream has delivered so far. Keep them narrow: keys, and little else.
 
     With ``dated_by`` the day of that column is stored too, and a batch is compared only with the days that it
-    mentions.
+    mentions. With ``bucket_by`` it is compared only with the buckets of its values in that column.
     """
 
-    def __init__(self, location: Location, dated_by: str | None = None):
+    def __init__(self, location: Location, dated_by: str | None = None, bucket_by: str | None = None):
         self._dated_by = dated_by
         # Only unseen rows are ever added, so there is nothing to combine; the many small writes still get merged.
-        self._table = KeyedTable(location, combine=lambda rows: rows)
+        self._table = KeyedTable(location, lambda rows: rows, bucket_by)
 
     def admit(self, rows: DataFrame, batch: Batch) -> DataFrame:
         """Record the rows and return those that no earlier batch had, each once. A replay returns the same."""
@@ -29,7 +29,9 @@ class Ledger:
         return self._table.read_appended(version - 1, version).select(*rows.columns)
 
     def around(self, rows: DataFrame) -> DataFrame:
-        """The part of the ledger that can hold rows of the same time as any of ``rows``."""
+        """The part of the ledger that can hold rows of the same time or key as any of ``rows``."""
+        if self._table.bucket_by:
+            return self._table.read_buckets(self._table.buckets_of(rows), dict(rows.dtypes))
         recorded = self._table.read()
         return on_same_days(recorded, self._with_day(rows), "day").drop("day") if self._dated_by else recorded
 

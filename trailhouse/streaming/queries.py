@@ -7,7 +7,7 @@ from trailhouse.plans.silver_activities import seed_activities
 from trailhouse.sources.dataset import Dataset
 from trailhouse.sources.raw_files import write_files
 from trailhouse.streaming.activities import ActivityUpsert, IntakeWindows, WeeklyTotals
-from trailhouse.streaming.backfill import backfill, lake_for_backfill
+from trailhouse.streaming.backfill import backfill
 from trailhouse.streaming.files import FileIntake
 from trailhouse.streaming.gears import GearMatch, ServiceAlerts, WearStates
 from trailhouse.streaming.job import StreamJob
@@ -33,8 +33,7 @@ def stream_activity_upsert(spark: SparkSession, folder: str, batches: int = BATC
     Keeps silver current between refreshes. Each activity ends in its newest version, in whatever order and
     however often its records arrive.
     """
-    data = Dataset(spark, folder)
-    lake = lake_for_backfill(ActivityUpsert, data, batches)
+    data, lake = Dataset(spark, folder), Lake.temporary(spark)
     seed_activities(lake, data.or_empty("staged_activities"))
     return backfill(ActivityUpsert(lake), data, batches)
 
@@ -45,8 +44,7 @@ def stream_weekly_totals(spark: SparkSession, folder: str, batches: int = BATCHE
     One row per athlete, ISO week and sport category. An activity that is moved to another week or sport leaves
     its old row, and a row that is left without activities disappears.
     """
-    data = Dataset(spark, folder)
-    lake = lake_for_backfill(WeeklyTotals, data, batches)
+    data, lake = Dataset(spark, folder), Lake.temporary(spark)
     return backfill(WeeklyTotals(lake, data["sport_categories"], data.reporting), data, batches)
 
 
@@ -87,4 +85,4 @@ def stream_activity_gear_match(spark: SparkSession, folder: str, batches: int =
 
 
 def _backfilled(kind: type[StreamJob], data: Dataset, batches: int) -> DataFrame:
-    return backfill(kind(lake_for_backfill(kind, data, batches)), data, batches)
+    return backfill(kind(Lake.temporary(data.spark)), data, batches)
