@@ -7,6 +7,7 @@ import pytest
 from tests.rows import at, snapshot, staged
 from tests.support import assert_same_rows, physical_plan, tuples, write_dataset
 from trailhouse.plans.lake import Lake
+from trailhouse.semantic.fields import FIELDS
 from trailhouse.semantic.measures import FIELD_SUMS, MEASURES
 from trailhouse.semantic.model import flatten, query, top, trend
 from trailhouse.semantic.queries import measure_card_texts
@@ -105,6 +106,35 @@ def test_the_odometer_adds_each_gears_last_reading_and_not_all_of_them(star):
     assert_same_rows(query(star, ["odometer", "wear.distance_km"]), [(712.0, 733.0)])
 
 
+def test_the_odometer_follows_a_return_and_counts_an_idle_gear_in_every_year(spark, tmp_path):
+    returning = [snapshot("g1", day, km) for day, km in [(1, 100), (1.5, 9000), (3, 100)]]
+    idle = [snapshot("g2", day, 40) for day in (-400, -100, 1)]
+    derived = DerivedStar(Dataset(spark, write_dataset(tmp_path, gear_snapshots=returning + idle)))
+    measures = ["odometer", "gears_read", "added_wear"]
+    years = [(2024, 40.0, 1, 0.0), (2025, 40.0, 1, 0.0), (2026, 140.0, 2, 0.0)]
+    assert_same_rows(query(derived, measures, by=["calendar.year"]), years)
+    days = trend(derived, measures, "Date", where={"calendar.year": 2026}).select("period_key", *measures)
+    assert tuples(days) == [(20260201, 9040.0, 2, 8900.0), (20260203, 100.0, 1, -8900.0)]
+
+
+def test_a_trend_sets_measures_of_all_facts_side_by_side(star):
+    years = trend(star, ["total_distance", "gears_used", "wear_states", "odometer"], "Year")
+    expected = [(0, 0.0, 0, 0, None), (2025, 10.0, 1, 1, 10.0), (2026, 1202.0, 1, 4, 712.0)]
+    assert tuples(years.drop("grain", "period_label")) == expected
+
+
+def test_an_undated_activity_belongs_to_no_snapshot_and_the_month_key_is_counted(star):
+    result = query(star, ["activities_count", "snapshot.snapshot_month_key"], by=["snapshot.snapshot_type"])
+    assert_same_rows(result, [("Current", 2, 1), ("Historical", 2, 3), ("(unknown)", 1, 0)])
+    assert_same_rows(query(star, ["activities_count"], where={"snapshot.snapshot_type": "Historical"}), [(2,)])
+    assert FIELDS["snapshot.snapshot_month_key"].default_summary == "count"
+
+
+def test_snapshots_that_a_gear_filter_empties_are_shown_on_request(star):
+    request = {"measures": ["wear_states"], "by": ["snapshot.snapshot_month_key"], "where": {"gear.brand": "Bolt"}}
+    assert_same_rows(query(star, **request, include_empty=True), [(0, 0), (200101, 0), (202512, 0), (202602, 2)])
+
+
 def test_pace_is_a_ratio_of_totals_and_zero_without_distance(star):
     result = query(star, ["pace", "pace_text"], by=["activities.sport_category"])
     expected = [("Running", 6.0, "6:00 min/km"), ("Cycling", 2.5, "2:30 min/km"), ("Others", 0.0, "0:00 min/km")]
@@ -171,8 +201,10 @@ def test_a_request_that_makes_no_sense_is_refused(derived, request_, problem):
         query(derived, **request_)
 
 
-def test_a_trend_refuses_unknown_grains_and_measures_that_do_not_add_up(derived):
+def test_a_trend_refuses_unknown_grains_and_measures_that_its_fields_do_not_reach(derived):
     with pytest.raises(ValueError, match="unknown grain"):
         trend(derived, ["pace"], "Fortnight")
-    with pytest.raises(ValueError, match="additive"):
-        trend(derived, ["odometer"])
+    with pytest.raises(ValueError, match="cannot be split"):
+        trend(derived, ["gears_count"])
+    with pytest.raises(ValueError, match="cannot be split"):
+        trend(derived, ["odometer"], by=["activities.sport_type"])

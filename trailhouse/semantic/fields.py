@@ -3,14 +3,16 @@
 from dataclasses import dataclass
 
 from trailhouse import schemas
-from trailhouse.semantic.measures import FIELD_SUMS
+from trailhouse.semantic.measures import FIELD_COUNTS, FIELD_SUMS
 
 # Per table that measures are taken from, the tables whose fields reach it. Dimensions reach the facts that
 # refer to them; nothing leads back from a fact to a dimension, or on to the other fact.
 REACHED_BY = {
     "activities": {"activities", "athlete", "gear", "calendar", "snapshot"},
     "wear": {"wear", "gear", "calendar", "snapshot"},
+    "readings": {"gear", "calendar"},
     "gear": {"gear"},
+    "snapshot": {"snapshot"},
 }
 
 # The periods that a trend can be shown by, coarsest first.
@@ -64,7 +66,7 @@ class Field:
 
     @property
     def default_summary(self) -> str:
-        return "sum" if self.name in FIELD_SUMS else "none"
+        return "sum" if self.name in FIELD_SUMS else "count" if self.name in FIELD_COUNTS else "none"
 
     @property
     def columns(self) -> list[str]:

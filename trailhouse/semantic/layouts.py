@@ -1,8 +1,9 @@
-"""Report layouts over the model: cards, the drill-down matrix and the field list."""
+"""Report layouts over the model: cards, two matrices and the field list."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trailhouse.functions.sums import exact_sum
 from trailhouse.functions.text import ALL, NONE, UNKNOWN
 from trailhouse.reporting import Reporting
 from trailhouse.semantic.fields import FIELDS
@@ -49,6 +50,23 @@ def drill_down_matrix(activities: DataFrame, reporting: Reporting) -> DataFrame:
     return matrix.select("depth", *matrix.drop("depth").columns).fillna(ALL, list(labels))
 
 
+def snapshot_matrix(star: Star, where: Filters | None = None) -> DataFrame:
+    """Both facts per snapshot, empty ones and the unknown member included, and a total for each type of snapshot."""
+    counts = {
+        "snapshot_months": "snapshot.snapshot_month_key",
+        "activities": "activities_count",
+        "gear_states": "wear_states",
+    }
+    by = ["snapshot.snapshot_type", "snapshot.snapshot_label"]
+    snapshots = query(star, {**counts, "distance_km": "total_distance"}, by, where, include_empty=True)
+    own_and_total = F.array_compact(F.array("snapshot_label", F.when(F.col("snapshot_type") != UNKNOWN, ALL)))
+    return (
+        snapshots.withColumn("snapshot_label", F.explode(own_and_total))
+        .groupBy("snapshot_type", "snapshot_label")
+        .agg(*[F.sum(count).alias(count) for count in counts], exact_sum(F.col("distance_km")).alias("distance_km"))
+    )
+
+
 def field_summaries(activities: DataFrame) -> DataFrame:
     """Each visible field of the activity fact: how often it is filled, and its total or its distinct values."""
     no_count, no_total = F.lit(None).cast("bigint"), F.lit(None).cast("double")

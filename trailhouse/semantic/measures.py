@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailhouse.functions.sums import exact_sum, hundredths
@@ -63,15 +63,31 @@ def subtotal(tallies: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def wear_per_gear(wear: DataFrame, by: Sequence[str]) -> DataFrame:
     """Reduce the wear log to one row per group and gear, which is what the wear measures aggregate."""
-    distance = F.col("distance_km")
     return wear.groupBy(*by, "gear_id").agg(
         F.count("*").alias("states"),
-        F.max(F.when(distance.isNotNull(), F.struct("ingested_at", distance)))["distance_km"].alias("last_km"),
-        exact_sum(distance).alias("distance_km_sum"),
+        exact_sum(F.col("distance_km")).alias("distance_km_sum"),
         F.sum("weight_kg").alias("weight_kg_sum"),
     )
 
 
+def with_daily_wear(readings: DataFrame) -> DataFrame:
+    """Add ``wear_km``: how far the odometer has moved since the reading before that day, or else since its first.
+
+    A gear has one row per day, which bounds the window.
+    """
+    before = F.lag("last_km").over(Window.partitionBy("gear_id").orderBy("reading_date"))
+    return readings.withColumn("wear_km", F.col("last_km") - F.coalesce(before, "first_km"))
+
+
+def last_reading_per_gear(readings: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Reduce readings to one row per group and gear, which is what the odometer measures aggregate."""
+    return readings.groupBy(*dict.fromkeys([*by, "gear_id"])).agg(
+        F.max("last_at").alias("last_at"),
+        F.max_by("last_km", "last_at").alias("last_km"),
+        exact_sum(F.col("wear_km")).alias("wear_km"),
+    )
+
+
 def total(figure: str) -> Column:
     """Aggregate over tallies: the sum of a figure, null without values."""
     return F.sum(f"{figure}_sum") / (100 if figure in _IN_HUNDREDTHS else 1)
@@ -137,7 +153,9 @@ MEASURES = {
     "retired_gears": Measure("gear", lambda: F.count_if("is_retired"), "gears", is_count=True),
     "wear_states": Measure("wear", partial(_count, "states"), "states", is_count=True),
     # An odometer is a running total: add each gear's last reading, never all of its readings.
-    "odometer": Measure("wear", lambda: exact_sum(F.col("last_km")), "km", 1),
+    "odometer": Measure("readings", lambda: exact_sum(F.col("last_km")), "km", 1),
+    "added_wear": Measure("readings", lambda: exact_sum(F.col("wear_km")), "km", 1),
+    "gears_read": Measure("readings", lambda: F.count("*"), "gears", is_count=True),
 }
 
 # What a numeric fact field gives when it is asked for as a measure.
@@ -147,12 +165,19 @@ FIELD_SUMS = {
     "wear.weight_kg": Measure("wear", lambda: F.sum("weight_kg_sum"), "kg", 1),
 }
 
+# A month's key is a number too, but only counting it makes sense.
+FIELD_COUNTS = {
+    "snapshot.snapshot_month_key": Measure("snapshot", lambda: F.count("snapshot_month_key"), "months", is_count=True),
+    "wear.snapshot_month_key": MEASURES["wear_states"],
+}
+
 
 def find_measure(name: str) -> Measure:
-    """A measure, a summable field, or either with the suffix ``_text`` for its display text."""
-    measure = (MEASURES | FIELD_SUMS).get(name.removesuffix("_text"))
+    """A measure, a field's default summary, or either with the suffix ``_text`` for its display text."""
+    offered = MEASURES | FIELD_SUMS | FIELD_COUNTS
+    measure = offered.get(name.removesuffix("_text"))
     if measure is None:
-        raise ValueError(f"unknown measure {name!r}; choose from {', '.join(MEASURES | FIELD_SUMS)}")
+        raise ValueError(f"unknown measure {name!r}; choose from {', '.join(offered)}")
     if name.endswith("_text"):
         return Measure(measure.table, measure.text, measure.unit, needs_gear=measure.needs_gear)
     return measure

@@ -10,21 +10,30 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailhouse.functions.dates import date_key
+from trailhouse.functions.dates import date_key, month_key
 from trailhouse.functions.text import UNKNOWN, or_unknown
 from trailhouse.operators.joins import lookup, union_all
 from trailhouse.plans.gold import snapshot_label
 from trailhouse.schemas import DIM_GEARS
 from trailhouse.semantic.fields import GRAINS, REACHED_BY, Field, find_field
-from trailhouse.semantic.measures import Measure, find_measure, subtotal, wear_per_gear, with_tallies
+from trailhouse.semantic.measures import (
+    Measure,
+    find_measure,
+    last_reading_per_gear,
+    subtotal,
+    wear_per_gear,
+    with_daily_wear,
+    with_tallies,
+)
 from trailhouse.semantic.star import Star
 
 Measures = Sequence[str] | Mapping[str, str]
 Condition = Callable[[Column], Column] | Collection[object] | object
 Filters = Mapping[str, Condition]
 
-_DATE_COLUMN = {"activities": "activity_date", "wear": "ingested_date"}
-_ROW_KEY = {"activities": ["activity_id"], "wear": ["gear_id", "ingested_at"]}
+_DATE_COLUMN = {"activities": "activity_date", "wear": "ingested_date", "readings": "reading_date"}
+_ROW_KEY = {"activities": ["activity_id"], "wear": ["gear_id", "ingested_at"], "readings": ["gear_id"]}
+_PERIOD = ["position", "grain", "period_key", "period_label"]
 
 
 def query(
@@ -45,8 +54,7 @@ def query(
         raise ValueError(f"the result's columns must have distinct names: {[*groups, *wanted]}")
 
     at_full_grain, coarser = [], []
-    for table in dict.fromkeys(measure.table for measure in wanted.values()):
-        own = {column: measure for column, measure in wanted.items() if measure.table == table}
+    for table, own in _by_table(wanted).items():
         reaching = [field for field in fields if field.table in REACHED_BY[table]]
         result = _aggregate(star, table, own, reaching, filters)
         (at_full_grain if reaching == fields else coarser).append(result)
@@ -55,10 +63,7 @@ def query(
     if not at_full_grain:
         at_full_grain.append(_groups_with_facts(star, fields, filters))
 
-    result = reduce(_repeat_over_groups, coarser, _side_by_side(at_full_grain, groups))
-    counts = [column for column, measure in wanted.items() if measure.is_count]
-    with_units = [F.col(column).alias(column, metadata={"unit": measure.unit}) for column, measure in wanted.items()]
-    return result.fillna(0, counts).select(*groups, *with_units)
+    return _finished(reduce(_repeat_over_groups, coarser, _side_by_side(at_full_grain, groups)), groups, wanted)
 
 
 def top(star: Star, measures: Measures, by: Sequence[str], k: int, where: Filters | None = None) -> DataFrame:
@@ -71,30 +76,34 @@ def top(star: Star, measures: Measures, by: Sequence[str], k: int, where: Filter
 def trend(
     star: Star, measures: Measures, grain: str | None = None, by: Sequence[str] = (), where: Filters | None = None
 ) -> DataFrame:
-    """Activity measures per period of the chosen grain, or of all five, in chronological order.
+    """Measures per period of the chosen grain, or of all five, in chronological order.
 
-    The fact is scanned once and added up by day; every grain is then taken from those few rows.
+    Each fact is scanned once and reduced to days; every grain is then taken from those rows.
     """
     if grain is not None and grain not in GRAINS:
         raise ValueError(f"unknown grain {grain!r}; choose from {', '.join(GRAINS)}")
     wanted = _resolve_measures(measures)
     fields = [find_field(name) for name in by]
-    if any(measure.table != "activities" or measure.needs_gear for measure in wanted.values()):
-        raise ValueError("a trend takes additive activity measures; use query() with a calendar field for others")
-    if any(field.table not in REACHED_BY["activities"] - {"calendar"} for field in fields):
-        raise ValueError("a trend is split by fields of the activities, their athlete, gear or snapshot")
+    if _uses(fields, "calendar"):
+        raise ValueError("a trend is split by its periods already, and by no further field of the calendar")
 
-    groups = _columns(fields)
-    rows = _measurable(star, "activities", [find_field("calendar.date"), *fields], _resolve_filters(where))
-    days = lookup(subtotal(rows, ["date", *groups]), star.calendar(), ["date"], spread_by=groups)
+    groups, splits = _columns(fields), [find_field("calendar.date"), *fields]
     periods = [_period(position, name) for position, name in enumerate(GRAINS) if grain in (None, name)]
-    return (
-        days.select("*", F.inline(F.array(*periods)))
-        .groupBy("position", "grain", "period_key", "period_label", *groups)
-        .agg(*_values(wanted))
-        .orderBy("position", "period_key", *groups)
-        .drop("position")
-    )
+    results = []
+    for table, own in _by_table(wanted).items():
+        if any(field.table not in REACHED_BY[table] for field in splits):
+            raise ValueError(f"{', '.join(own)} cannot be split by {', '.join(field.name for field in splits)}")
+        needs_gear = any(measure.needs_gear for measure in own.values())
+        days = _measurable(star, table, splits, _resolve_filters(where), needs_gear)
+        if table == "activities" and not needs_gear:
+            days = subtotal(days, ["date", *groups])
+        spread_by = [column for column in days.columns if column in (*groups, "gear_id")]
+        rows = lookup(days, star.calendar(), ["date"], spread_by).select("*", F.inline(F.array(*periods)))
+        if table == "readings":
+            rows = last_reading_per_gear(rows, [*_PERIOD, *groups])
+        results.append(rows.groupBy(*_PERIOD, *groups).agg(*_values(own)))
+    result = _finished(_side_by_side(results, [*_PERIOD, *groups]), [*_PERIOD, *groups], wanted)
+    return result.orderBy("position", "period_key", *groups).drop("position")
 
 
 def flatten(star: Star, fields: Sequence[str]) -> DataFrame:
@@ -112,6 +121,17 @@ def flatten(star: Star, fields: Sequence[str]) -> DataFrame:
     return labelled.select("activity_id", *[field.column for field in wanted])
 
 
+def _by_table(measures: Mapping[str, Measure]) -> dict[str, dict[str, Measure]]:
+    tables = dict.fromkeys(measure.table for measure in measures.values())
+    return {table: {column: one for column, one in measures.items() if one.table == table} for table in tables}
+
+
+def _finished(result: DataFrame, groups: list[str], measures: Mapping[str, Measure]) -> DataFrame:
+    counts = [column for column, measure in measures.items() if measure.is_count]
+    with_units = [F.col(column).alias(column, metadata={"unit": measure.unit}) for column, measure in measures.items()]
+    return result.fillna(0, counts).select(*groups, *with_units)
+
+
 def _aggregate(
     star: Star, table: str, measures: Mapping[str, Measure], fields: list[Field], filters: Mapping[Field, Column]
 ) -> DataFrame:
@@ -124,8 +144,8 @@ def _measurable(
 ) -> DataFrame:
     """The table's filtered rows, with the fields and whatever its measures aggregate."""
     filters = {field: condition for field, condition in filters.items() if field.table in REACHED_BY[table]}
-    if table == "gear":
-        return _label_unknown(_filter(star.gears(), filters, {"gear"}), fields)
+    if table not in _ROW_KEY:
+        return _label_unknown(_filter(_dimension(star, table), filters, {table}), fields)
 
     used = [*fields, *filters]
     fact = _filter(_fact_with_periods(star, table, used), filters, REACHED_BY[table] - {"gear"})
@@ -134,6 +154,8 @@ def _measurable(
     other_groups = _columns([field for field in fields if field.table != "gear"])
     if table == "wear":
         rows = wear_per_gear(fact, other_groups)
+    elif table == "readings":
+        rows = last_reading_per_gear(fact, other_groups)
     else:
         rows = subtotal(with_tallies(fact), [*other_groups, "gear_id"]) if joins_gear else with_tallies(fact)
     if joins_gear:
@@ -146,9 +168,14 @@ def _measurable(
 def _fact_with_periods(star: Star, table: str, fields: list[Field]) -> DataFrame:
     """The fact with those calendar and snapshot columns that ``fields`` name."""
     with_category = any(field.column == "sport_category" for field in fields)
-    rows = star.activities(with_category) if table == "activities" else star.wear()
+    if table == "readings":
+        rows = with_daily_wear(star.readings()).withColumn("snapshot_month_key", month_key("reading_date"))
+    else:
+        rows = star.activities(with_category) if table == "activities" else star.wear()
     if _uses(fields, "snapshot"):
-        rows = rows.withColumn("snapshot_label", snapshot_label())
+        # The facts carry this dimension's columns, which spares a join. An undated activity has a type, but no member.
+        kind = F.when(F.col("snapshot_id").isNotNull(), F.col("snapshot_type"))
+        rows = rows.withColumns({"snapshot_label": snapshot_label(), "snapshot_type": kind})
     if _uses(fields, "calendar"):
         # The month adds nothing to the match, but lets a calendar filter prune the fact's partitions.
         keys = {_DATE_COLUMN[table]: F.col("date"), "snapshot_month_key": F.col("month_key")}
@@ -168,10 +195,18 @@ def _with_gear(
 def _members(star: Star, fields: list[Field], filters: Mapping[Field, Column]) -> DataFrame:
     """All groups that one dimension has, with or without facts."""
     tables = {field.table for field in fields}
-    if tables not in ({"gear"}, {"calendar"}):
-        raise ValueError("include_empty needs fields of the gear dimension alone or of the calendar alone")
-    dimension = star.gears() if tables == {"gear"} else star.calendar()
-    return _label_unknown(_filter(dimension, filters, tables), fields).select(*_columns(fields)).distinct()
+    if tables not in ({"gear"}, {"calendar"}, {"snapshot"}):
+        raise ValueError("include_empty needs fields of one dimension alone: gear, calendar or snapshot")
+    members = _dimension(star, *tables)
+    if tables == {"snapshot"}:
+        # Its unknown member is there as long as any activity is undated.
+        undated = star.activities(with_category=False).where(F.col("snapshot_month_key").isNull())
+        members = union_all([members, undated.select("snapshot_month_key")])
+    return _label_unknown(_filter(members, filters, tables), fields).select(*_columns(fields)).distinct()
+
+
+def _dimension(star: Star, table: str) -> DataFrame:
+    return {"gear": star.gears, "calendar": star.calendar, "snapshot": star.snapshots}[table]()
 
 
 def _groups_with_facts(star: Star, fields: list[Field], filters: Mapping[Field, Column]) -> DataFrame:

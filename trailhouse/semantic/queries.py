@@ -1,14 +1,19 @@
 """Standard requests to the model, each answered from a dataset folder."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
-from trailhouse.plans.gold import HISTORICAL
+from trailhouse.plans.gold import HISTORICAL, figures_by_name
 from trailhouse.plans.lake import Lake
 from trailhouse.plans.sports import is_real
+from trailhouse.reporting import Reporting
 from trailhouse.semantic import layouts
 from trailhouse.semantic.model import flatten, query, trend
 from trailhouse.semantic.star import DerivedStar
 from trailhouse.sources.dataset import Dataset
+from trailhouse.sources.scratch import scratch_folder
+from trailhouse.sources.tables import rows_of
 
 ATHLETE = "athlete.athlete_id"
 TOTALS = {
@@ -42,6 +47,48 @@ def report_activity_trends(spark: SparkSession, folder: str, grain: str | None =
     return trend(_star(spark, folder), measures, grain, by=["activities.sport_category"])
 
 
+def report_gear_wear_trends(spark: SparkSession, folder: str, grain: str | None = None) -> DataFrame:
+    """Gears read, their total odometer and the distance added, per brand and period, at one grain or at all five.
+
+    The data behind the wear report. A gear counts in every period in which it was read, moving or not, with its last
+    reading of that period. Added distance is net of odometers that fell, and has the same total at every grain.
+    """
+    measures = {"gears_read": "gears_read", "odometer_km": "odometer", "wear_km": "added_wear"}
+    return trend(_star(spark, folder), measures, grain, by=["gear.brand"])
+
+
+def measures_by_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Activities and wear states of the athletes' default gears per snapshot, with a total for each type.
+
+    The gear filter narrows both facts but not the snapshot dimension, so a snapshot that it leaves empty still shows
+    and is counted. Undated activities stand under '(unknown)'.
+    """
+    return layouts.snapshot_matrix(_star(spark, folder), {"gear.is_primary": True})
+
+
+def gold_catalog_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the star for last month and again for this one, and count what another session reads by name each time.
+
+    A name in the catalog always gives the newest complete version, to any session and without this package. One row
+    per month and table gives its rows, its Current rows and, for a fact, its distance.
+    """
+    star, root = _star(spark, folder), scratch_folder(spark, "lake")
+    this_month = star.data.reporting
+    last_month = Reporting(this_month.as_of.replace(day=1) - timedelta(days=1))
+    # A database of its own keeps this drill from taking the names of a real lake.
+    database, reader, seen = root.name.replace("-", "_"), spark.newSession(), []
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{(root / 'catalog').path}'")
+    try:
+        reader.catalog.setCurrentDatabase(database)
+        for reporting in (last_month, this_month):
+            star.publish(Lake(spark, root.path, database=database), reporting)
+            seen += [(reporting.month, *row) for row in figures_by_name(reader).collect()]
+    finally:
+        spark.sql(f"DROP DATABASE {database} CASCADE")
+    counts = {"row_count": "bigint", "current_rows": "bigint", "distance_km": "double"}
+    return rows_of(spark, {"reporting_month": "int", "table_name": "string", **counts}, seen)
+
+
 def measures_by_athlete_category(spark: SparkSession, folder: str) -> DataFrame:
     """Every numeric activity measure per athlete and sport category.
 

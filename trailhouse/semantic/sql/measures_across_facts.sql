@@ -4,9 +4,9 @@ WITH brands AS (SELECT gear_id, coalesce(brand_name, '(unknown)') AS brand FROM
     FROM activity_figures LEFT JOIN brands USING (gear_id)
     GROUP BY 1, 2
 ), gear_years AS (
-    SELECT gear_id, (CASE WHEN year(ingested_at) BETWEEN 2023 AND 2026 THEN year(ingested_at) ELSE 0 END)::INT AS year,
-           count(*) AS states, last(km ORDER BY ingested_at) FILTER (km IS NOT NULL) AS km
-    FROM wear_log
+    SELECT gear_id, (CASE WHEN year(snapshot_at) BETWEEN 2023 AND 2026 THEN year(snapshot_at) ELSE 0 END)::INT AS year,
+           count(is_state) AS states, last(km ORDER BY snapshot_at) FILTER (km IS NOT NULL) AS km
+    FROM (FROM gear_readings UNION ALL BY NAME SELECT gear_id, ingested_at AS snapshot_at, 1 AS is_state FROM wear_log)
     GROUP BY 1, 2
 ), worn AS (
     SELECT brand, year, sum(states)::BIGINT AS states, sum(km)::DOUBLE AS odometer_km

@@ -1,6 +1,7 @@
 """Where the model finds its tables: published in a lake, or derived on the fly from a dataset."""
 
 from dataclasses import dataclass
+from functools import cached_property
 from typing import Protocol
 
 from pyspark.sql import DataFrame
@@ -8,13 +9,14 @@ from pyspark.sql import DataFrame
 from trailhouse.plans import gold, silver_gears
 from trailhouse.plans.lake import Lake
 from trailhouse.plans.sports import with_sport_category
+from trailhouse.reporting import Reporting
 from trailhouse.session import concurrently
 from trailhouse.sources.dataset import Dataset
 from trailhouse.sources.scratch import materialize_if_large
 
 
 class Star(Protocol):
-    """The tables of the star. The snapshot dimension needs none here: both facts carry its columns."""
+    """The tables of the star."""
 
     def activities(self, with_category: bool = True) -> DataFrame:
         """The activity fact; it may lack ``sport_category`` if that is not wanted."""
@@ -22,6 +24,12 @@ class Star(Protocol):
     def wear(self) -> DataFrame:
         """The gear fact."""
 
+    def readings(self) -> DataFrame:
+        """Each gear's first and last odometer reading of every day."""
+
+    def snapshots(self) -> DataFrame:
+        """The snapshot dimension."""
+
     def gears(self) -> DataFrame:
         """The gear dimension."""
 
@@ -41,6 +49,12 @@ class PublishedStar:
     def wear(self) -> DataFrame:
         return self.lake.fct_gears.read()
 
+    def readings(self) -> DataFrame:
+        return self.lake.gear_days.read()
+
+    def snapshots(self) -> DataFrame:
+        return self.lake.dim_snapshot.read()
+
     def gears(self) -> DataFrame:
         return self.lake.dim_gears.read()
 
@@ -59,7 +73,13 @@ class DerivedStar:
         return with_sport_category(rows, self.data["sport_categories"]) if with_category else rows
 
     def wear(self) -> DataFrame:
-        return gold.gear_fact(self._states())
+        return gold.gear_fact(self._states)
+
+    def readings(self) -> DataFrame:
+        return silver_gears.odometer_days(self._readings())
+
+    def snapshots(self) -> DataFrame:
+        return gold.snapshot_dimension(self.activities(with_category=False), self.wear())
 
     def gears(self) -> DataFrame:
         return silver_gears.latest_descriptions(self._readings())
@@ -67,19 +87,22 @@ class DerivedStar:
     def calendar(self) -> DataFrame:
         return gold.calendar_dimension(self.data.spark, self.data.reporting)
 
-    def publish(self, lake: Lake) -> PublishedStar:
+    def publish(self, lake: Lake, reporting: Reporting | None = None) -> PublishedStar:
         """Store the tables in ``lake``, which pays as soon as several requests are put to them."""
-        data, reporting = self.data, self.data.reporting
+        data, reporting = self.data, reporting or self.data.reporting
         staged, categories = data["staged_activities"], data["sport_categories"]
         concurrently(
             lake.spark,
             lambda: gold.publish_activity_fact(lake, staged, categories, reporting.month),
-            lambda: gold.publish_gear_fact(lake, self._states()),
+            lambda: gold.publish_gear_fact(lake, self._states),
+            lambda: lake.gear_days.publish(self.readings()),
             lambda: gold.publish_gear_dimension(lake, self.gears()),
             lambda: gold.publish_calendar(lake, reporting),
         )
+        gold.publish_snapshot_dimension(lake)
         return PublishedStar(lake)
 
+    @cached_property
     def _states(self) -> DataFrame:
         return materialize_if_large(silver_gears.wear_states(self._readings()))
 
