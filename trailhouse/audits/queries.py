@@ -41,6 +41,17 @@ def bronze_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     return raw.schema_drift(Dataset(spark, folder)["activity_files"])
 
 
+def bronze_retention_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Which raw activity files a rebuild of silver still needs, and which could be archived.
+
+    Every run repeats a whole history, so most files are 'redundant'. A file is 'needed' while it holds some activity's
+    newest version, as an old one does if the activity has since been deleted. The files themselves stay where they are.
+    """
+    lake = Lake.temporary(spark)
+    raw.publish_retention_manifest(lake, Dataset(spark, folder)["activity_files"])
+    return lake.retention_manifest.read()
+
+
 def activity_latest_version(spark: SparkSession, folder: str) -> DataFrame:
     """Each activity's latest record, and how often it was seen and changed.
 
@@ -155,3 +166,12 @@ def step_duration_stats(spark: SparkSession, folder: str) -> DataFrame:
     Gives the total, median and 95th percentile in seconds, to show where the refresh spends its time.
     """
     return runs.duration_stats(Dataset(spark, folder)["step_runs"])
+
+
+def capacity_usage_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """How long the refresh steps keep their shared session up each day, which is what it costs.
+
+    The session stays up for five minutes after its last step. Gives the seconds of all steps, of any step and of the
+    session, the most steps at once, and how often the session had to start cold.
+    """
+    return runs.capacity_usage(Dataset(spark, folder)["step_runs"])

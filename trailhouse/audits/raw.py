@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from trailhouse.functions.json_values import is_absent, json_type, typed
 from trailhouse.operators.joins import union_all
+from trailhouse.operators.ranking import latest_per_key
 from trailhouse.plans.lake import Lake
 from trailhouse.schemas import ACTIVITY_FIELDS, RAW_FILES
 from trailhouse.session import concurrently
 from trailhouse.sources import documents
+from trailhouse.sources.scratch import materialize
 from trailhouse.sources.sizes import on_all_cores
 from trailhouse.sources.tables import Figures, KeyedTable
 
@@ -86,5 +88,30 @@ def schema_drift(activity_files: DataFrame) -> DataFrame:
     )
 
 
+def retention_manifest(activity_files: DataFrame) -> DataFrame:
+    """Per file, how many of its elements silver takes, passes over for a newer one or rejects, and its ``status``."""
+    inspected = documents.inspect_activity_files(on_all_cores(activity_files), documents.object_of(ACTIVITY_FIELDS[:1]))
+    file, is_usable = ["file_id", "athlete_id"], F.col("reason").isNull()
+    spread = F.posexplode_outer(F.when(is_usable, F.col("document"))).alias("index", "element")
+    elements = inspected.select(*file, "snapshot_at", is_usable.alias("is_usable"), spread)
+    elements = materialize(elements.withColumn("activity_id", typed(F.col("element.id"), "bigint")).drop("element"))
+
+    winners = latest_per_key(elements.dropna(subset="activity_id"), ["activity_id"], ["snapshot_at", "file_id"])
+    counted = union_all([elements, winners.select(*file, F.lit(True).alias("wins"))]).groupBy(*file)
+    winning = F.count("wins")
+    return counted.agg(
+        F.when(~F.bool_or("is_usable"), "unusable").when(winning > 0, "needed").otherwise("redundant").alias("status"),
+        winning.alias("winning_elements"),
+        (F.count("activity_id") - winning).alias("superseded_elements"),
+        (F.count("index") - F.count("activity_id")).alias("rejected_elements"),
+    )
+
+
+def publish_retention_manifest(lake: Lake, activity_files: DataFrame) -> Figures:
+    """Store the :func:`retention_manifest` and return the number of files per status."""
+    per_status = {status: F.count_if(F.col("status") == status) for status in ("needed", "redundant", "unusable")}
+    return lake.retention_manifest.publish(retention_manifest(activity_files), figures=per_status)
+
+
 def _elements(activity_files: DataFrame, shape: documents.Shape) -> DataFrame:
     return documents.activity_elements(documents.inspect_activity_files(on_all_cores(activity_files), shape))

@@ -6,10 +6,11 @@ A step's *state* in a run is its last logged attempt.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailhouse.functions.dates import MICROS_PER_SECOND, micros_between, month_key
+from trailhouse.functions.dates import MICROS_PER_DAY, MICROS_PER_SECOND, epoch_micros, micros_between, month_key
 from trailhouse.operators.joins import flag_members, lookup
 from trailhouse.operators.quantiles import exact_percentiles
 from trailhouse.operators.ranking import latest_per_key
+from trailhouse.operators.timeline import Timeline, following, sum_before
 from trailhouse.sources.scratch import materialize_if_large
 
 SUCCEEDED = "Succeeded"
@@ -21,6 +22,8 @@ INCOMPLETE = "Incomplete"
 
 RUN = ["run_id", "graph_name"]
 
+SESSION_TIMEOUT_S = 300
+
 
 def outcomes(step_runs: DataFrame, dependencies: DataFrame) -> DataFrame:
     """Per run, 'Failure' if a step of its graph failed, 'Success' if all succeeded, else 'Incomplete'."""
@@ -104,6 +107,40 @@ def duration_stats(step_runs: DataFrame) -> DataFrame:
     return totals.join(percentiles, group, "left").select(*group, "attempts", "failures", *durations)
 
 
+def capacity_usage(step_runs: DataFrame, timeout_s: int = SESSION_TIMEOUT_S) -> DataFrame:
+    """Per day, how long steps ran and kept up their shared session, which ends ``timeout_s`` after the last of them.
+
+    One sweep over the instants at which something starts or ends gives stretches of constant load. Those never overlap,
+    so cutting them at midnight adds one row per day, however many attempts last for years.
+    """
+    attempts = step_runs.where(F.col("ended_at") > F.col("started_at")).distinct()
+    started, ended = epoch_micros(F.col("started_at")), epoch_micros(F.col("ended_at"))
+    events = [(started, 1, 1), (ended, -1, 0), (ended + timeout_s * MICROS_PER_SECOND, 0, -1)]
+    listed = F.stack(F.lit(len(events)), *(F.lit(value) for event in events for value in event))
+    changes = attempts.select(listed.alias("at", "steps", "holds")).groupBy(F.lit(0).alias("session"), "at")
+    changes = materialize_if_large(changes.agg(F.sum("steps").alias("steps"), F.sum("holds").alias("holds")))
+    at, steps, holds = F.col("at"), F.col("steps"), F.col("holds")
+    stretches = Timeline(changes, ["session"], ["at"]).scan(
+        changes, steps_before=sum_before(steps), holds_before=sum_before(holds), until=following(at)
+    )
+
+    midnight, until, running = F.col("midnight"), F.col("until"), F.col("steps_before") + steps
+    midnights = F.sequence(at - F.pmod(at, F.lit(MICROS_PER_DAY)), until - 1, F.lit(MICROS_PER_DAY))
+    micros = F.least(until, midnight + MICROS_PER_DAY) - F.greatest(at, midnight)
+    return (
+        stretches.where(F.col("holds_before") + holds > 0)
+        .withColumn("midnight", F.explode(midnights))
+        .groupBy(F.date_from_unix_date((midnight / MICROS_PER_DAY).cast("int")).alias("usage_date"))
+        .agg(
+            (F.sum(running.cast("double") * micros) / MICROS_PER_SECOND).alias("step_seconds"),
+            (F.sum(F.when(running > 0, micros).otherwise(0)) / MICROS_PER_SECOND).alias("busy_seconds"),
+            (F.sum(micros) / MICROS_PER_SECOND).alias("session_seconds"),
+            F.max(running).alias("peak_steps"),
+            F.count_if((F.col("holds_before") == 0) & (at >= midnight)).alias("cold_starts"),
+        )
+    )
+
+
 def _is_failure(status: Column) -> Column:
     return ~status.isin(SUCCEEDED, IN_PROGRESS)
 
