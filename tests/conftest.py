@@ -32,6 +32,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def datasets() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of the sample datasets")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -3,9 +3,12 @@
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 from typing import NamedTuple
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.support import AS_IF_LARGE, assert_same_rows, physical_plan, run_sql, tuples
 from trailhouse.catalog import QUERIES
@@ -26,40 +29,44 @@ WITHOUT_STATEMENT = {
 }
 
 
-class Result(NamedTuple):
-    plan: str
-    rows: pa.Table
-
-
 class Started(NamedTuple):
     folder: Path
-    results: dict[str, Future[Result]]
+    results: dict[str, Future[pa.Table]]
+
+
+def with_checked_plan(rows: DataFrame) -> DataFrame:
+    plan = physical_plan(rows)
+    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan]
+    return rows
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def started(request, spark):
-    """Run the selected queries side by side, since each of them alone leaves most cores idle."""
+    """Run the selected queries side by side, since each of them alone leaves most cores idle.
+
+    The plan of every frame is checked, be it a result or written on the way.
+    """
     folder = request.getfixturevalue(request.param)
     cases = [item.callspec.params for item in request.session.items if "started" in item.fixturenames]
     names = [case["name"] for case in cases if case["started"] == request.param]
 
-    def run(name: str) -> Result:
-        rows = QUERIES[name](spark, str(folder))
-        return Result(physical_plan(rows), rows.toArrow())
+    def run(name: str) -> pa.Table:
+        return with_checked_plan(QUERIES[name](spark, str(folder))).toArrow()
 
-    with settings(spark, AS_IF_LARGE if request.param == "awkward" else {}), ThreadPoolExecutor(5) as pool:
+    checking_writes = patch.object(DataFrame, "write", property(lambda rows: DataFrameWriter(with_checked_plan(rows))))
+    sizes = settings(spark, AS_IF_LARGE if request.param == "awkward" else {})
+    with checking_writes, sizes, ThreadPoolExecutor(5) as pool:
         yield Started(folder, {name: pool.submit(run, name) for name in names})
         pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITHOUT_STATEMENT])
 def test_query_returns_what_its_statement_does(started, name):
-    plan, actual = started.results[name].result()
+    actual = started.results[name].result()
     expected = run_sql(statement_of(QUERIES[name]), started.folder)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert_same_rows(tuples(actual), tuples(expected))
-    assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan]
 
 
 @pytest.mark.parametrize("name", sorted(WITHOUT_STATEMENT - {"measure_card_texts"}))
