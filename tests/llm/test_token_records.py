@@ -56,7 +56,7 @@ def test_checksums_are_crc32c(messages):
 @pytest.mark.parametrize("rare", ["", "\x01"])
 def test_the_encoder_gives_the_ids_of_the_tokenizer(name, rare):
     tokenizer, draw = Tokenizer.from_file(tokenizer_file(name)), random.Random(0)
-    pieces = [*"aJΣİ1.'é́̌  \x1c\x85漢😀  \t\n\v\f\r", "'s", "<|endoftext|>", rare]
+    pieces = [*"aJΣİ1.'é́̌  \x1c\x85漢😀  \t\n\v\f\r", "'s", "<|endoftext|>", "<|ENDOFTEXT|>", "Ab,", rare]
     texts = ["".join(draw.choices(pieces, k=length)) for length in range(200)]
     encode = Encoder(tokenizer.to_str())
     found = [np.frombuffer(ids, encode.id_type).tolist() for ids in encode(pa.array(texts))]

@@ -1,59 +1,84 @@
 """Turn texts into token ids with a tokenizer of the ``tokenizers`` library."""
 
+import re
 import string
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from trailhouse.llm.arrays import between, unpack
-from trailhouse.llm.words import WordMemo, split_words
+from trailhouse.llm.words import WordMemo, Words, alphabet_of, split_words
 
-_SEPARATOR = "\x01"
 _WORDS_PER_CALL = 64
-_PROBE = " " + "".join(f"{left}{gap}{right} " for left in "a1.'é" for gap in string.whitespace for right in "s1.'é")
+_PROBE = " ".join(map("".join, product(["a", "Ab", "1", ".", "é"], string.whitespace + string.punctuation, "s1.é")))
 
 
 class Encoder:
     """Gives exactly the tokenizer's ids, without special tokens, truncation or padding.
 
-    A tokenizer that drops white space sees each word alone. For such a one every different word of a task is encoded
-    once, which is several times faster than encoding the texts.
+    Some tokenizers drop white space, part words from punctuation and ignore case. For those, every different word of a
+    task is encoded only once, which is several times faster. Any other tokenizer gets the whole texts.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.id_type = np.dtype("<u2" if max(self._tokenizer.get_vocab().values()) < 2**16 else "<u4")
-        self._separator = self._ids(_SEPARATOR)
-        self._of_words = WordMemo(self._encode_words) if self._sees_words_alone() else None
+        vocabulary, suffix = self._tokenizer.get_vocab(), getattr(self._tokenizer.model, "end_of_word_suffix", None)
+        self.id_type = np.dtype("<u2" if max(vocabulary.values()) < 2**16 else "<u4")
+        self._word_ends = np.array([vocabulary[token] for token in vocabulary if suffix and token.endswith(suffix)])
+
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        marks = set(string.punctuation).difference(*added)
+        self._cut = alphabet_of(rb"[0-9A-Za-z]"), bytes(chr(byte) in marks for byte in range(256))
+        keeps_added_tokens = not any(re.search(r"\s|^[A-Za-z]+$", token) for token in added)
+        self._of_words = WordMemo(self._encode_words) if keeps_added_tokens and self._sees_words_alone() else None
 
     def __call__(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text, as integers of ``id_type``."""
         if not self._of_words:
             return [self._encode(text) for text in texts.to_pylist()]
-        words = split_words(texts)
-        distinct, numbers = words.distinct()
+        words, distinct, numbers = self._words_of(texts)
         ids, bounds = unpack(pa.array(self._of_words(distinct), pa.large_binary()).take(numbers))
         return [ids[text].tobytes() for text in between(bounds[words.bounds])]
 
+    def _words_of(self, texts: pa.Array) -> tuple[Words, pa.Array, pa.Array]:
+        """Only words of plain letters are put in lower case here: elsewhere that could change how accents compose."""
+        words = split_words(texts, cut=self._cut)
+        spelt, numbers = words.distinct()
+        folded = pc.if_else(pc.ascii_is_alpha(spelt), pc.ascii_lower(spelt), spelt).dictionary_encode()
+        return words, folded.dictionary, folded.indices.take(numbers)
+
     def _sees_words_alone(self) -> bool:
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        word_by_word = [number for word in _PROBE.split() for number in self._ids(word)]
-        return self._ids(_PROBE) == word_by_word and all(token.split() == [token] for token in added)
+        """Whether the tokenizer's model gets the same pieces from a trying text as from the words of that text."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if normalizer is None or splitter is None:
+            return False
+
+        def pieces(*texts: str) -> list[str]:
+            return [piece for text in texts for piece, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text))]
+
+        _, distinct, numbers = self._words_of(pa.array([_PROBE]))
+        return pieces(_PROBE) == pieces(*distinct.take(numbers).to_pylist())
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        """A call costs more than a word does, so many words go into one, with a rare token between them."""
+        together = iter(self._encode_together(list(filter(str.isalpha, words))))
+        return [next(together) if word.isalpha() else self._encode(word) for word in words]
+
+    def _encode_together(self, words: list[str]) -> list[bytes]:
+        """A call costs more than a word, so many go into one. They come apart again if each has one ending token."""
         ids = []
         for first in range(0, len(words), _WORDS_PER_CALL):
-            ids += self._ids(f" {_SEPARATOR} ".join([*words[first : first + _WORDS_PER_CALL], ""]))
+            ids += self._ids(" ".join(words[first : first + _WORDS_PER_CALL]))
         ids = np.array(ids, self.id_type)
-        ends = (np.flatnonzero(np.isin(ids, self._separator)) * ids.itemsize).tolist()
+        ends = ((np.flatnonzero(np.isin(ids, self._word_ends)) + 1) * ids.itemsize).tolist()
         if len(ends) != len(words):
             return [self._encode(word) for word in words]
-        data, width = ids.tobytes(), ids.itemsize
-        return [data[previous + width : end] for previous, end in zip([-width, *ends], ends)]
+        data = ids.tobytes()
+        return [data[start:end] for start, end in zip([0, *ends], ends)]
 
     def _encode(self, text: str) -> bytes:
         return np.array(self._ids(text), self.id_type).tobytes()

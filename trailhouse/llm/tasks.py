@@ -83,8 +83,8 @@ def map_partitions(
     return rows.mapInArrow(lambda batches: (_record_batch(found, schema) for found in work(batches)), returns)
 
 
-def text_portions(texts: pa.Array) -> Iterator[slice]:
-    return portions(pc.binary_length(texts).to_numpy(), PORTION_BYTES)
+def text_portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice]:
+    return portions(pc.binary_length(texts).to_numpy(), limit)
 
 
 def _arrow_schema(ddl: str) -> pa.Schema:

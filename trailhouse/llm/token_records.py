@@ -102,7 +102,8 @@ def _frames(payloads: Sequence[bytes], crc: Crc32c) -> list[bytes]:
 
 
 def _write_file(uri: str, definition: str, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    parts = (batch[rows] for batch in batches for rows in text_portions(batch["text"]))
+    # The encoder looks each different word of a portion up once, so it gains from larger ones.
+    parts = (batch[rows] for batch in batches for rows in text_portions(batch["text"], 4 * PORTION_BYTES))
     if (first := next(parts, None)) is None:
         return
     # A task has one core.

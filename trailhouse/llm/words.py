@@ -55,13 +55,22 @@ class Words:
         return coded.dictionary, coded.indices.to_numpy()
 
 
-def split_words(texts: pa.Array, alphabet: bytes = NOT_WHITE_SPACE) -> Words:
-    """The longest runs of bytes of ``alphabet`` in each text."""
+def split_words(texts: pa.Array, alphabet: bytes = NOT_WHITE_SPACE, cut: tuple[bytes, bytes] | None = None) -> Words:
+    """The longest runs of bytes of ``alphabet`` in each text.
+
+    With ``cut``, a word also ends where a byte of the second of those alphabets follows one of the first.
+    """
     data, text_bounds = unpack(texts)
-    inside = np.frombuffer(b"\0" + data.tobytes().translate(alphabet) + b"\0", bool)
+
+    def members(of: bytes) -> np.ndarray:
+        return np.frombuffer(b"\0" + data.tobytes().translate(of) + b"\0", bool)
+
+    inside = members(alphabet)
     before, here = inside[:-1], inside[1:]
     is_edge = before != here
     is_edge[text_bounds] = True
+    if cut:
+        is_edge |= members(cut[0])[:-1] & members(cut[1])[1:]
     return Words(data, text_bounds, np.flatnonzero(is_edge & here), np.flatnonzero(is_edge & before))
 
 
@@ -79,9 +88,11 @@ class WordMemo:
     def __call__(self, distinct: pa.Array) -> list:
         if self._size > self._limit:
             self._known, self._size = {}, 0
-        known = self._known
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in words if word not in known]
-        known.update(zip(new, self._compute(new), strict=True))
+        words = distinct.to_numpy(zero_copy_only=False)
+        answers = list(map(self._known.get, words))
+        places = [place for place, answer in enumerate(answers) if answer is None]
+        new = words[places].tolist()
+        for place, word, answer in zip(places, new, self._compute(new), strict=True):
+            answers[place] = self._known[word] = answer
         self._size += self._BYTES_PER_ENTRY * len(new) + 2 * sum(map(len, new))
-        return [known[word] for word in words]
+        return answers
