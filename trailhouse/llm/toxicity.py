@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +13,7 @@ from trailhouse.llm.arrays import between, bounds_of, ragged, run_bounds
 from trailhouse.llm.frames import bounded_sample
 from trailhouse.llm.recurrent import Adam, AttentiveGru, sigmoid
 from trailhouse.llm.tasks import per_text, whole_text
-from trailhouse.llm.word_vectors import Embedding, features_of
+from trailhouse.llm.word_vectors import Embedding, Features, count_features, features_of, in_batches
 from trailhouse.llm.words import LETTERS_AND_DIGITS, split_words
 from trailhouse.sources.scratch import workspace
 
@@ -66,8 +67,12 @@ class ToxicityModel:
         return per_text(lambda texts: (self.scores(texts),), "score double")["score"]
 
     def _vectors(self, words: pa.Array) -> np.ndarray:
-        pairs = zip(self._embeddings, features_of(words))
-        return np.hstack([embedding.pool(embedding.known(features), len(words)) for embedding, features in pairs])
+        return np.vstack([np.hstack(self._pool(words[rows])[1]) for rows in in_batches(words)])
+
+    def _pool(self, words: pa.Array) -> tuple[list[Features], list[np.ndarray]]:
+        """For each embedding, the features of the words that it knows, and the vectors that it gives the words."""
+        known = [embedding.known(features) for embedding, features in zip(self._embeddings, features_of(words))]
+        return known, [embedding.pool(features, len(words)) for embedding, features in zip(self._embeddings, known)]
 
     def _logits(self, windows: "_Windows") -> np.ndarray:
         vectors, logits = _padded(self._vectors(windows.distinct)), []
@@ -79,8 +84,10 @@ class ToxicityModel:
     def _fit(self, windows: "_Windows", labels: np.ndarray) -> None:
         """Labels are for whole texts, so each pass learns from the window of each text that looks worst so far."""
         training, random = self._training, np.random.default_rng(self._training.seed)
-        counts, features = windows.texts_per_word(labels), features_of(windows.distinct)
-        self._embeddings = [Embedding(kind, counts, training.embedding, random) for kind in features]
+        # In sorted order, the words of a batch share most of their features.
+        order = pc.sort_indices(windows.distinct).to_numpy()
+        counts = count_features(windows.distinct.take(order), windows.texts_per_word(labels)[:, order])
+        self._embeddings = [Embedding(*kind, training.embedding, random) for kind in counts]
         self._network = AttentiveGru(2 * training.embedding, training.hidden, random)
         optimiser = Adam(self._network.weights)
 
@@ -101,8 +108,7 @@ class ToxicityModel:
         numbers = windows.word_numbers(chosen)
         present = numbers >= 0
         used, numbers[present] = np.unique(numbers[present], return_inverse=True)
-        known = [one.known(kind) for one, kind in zip(self._embeddings, features_of(windows.distinct.take(used)))]
-        pooled = [embedding.pool(features, len(used)) for embedding, features in zip(self._embeddings, known)]
+        known, pooled = self._pool(windows.distinct.take(used))
 
         gradients, by_input = self._network.gradients(_padded(np.hstack(pooled))[numbers], present, labels)
         by_word = np.column_stack([np.bincount(numbers[present], column) for column in by_input[present].T])

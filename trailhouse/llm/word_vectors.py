@@ -1,5 +1,6 @@
 """The inputs of the toxicity network: for each word a learned vector, and another pooled from its characters."""
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -7,13 +8,14 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from trailhouse.llm.arrays import ragged, run_bounds, short_strings, unpack
+from trailhouse.llm.arrays import portions, ragged, run_bounds, short_strings, unpack
 from trailhouse.llm.words import Words
 
 GRAM_BYTES = (5, 6, 8)
 
 _VOCABULARY = 2**16
 _PRIOR_DOCUMENTS = 8
+_WORDS_AT_ONCE = 2**13
 
 
 class Features(NamedTuple):
@@ -35,6 +37,21 @@ def features_of(words: pa.Array) -> tuple[Features, Features]:
     return Features(np.arange(len(words)), whole), Features(owners, grams)
 
 
+def in_batches(words: pa.Array) -> Iterator[slice]:
+    """A word has some twenty features, so those of a large vocabulary are not all made at once."""
+    return portions(np.ones(len(words), np.int64), _WORDS_AT_ONCE)
+
+
+def count_features(words: pa.Array, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each kind of feature, its keys and for each the sums of ``counts`` over the words that have it."""
+
+    def of_batch(rows: slice) -> list[tuple[np.ndarray, np.ndarray]]:
+        return [_summed(kind.keys, counts[:, rows][:, kind.owners]) for kind in features_of(words[rows])]
+
+    for batches in zip(*map(of_batch, in_batches(words))):
+        yield _summed(*map(np.hstack, zip(*batches)))
+
+
 class Embedding:
     """Vectors for the features that the training texts have; a word gets the maximum over those of its features.
 
@@ -43,17 +60,15 @@ class Embedding:
     would vouch for itself.
     """
 
-    def __init__(self, features: Features, counts: np.ndarray, width: int, random: np.random.Generator):
-        """``counts`` tells in how many harmless texts (row 0) and toxic texts (row 1) each word occurs."""
-        numbers, keys = pd.factorize(features.keys)
-        harmless, toxic = (np.bincount(numbers, row[features.owners], len(keys)) for row in counts)
-        share = (toxic.sum() + 1) / (toxic.sum() + harmless.sum() + 2)
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, width: int, random: np.random.Generator):
+        """``counts`` tells in how many harmless texts (row 0) and toxic texts (row 1) each of the ``keys`` occurs."""
+        share, is_recurring = (counts[1].sum() + 1) / (counts.sum() + 2), counts.sum(axis=0) > 1
+        harmless, toxic = counts[:, is_recurring]
         in_favour = np.log1p(np.maximum(toxic - 1, 0) / (_PRIOR_DOCUMENTS * share))
         evidence = np.maximum(in_favour - np.log1p(harmless / (_PRIOR_DOCUMENTS * (1 - share))), 0)
-        recurring = np.flatnonzero(harmless + toxic > 1)
-        kept = recurring[np.lexsort([-(harmless + toxic)[recurring], -evidence[recurring]])][:_VOCABULARY]
+        kept = np.lexsort([-(harmless + toxic), -evidence])[:_VOCABULARY]
 
-        self._keys = pd.Index(keys[kept])
+        self._keys = pd.Index(keys[is_recurring][kept])
         self.table = random.normal(0, 0.01, (width, len(kept))).astype(np.float32)
         self.table[0] = evidence[kept]
 
@@ -73,3 +88,9 @@ class Embedding:
         """Take ``step``, a row for each word, off the entries that gave that word's ``pooled`` vector."""
         components, features = np.nonzero(self.table.take(known.keys, axis=1) == pooled[known.owners].T)
         np.subtract.at(self.table, (components, known.keys[features]), step[known.owners[features], components])
+
+
+def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    order = np.argsort(keys)
+    firsts = run_bounds(keys[order])[:-1]
+    return keys[order[firsts]], np.add.reduceat(counts[:, order], firsts, axis=1, dtype=np.int32)
