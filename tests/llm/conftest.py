@@ -17,6 +17,6 @@ def no_docs(spark):
 @pytest.fixture
 def tiny_batches(spark):
     """Makes groups and files reach over several Arrow batches and partitions, as they do in a large corpus."""
-    values = {"spark.sql.execution.arrow.maxRecordsPerBatch": 37, "spark.sql.adaptive.coalescePartitions.enabled": False}
-    with settings(spark, values):
+    batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": 37}
+    with settings(spark, batches | {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         yield

@@ -38,7 +38,7 @@ def test_secret_spans(spark, sample, texts):
     rules = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     for row in queries.secret_spans(spark, str(sample)).collect():
         found = [
-            [(kind, *match.span(group)) for match in re.finditer(pattern, texts[row.doc_id]) if len(match[group]) >= size]
+            [(kind, *hit.span(group)) for hit in re.finditer(pattern, texts[row.doc_id]) if len(hit[group]) >= size]
             for kind, pattern, group, size in rules
         ]
         listed = ",".join(":".join(map(str, span)) for span in sorted(sum(found, []), key=lambda span: span[1]))
@@ -105,7 +105,7 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, sample, texts):
     assert sum((doc_id in kept["toxicity"]) == bool(label) for doc_id, label in toxic.items()) < 0.05 * len(toxic)
     classes = classes_by_brute_force([texts[doc_id] for doc_id in kept["toxicity"]])
     assert kept["near_duplicates"] == [kept["toxicity"][place] for place, first, _ in classes if place == first]
-    contaminated = {row.doc_id for row in queries.benchmark_contamination(spark, folder).where("contaminated").collect()}
+    contaminated = {row.doc_id for row in queries.benchmark_contamination(spark, folder).collect() if row.contaminated}
     assert kept["decontamination"] == [doc_id for doc_id in kept["near_duplicates"] if doc_id not in contaminated]
     assert set() < set(kept["mixing"]) < set(kept["decontamination"]) and kept["sharding"] == kept["mixing"]
 

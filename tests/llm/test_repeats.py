@@ -44,10 +44,12 @@ def test_repeats_are_those_of_brute_force(spark, tiny_batches, window, anchor, s
 
 def test_only_later_copies_of_twenty_words_are_cut_and_the_layout_stays(spark):
     passage, short = prose("passage", 20), prose("short", 19)
-    texts = [f"{passage} é {short}", f"Intro:\n\n{passage.replace(' ', '\t ')}\nend {short}", f"{short} x"]
+    respaced = passage.replace(" ", "\t ")
+    texts = [f"{passage} é {short}", f"Intro:\n\n{respaced}\nend {short}", f"{short} x"]
     rows = sorted(remove_repeats(failing_once(numbered(spark, texts))).collect())
     assert [row.text for row in rows] == [texts[0], f"Intro:\n\n\nend {short}", texts[2]]
-    assert [(row.n_words, row.n_removed, row.repeats) for row in rows] == [(40, 0, []), (40, 20, [(1, 21)]), (20, 0, [])]
+    assert [(row.n_words, row.n_removed) for row in rows] == [(40, 0), (40, 20), (20, 0)]
+    assert [row.repeats for row in rows] == [[], [(1, 21)], []]
 
 
 def test_odd_rows_all_stay_and_a_repeated_row_is_not_its_own_copy(odd_docs, no_docs):

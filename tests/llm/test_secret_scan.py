@@ -38,7 +38,7 @@ def armoured(data: bytes, line_end: str = "\n") -> str:
 
 
 def token(header: object, *parts: bytes) -> str:
-    return ".".join(base64.urlsafe_b64encode(part).decode().rstrip("=") for part in (json.dumps(header).encode(), *parts))
+    return b".".join(map(base64.urlsafe_b64encode, [json.dumps(header).encode(), *parts])).decode().replace("=", "")
 
 
 def confirmed(text: str) -> list[tuple[str, str]]:
@@ -91,7 +91,8 @@ def test_look_alikes_are_not_reported():
     wrong_primes = der(0x30, integers(0, P * Q + 2, 65537, 5, P, Q, 7, 9, 11))
     wrong_inner_length = der(0x30, integers(0), der(0x30, ED25519), der(4, b"\x04\x21" + SEED))
     tokens = [token({"alg": "HS256"}, b"{}", SEED[:31]), token({"typ": "no alg"}, b"{}", SEED), f"ey{'x' * 30}.a.b"]
-    assert confirmed(" ".join([*map(armoured, [public_key, wrong_primes, wrong_inner_length, SEED * 3]), *tokens])) == []
+    blocks = map(armoured, [public_key, wrong_primes, wrong_inner_length, SEED * 3])
+    assert confirmed(" ".join([*blocks, *tokens])) == []
 
 
 def test_tokens_end_where_their_structure_does():
@@ -113,6 +114,6 @@ def test_the_scan_finds_all_that_a_single_text_shows(spark):
 
 
 def test_odd_rows_keep_their_columns_and_have_no_secrets(odd_docs, no_docs):
-    found = find_secrets(odd_docs).collect()
-    assert [(row.secrets, row["odd.name"], row.row) for row in found] == [([], "own odd.name", "own row")] * len(ODD_ROWS)
+    found = [(row.secrets, row["odd.name"], row.row) for row in find_secrets(odd_docs).collect()]
+    assert found == [([], "own odd.name", "own row")] * len(ODD_ROWS)
     assert find_secrets(no_docs).collect() == []

@@ -59,6 +59,7 @@ def test_odd_rows_get_a_slot_each_and_equal_texts_one_shard(odd_docs, no_docs):
     placed = assign_shards(odd_docs, 5)
     assert not any(step in physical_plan(placed) for step in ("Python", "Arrow", "Pandas"))
     rows = [row for shard in by_shard(placed.collect()) for row in shard]
-    assert len(rows) == len(ODD_ROWS) and {(row.size, row["odd.name"]) for row in rows} == {("own size", "own odd.name")}
+    assert len(rows) == len(ODD_ROWS)
+    assert {(row.size, row["odd.name"]) for row in rows} == {("own size", "own odd.name")}
     assert len({(row.text or "", row.shard) for row in rows}) == len({row.text or "" for row in rows})
     assert assign_shards(no_docs, 5).collect() == []

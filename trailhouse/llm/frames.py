@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from trailhouse.llm.arrays import least_linked
 from trailhouse.llm.tasks import Columns, map_partitions
 from trailhouse.operators.components import connected_components
+from trailhouse.operators.ranking import earliest_per_key
 from trailhouse.session import settings
 from trailhouse.sources.scratch import Keep, workspace
 
@@ -51,6 +52,15 @@ def bounded_sample(rows: DataFrame, key: str, limit: int, total: int | None = No
     return rows.where(draw * total < 1.2 * limit + 100).orderBy(draw).limit(limit)
 
 
+def without_repeats(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """Of rows with the same ``keys``, which include ``doc_id``, the first by ``order``. Tasks thin them out first.
+
+    A look at the ids alone spares the texts that shuffle in the usual case that no id is repeated.
+    """
+    is_unique = rows.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty()
+    return rows if is_unique else earliest_per_key(rows, keys, [order])
+
+
 def in_company(rows: DataFrame, keys: Sequence[str], keep: Keep, **figures: Column) -> DataFrame:
     """The rows that share their key with another, each with the number of ``members`` and the key's ``figures``.
 

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from trailhouse.llm.chosen_path import ChosenPath
 from trailhouse.llm.exact_links import ExactLinks
-from trailhouse.llm.frames import components, join_groups, text_digest, written_steps
+from trailhouse.llm.frames import components, join_groups, text_digest, without_repeats, written_steps
 from trailhouse.llm.shingles import shingles_of
-from trailhouse.llm.tasks import Columns, per_text, whole_text
-from trailhouse.operators.ranking import earliest_per_key
+from trailhouse.llm.tasks import Columns, per_text, whole_text, with_fields
 from trailhouse.sources.scratch import Keep, materialize, workspace
 
 
@@ -31,13 +30,14 @@ def similarity_classes(
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("the threshold must be in (0, 1] and the recall in (0, 1)")
     named = docs.dropna(subset="doc_id").select(F.col("doc_id").cast("long"), "text", text_digest().alias("digest"))
+    named = without_repeats(named, ["doc_id"], "digest")
     with written_steps(docs.sparkSession) as keep:
         documents, sets = _distinct_sets(named, shingle_words, keep)
         stars = ChosenPath(threshold, recall, bucket_rows).candidates(sets, keep)
 
-        clustered = sets.join(components(stars), "node").select("node", "digest", "component", "members")
-        wanted = clustered.toDF("doc_id", "digest", "cluster", "copies").hint("shuffle_hash")
-        fetched = named.join(wanted, ["doc_id", "digest"]).dropDuplicates(["doc_id", "digest"])
+        clustered = sets.join(components(stars), "node").select("node", "component", "members")
+        wanted = clustered.toDF("doc_id", "cluster", "copies").hint("shuffle_hash")
+        fetched = named.join(wanted, "doc_id")
         texts = fetched.select(F.col("doc_id").alias("node"), "cluster", "copies", whole_text().alias("text"))
         texts = keep(texts.withColumn("bytes", F.octet_length("text")))
         links = keep(ExactLinks(threshold, shingle_words, bucket_rows).count(texts, stars, keep))
@@ -56,17 +56,16 @@ def similarity_classes(
 def drop_near_duplicates(docs: DataFrame, **parameters: float) -> DataFrame:
     """Keep one row of each of the :func:`similarity_classes`, that with the least id, and all rows without an id."""
     firsts = similarity_classes(docs, **parameters).where(F.col("doc_id") == F.col("class_id")).select("doc_id")
-    rows = docs.select("doc_id", text_digest().alias("digest"), F.struct("*").alias("row"))
-    kept = rows.join(firsts.hint("shuffle_hash"), "doc_id", "left_semi")
-    return earliest_per_key(kept, ["doc_id"], ["digest"]).select("row.*").union(docs.where(F.col("doc_id").isNull()))
+    rows = docs.dropna(subset="doc_id").select("doc_id", text_digest().alias("digest"), F.struct("*").alias("row"))
+    kept = without_repeats(rows, ["doc_id"], "digest").join(firsts.hint("shuffle_hash"), "doc_id", "left_semi")
+    return kept.select("row.*").union(docs.where(F.col("doc_id").isNull()))
 
 
 def _distinct_sets(docs: DataFrame, shingle_words: int, keep: Keep) -> tuple[DataFrame, DataFrame]:
     """The digest of each document, and the sketch of each different text with words. Its least id is its ``node``."""
     sketch = per_text(partial(_sketch, shingle_words), "has_words boolean, tokens binary, sketch binary")
     with workspace(docs.sparkSession) as keep_briefly:
-        sketched = docs.select("doc_id", "digest", sketch.alias("found")).select("doc_id", "digest", "found.*")
-        sketched = keep_briefly(earliest_per_key(sketched, ["doc_id"], ["digest"]))
+        sketched = keep_briefly(with_fields(docs, sketch).drop("text"))
         sets = sketched.where("has_words").groupBy("digest", "tokens", "sketch")
         sets = sets.agg(F.min("doc_id").alias("node"), F.count("*").alias("members"))
         return keep(sketched.select("doc_id", "digest")), keep(sets)

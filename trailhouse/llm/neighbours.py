@@ -58,7 +58,8 @@ class ForestIndex:
         choose = partial(_choose_leaves, self.forest, self.width, self._leaf_rows, visits, k)
         columns = f"vec_id long, embedding {dict(queries.dtypes)['embedding']}, leaves array<int>"
         visitors = _by_leaf(materialize(map_batches(queries, choose, columns)))
-        residents = _by_leaf(self._placed)
+        # Copies of a vector tie, so only the first k of them other than the query itself can be in any answer.
+        residents = _by_leaf(materialize(top_per_key(self._placed, ["embedding"], [F.asc("vec_id")], k + 1)))
 
         def blocks_of(rows: DataFrame, name: str) -> DataFrame:
             return rows.groupBy("leaf").agg(F.ceil(F.count("*") / tile_rows).alias(f"{name}s"))

@@ -23,7 +23,7 @@ from trailhouse.llm.sharding import assign_shards, stored_size
 from trailhouse.llm.token_counts import count_tokens
 from trailhouse.llm.token_records import read_records, write_records
 from trailhouse.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
-from trailhouse.sources.scratch import materialize, scratch_folder
+from trailhouse.sources.scratch import scratch_folder
 
 SHARDS = 24
 END_ID = 1
@@ -107,7 +107,7 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
     described = read_table(spark, folder, "documents").select(
         "doc_id", stored_size().alias("size"), checksum.alias("text_crc32"), text_digest().alias("digest")
     )
-    placed = assign_shards(materialize(described), SHARDS, group=F.col("digest"), size=F.col("size"))
+    placed = assign_shards(described, SHARDS, group=F.col("digest"), size=F.col("size"))
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 

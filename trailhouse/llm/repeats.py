@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailhouse.llm.arrays import gram_hashes, mix, ragged, run_bounds
-from trailhouse.llm.frames import document_key, in_company, with_findings, written_steps
+from trailhouse.llm.frames import document_key, in_company, with_findings, without_repeats, written_steps
 from trailhouse.llm.spans import cut_out, merge_spans, words_in
 from trailhouse.llm.tasks import Columns, map_batches, map_groups, text_portions, whole_text, with_fields
 from trailhouse.llm.words import NOT_WHITE_SPACE, Words, split_words
@@ -47,6 +47,7 @@ def find_repeats(docs: DataFrame, min_words: int = 20, anchor_words: int = 8, sl
         raise ValueError(f"an anchor must have 1 to {min_words} words, not {anchor_words}")
     spark, search = docs.sparkSession, _Search(min_words, anchor_words)
     texts = docs.select(F.col("doc_id").cast("long"), document_key().alias("key"), whole_text().alias("text"))
+    texts = without_repeats(texts, ["doc_id", "key"], "key")
     with written_steps(spark) as keep:
         with workspace(spark) as keep_briefly:
             anchors = keep_briefly(map_batches(texts, search.anchors, "key long, anchor long"))

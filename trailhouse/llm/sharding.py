@@ -3,7 +3,7 @@
 from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Iterable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from trailhouse.llm.frames import text_digest, written_steps
@@ -35,44 +35,38 @@ def assign_shards(
     """
     if shards < 1:
         raise ValueError(f"there must be at least one shard, not {shards}")
-    rows = docs.select(
-        F.struct("*").alias("row"),
-        F.struct((text_digest() if group is None else group).alias("group"), "doc_id").alias("place"),
-        F.greatest((stored_size() if size is None else size).cast("long"), F.lit(1)).alias("size"),
-    )
+    # Once the rows are written, their running numbers stay put, and part even those that are equal in everything else.
+    row_no = F.monotonically_increasing_id().alias("row_no")
+    place = F.struct((text_digest() if group is None else group).alias("group"), "doc_id", row_no)
+    counted = F.greatest((stored_size() if size is None else size).cast("long"), F.lit(1))
+    rows = materialize(docs.select(F.struct("*").alias("row"), place.alias("place"), counted.alias("size")))
     with written_steps(docs.sparkSession) as keep:
-        places = rows.groupBy("place").agg(F.sum("size").alias("size"), F.count("*").alias("rows"))
-        layout = materialize(_lay_out(places, keep))
+        layout = materialize(_lay_out(rows.drop("row"), keep))
         boundaries = _Boundaries(keep(_pages(layout, page_rows)))
         capacity = _least_capacity(boundaries, shards)
         starts = boundaries.settle(lambda: _even_starts(boundaries, shards, capacity))
 
     shard = F.size(F.filter(_constants(starts), lambda start: start <= F.col("start"))) - 1
-    first_slot = F.col("rank") - F.get(_constants(boundaries.ranks[start] for start in starts), "shard")
-    assigned = layout.withColumn("shard", shard).select("place", "shard", first_slot.alias("first_slot"))
-    slot = F.col("first_slot") + F.row_number().over(Window.partitionBy("place").orderBy("place")) - 1
-    placed = rows.join(assigned.hint("merge"), "place").select("row", "shard", slot.alias("slot"))
+    slot = F.col("rank") - F.get(_constants(boundaries.ranks[start] for start in starts), "shard")
+    assigned = layout.withColumn("shard", shard).select("place.row_no", "shard", slot.alias("slot"))
+    placed = rows.select("place.row_no", "row").join(assigned.hint("shuffle_hash"), "row_no")
     kept = [F.col("row")[name].alias(name) for name in docs.drop("shard", "slot").columns]
     return placed.select(*kept, "shard", "slot")
 
 
-def _lay_out(places: DataFrame, keep: Keep) -> DataFrame:
-    """Add the size (``start``) and the rows (``rank``) of all earlier places: summed in ranges, then across them."""
-    ranged = keep(places.repartitionByRange("place").withColumn("range", F.spark_partition_id()))
+def _lay_out(rows: DataFrame, keep: Keep) -> DataFrame:
+    """Add the size (``start``) and the number (``rank``) of all earlier rows: summed in ranges, then across them."""
+    ranged = keep(rows.repartitionByRange("place").withColumn("range", F.spark_partition_id()))
 
-    def before(column: str, window) -> Column:
-        return F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, 0)) - F.col(column)
+    def before(value: Column, window: WindowSpec) -> Column:
+        return F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, 0)) - value
 
-    across, within = Window.orderBy("range"), Window.partitionBy("range").orderBy("place")
-    totals = ranged.groupBy("range").agg(F.sum("size").alias("size"), F.sum("rows").alias("rows"))
-    earlier = totals.select("range", before("size", across).alias("start"), before("rows", across).alias("rank"))
+    size, across, within = F.col("size"), Window.orderBy("range"), Window.partitionBy("range").orderBy("place")
+    totals = ranged.groupBy("range").agg(F.sum(size).alias("size"), F.count("*").alias("rows"))
+    earlier = totals.select("range", before(size, across).alias("start"), before(F.col("rows"), across).alias("rank"))
     # One row per shuffle partition.
-    return ranged.join(F.broadcast(earlier), "range").select(
-        "place",
-        "size",
-        "rows",
-        (F.col("start") + before("size", within)).alias("start"),
-        (F.col("rank") + before("rows", within)).alias("rank"),
+    return ranged.join(F.broadcast(earlier), "range").withColumns(
+        {"start": F.col("start") + before(size, within), "rank": F.col("rank") + before(F.lit(1), within)}
     )
 
 
@@ -82,7 +76,7 @@ def _pages(layout: DataFrame, page_rows: int) -> DataFrame:
         F.min("start").alias("start"),
         F.max(F.col("start") + F.col("size")).alias("end"),
         F.min("rank").alias("rank"),
-        F.max(F.col("rank") + F.col("rows")).alias("end_rank"),
+        F.max(F.col("rank") + 1).alias("end_rank"),
     )
     return groups.groupBy(F.expr(f"rank DIV {page_rows}").alias("page")).agg(
         F.min("start").alias("start"),
