@@ -4,6 +4,8 @@ Each stage takes the session, all documents that the stage before it kept, and t
 return the columns that they were given. What a stage does with null, empty and repeated rows is what its operator does.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from trailhouse.llm.near_duplicates import drop_near_duplicates
 from trailhouse.llm.queries import DOMAIN_WEIGHTS, SHARDS, domain_classifier, read_table, toxicity_model
 from trailhouse.llm.sharding import assign_shards
 from trailhouse.llm.toxicity import drop_toxic
+from trailhouse.session import build_session
 from trailhouse.sources.scratch import materialize, workspace
 
 # The share of the cleaned corpus' tokens that goes into the mixture.
@@ -66,3 +69,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in earlier:
             docs = keep(stage(spark, docs, sf_dir))
         return materialize(last(spark, docs, sf_dir))
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("dataset", help="a folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder, which gets one subfolder per shard")
+    arguments = parser.parse_args()
+    shards = run(build_session(), arguments.dataset)
+    shards.orderBy("shard", "slot").write.partitionBy("shard").parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
