@@ -106,7 +106,7 @@ def refresh_steps(lake: Lake, reporting: Reporting, delivery: Delivery) -> Steps
     """The seven steps. Each returns the number of rows it stored."""
     return {
         "bronze": lambda: _land(lake, delivery),
-        "silver_activities": lambda: _load_activities(lake),
+        "silver_activities": lambda: silver_activities.load_what_is_new(lake),
         "gold_activities": lambda: _publish_activities(lake, reporting),
         "silver_gears": lambda: silver_gears.load_what_is_new(lake)["rows"],
         "gold_gears": lambda: _publish_gears(lake),
@@ -207,11 +207,6 @@ def _land_responses(responses: DataFrame, lake: Lake) -> int:
     return runs.select("file_name").union(calls.select("file_name")).dropna().count()
 
 
-def _load_activities(lake: Lake) -> int:
-    silver_activities.load_what_is_new(lake)
-    return silver_activities.read_activities(lake).count()
-
-
 def _publish_activities(lake: Lake, reporting: Reporting) -> int:
     staged = silver_activities.read_activities(lake)
     return gold.publish_activity_fact(lake, staged, categories_of(lake), reporting.month)["rows"]

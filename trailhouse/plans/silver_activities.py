@@ -49,8 +49,8 @@ def conform_records(records: DataFrame) -> DataFrame:
     return renamed.select(*STORED_SCHEMA)
 
 
-def load_what_is_new(lake: Lake) -> None:
-    """Upsert the raw files and the bronze records that have landed since the last call; older ones are not read."""
+def load_what_is_new(lake: Lake) -> int:
+    """Upsert the raw files and the bronze records that have landed since the last call, and count the activities."""
     if lake.raw_activities.exists():
         _set_aside_empty_files(lake)
         arriving = stream_files(lake.raw_activities, in_parts=True)
@@ -58,9 +58,10 @@ def load_what_is_new(lake: Lake) -> None:
     if lake.activity_records.exists():
         records, batch = lake.activity_records.unread_by(lake.stg_activities)
         if not lake.stg_activities.has_taken(batch):
-            merge_activity_records(lake, records, batch)
+            return merge_activity_records(lake, records, batch)["rows"]
     if not lake.stg_activities.exists():
         lake.stg_activities.publish(no_rows(lake.spark, STORED_SCHEMA))
+    return read_activities(lake).count()
 
 
 def load_all_files(lake: Lake) -> Figures:

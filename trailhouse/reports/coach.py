@@ -8,8 +8,7 @@ from trailhouse.functions.text import folded
 from trailhouse.operators.joins import flag_members, lookup
 from trailhouse.operators.series import range_sums
 from trailhouse.plans.gold import with_figures
-from trailhouse.plans.sports import is_real
-from trailhouse.sources.scratch import materialize
+from trailhouse.plans.sports import OTHERS, VIRTUAL_RIDE, is_real
 
 ALL_SPORTS = "All"
 
@@ -27,42 +26,40 @@ def activities_for_word(categorized: DataFrame, terms: DataFrame, word: str) ->
     )
 
 
-def answer_requests(requests: DataFrame, terms: DataFrame, categorized: DataFrame) -> DataFrame:
+def answer_requests(requests: DataFrame, terms: DataFrame, staged: DataFrame, categories: DataFrame) -> DataFrame:
     """Per request, the number, distance and time of the athlete's activities that pass its filters.
 
-    A busy account has many requests and many activities, so the two are never joined. Each athlete has a series
-    of days per sport category and one for all sports, and a request is a range of one series. Virtual rides
-    also stand, with weight -1, in series of their own, which a request for real outings adds.
+    A busy account has many requests and many activities, so the two are never joined. Each activity stands in one
+    series of its athlete, that of its sport category or that of virtual rides. A request is a range of days in each
+    series that it covers, so only the requests are copied.
     """
-    term = F.coalesce(folded("term"), F.lit(""))
+    term, category = F.coalesce(folded("term"), F.lit("")), F.col("sport_category")
     is_open = F.col("term") == ""
     resolved = lookup(requests.withColumn("term", term), terms, ["term"], spread_by=["request_id"])
-    resolved = resolved.withColumn("sport_category", F.when(is_open, ALL_SPORTS).otherwise(F.col("sport_category")))
+    resolved = resolved.withColumn("sport_category", F.when(is_open, ALL_SPORTS).otherwise(category))
 
+    # The rules are a short list. The series of virtual rides is the one without a name.
+    rules = dict(categories.collect())
+    takes_virtual = ~F.col("real_only").eqNullSafe(True) & (is_open | (category == rules.get(VIRTUAL_RIDE, OTHERS)))
+    named = F.when(is_open, F.lit(sorted({*rules.values(), OTHERS}))).otherwise(F.array(category))
     first_day, last_day = F.unix_date("from_date"), F.unix_date("to_date")
-    ranges = resolved.where(F.col("sport_category").isNotNull()).select(
+    ranges = resolved.where(category.isNotNull()).select(
         "request_id",
         "athlete_id",
-        F.when(~is_open, F.col("sport_category")).alias("only_category"),
-        _weights(F.col("real_only")).alias("weight"),
+        F.explode(F.when(takes_virtual, F.array_append(named, None)).otherwise(named)).alias("series"),
         F.coalesce(first_day, F.when(last_day.isNull(), _UNDATED).otherwise(_UNDATED + 1)).alias("start"),
         F.coalesce(last_day + 1, F.lit(_NO_END)).alias("stop"),
     )
 
     distance, time = ReversibleSum("distance_km"), ReversibleSum("moving_time_min")
     figures = {"activities": F.lit(1), **distance.parts(F.col("distance_km")), **time.parts(F.col("moving_time_min"))}
-    series = ["athlete_id", "only_category", "weight"]
-    position = F.coalesce(F.unix_date("activity_date"), F.lit(_UNDATED)).alias("position")
-    real = is_real(F.col("sport_type")).alias("real")
-    days = with_figures(categorized).groupBy("athlete_id", "sport_category", real, position)
-    days = days.agg(*[F.sum(figure).alias(name) for name, figure in figures.items()])
-    points = (
-        materialize(days.join(requests.select("athlete_id").distinct(), "athlete_id", "left_semi"))
-        .withColumn("only_category", F.explode(F.array("sport_category", F.lit(None))))
-        .withColumn("weight", _weights(~F.col("real")))
-        .withColumns({name: F.col(name) * F.col("weight") for name in figures})
-    )
-    return resolved.join(range_sums(points, ranges, series, "request_id", list(figures)), "request_id", "left").select(
+    sport = F.col("sport_type")
+    listed = F.coalesce(*[F.when(sport == sport_type, name) for sport_type, name in rules.items()], F.lit(OTHERS))
+    position = F.coalesce(F.unix_date("activity_date"), F.lit(_UNDATED))
+    series = F.when(is_real(sport), listed)
+    points = with_figures(staged).withColumns({"series": series, "position": position, **figures})
+    sums = range_sums(points, ranges, ["athlete_id", "series"], "request_id", list(figures))
+    return resolved.join(sums, "request_id", "left").select(
         "request_id",
         "athlete_id",
         "sport_category",
@@ -70,8 +67,3 @@ def answer_requests(requests: DataFrame, terms: DataFrame, categorized: DataFram
         distance.value,
         time.value,
     )
-
-
-def _weights(subtracts: Column) -> Column:
-    """One row with weight 1, and where ``subtracts`` is true a second with weight -1."""
-    return F.explode(F.when(subtracts, F.lit([1, -1])).otherwise(F.lit([1])))

@@ -238,7 +238,8 @@ def coach_request_answers(spark: SparkSession, folder: str) -> DataFrame:
     count; an unknown word matches nothing.
     """
     data = Dataset(spark, folder)
-    return coach.answer_requests(data["coach_requests"], data["sport_terms"], categorized_activities(data))
+    requests, staged = data["coach_requests"], data["staged_activities"]
+    return coach.answer_requests(requests, data["sport_terms"], staged, data["sport_categories"])
 
 
 def coach_insight_notes(spark: SparkSession, folder: str) -> DataFrame:

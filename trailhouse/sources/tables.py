@@ -342,8 +342,9 @@ class KeyedTable(Table):
             return self.publish(self.combine(updates), checks, batch=batch)
         self.compact()
         with workspace(self.location.spark) as keep:
-            keys = keep(updates.select(self.bucket_by).distinct())
-            buckets, keys = self.buckets_of(keys), join_side(keys)
+            keys, seen = self._placed(updates.select(self.bucket_by).distinct()), Observation()
+            keys = join_side(keep(keys.observe(seen, F.collect_set(_BUCKET).alias("buckets")).drop(_BUCKET)))
+            buckets = seen.get["buckets"]
             stored = self.read_buckets(buckets, dict(updates.dtypes))
             matched, others = (stored.join(keys, self.bucket_by, how) for how in ("left_semi", "left_anti"))
             self.replace_partitions(self.combine(updates.unionByName(matched)), buckets, others, checks, batch)
