@@ -109,6 +109,14 @@ def test_power_estimates_beat_the_mean_and_ignore_held_out_readings(spark, lake)
     assert_same_rows(estimate_power(learned.rows.drop("estimated_power"), other.model_path), learned.rows)
 
 
+def test_power_has_no_ceiling_and_an_absurd_reading_does_not_steer_it(spark, lake):
+    minute = {"sport_type": "Ride", "moving_time_s": 60}
+    sprints = [staged(n, at(-100), **minute, distance_m=600.0 + n, avg_power=900.0 + n) for n in range(300)]
+    rows = [*sprints, sprints[150] | {"activity_id": 300, "avg_power": 1e9}]
+    scored = learn_power(frame(spark, STG_ACTIVITIES, rows), TEST_FROM, lake.models).rows.where("activity_id < 300")
+    assert all(row.estimated_power == pytest.approx(row.avg_power, rel=0.02) for row in scored.collect())
+
+
 def test_without_rows_to_train_on_nothing_is_predicted(spark, lake):
     rows = [staged(1, at(1), sport_type="Ride", distance_m=2e4, moving_time_s=3000, avg_power=150.0)]
     assert learn_power(frame(spark, STG_ACTIVITIES, rows), TEST_FROM, lake.models).rows.first().estimated_power is None

@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailhouse.learning.training import Learned, clipped, report_convergence
+from trailhouse.learning.training import Learned, clipped
 from trailhouse.reports.gear import KIND_OF_ID_LETTER, gear_kind, terrain_per_gear
 from trailhouse.session import concurrently
 from trailhouse.sources.scratch import materialize
@@ -53,7 +53,8 @@ def _fit(gears: DataFrame) -> Column:
     """Train on ``gears`` and return the model as an expression."""
     examples = _labelled(gears).withColumn("features", array_to_vector(F.col("terms")))
     model = LogisticRegression(regParam=0.001, maxIter=500, tol=1e-3).fit(examples)
-    report_convergence(model)
+    if model.summary.totalIterations >= model.getMaxIter():
+        log.warning("gear retirement has not converged in %d iterations", model.getMaxIter())
     margin = model.intercept + sum(F.col("terms")[index] * weight for index, weight in enumerate(model.coefficients))
     return 1 / (1 + F.exp(-margin))
 

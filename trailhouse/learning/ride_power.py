@@ -3,13 +3,14 @@
 import logging
 from datetime import date
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trailhouse.learning.training import TEST, TRAIN, Learned, data_role, report_convergence, save_model
+from trailhouse.learning.training import TEST, TRAIN, Learned, data_role, save_model
 from trailhouse.plans.sports import VIRTUAL_RIDE
 from trailhouse.sources.storage import Location
 
@@ -20,6 +21,10 @@ MAX_SPEED_MS = 17.0
 MAX_CLIMB_MS = 0.6
 HEART_RATE_BPM = (60.0, 210.0)
 
+# An error beyond this counts by its size, and not by its square.
+_HUBER_W = 30.0
+_MAX_PASSES = 50
+
 
 def learn_power(staged: DataFrame, test_from: date, models: Location) -> Learned:
     """Train on unassisted rides with a power reading, save the model, and score all such rides with it.
@@ -31,18 +36,11 @@ def learn_power(staged: DataFrame, test_from: date, models: Location) -> Learned
     power = F.col("avg_power")
     rides = staged.where(is_ride).withColumn("data_role", data_role(power > 0, test_from))
     train = rides.where(F.col("data_role") == TRAIN)
-    mean_power = train.agg(F.avg(power)).first()[0]
+    mean_power, median_power = train.agg(F.avg(power), F.percentile_approx(power, 0.5)).first()
     if mean_power is None:
         return Learned(rides.withColumn("estimated_power", F.lit(None).cast("double")), {})
 
-    features = _features()
-    stages = [
-        VectorAssembler(inputCols=list(features), outputCol="features"),
-        LinearRegression(loss="huber", maxIter=500, tol=1e-4),
-    ]
-    model = Pipeline(stages=stages).fit(train.withColumns(features | {"label": power}))
-    report_convergence(model.stages[-1])
-    path = save_model(model, models)
+    path = save_model(_fit(train, median_power), models)
     scored = estimate_power(rides, path)
 
     errors = scored.where(F.col("data_role") == TEST).agg(
@@ -60,6 +58,26 @@ def estimate_power(rides: DataFrame, model_path: str) -> DataFrame:
     return scored.select(*rides.columns, F.greatest("prediction", F.lit(0.0)).alias("estimated_power"))
 
 
+def _fit(train: DataFrame, median_power: float) -> PipelineModel:
+    """Least squares, with each ride weighted down by its error in the pass before, until the model settles."""
+    features = _features()
+    stages = [
+        VectorAssembler(inputCols=list(features), outputCol="features"),
+        LinearRegression(labelCol="avg_power", weightCol="weight", regParam=0.01, solver="normal"),
+    ]
+    weight = _HUBER_W / F.greatest(F.abs(F.col("avg_power") - F.col("prediction")), F.lit(_HUBER_W))
+    examples = train.withColumns(features)
+    scored, terms = examples.withColumn("prediction", F.lit(median_power)), 0
+    for _ in range(_MAX_PASSES):
+        model = Pipeline(stages=stages).fit(scored.withColumn("weight", weight).drop("features", "prediction"))
+        earlier, terms = terms, np.append(model.stages[-1].coefficients, model.stages[-1].intercept)
+        if np.linalg.norm(terms - earlier) <= 0.01 * np.linalg.norm(terms):
+            return model
+        scored = model.transform(examples)
+    log.warning("ride power has not settled in %d passes", _MAX_PASSES)
+    return model
+
+
 def _features() -> dict[str, Column]:
     """Each term is 0 where its sensor failed, and a flag then lets the model put in an average instead."""
     speed = F.try_divide("distance_m", "moving_time_s")
