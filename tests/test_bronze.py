@@ -9,8 +9,9 @@ from tests.rows import activity_file, at, gear_file, record, responses
 from tests.support import Stopped, assert_same_rows, frame, stopping_before_commit, write_dataset
 from trailhouse.audits import raw
 from trailhouse.plans import bronze
-from trailhouse.plans.queries import bronze_gear_refresh_ids
+from trailhouse.plans.queries import bronze_gear_refresh_ids, silver_activities_first_load
 from trailhouse.schemas import ACTIVITY_RECORDS, API_RESPONSES, RAW_FILES
+from trailhouse.sources.dataset import Dataset
 from trailhouse.sources.raw_files import read_files
 
 
@@ -99,6 +100,21 @@ def test_the_archive_holds_each_batch_once_and_intact(spark, lake):
     assert all("/run_date=2026-02-0" in path for path in archived.inputFiles())
 
 
+def test_further_records_for_an_archived_date_are_refused_and_not_dropped(spark, lake):
+    bronze.archive_batches(frame(spark, ACTIVITY_RECORDS, [record(1, 7, 1)]), lake.archive)
+    with pytest.raises(ValueError, match="2026-02-01 is archived with 1 records, but has 2"):
+        bronze.archive_batches(frame(spark, ACTIVITY_RECORDS, [record(1, 7, 1), record(2, 7, 1.5)]), lake.archive)
+
+
+def test_the_files_that_the_manifest_calls_needed_give_the_whole_silver_table(spark, lake, awkward, tmp_path):
+    files = Dataset(spark, str(awkward))["activity_files"]
+    figures = raw.publish_retention_manifest(lake, files)
+    assert figures["needed"] + figures["redundant"] + figures["unusable"] == files.count() > figures["needed"]
+    needed = files.join(lake.retention_manifest.read().where("status = 'needed'"), "file_id", "left_semi")
+    folder = write_dataset(tmp_path, activity_files=needed.toArrow().to_pylist())
+    assert_same_rows(silver_activities_first_load(spark, folder), silver_activities_first_load(spark, str(awkward)))
+
+
 def test_quarantine_keeps_the_content_and_accounts_for_every_file(spark, lake):
     activities = frame(spark, RAW_FILES, [activity_file(1, 1, []), activity_file(2, 1, None, content="<html>")])
     gears = frame(spark, RAW_FILES, [gear_file(1, 1, {}), gear_file(2, 1, {"id": "g1"}), gear_file(3, 1, {"id": "b"})])

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import REPORTING, at, record, snapshot, staged
-from tests.support import Stopped, assert_same_rows, frame, stopping_before_commit
+from tests.support import Stopped, assert_same_rows, frame, stopping_before_commit, write_dataset
 from trailhouse.plans import gold, incremental, silver_activities, silver_gears
+from trailhouse.plans.queries import gold_calendar_dimension
 from trailhouse.plans.sports import default_categories
 from trailhouse.reporting import Reporting
 from trailhouse.schemas import ACTIVITY_RECORDS, DIM_GEARS, GEAR_RECORDS, STG_ACTIVITIES
@@ -155,3 +156,11 @@ def test_rolling_over_equals_a_rebuild_and_takes_the_dimensions_along(lake, cate
     february = lake.dim_snapshot.read().where("snapshot_month_key = 202602")
     assert_same_rows(february.select("snapshot_type"), [("Historical",)])
     assert_same_rows(lake.dim_calendar.read().where("is_current_month").agg(F.collect_set("month_key")), [([202603],)])
+
+
+def test_stray_dates_do_not_stretch_the_calendar_beyond_that_of_a_refresh(spark, lake, tmp_path):
+    strays = [staged(1, datetime(1, 1, 1)), staged(2, datetime(9999, 12, 31)), staged(3, FEBRUARY)]
+    calendar = gold_calendar_dimension(spark, write_dataset(tmp_path, staged_activities=strays, gear_snapshots=[]))
+    gold.publish_calendar(lake, REPORTING)
+    assert_same_rows(calendar.drop("activities", "gear_snapshots"), lake.dim_calendar.read())
+    assert_same_rows(calendar.where("activities > 0").select("date", "activities"), [(date(2026, 2, 1), 1)])

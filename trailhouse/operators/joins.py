@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailhouse.operators.skew import fan_out, find_heavy_keys, key_hash
+from trailhouse.operators.skew import HeavyKeys, find_heavy_keys, key_hash
 from trailhouse.sources.scratch import materialize
 from trailhouse.sources.sizes import fits_broadcast, is_small
 
@@ -31,7 +31,7 @@ def lookup(
     heavy = find_heavy_keys(rows if like is None else like, on) if spread_by else None
     if not heavy:
         return rows.join(table.hint("merge"), on, "left")
-    return _salted_join(rows, table, on, spread_by, heavy.hashes)
+    return _salted_join(rows, table, on, spread_by, heavy)
 
 
 def flag_members(rows: DataFrame, members: DataFrame, flag: str, spread_by: Sequence[str]) -> DataFrame:
@@ -55,10 +55,10 @@ def union_all(tables: Sequence[DataFrame]) -> DataFrame:
 
 
 def _salted_join(
-    rows: DataFrame, table: DataFrame, on: list[str], spread_by: Sequence[str], heavy_hashes: list[int]
+    rows: DataFrame, table: DataFrame, on: list[str], spread_by: Sequence[str], heavy: HeavyKeys
 ) -> DataFrame:
-    salts = fan_out(rows.sparkSession)
-    is_heavy = key_hash(on).isin(heavy_hashes)
+    salts = heavy.most_cuts + 1
+    is_heavy = key_hash(on).isin(heavy.hashes)
     salt = F.when(is_heavy, F.pmod(F.hash(*spread_by), F.lit(salts))).otherwise(0)
     every_salt = F.explode(F.sequence(F.lit(0), F.when(is_heavy, salts - 1).otherwise(0)))
     # Equal keys hash alike only if their types are the same.

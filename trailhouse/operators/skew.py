@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 MIN_SLICE_ROWS_SETTING = "spark.trailhouse.minSliceRows"
-MAX_SLICES = 4096
+MAX_SLICE_ROWS = 5_000_000
 
 _DEFAULT_MIN_SLICE_ROWS = "10000"
 _SLICES_PER_PARTITION = 4
@@ -19,7 +19,7 @@ _SAMPLED_PER_SLICE = 32
 
 
 class HeavyKeys(NamedTuple):
-    """The heavy keys of a table and where to cut them. There are at most ``2 * MAX_SLICES`` cuts in all.
+    """The heavy keys of a table and where to cut them. There are at most two cuts for each slice of the table.
 
     ``cuts`` has one row per heavy key: its ``_key_hash`` and the sorted array of its ``_cuts``.
     ``has_heavy_ties`` tells that more than a slice of rows are equal in key and order, so no cut parts them.
@@ -36,16 +36,16 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys)
 
 
-def fan_out(spark: SparkSession) -> int:
-    """Into how many slices the whole of a table is cut at most."""
-    return min(MAX_SLICES, _SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")))
+def fan_out(spark: SparkSession, rows: int = 0) -> int:
+    """Into how many slices a table is cut: a few per shuffle partition, or more if that leaves too many ``rows``."""
+    return max(_SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), rows // MAX_SLICE_ROWS)
 
 
 def find_heavy_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> HeavyKeys | None:
     """Cut each heavy key along ``order`` into slices of about equal size; None if every key fits in one slice."""
     spark = rows.sparkSession
     total = rows.count()
-    slices = min(fan_out(spark), total // int(spark.conf.get(MIN_SLICE_ROWS_SETTING, _DEFAULT_MIN_SLICE_ROWS)))
+    slices = min(fan_out(spark, total), total // int(spark.conf.get(MIN_SLICE_ROWS_SETTING, _DEFAULT_MIN_SLICE_ROWS)))
     if slices < 2:
         return None
 

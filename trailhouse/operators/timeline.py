@@ -128,7 +128,7 @@ class Timeline:
             .agg(*summaries)
             .select(slice_id, *across)
         )
-        # One row per slice of a heavy key: at most two per cut, and the number of cuts has a fixed bound.
+        # One row per slice of a heavy key: at most two per cut, so about as many as the job has tasks.
         return sliced.select("*", slice_id).join(F.broadcast(per_slice), "_slice_id", "left")
 
 

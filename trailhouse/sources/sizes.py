@@ -1,5 +1,7 @@
 """How large a table is: by Spark's estimate, which needs no job, and decoded, which is what a broadcast holds."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
@@ -26,17 +28,18 @@ def is_small(table: DataFrame) -> bool:
     return estimated_bytes(table) <= _limit(table)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table that :func:`is_small` stays within that limit when decoded, which takes one pass to tell.
+def fits_broadcast(table: DataFrame, at_most: float = math.inf) -> bool:
+    """Whether a table that :func:`is_small` stays within that limit, and ``at_most``, when decoded. Takes one pass.
 
     A long text that a million rows share takes no room in Parquet, and gigabytes in a broadcast.
     """
-    if not is_small(table):
+    limit = min(_limit(table), at_most)
+    if estimated_bytes(table) > limit:
         return False
     texts = [F.col(field.name) for field in table.schema if isinstance(field.dataType, StringType | BinaryType)]
     nested = [F.to_json(field.name) for field in table.schema if not isinstance(field.dataType, AtomicType)]
     row_bytes = sum((F.zeroifnull(F.octet_length(value)) for value in texts + nested), F.lit(8 * len(table.columns)))
-    return (table.select(row_bytes.alias("bytes")).coalesce(1).groupBy().sum().collect()[0][0] or 0) <= _limit(table)
+    return (table.select(row_bytes.alias("bytes")).coalesce(1).groupBy().sum().collect()[0][0] or 0) <= limit
 
 
 def join_side(table: DataFrame) -> DataFrame:

@@ -258,7 +258,8 @@ class Table:
     def _placed(self, rows: DataFrame) -> DataFrame:
         if not self.bucket_by:
             return rows
-        return rows.withColumn(_BUCKET, F.pmod(F.xxhash64(self.bucket_by), F.lit(self._buckets)))
+        # As text, equal keys hash alike whatever their types.
+        return rows.withColumn(_BUCKET, F.pmod(F.xxhash64(F.col(self.bucket_by).cast("string")), F.lit(self._buckets)))
 
     def _dealt(self, rows: DataFrame) -> DataFrame:
         """Shuffled so that each partition gets few files. Unlike ``repartition``, this splits one that is too large."""
