@@ -39,7 +39,7 @@ def test_a_full_memo_starts_afresh_without_losing_an_answer():
     assert asked == ["a", "bb", "ccc", "a"]
 
 
-def test_a_key_with_a_third_of_the_rows_is_spread_over_partitions(spark, tiny_batches):
+def test_a_key_with_a_third_of_the_rows_is_spread_over_partitions(spark, tiny_batches, as_if_large):
     key = F.when(F.col("id") % 3 == 0, -1).otherwise(F.floor(F.col("id") / 3))
     rows = spark.range(9 * CROWD_ROWS).withColumn("key", key)
     crowd = in_company(rows, ["key"], materialize).where(F.col("members") == 3 * CROWD_ROWS)
@@ -56,4 +56,4 @@ def test_a_sample_does_not_depend_on_the_partitioning(spark):
 def test_bytes_that_are_not_utf8_are_read_as_replacement_characters(spark):
     # The text is corrupted on purpose, and its password made up.
     docs = spark.range(1).select(F.col("id").alias("doc_id"), F.lit(b"\xff token=abcdef").cast("string").alias("text"))
-    assert find_secrets(docs).select("secrets").first().secrets == [("assign", 8, 14)]
+    assert find_secrets(docs).select("secrets").first().secrets == [("assign", 2, 14)]

@@ -4,6 +4,7 @@ import hashlib
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -11,13 +12,24 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.corpora import tokenizer_file
+from tests.llm.corpora import ODD_ROWS, tokenizer_file
 from tests.llm.test_near_duplicates import classes_by_brute_force
 from tests.support import assert_same_rows, frame, run_sql, tuples
 from trailhouse.llm import queries
 from trailhouse.sources.scratch import materialize
 from trailhouse.statements import statement_of
 
+ROW_FOR_ROW = [
+    queries.secret_spans,
+    queries.token_record_round_trip,
+    queries.toxicity_scores,
+    queries.repeated_passages,
+    queries.unigram_token_counts,
+    queries.balanced_shards,
+    queries.benchmark_contamination,
+    queries.mixing_rates,
+]
+
 
 @pytest.fixture(scope="module")
 def texts(sample) -> list[str]:
@@ -38,7 +50,7 @@ def test_secret_spans(spark, sample, texts):
     rules = [("assign", assign, 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20), ("hex", "[0-9a-f]+", 0, 24)]
     for row in queries.secret_spans(spark, str(sample)).collect():
         found = [
-            [(kind, *hit.span(group)) for hit in re.finditer(pattern, texts[row.doc_id]) if len(hit[group]) >= size]
+            [(kind, *hit.span()) for hit in re.finditer(pattern, texts[row.doc_id]) if len(hit[group]) >= size]
             for kind, pattern, group, size in rules
         ]
         listed = ",".join(":".join(map(str, span)) for span in sorted(sum(found, []), key=lambda span: span[1]))
@@ -110,16 +122,37 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, sample, texts):
     assert set() < set(kept["mixing"]) < set(kept["decontamination"]) and kept["sharding"] == kept["mixing"]
 
 
-@pytest.mark.parametrize("is_empty", [False, True])
-def test_the_pipeline_takes_odd_and_empty_tables(spark, tmp_path, odd_docs, is_empty):
-    labels = [(4, 1, 0), (5, 1, 0), (7, 0, None), (None, None, 1)]
+@pytest.fixture(scope="module", params=["odd", "empty"])
+def trying(request, spark, tmp_path_factory, odd_docs) -> Path:
+    """A dataset folder, named for whether its tables have odd rows or none."""
+    labels = [(4, 1, 0, "own"), *[(5, 1, 0, "own")] * 2, (7, 0, None, None), (None, None, 1, None)]
+    items = [(1, "one"), (None, None)]
+    vectors = [(0, [1.0, 0.0]), *[(1, [1.0, 1.0])] * 2, (50, None), (None, [1.0, 0.0])]
     tables = {
         "documents": odd_docs.selectExpr("*", "IF(doc_id > 4, 'en', NULL) AS lang", "BIGINT(NULL) AS n_chars"),
-        "labels": frame(spark, {"doc_id": "bigint", "quality": "int", "toxic": "int"}, labels),
-        "benchmark": frame(spark, {"item_id": "bigint", "text": "string"}, [(1, "one"), (None, None)]),
+        "labels": frame(spark, {"doc_id": "bigint", "quality": "int", "toxic": "int", "lang": "string"}, labels),
+        "benchmark": with_clashing_columns(frame(spark, {"item_id": "bigint", "text": "string"}, items)),
+        "embeddings": with_clashing_columns(spark.createDataFrame(vectors, "vec_id long, embedding array<float>")),
     }
+    folder = tmp_path_factory.mktemp("corpus") / request.param
     for name, rows in tables.items():
-        (rows.limit(0) if is_empty else rows).write.parquet(str(tmp_path / f"{name}.parquet"))
-    rows = corpus_pipeline.run(spark, str(tmp_path)).collect()
-    assert bool(rows) != is_empty and not {1, 2, 3, 4, 6} & {row.doc_id for row in rows}
+        (rows.limit(0) if request.param == "empty" else rows).write.parquet(str(folder / f"{name}.parquet"))
+    return folder
+
+
+@pytest.mark.parametrize(
+    ("query", "rows"),
+    [
+        *[(query, len(ODD_ROWS)) for query in ROW_FOR_ROW],
+        (queries.near_duplicate_classes, len({doc_id for doc_id, _ in ODD_ROWS} - {None})),
+        (queries.nearest_neighbours, 1),
+    ],
+)
+def test_every_query_takes_odd_and_empty_tables(spark, trying, query, rows):
+    assert len(query(spark, str(trying)).collect()) == (rows if trying.name == "odd" else 0)
+
+
+def test_the_pipeline_takes_odd_and_empty_tables(spark, trying):
+    rows = corpus_pipeline.run(spark, str(trying)).collect()
+    assert bool(rows) == (trying.name == "odd") and not {1, 2, 3, 4, 6} & {row.doc_id for row in rows}
     assert all(row["odd.name"] == "own odd.name" and row.n_chars == len(row.text) for row in rows)

@@ -64,11 +64,11 @@ ENCRYPTED = token({"alg": "dir", "enc": "A256GCM"}, b"", SEED[:12], SEED, SEED[:
 @pytest.mark.parametrize(
     ("text", "expected"),
     [
-        ('😀 API_key" :  \'abc.de\'', [("assign", 15, 21)]),
+        ('😀 API_key" :  \'abc.de\'', [("assign", 2, 21)]),
         ("passwd=12345 secret\t=123456 toKen 123456", []),
         ("ſecret=123456 toKen=123456", []),
         ("token=token =abcdef", []),
-        (f"secret=AKIA{'B' * 16}", [("assign", 7, 27), ("access", 7, 27)]),
+        (f"secret=AKIA{'B' * 16}", [("assign", 0, 27), ("access", 7, 27)]),
         (f"AKIA{'B' * 15} {'a' * 23} {'A' * 30}", []),
         (f"g{'0f' * 12}g", [("hex", 1, 25)]),
     ],

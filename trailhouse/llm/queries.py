@@ -124,7 +124,7 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document lie in benchmark passages, a digest of the items met, and the verdict."""
+    """How many words of each document lie in benchmark passages, a digest of the items met, and if it must go."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return find_contamination(docs, read_table(spark, folder, "benchmark")).select(
         "doc_id",

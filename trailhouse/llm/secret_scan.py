@@ -33,8 +33,8 @@ Secret = tuple[str, int, int]
 def find_secrets(docs: DataFrame) -> DataFrame:
     """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each one, in code points with the end not included.
 
-    By pattern alone: ``assign`` (the value, of six or more characters, given to a password, secret, token or API
-    key), ``access`` (an access key id) and ``hex`` (24 or more hex digits).
+    By pattern alone: ``assign`` (the word password, secret, token or API key up to the end of a value of six or more
+    characters), ``access`` (an access key id) and ``hex`` (24 or more hex digits).
 
     PEM blocks and runs of base64 or hex are decoded, and reported only if all their nested lengths add up to a
     private key: ``rsa_key``, ``dsa_key``, ``ec_key``, ``pkcs8_key``, ``openssh_key`` or ``encrypted_key``. A
@@ -61,7 +61,7 @@ def _scan(texts: pa.Array) -> Columns:
 
 
 def _by_pattern(text: str) -> Iterator[Secret]:
-    yield from (("assign", *match.span(1)) for match in _ASSIGN.finditer(text) if len(match[1]) >= SHORTEST_ASSIGNED)
+    yield from (("assign", *match.span()) for match in _ASSIGN.finditer(text) if len(match[1]) >= SHORTEST_ASSIGNED)
     yield from (("access", *match.span()) for match in _ACCESS.finditer(text))
     yield from (("hex", *match.span()) for match in _HEX.finditer(text))
 
