@@ -12,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from tests.llm.corpora import ODD_ROWS, tokenizer_file
+from tests.llm.corpora import ODD_ROWS, tokenizer_file, with_clashing_columns
 from tests.llm.test_near_duplicates import classes_by_brute_force
 from tests.support import assert_same_rows, frame, run_sql, tuples
 from trailhouse.llm import queries
