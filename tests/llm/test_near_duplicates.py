@@ -34,7 +34,7 @@ def test_links_at_the_very_threshold_are_found_and_those_just_below_are_not(spar
     assert sorted(similarity_classes(failing_once(numbered(spark, texts))).collect()) == expected
 
 
-def test_crowds_chains_and_boilerplate_are_split_without_losing_a_link(spark, tiny_batches, monkeypatch):
+def test_crowds_chains_and_boilerplate_are_split_and_lose_no_link(spark, tiny_batches, as_if_large, monkeypatch):
     monkeypatch.setattr(frames, "EDGES_PER_TASK", 2000)
     original, boilerplate, chain = prose("crowd", 150), prose("boilerplate", 25), [prose("chain", 100)]
     for number in range(60):

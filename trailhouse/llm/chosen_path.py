@@ -2,8 +2,9 @@
 
 Every set is first reduced to its MinHash tokens, so all have the same size. A bucket samples about ``1 / threshold``
 of the token places and sends each set on to one child per sampled token, so that a pair at the threshold stays together
-in one child on average while other pairs part. Buckets are split level by level, each level a Spark job, until they are
-small enough for brute force. Independent runs are repeated until the recall reaches its target.
+in one child on average while other pairs part. Buckets are split until they are small enough for brute force:
+by a Spark job for each level while they are too large for a task, and within their task from then on. Independent runs
+are repeated until the recall reaches its target.
 
 A crowd of near copies never gets small by splitting. A bucket's panel, a sample that all its slices see, finds such a
 crowd. Its members become candidates of one another without being compared, as does everything that could be close to
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailhouse.llm.arrays import between, least_linked, mix, ragged, unpack
+from trailhouse.llm.arrays import between, least_linked, mix, ragged, run_bounds, unpack
 from trailhouse.llm.frames import in_company, in_slices
 from trailhouse.llm.shingles import SKETCH_SIZE
 from trailhouse.llm.tasks import Columns, map_batches, map_groups
@@ -27,7 +28,7 @@ from trailhouse.operators.joins import union_all
 from trailhouse.sources.scratch import Keep
 
 _EXPECTED_DEPTH = 6
-_SLICE_ROWS = 1024
+_BUCKETS_PER_SLICE = 4
 _PANEL_ROWS = 32
 _CROWD_SHARE = 0.25
 
@@ -47,13 +48,15 @@ class ChosenPath:
         """
         stars, depths = [], []
         while runs := self.runs_wanted(depths):
-            paths = keep(self._first_paths(sets, range(len(depths), len(depths) + runs)))
-            depth = 0
-            while not depth or not paths.isEmpty():
-                found = self._search_level(sets, paths, keep)
+            paths = in_company(keep(self._first_paths(sets, range(len(depths), len(depths) + runs))), ["path"], keep)
+            members = paths.join(sets.select("node", "sketch").hint("merge"), "node").withColumn("depth", F.lit(1))
+            deepest = 1
+            while members is not None:
+                found = keep(self._search_level(members))
                 stars.append(found.where(F.col("neighbour").isNotNull()).select("node", "neighbour"))
-                paths, depth = found.where(F.col("path").isNotNull()).select("node", "path"), depth + 1
-            depths += [depth] * runs
+                deepest, going_on = found.agg(F.greatest(F.max("depth"), F.lit(deepest)), F.count("path")).first()
+                members = in_company(found.drop("neighbour").dropna(), ["path"], keep) if going_on else None
+            depths += [deepest] * runs
         return union_all(stars)
 
     def runs_wanted(self, depths: Sequence[int]) -> int:
@@ -92,13 +95,16 @@ class ChosenPath:
 
         return map_batches(sets.select("node", "tokens"), split_roots, "node long, path long")
 
-    def _search_level(self, sets: DataFrame, paths: DataFrame, keep: Keep) -> DataFrame:
-        """The members of stars, with a ``neighbour``, and those of the next level's buckets, with a ``path``."""
-        members = in_company(paths, ["path"], keep).join(sets.select("node", "sketch").hint("merge"), "node")
-        panel_rows = F.when(F.col("members") > self.bucket_rows, _PANEL_ROWS).otherwise(0)
-        sliced = in_slices(members, F.xxhash64("path", "node"), F.ceil(F.col("members") / _SLICE_ROWS), panel_rows)
-        columns = "node long, neighbour long, path long"
-        return keep(map_groups(sliced, ["path", "slice"], ["node"], self._search, columns))
+    @property
+    def _slice_rows(self) -> int:
+        return _BUCKETS_PER_SLICE * self.bucket_rows
+
+    def _search_level(self, members: DataFrame) -> DataFrame:
+        """Members of stars, with a ``neighbour``; those of buckets left to do, with a ``path``; and depths reached."""
+        slices = F.ceil(F.col("members") / self._slice_rows)
+        sliced = in_slices(members, F.xxhash64("path", "node"), slices, F.when(slices > 1, _PANEL_ROWS).otherwise(0))
+        columns = "node long, neighbour long, path long, sketch binary, depth int"
+        return map_groups(sliced, ["path", "slice"], ["node"], self._search, columns)
 
     def _split(self, paths: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each set's row and path in each of its children. What a bucket samples follows from its path alone."""
@@ -107,27 +113,40 @@ class ChosenPath:
         return rows, mix(draws + tokens[rows, draws % SKETCH_SIZE]).view(np.int64)
 
     def _search(self, batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Columns]:
-        nodes, paths, members = (batch[column].to_numpy() for column in ("node", "path", "members"))
+        nodes, paths, members, depths = (batch[column].to_numpy() for column in ("node", "path", "members", "depth"))
         in_panel = batch["in_panel"].to_numpy(zero_copy_only=False)
         sketches = unpack(batch["sketch"])[0].reshape(-1, SKETCH_SIZE)
-        reach = SKETCH_SIZE - self._least_agreement()
+        reach, is_sliced = SKETCH_SIZE - self._least_agreement(), members > self._slice_rows
+        yield *[[None]] * 4, [depths.max()]
 
-        small = np.flatnonzero((members <= self.bucket_rows) & ~in_panel)
+        small = np.flatnonzero(members <= self.bucket_rows)
         roots = least_linked(len(small), *_close_pairs(paths[small], sketches[small], reach))
         in_star = np.bincount(roots)[roots] > 1
-        yield nodes[small[in_star]], nodes[small[roots[in_star]]], pa.nulls(in_star.sum())
+        yield _stars(nodes[small[in_star]], nodes[small[roots[in_star]]])
 
         goes_on = (members > self.bucket_rows) & ~in_panel
         for part in (part for part in between(bounds) if members[part.start] > self.bucket_rows):
             panel, others = (part.start + np.flatnonzero(in_panel[part] == wanted) for wanted in (True, False))
+            if not is_sliced[part.start]:
+                panel = others[np.argsort(mix(paths[others] + nodes[others]))[:_PANEL_ROWS]]
             if (centre := _centre_of_crowd(sketches[panel], reach)) is not None:
                 distances = _distances(sketches[others], sketches[panel[centre]])
-                star = nodes[others[distances <= 2 * reach]]
-                yield star, np.full_like(star, nodes[panel[centre]]), pa.nulls(len(star))
+                yield _stars(*np.broadcast_arrays(nodes[others[distances <= 2 * reach]], nodes[panel[centre]]))
                 goes_on[others[distances <= reach]] = False
 
-        rows, children = self._split(paths[goes_on], sketches[goes_on])
-        yield nodes[goes_on][rows], pa.nulls(len(rows)), children
+        rows, child_paths = self._split(paths[goes_on], sketches[goes_on])
+        rows = np.flatnonzero(goes_on)[rows]
+        children = {"node": nodes[rows], "path": child_paths, "sketch": batch["sketch"].take(rows)}
+        children = pa.record_batch(children | {"depth": depths[rows] + 1, "in_panel": in_panel[rows]})
+        later, here = children.filter(is_sliced[rows]), children.filter(~is_sliced[rows]).sort_by("path")
+        yield later["node"], pa.nulls(len(later)), later["path"], later["sketch"], later["depth"]
+        if len(here):
+            sizes = np.diff(bounds := run_bounds(here["path"].to_numpy()))
+            yield from self._search(here.append_column("members", pa.array(np.repeat(sizes, sizes))), bounds)
+
+
+def _stars(nodes: np.ndarray, centres: np.ndarray) -> Columns:
+    return nodes, centres, *[pa.nulls(len(nodes))] * 3
 
 
 def _distances(some: np.ndarray, others: np.ndarray) -> np.ndarray:

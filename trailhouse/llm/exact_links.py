@@ -66,11 +66,11 @@ class ExactLinks:
         starred = keep(stars.distinct().join(placed.select("node", "block"), "node"))
         outer_blocks = F.collect_set(F.when(F.col("block") >= 0, F.col("block")))
         met = in_company(starred, ["neighbour"], keep, blocks=F.collect_set("block"), outer_blocks=outer_blocks)
-        other = F.explode(F.when(F.col("block") < 0, F.col("outer_blocks")).otherwise(F.col("blocks")))
-        visits = met.select("node", "block", other.alias("other")).groupBy("node", "block")
-        visiting = texts.join(visits.agg(F.collect_set("other").alias("others")), "node")
+        others = F.collect_set(F.when(F.col("block") < 0, F.col("outer_blocks")).otherwise(F.col("blocks")))
+        visits = met.groupBy("node").agg(F.max("block").alias("block"), F.flatten(others).alias("others"))
+        visiting = texts.join(visits, "node").withColumn("other", F.explode(F.array_distinct("others")))
         tile = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
-        return self._compare_in_tiles(visiting.withColumn("other", F.explode("others")).withColumns(tile)).union(core)
+        return self._compare_in_tiles(visiting.withColumns(tile)).union(core)
 
     def _mark_core(self, batch: pa.RecordBatch, bounds: np.ndarray) -> Iterator[Columns]:
         for part in (batch[rows] for rows in between(bounds)):

@@ -15,6 +15,7 @@ from trailhouse.operators.components import connected_components
 from trailhouse.operators.ranking import earliest_per_key
 from trailhouse.session import settings
 from trailhouse.sources.scratch import Keep, workspace
+from trailhouse.sources.sizes import fits_broadcast
 
 CROWD_ROWS = 1000
 EDGES_PER_TASK = 2_000_000
@@ -73,9 +74,11 @@ def in_company(rows: DataFrame, keys: Sequence[str], keep: Keep, **figures: Colu
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` to ``groups``, a written table with one row and the number of ``members`` per key.
 
-    The rows of the largest groups are dealt out over all partitions. Any other group has at most ``CROWD_ROWS`` rows
-    or a 4096th of all, and adaptive execution splits it if that is too much.
+    Up to 256 KB of groups are broadcast. Beyond that, the rows of the largest groups are dealt out over all
+    partitions. Any other has at most ``CROWD_ROWS`` rows or a 4096th of all, and adaptive execution can split it.
     """
+    if fits_broadcast(groups, at_most=2**18):
+        return rows.join(F.broadcast(groups), list(keys), how)
     key_hash = F.xxhash64(*keys)
     largest = groups.where(F.col("members") > CROWD_ROWS).orderBy(F.desc("members")).limit(_MOST_CROWDS)
     crowds = ", ".join(f"{number}L" for (number,) in largest.select(key_hash).collect())
@@ -110,14 +113,14 @@ def with_findings(docs: DataFrame, findings: DataFrame, column: str) -> DataFram
     return joined.select("row.*", F.coalesce(column, F.array()).alias(column))
 
 
-def components(edges: DataFrame) -> DataFrame:
+def components(edges: DataFrame, keep: Keep) -> DataFrame:
     """Each ``node`` of written ``edges`` (node, neighbour) with the least node of its ``component``.
 
-    Every task first shrinks its share of the edges to stars, which leaves few passes to the distributed search.
+    Every task first shrinks its share of the edges to stars, which leaves the distributed search few passes or none.
     """
     tasks = max(1, math.ceil(edges.count() / EDGES_PER_TASK))
     stars = map_partitions(edges.select("node", "neighbour").repartition(tasks), _as_stars, "node long, neighbour long")
-    return connected_components(stars)
+    return keep(stars.toDF("node", "component")) if tasks == 1 else connected_components(stars)
 
 
 def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:

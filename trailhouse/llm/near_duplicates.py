@@ -35,14 +35,14 @@ def similarity_classes(
         documents, sets = _distinct_sets(named, shingle_words, keep)
         stars = ChosenPath(threshold, recall, bucket_rows).candidates(sets, keep)
 
-        clustered = sets.join(components(stars), "node").select("node", "component", "members")
+        clustered = sets.join(components(stars, keep), "node").select("node", "component", "members")
         wanted = clustered.toDF("doc_id", "cluster", "copies").hint("shuffle_hash")
         fetched = named.join(wanted, "doc_id")
         texts = fetched.select(F.col("doc_id").alias("node"), "cluster", "copies", whole_text().alias("text"))
         texts = keep(texts.withColumn("bytes", F.octet_length("text")))
         links = keep(ExactLinks(threshold, shingle_words, bucket_rows).count(texts, stars, keep))
 
-        totals = links.groupBy("node").agg(F.sum("links").alias("links")).join(components(links), "node")
+        totals = links.groupBy("node").agg(F.sum("links").alias("links")).join(components(links, keep), "node")
         classes = keep(sets.select("node", "digest", "members").join(totals, "node", "left"))
         return materialize(
             join_groups(documents, classes, ["digest"], "left").select(
