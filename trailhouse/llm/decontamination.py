@@ -13,14 +13,14 @@ from pyspark.sql import functions as F
 
 from trailhouse.llm.arrays import between
 from trailhouse.llm.frames import document_key, with_findings
-from trailhouse.llm.spans import SPANS, cut_out, words_in
+from trailhouse.llm.spans import ARROW_SPANS, SPANS, without_spans, words_in
 from trailhouse.llm.suffix_automaton import SuffixAutomaton
 from trailhouse.llm.tasks import Columns, per_text, whole_text, with_fields
 from trailhouse.llm.words import LETTERS_AND_DIGITS, Words, split_words
 from trailhouse.operators.joins import union_all
 from trailhouse.sources.scratch import materialize
 
-_FINDINGS = f"n_words long, hits {SPANS}, items array<string>, longest_match long"
+_FINDINGS = f"n_words long, hits {SPANS}, items array<string>, longest_match long, without_hits string"
 
 
 def find_contamination(
@@ -31,7 +31,8 @@ def find_contamination(
     Words are runs of ASCII letters, digits and other scripts' characters, with A to Z in lower case. A word is hit if
     it lies in ``window`` consecutive words of an item, or in a whole item that has fewer. The columns are ``n_words``,
     the merged word spans ``hits``, their ``n_hit`` words, the ids of the ``items`` met as sorted strings, the
-    ``longest_match`` in words, and ``contaminated``: whether there are hits and they make up ``max_share`` or more.
+    ``longest_match`` in words, the text ``without_hits`` if it has any, and ``contaminated``: whether there are hits
+    and they make up ``max_share`` or more.
 
     Null and empty texts have no words, on either side. Repeated items count once, and one without an id hits but is not
     listed. Every row is judged on its own.
@@ -67,10 +68,8 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, **limits: float) -> Dat
     The result has the columns of ``docs``. ``limits`` are those of :func:`find_contamination`.
     """
     found = find_contamination(docs.select("doc_id", "text", F.struct("*").alias("row")), benchmark, **limits)
-    has_hits = F.col("n_hit") > 0
-    cut = cut_out(F.when(has_hits, whole_text()).otherwise(""), "hits", LETTERS_AND_DIGITS)
-    kept = found.where(~F.col("contaminated")).select("row", F.when(has_hits, cut.text).alias("cut"))
-    return kept.select(F.col("row").withField("text", F.coalesce("cut", "row.text")).alias("row")).select("row.*")
+    cleaned = F.col("row").withField("text", F.coalesce("without_hits", "text"))
+    return found.where(~F.col("contaminated")).select(cleaned.alias("row")).select("row.*")
 
 
 def _normal_words(texts: pa.Array) -> Words:
@@ -121,8 +120,11 @@ class _Matcher:
                 spans[row] += [(hit["start"], hit["end"]) for hit in found["hits"]]
                 items[row].update(found["items"])
                 longest[row] = max(longest[row], found["longest_match"])
-        hits = [_merged(spans[row]) for row in range(len(texts))]
-        return words.counts, hits, [sorted(ids - {None}) for ids in items], longest
+        hits = pa.array([_merged(spans[row]) for row in range(len(texts))], ARROW_SPANS)
+        has_hits = pc.greater(hits.value_lengths(), 0)
+        cut = without_spans(split_words(texts.filter(has_hits), LETTERS_AND_DIGITS), hits.filter(has_hits))
+        without_hits = pc.replace_with_mask(pa.nulls(len(texts), cut.type), has_hits, cut)
+        return words.counts, hits, [sorted(ids - {None}) for ids in items], longest, without_hits
 
     def _known_runs(self, words: Words) -> Iterator[tuple[int, int, list[int]]]:
         """The text, first word and tokens of each run of the items' words that is long enough for a window.

@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 
 from trailhouse.llm.arrays import gram_hashes, mix, ragged, run_bounds
 from trailhouse.llm.frames import document_key, in_company, with_findings, without_repeats, written_steps
-from trailhouse.llm.spans import cut_out, merge_spans, words_in
-from trailhouse.llm.tasks import Columns, map_batches, map_groups, text_portions, whole_text, with_fields
-from trailhouse.llm.words import NOT_WHITE_SPACE, Words, split_words
+from trailhouse.llm.spans import merge_spans, without_spans, words_in
+from trailhouse.llm.tasks import Columns, map_batches, map_groups, per_text, text_portions, whole_text, with_fields
+from trailhouse.llm.words import Words, split_words
 from trailhouse.sources.scratch import materialize, workspace
 
 _SEEDS = "anchor long, slice int, is_sliced boolean, doc_id long, key long, start int, offset int, passage string"
@@ -73,10 +73,15 @@ def remove_repeats(docs: DataFrame, min_words: int = 20, anchor_words: int = 8)
     Adds ``n_words``, counted before the cut, and ``n_removed``. No row is dropped, and a null text becomes empty.
     """
     found = find_repeats(docs, min_words, anchor_words)
-    cut = with_fields(found, cut_out(whole_text(), "repeats", NOT_WHITE_SPACE))
+    cut = with_fields(found, per_text(_cut, "text string, n_words long", whole_text(), "repeats"))
     return cut.withColumn("n_removed", words_in("repeats"))
 
 
+def _cut(texts: pa.Array, repeats: pa.ListArray) -> Columns:
+    words = split_words(texts)
+    return without_spans(words, repeats), words.counts
+
+
 class _Anchors(NamedTuple):
     """Each anchor's hash, text and first word, and the words from its first window to the end of its last."""
 

@@ -1,17 +1,15 @@
 """Stretches of a text's words, as arrays of ``start`` and ``end``: counted from 0, the end not included."""
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailhouse.llm.arrays import bounds_of, pack
-from trailhouse.llm.tasks import Columns, per_text
-from trailhouse.llm.words import split_words
+from trailhouse.llm.words import Words
 
 SPANS = "array<struct<start: int, end: int>>"
+ARROW_SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 
 
 def merge_spans(spans: DataFrame, keys: list[str], name: str) -> DataFrame:
@@ -29,16 +27,11 @@ def words_in(spans: Column | str) -> Column:
     return F.aggregate(spans, F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
 
 
-def cut_out(text: Column, spans: Column | str, alphabet: bytes) -> Column:
-    """A struct of the ``text`` without the sorted, disjoint ``spans``, and the ``n_words`` that it had with them.
+def without_spans(words: Words, spans: pa.ListArray) -> pa.Array:
+    """The texts of ``words``, each without its sorted, disjoint ``spans``.
 
     Everything before a span's first word and after its last one stays, so no two words run together.
     """
-    return per_text(partial(_cut_out, alphabet), "text string, n_words long", text, spans)
-
-
-def _cut_out(alphabet: bytes, texts: pa.Array, spans: pa.ListArray) -> Columns:
-    words = split_words(texts, alphabet)
     per_row = spans.value_lengths().to_numpy()
     first_word = np.repeat(words.bounds[:-1], per_row)
     starts, ends = (first_word + edge.to_numpy() for edge in spans.flatten().flatten())
@@ -46,4 +39,4 @@ def _cut_out(alphabet: bytes, texts: pa.Array, spans: pa.ListArray) -> Columns:
     stretches = np.diff(cuts.ravel(), prepend=0, append=len(words.data))
     is_kept = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
     removed_before = bounds_of(stretches[1::2])[bounds_of(per_row)]
-    return pack(words.data[is_kept], words.text_bounds - removed_before), words.counts
+    return pack(words.data[is_kept], words.text_bounds - removed_before)

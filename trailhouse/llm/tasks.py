@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -12,6 +12,9 @@ from pyspark.sql.types import StructType
 from trailhouse.llm.arrays import portions, run_bounds
 
 PORTION_BYTES = 2**20
+BATCH_BYTES = 4 * 2**20
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # The values of the result columns, in the order of their schema.
 Columns = Sequence[Iterable]
@@ -27,6 +30,7 @@ def per_text(work: Callable[..., Columns], returns: str, *arguments: Column | st
 
     The first of ``arguments`` is the text, by default :func:`whole_text`.
     """
+    _limit_batches(SparkSession.active())
     schema = _arrow_schema(returns)
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -79,6 +83,7 @@ def map_partitions(
     rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]], returns: str
 ) -> DataFrame:
     """The rows that ``work`` yields for the Arrow batches of each partition."""
+    _limit_batches(rows.sparkSession)
     schema = _arrow_schema(returns)
     return rows.mapInArrow(lambda batches: (_record_batch(found, schema) for found in work(batches)), returns)
 
@@ -87,6 +92,12 @@ def text_portions(texts: pa.Array, limit: int = PORTION_BYTES) -> Iterator[slice
     return portions(pc.binary_length(texts).to_numpy(), limit)
 
 
+def _limit_batches(spark: SparkSession) -> None:
+    """Spark's default batches of texts are held by the JVM and by Python alike. A session's own limit is kept."""
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def _arrow_schema(ddl: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(ddl))
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from trailhouse.llm.arrays import between, bounds_of, portions, run_bounds
 from trailhouse.llm.checksums import Crc32c
 from trailhouse.llm.encoding import Encoder
-from trailhouse.llm.tasks import PORTION_BYTES, Columns, map_partitions, text_portions, whole_text
+from trailhouse.llm.tasks import BATCH_BYTES, PORTION_BYTES, Columns, map_partitions, text_portions, whole_text
 from trailhouse.sources.storage import Location
 
 _HEADING = "<q?B"
@@ -103,7 +103,7 @@ def _frames(payloads: Sequence[bytes], crc: Crc32c) -> list[bytes]:
 
 def _write_file(uri: str, definition: str, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     # The encoder looks each different word of a portion up once, so it gains from larger ones.
-    parts = (batch[rows] for batch in batches for rows in text_portions(batch["text"], 4 * PORTION_BYTES))
+    parts = (batch[rows] for batch in batches for rows in text_portions(batch["text"], BATCH_BYTES))
     if (first := next(parts, None)) is None:
         return
     # A task has one core.
