@@ -19,6 +19,7 @@ def spark():
         "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.trailhouse.buckets": "4",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
             "spark.driver.memory": "4g",

@@ -100,6 +100,14 @@ def test_a_ledger_admits_a_row_once_and_answers_a_replay_alike_also_after_compac
             assert_same_rows(ledger.admit(rows, Batch("feed", number)), [(at(number),)])
 
 
+def test_a_batch_reads_only_its_own_buckets_of_a_streams_state(spark, lake):
+    ledger, schema = Ledger(lake.root / "seen", bucket_by="athlete_id"), {"athlete_id": "bigint", "id": "bigint"}
+    ledger.admit(frame(spark, schema, [(number, 1) for number in range(200)]), Batch("feed", 0))
+    batch = frame(spark, schema, [(7, 1), (7, 2)])
+    assert len(ledger.around(batch).inputFiles()) == 1 and ledger.around(batch).count() < 200
+    assert_same_rows(ledger.admit(batch, Batch("feed", 1)), [(7, 2)])
+
+
 def test_an_edit_moves_an_activity_out_of_its_week_and_a_late_record_does_not_move_it_back(spark, lake):
     totals = WeeklyTotals(lake, default_categories(spark), REPORTING)
     versions = [
