@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tests.support import physical_plan
 from trailhouse.llm.arrays import between, least_linked
-from trailhouse.llm.frames import CROWD_ROWS, bounded_sample, in_company
+from trailhouse.llm.fitting import bounded_sample
+from trailhouse.llm.frames import CROWD_ROWS, in_company
 from trailhouse.llm.secret_scan import find_secrets
 from trailhouse.llm.words import WordMemo, split_words
 from trailhouse.sources.scratch import materialize

@@ -31,8 +31,8 @@ def find_contamination(
     Words are runs of ASCII letters, digits and other scripts' characters, with A to Z in lower case. A word is hit if
     it lies in ``window`` consecutive words of an item, or in a whole item that has fewer. The columns are ``n_words``,
     the merged word spans ``hits``, their ``n_hit`` words, the ids of the ``items`` met as sorted strings, the
-    ``longest_match`` in words, the text ``without_hits`` if it has any, and ``contaminated``: whether there are hits
-    and they make up ``max_share`` or more.
+    ``longest_match`` among them in words, the text ``without_hits`` if it has any, and ``contaminated``: whether there
+    are hits and they make up ``max_share`` or more.
 
     Null and empty texts have no words, on either side. Repeated items count once, and one without an id hits but is not
     listed. Every row is judged on its own.

@@ -1,6 +1,7 @@
 """A classifier that tells how likely a text is to belong to each of some domains."""
 
 from collections.abc import Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailhouse.llm.arrays import between, mix, unpack
-from trailhouse.llm.frames import bounded_sample
+from trailhouse.llm.fitting import bounded_sample, fit_in_task
 from trailhouse.llm.recurrent import Adam
 from trailhouse.llm.tasks import per_text
 from trailhouse.operators.ranking import earliest_per_key
@@ -50,7 +51,7 @@ def train_domains(
 ) -> DomainClassifier:
     """Learn from at most ``examples`` of the documents to which ``labelled`` (``doc_id``, ``domain``) gives a domain.
 
-    Only a fixed number of features per example leaves the executors. Labels that are null, not among ``domains`` or
+    Only a fixed number of features per example is gathered. Labels that are null, not among ``domains`` or
     without a document are passed over, and an id with several takes the least. The classifier knows only the domains
     that it has seen, unless it has seen none.
     """
@@ -60,7 +61,10 @@ def train_domains(
         drawn = docs.select("doc_id", "text").join(F.broadcast(bounded_sample(known, "doc_id", examples)), "doc_id")
         described = per_text(lambda texts: ([row.tobytes() for row in _features(texts)],), "features binary")
         described = drawn.select("doc_id", "domain", described["features"].alias("features"))
-        sample = earliest_per_key(described, ["doc_id"], ["features"]).toArrow().sort_by("doc_id")
+        return fit_in_task(earliest_per_key(described, ["doc_id"], ["features"]), "doc_id", partial(_fit, domains))
+
+
+def _fit(domains: Sequence[str], sample: pa.Table) -> DomainClassifier:
     seen, labels = np.unique(sample["domain"].to_pylist(), return_inverse=True)
     features = unpack(sample["features"].combine_chunks())[0].view(np.float32).reshape(-1, _BUCKETS + 1)
     return DomainClassifier(seen.tolist() or domains, features, labels)

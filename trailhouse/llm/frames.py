@@ -46,13 +46,6 @@ def written_steps(spark: SparkSession) -> Iterator[Keep]:
         yield keep
 
 
-def bounded_sample(rows: DataFrame, key: str, limit: int, total: int | None = None) -> DataFrame:
-    """At most ``limit`` of the ``total`` rows, drawn by ``key``. Only about as many leave their tasks."""
-    total = rows.count() if total is None else total
-    draw = uniform(key)
-    return rows.where(draw * total < 1.2 * limit + 100).orderBy(draw).limit(limit)
-
-
 def without_repeats(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Of rows with the same ``keys``, which include ``doc_id``, the first by ``order``. Tasks thin them out first.
 

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailhouse.llm.arrays import portions, ragged, run_bounds
+from trailhouse.llm.fitting import bounded_sample, fit_in_task
 from trailhouse.llm.forest import Forest
-from trailhouse.llm.frames import bounded_sample
 from trailhouse.llm.tasks import Columns, map_batches
 from trailhouse.operators.ranking import earliest_per_key, top_per_key
 from trailhouse.sources.scratch import materialize
@@ -36,9 +36,9 @@ class ForestIndex:
     def __init__(self, vectors: DataFrame, trees: int = 8, sample_rows: int = 32_768, seed: int = 0):
         self.rows = materialize(_usable(vectors))
         total, self.width = self.rows.agg(F.count("*"), F.zeroifnull(F.max(F.size("embedding")))).first()
-        _, sample = _matrix(bounded_sample(self.rows, "vec_id", sample_rows, total).toArrow(), self.width)
-        depth = round(math.log2(max(1, min(math.sqrt(total), len(sample) / 8))))
-        self.forest = Forest(_unit(sample), trees, depth, seed)
+        depth = round(math.log2(max(1, min(math.sqrt(total), min(total, sample_rows) / 8))))
+        grow = partial(_grow, self.width, trees, depth, seed)
+        self.forest = fit_in_task(bounded_sample(self.rows, "vec_id", sample_rows, total), "vec_id", grow)
 
         columns = f"vec_id long, embedding {dict(self.rows.dtypes)['embedding']}, leaves array<int>"
         self._placed = materialize(map_batches(self.rows, partial(_place, self.forest, self.width), columns))
@@ -128,6 +128,10 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return vectors / np.maximum(np.linalg.norm(vectors, axis=-1, keepdims=True), np.finfo(float).tiny)
 
 
+def _grow(width: int, trees: int, depth: int, seed: int, sample: pa.Table) -> Forest:
+    return Forest(_unit(_matrix(sample, width)[1]), trees, depth, seed)
+
+
 def _place(forest: Forest, width: int, rows: pa.RecordBatch) -> Iterator[Columns]:
     yield rows["vec_id"], rows["embedding"], list(forest.leaves_of(_unit(_matrix(rows, width)[1])))
 

@@ -63,6 +63,7 @@ def write_records(docs: DataFrame, folder: Location, tokenizer_file: str, end_id
     index.write.parquet((folder / "index").path)
 
     files = _table(folder, "index", _INDEX).groupBy("file_no").agg(F.sum("n_tokens").alias("tokens"))
+    # One row per file passes through this window.
     file_start = F.sum("tokens").over(Window.orderBy("file_no")) - F.col("tokens")
     files.select("file_no", file_start.alias("file_start")).write.parquet((folder / "files").path)
 

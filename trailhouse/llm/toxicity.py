@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailhouse.llm.arrays import between, bounds_of, ragged, run_bounds
-from trailhouse.llm.frames import bounded_sample
+from trailhouse.llm.fitting import bounded_sample, fit_in_task
 from trailhouse.llm.recurrent import Adam, AttentiveGru, sigmoid
 from trailhouse.llm.tasks import per_text, whole_text
 from trailhouse.llm.word_vectors import Embedding, Features, count_features, features_of, in_batches
@@ -24,8 +24,8 @@ _WINDOWS_AT_ONCE = 384
 class Training:
     """The size of the network, and of the sample that it learns from.
 
-    Of each class at most ``texts_per_class`` whole texts are drawn, with at most ``bytes_per_class`` together. Nothing
-    else leaves the executors. A text above an eighth of those bytes is scored like any other, but not learned from.
+    Of each class at most ``texts_per_class`` whole texts are drawn, with at most ``bytes_per_class`` together.
+    A text above an eighth of those bytes is scored like any other, but not learned from.
     """
 
     texts_per_class: int = 2000
@@ -136,9 +136,12 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Trai
         drawn = drawn.where(F.octet_length("text") <= training.bytes_per_class // 8).withColumn("text", whole_text())
         bytes_so_far = F.sum(F.octet_length("text")).over(Window.partitionBy("toxic").orderBy(F.xxhash64("text")))
         distinct = drawn.groupBy("text").agg(F.max("toxic").alias("toxic")).withColumn("bytes_so_far", bytes_so_far)
-        sample = distinct.where(F.col("bytes_so_far") <= training.bytes_per_class).toArrow().sort_by("text")
-    toxic_share = totals[True] / max(1, sum(totals.values()))
-    return ToxicityModel(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), toxic_share, training)
+        toxic_share = totals[True] / max(1, sum(totals.values()))
+
+        def fit(sample: pa.Table) -> ToxicityModel:
+            return ToxicityModel(sample["text"].combine_chunks(), sample["toxic"].to_numpy(), toxic_share, training)
+
+        return fit_in_task(distinct.where(F.col("bytes_so_far") <= training.bytes_per_class), "text", fit)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
