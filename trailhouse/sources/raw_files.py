@@ -16,7 +16,7 @@ from urllib.parse import unquote, urlsplit
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailhouse.schemas import RAW_FILES
@@ -98,9 +98,8 @@ def empty_files(folder: Location) -> DataFrame | None:
                 if paths := [file.path for file in found if file.size == 0 and file.base_name[0] not in "_."]:
                     yield pa.record_batch({"path": paths})
 
-    listed, found = folder.spark.range(tasks, numPartitions=tasks).mapInArrow(list_share, "path string"), Observation()
-    files = materialize(listed.select(*_identity(), F.lit("").alias("content")).observe(found, F.count("*").alias("n")))
-    return files if found.get["n"] else None
+    listed = folder.spark.range(tasks, numPartitions=tasks).mapInArrow(list_share, "path string")
+    return materialize(listed.select(*_identity(), F.lit("").alias("content"))) if listed.count() else None
 
 
 def _with_contents(listed: DataFrame, folder: Location, in_parts: bool) -> DataFrame:
