@@ -35,7 +35,7 @@ class Training:
     embedding: int = 8
     hidden: int = 16
     passes: int = 3
-    steps_per_pass: int = 60
+    steps_per_pass: int = 100
     batch_per_class: int = 24
     rate: float = 0.02
     embedding_rate: float = 0.3
@@ -43,7 +43,7 @@ class Training:
 
 
 class ToxicityModel:
-    """A text is as toxic as its worst window. Without examples of both classes, that is the share of toxic labels."""
+    """A text is as toxic as its worst window. If one class has no examples, all get the share of toxic labels."""
 
     def __init__(self, texts: pa.Array, labels: np.ndarray, toxic_share: float, training: Training):
         self._training = training
@@ -91,6 +91,7 @@ class ToxicityModel:
         self._network = AttentiveGru(2 * training.embedding, training.hidden, random)
         optimiser = Adam(self._network.weights)
 
+        # Until the network knows better, a few telling words make a window worse than many doubtful ones do.
         evidence = (self._vectors(windows.distinct)[:, :: training.embedding].astype(np.float64) ** 4).sum(1)
         running = np.append(0, np.cumsum(evidence[windows.numbers]))
         labels = labels[windows.has_words]
