@@ -47,11 +47,11 @@ def written_steps(spark: SparkSession) -> Iterator[Keep]:
 
 
 def without_repeats(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """Of rows with the same ``keys``, which include ``doc_id``, the first by ``order``. Tasks thin them out first.
+    """Of rows with the same ``keys``, which begin with an id, the first by ``order``. Tasks thin them out first.
 
-    A look at the ids alone spares the texts that shuffle in the usual case that no id is repeated.
+    A look at the ids alone spares the rows that shuffle in the usual case that no id is repeated.
     """
-    is_unique = rows.groupBy("doc_id").count().where(F.col("count") > 1).isEmpty()
+    is_unique = rows.groupBy(keys[0]).count().where(F.col("count") > 1).isEmpty()
     return rows if is_unique else earliest_per_key(rows, keys, [order])
 
 

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from trailhouse.llm.arrays import portions, ragged, run_bounds
 from trailhouse.llm.fitting import bounded_sample, fit_in_task
 from trailhouse.llm.forest import Forest
+from trailhouse.llm.frames import without_repeats
 from trailhouse.llm.tasks import Columns, map_batches
-from trailhouse.operators.ranking import earliest_per_key, top_per_key
+from trailhouse.operators.ranking import top_per_key
 from trailhouse.sources.scratch import materialize
 
 _FOUND = "query_id long, vec_id long, score double"
@@ -34,14 +35,14 @@ class ForestIndex:
     """
 
     def __init__(self, vectors: DataFrame, trees: int = 8, sample_rows: int = 32_768, seed: int = 0):
-        self.rows = materialize(_usable(vectors))
-        total, self.width = self.rows.agg(F.count("*"), F.zeroifnull(F.max(F.size("embedding")))).first()
+        rows = _usable(vectors)
+        total, self.width = rows.agg(F.count("*"), F.zeroifnull(F.max(F.size("embedding")))).first()
         depth = round(math.log2(max(1, min(math.sqrt(total), min(total, sample_rows) / 8))))
         grow = partial(_grow, self.width, trees, depth, seed)
-        self.forest = fit_in_task(bounded_sample(self.rows, "vec_id", sample_rows, total), "vec_id", grow)
+        self.forest = fit_in_task(bounded_sample(rows, "vec_id", sample_rows, total), "vec_id", grow)
 
-        columns = f"vec_id long, embedding {dict(self.rows.dtypes)['embedding']}, leaves array<int>"
-        self._placed = materialize(map_batches(self.rows, partial(_place, self.forest, self.width), columns))
+        columns = f"vec_id long, embedding {dict(rows.dtypes)['embedding']}, leaves array<int>"
+        self._placed = materialize(map_batches(rows, partial(_place, self.forest, self.width), columns))
         self._leaf_rows = dict(self._placed.select(F.explode("leaves").alias("leaf")).groupBy("leaf").count().collect())
 
     def search(
@@ -59,7 +60,7 @@ class ForestIndex:
         columns = f"vec_id long, embedding {dict(queries.dtypes)['embedding']}, leaves array<int>"
         visitors = _by_leaf(materialize(map_batches(queries, choose, columns)))
         # Copies of a vector tie, so only the first k of them other than the query itself can be in any answer.
-        residents = _by_leaf(materialize(top_per_key(self._placed, ["embedding"], [F.asc("vec_id")], k + 1)))
+        residents = _by_leaf(self._with_few_copies(k + 1))
 
         def blocks_of(rows: DataFrame, name: str) -> DataFrame:
             return rows.groupBy("leaf").agg(F.ceil(F.count("*") / tile_rows).alias(f"{name}s"))
@@ -85,7 +86,7 @@ class ForestIndex:
 
     def leaves_for(self, trials: pa.Table, k: int, recall: float) -> int:
         """How many leaves these queries must each visit to meet that share of their true ``k`` nearest rows."""
-        truth = _best(map_batches(self.rows, lambda rows: [_nearest(trials, rows, k)], _FOUND), k)
+        truth = _best(map_batches(self._placed.drop("leaves"), lambda rows: [_nearest(trials, rows, k)], _FOUND), k)
         # At most k rows for each of the trial queries.
         wanted = self._placed.join(F.broadcast(truth), "vec_id").groupBy("query_id").agg(F.collect_list("leaves"))
         vectors = dict(zip(*_matrix(trials, self.width)))
@@ -95,12 +96,19 @@ class ForestIndex:
             needed += turns[np.array(homes)].min(axis=1).tolist()
         return max(self.forest.trees, 1 + int(np.quantile(needed or [0], recall, method="higher")))
 
+    def _with_few_copies(self, copies: int) -> DataFrame:
+        """The rows, of equal vectors only so many. A count of their hashes mostly spares the vectors that shuffle."""
+        crowds = self._placed.groupBy(F.xxhash64("embedding")).count().where(F.col("count") > copies)
+        if crowds.isEmpty():
+            return self._placed
+        return materialize(top_per_key(self._placed, ["embedding"], [F.asc("vec_id")], copies))
+
 
 def _usable(vectors: DataFrame) -> DataFrame:
     is_finite = F.forall("embedding", lambda value: F.abs(value) < math.inf)
     has_direction = F.exists("embedding", lambda value: value != 0)
     rows = vectors.select(F.col("vec_id").cast("long"), "embedding").dropna().where(is_finite & has_direction)
-    return earliest_per_key(rows, ["vec_id"], ["embedding"])
+    return without_repeats(rows, ["vec_id"], "embedding")
 
 
 def _by_leaf(rows: DataFrame) -> DataFrame:
