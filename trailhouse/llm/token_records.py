@@ -21,7 +21,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -55,10 +55,10 @@ def write_records(docs: DataFrame, folder: Location, tokenizer_file: str, end_id
     if folder.names():
         raise FileExistsError(f"{folder.path} is not empty")
     (folder / "records").create_folder()
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    tokenizer = folder.spark.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
     order = ["doc_id", F.xxhash64("text")]
     ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange(*order).sortWithinPartitions(*order)
-    write_file = partial(_write_file, folder.arrow_uri, definition, end_id)
+    write_file = partial(_write_file, folder.arrow_uri, tokenizer, end_id)
     index = map_partitions(ordered.withColumn("text", whole_text()), write_file, _INDEX)
     index.write.parquet((folder / "index").path)
 
@@ -102,14 +102,21 @@ def _frames(payloads: Sequence[bytes], crc: Crc32c) -> list[bytes]:
     return [b"".join(parts) for parts in zip(lengths, crc.masked(lengths), payloads, crc.masked(payloads))]
 
 
-def _write_file(uri: str, definition: str, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _encoder(tokenizer: Broadcast) -> Encoder:
+    """A worker keeps a broadcast's value from task to task of a job, and with it the words that it has encoded."""
+    if "encoder" not in tokenizer.value:
+        # A task has one core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        tokenizer.value["encoder"] = Encoder(tokenizer.value["definition"])
+    return tokenizer.value["encoder"]
+
+
+def _write_file(uri: str, tokenizer: Broadcast, end_id: int, batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
     # The encoder looks each different word of a portion up once, so it gains from larger ones.
     parts = (batch[rows] for batch in batches for rows in text_portions(batch["text"], BATCH_BYTES))
     if (first := next(parts, None)) is None:
         return
-    # A task has one core.
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    encode, crc, file_no = Encoder(definition), Crc32c(), TaskContext.get().partitionId()
+    encode, crc, file_no = _encoder(tokenizer), Crc32c(), TaskContext.get().partitionId()
     ending = np.array(end_id, encode.id_type).tobytes()
     storage, root = FileSystem.from_uri(uri)
     draft = f"{root}/records/_draft-{uuid.uuid4().hex}"
