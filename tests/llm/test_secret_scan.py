@@ -49,6 +49,8 @@ P, Q, SEED = 2**521 - 1, 2**607 - 1, bytes(range(200, 232))
 ED25519, PBES2 = der(6, bytes.fromhex("2b6570")), der(6, bytes.fromhex("2a864886f70d01050d"))
 RSA = der(0x30, integers(0, P * Q, 65537, 5, P, Q, 7, 9, 11))
 OPENSSH = ssh(b"none", b"none", b"") + (1).to_bytes(4) + ssh(ssh(b"ed", SEED), b"samesame" + ssh(b"ed", SEED, SEED))
+OPENPGP_PUBLIC = b"\x04time\x16\x03oid" + (263).to_bytes(2) + b"\x40" + SEED
+OPENPGP = OPENPGP_PUBLIC + b"\0" + (256).to_bytes(2) + SEED + b"ck"
 KEYS = {
     "rsa_key": RSA,
     "dsa_key": der(0x30, integers(0, 6 * P + 1, P, 2, 3, 4)),
@@ -56,6 +58,7 @@ KEYS = {
     "pkcs8_key": der(0x30, integers(0), der(0x30, ED25519), der(4, der(4, SEED))),
     "encrypted_key": der(0x30, der(0x30, PBES2, der(0x30)), der(4, SEED * 2)),
     "openssh_key": b"openssh-key-v1\0" + OPENSSH,
+    "openpgp_key": bytes([0x94, len(OPENPGP)]) + OPENPGP + b"\xcd\x06nobody" + b"\xc2\xc0\x40" + SEED * 8,
 }
 SIGNED = token({"alg": "HS256", "typ": "JWT"}, b'{"sub":"nobody"}', SEED)
 ENCRYPTED = token({"alg": "dir", "enc": "A256GCM"}, b"", SEED[:12], SEED, SEED[:16])
@@ -86,12 +89,39 @@ def test_a_key_is_confirmed_in_every_spelling_and_only_when_whole(kind):
     assert confirmed(b64(KEYS[kind] + b"\0")) == []
 
 
+@pytest.mark.parametrize("line_end", ["\r\n", " ", "\n# ", "\n// ", "\n * ", "\n> ", '\\n" +\n    "', "\\\\n", "',\n'"])
+def test_a_block_is_confirmed_in_comments_quotations_and_string_literals(line_end):
+    for block in (armoured(RSA, line_end), armoured(RSA, line_end).replace("/", "\\/")):
+        assert confirmed(f'pem("{block}")') == [("rsa_key", block)]
+
+
+def test_headers_and_the_checksum_of_a_block_are_not_content():
+    begin, *lines, end = armoured(KEYS["openpgp_key"]).split("\n")
+    block = "\n".join([begin, "Comment: made-up key", "", *lines, "=AbCd", end])
+    assert confirmed(block) == [("openpgp_key", block)]
+
+
+@pytest.mark.parametrize("after", ["", "\n", "\nand so on"])
+def test_a_key_without_armour_is_confirmed_when_wrapped_over_lines(after):
+    spellings = [(kind, spell(key)) for kind, key in KEYS.items() for spell in (b64, bytes.hex)]
+    for kind, spelt in [*spellings, ("rsa_key", b64(armoured(RSA).encode()))]:
+        for width in (60, 64, 70, 76):
+            lines = "\n  ".join(textwrap.wrap(spelt, width))
+            assert confirmed(f"tls: |\n  {lines}{after}") == [(kind, lines)]
+
+
+@pytest.mark.parametrize("piece", ["-----BEGIN A-----", "-----BEGIN A----- - ", "A" * 64 + " ", "A" * 77 + " ", "\\"])
+def test_a_megabyte_of_false_starts_is_passed_over(piece):
+    assert confirmed(f"-----BEGIN A-----{piece * (2**20 // len(piece))}-----END A-----") == []
+
+
 def test_look_alikes_are_not_reported():
     public_key = der(0x30, der(0x30, ED25519), der(3, b"\0" + SEED))
     wrong_primes = der(0x30, integers(0, P * Q + 2, 65537, 5, P, Q, 7, 9, 11))
     wrong_inner_length = der(0x30, integers(0), der(0x30, ED25519), der(4, b"\x04\x21" + SEED))
     tokens = [token({"alg": "HS256"}, b"{}", SEED[:31]), token({"typ": "no alg"}, b"{}", SEED), f"ey{'x' * 30}.a.b"]
-    blocks = map(armoured, [public_key, wrong_primes, wrong_inner_length, SEED * 3])
+    no_secret_part = [bytes([header, len(OPENPGP_PUBLIC)]) + OPENPGP_PUBLIC for header in (0x94, 0x98)]
+    blocks = map(armoured, [public_key, wrong_primes, wrong_inner_length, SEED * 3, *no_secret_part])
     assert confirmed(" ".join([*blocks, *tokens])) == []
 
 

@@ -11,6 +11,11 @@ _OPTIONAL = b"\xa0?[\x81\xa1]?"
 
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
 
+# OpenPGP (RFC 9580): the first bytes of a secret-key packet in the old and the new format, and for each algorithm the
+# public fields of a key: "i" an integer, "s" a string after one byte of length, a number so many bytes.
+_SECRET_KEY_PACKET = b"\x94", b"\x95", b"\x96", b"\xc5"
+_PUBLIC_FIELDS = {1: "ii", 16: "iii", 17: "iiii", 18: "sis", 19: "si", 22: "si", 25: [32], 26: [56], 27: [32], 28: [57]}
+
 # The lengths in bytes that the signature of each JSON Web Signature algorithm can have.
 _RSA_LENGTHS = range(128, 2049)
 _SIGNATURE_LENGTHS = {
@@ -39,6 +44,8 @@ def decode_base64(text: str) -> bytes:
 def private_key_kind(data: bytes) -> str | None:
     """Which encoding of a private key ``data`` is, to the last byte. Certificates and public keys are none."""
     try:
+        if data.startswith(_SECRET_KEY_PACKET):
+            return _openpgp_kind(data)
         return _openssh_kind(data) if data.startswith(_OPENSSH_MAGIC) else _der_kind(data)
     except ValueError:
         return None
@@ -113,6 +120,46 @@ def _der_items(data: bytes) -> tuple[bytes, list[bytes]]:
     return bytes(tags), contents
 
 
+def _openpgp_kind(data: bytes) -> str | None:
+    """Packets must fill ``data`` exactly, and the first must hold more than the public fields of its algorithm."""
+    key, rest = _openpgp_packet(memoryview(data))
+    while rest:
+        _, rest = _openpgp_packet(rest)
+    (version, *_, algorithm), fields = _split(key, 6)
+    if version not in (4, 5, 6) or algorithm not in _PUBLIC_FIELDS:
+        return None
+    if version > 4:
+        _, fields = _split(fields, 4)
+    for size in _PUBLIC_FIELDS[algorithm]:
+        if size == "i":
+            bits, fields = _split(fields, 2)
+            size = (int.from_bytes(bits) + 7) // 8
+        elif size == "s":
+            (size,), fields = _split(fields, 1)
+        _, fields = _split(fields, size)
+    return "openpgp_key" if len(fields) > 20 else None
+
+
+def _openpgp_packet(data: memoryview) -> tuple[memoryview, memoryview]:
+    """The content of the first packet, and what follows it."""
+    (header, first), rest = _split(data, 2)
+    if header >> 6 == 0b10 and header & 3 != 3:
+        length, rest = _split(data[1:], 1 << (header & 3))
+        return _split(rest, int.from_bytes(length))
+    if header >> 6 != 0b11 or 224 <= first < 255:
+        raise ValueError("not a packet of a stated length")
+    if first < 192:
+        return _split(rest, first)
+    length, rest = _split(rest, 4 if first == 255 else 1)
+    return _split(rest, int.from_bytes(length) + (0 if first == 255 else 192 + 256 * (first - 192)))
+
+
+def _split(data: memoryview, length: int) -> tuple[memoryview, memoryview]:
+    if length > len(data):
+        raise ValueError("a field is longer than what holds it")
+    return data[:length], data[length:]
+
+
 def _openssh_kind(data: bytes) -> str | None:
     (cipher, _, _), rest = _ssh_strings(data.removeprefix(_OPENSSH_MAGIC), 3)
     (public, private), beyond = _ssh_strings(rest[4:], 2)

@@ -20,7 +20,13 @@ _ASSIGN = re.compile(
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
-_ARMOURED = re.compile(r"-----BEGIN [A-Z0-9 ]+-----([A-Za-z0-9+/=\\\s]+)-----END [A-Z0-9 ]+-----", flags=re.ASCII)
+_ARMOURED = re.compile(r"-----BEGIN [A-Z0-9 ]+-----((?:[^-]++|-(?!----))*+)-----END [A-Z0-9 ]+-----")
+# Inside a JSON or source code string, the lines of a block end in a written "\n".
+_LINE_END = re.compile(r"[\r\n]|\\[rn]")
+_HEADER = re.compile(r"[A-Za-z]: ")
+_BASE64 = re.compile(r"[A-Za-z0-9+/=]+")
+_CODE_MARKS = ("+", "+=", "//", "///")
+_WRAPPED = re.compile(r"(?<![A-Za-z0-9+/])((?:[A-Za-z0-9+/]{60,76}+\s++)++)([A-Za-z0-9+/]*+={0,2})", flags=re.ASCII)
 _ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}")
 # In base64 a JSON object begins with "ew" or "ey".
 _DOTTED_PARTS = r"e[wy][A-Za-z0-9_-]{16,}(?:\.[A-Za-z0-9_-]*){2,4}"
@@ -36,10 +42,11 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     By pattern alone: ``assign`` (the word password, secret, token or API key up to the end of a value of six or more
     characters), ``access`` (an access key id) and ``hex`` (24 or more hex digits).
 
-    PEM blocks and runs of base64 or hex are decoded, and reported only if all their nested lengths add up to a
-    private key: ``rsa_key``, ``dsa_key``, ``ec_key``, ``pkcs8_key``, ``openssh_key`` or ``encrypted_key``. A
-    ``web_token`` needs a header that parses and a signature of the length that it calls for. A run that decodes to
-    text with such a secret, as in a deployment manifest, is reported under that secret's kind.
+    Armoured blocks, also in comments and string literals, and runs of base64 or hex, also wrapped over lines, are
+    decoded. They are reported only if all their nested lengths add up to a private key: ``rsa_key``, ``dsa_key``,
+    ``ec_key``, ``pkcs8_key``, ``openssh_key``, ``openpgp_key`` or ``encrypted_key``. A ``web_token`` needs a header
+    that parses and a signature of the length that it calls for. A run that decodes to text with such a secret, as in a
+    deployment manifest, is reported under that secret's kind.
 
     Secrets are sorted by start and then in the above order of kinds; kinds may overlap. Every row is scanned on its
     own, without a shuffle. A null or empty text has none.
@@ -69,15 +76,34 @@ def _by_pattern(text: str) -> Iterator[Secret]:
 def _by_structure(text: str) -> Iterator[Secret]:
     searched = 0
     for block in _ARMOURED.finditer(text):
-        # Inside a JSON or source code string, the lines end in a written "\n".
-        if kind := private_key_kind(decode_base64(re.sub(r"\\+[rn]|[\s\\]", "", block[1]))):
+        if kind := private_key_kind(_content(block[1])):
             yield from _unarmoured(text, searched, block.start())
             yield kind, *block.span()
             searched = block.end()
     yield from _unarmoured(text, searched, len(text))
 
 
+def _content(block: str) -> bytes:
+    """What a block encodes, without its headers, its checksum, and the quotes and comment marks of source code."""
+    lines = [line.replace("\\", "") for line in _LINE_END.split(block) if not _HEADER.search(line)]
+    runs = _BASE64.findall(" ".join(lines))
+    return decode_base64("".join(run for run in runs if run not in _CODE_MARKS and not run.startswith("=")))
+
+
 def _unarmoured(text: str, start: int, end: int) -> Iterator[Secret]:
+    for lines in _WRAPPED.finditer(text, start, end):
+        # What follows the full lines is the last, short one or some other word. Whole base64 is tried first.
+        readings = {wrapped: "".join(wrapped.split()) for wrapped in (lines[0].rstrip(), lines[1].rstrip())}
+        for wrapped in sorted(readings, key=lambda reading: len(readings[reading]) % 4 > 0):
+            if kind := _decoded_kind(readings[wrapped]):
+                yield from _unbroken(text, start, lines.start())
+                start = lines.start() + len(wrapped)
+                yield kind, lines.start(), start
+                break
+    yield from _unbroken(text, start, end)
+
+
+def _unbroken(text: str, start: int, end: int) -> Iterator[Secret]:
     for run in _ENCODED.finditer(text, start, end):
         if kind := _decoded_kind(run[0]):
             yield kind, *run.span()
