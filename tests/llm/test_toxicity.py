@@ -1,6 +1,7 @@
 """The toxic words here are made up for the tests."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -8,6 +9,7 @@ import pytest
 
 from tests.llm.corpora import ODD_ROWS, numbered, prose
 from tests.support import frame, physical_plan
+from trailhouse.llm import word_vectors
 from trailhouse.llm.recurrent import AttentiveGru
 from trailhouse.llm.toxicity import Training, drop_toxic, score_toxicity, train_toxicity
 
@@ -58,6 +60,22 @@ def test_a_toxic_passage_is_found_wherever_it_stands_in_a_long_text(model):
     assert model.scores(pa.array(texts)).min() > 0.5 > model.scores(pa.array([" ".join(words)]))[0]
 
 
+def test_a_text_without_spaces_is_read_to_its_end_in_little_memory(model):
+    texts = pa.array(["語" * 1_000_000 + ending for ending in ("", "grumbla")])
+    tracemalloc.start()
+    harmless, toxic = model.scores(texts)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert toxic > harmless and peak < 15 * texts.nbytes
+
+
+def test_scores_do_not_depend_on_where_the_features_are_cut_into_portions(model, monkeypatch):
+    texts = pa.array([abusive(number, 30).replace(" ", "", number) for number in range(30)])
+    whole = model.scores(texts)
+    monkeypatch.setattr(word_vectors, "_BYTES_AT_ONCE", 7)
+    assert model.scores(texts).tolist() == whole.tolist()
+
+
 def test_only_toxic_rows_are_dropped_and_each_is_scored_once(spark, model):
     kept = drop_toxic(numbered(spark, [None, abusive("drop", 30), prose("keep", 30, 300)]), model)
     assert sorted(row.doc_id for row in kept.collect()) == [0, 2]

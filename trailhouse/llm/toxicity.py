@@ -1,6 +1,7 @@
 """Score texts for toxicity with a recurrent network that reads all their overlapping windows."""
 
 import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,7 +14,7 @@ from trailhouse.llm.arrays import between, bounds_of, ragged, run_bounds
 from trailhouse.llm.fitting import bounded_sample, fit_in_task
 from trailhouse.llm.recurrent import Adam, AttentiveGru, sigmoid
 from trailhouse.llm.tasks import per_text, whole_text
-from trailhouse.llm.word_vectors import Embedding, Features, count_features, features_of, in_batches
+from trailhouse.llm.word_vectors import Embedding, Features, Spellings, count_features, in_batches
 from trailhouse.llm.words import LETTERS_AND_DIGITS, split_words
 from trailhouse.sources.scratch import workspace
 
@@ -67,12 +68,15 @@ class ToxicityModel:
         return per_text(lambda texts: (self.scores(texts),), "score double")["score"]
 
     def _vectors(self, words: pa.Array) -> np.ndarray:
-        return np.vstack([np.hstack(self._pool(words[rows])[1]) for rows in in_batches(words)])
+        batches = (words[rows] for rows in in_batches(words))
+        return np.vstack([np.hstack(self._pool(self._known(batch), len(batch))) for batch in batches])
 
-    def _pool(self, words: pa.Array) -> tuple[list[Features], list[np.ndarray]]:
-        """For each embedding, the features of the words that it knows, and the vectors that it gives the words."""
-        known = [embedding.known(features) for embedding, features in zip(self._embeddings, features_of(words))]
-        return known, [embedding.pool(features, len(words)) for embedding, features in zip(self._embeddings, known)]
+    def _known(self, words: pa.Array) -> list[Iterator[Features]]:
+        """For each embedding, the features of the words that it knows."""
+        return [map(embedding.known, kind) for embedding, kind in zip(self._embeddings, Spellings(words).features())]
+
+    def _pool(self, known: list[Iterable[Features]], words: int) -> list[np.ndarray]:
+        return [embedding.pool(features, words) for embedding, features in zip(self._embeddings, known)]
 
     def _logits(self, windows: "_Windows") -> np.ndarray:
         vectors, logits = _padded(self._vectors(windows.distinct)), []
@@ -109,7 +113,8 @@ class ToxicityModel:
         numbers = windows.word_numbers(chosen)
         present = numbers >= 0
         used, numbers[present] = np.unique(numbers[present], return_inverse=True)
-        known, pooled = self._pool(windows.distinct.take(used))
+        known = [list(features) for features in self._known(windows.distinct.take(used))]
+        pooled = self._pool(known, len(used))
 
         gradients, by_input = self._network.gradients(_padded(np.hstack(pooled))[numbers], present, labels)
         by_word = np.column_stack([np.bincount(numbers[present], column) for column in by_input[present].T])

@@ -1,6 +1,6 @@
 """The inputs of the toxicity network: for each word a learned vector, and another pooled from its characters."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -8,14 +8,15 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from trailhouse.llm.arrays import portions, ragged, run_bounds, short_strings, unpack
+from trailhouse.llm.arrays import ragged, run_bounds, short_strings, unpack
+from trailhouse.llm.tasks import text_portions
 from trailhouse.llm.words import Words
 
 GRAM_BYTES = (5, 6, 8)
 
 _VOCABULARY = 2**16
 _PRIOR_DOCUMENTS = 8
-_WORDS_AT_ONCE = 2**13
+_BYTES_AT_ONCE = 2**16
 
 
 class Features(NamedTuple):
@@ -25,31 +26,40 @@ class Features(NamedTuple):
     keys: np.ndarray
 
 
-def features_of(words: pa.Array) -> tuple[Features, Features]:
-    """Of words in lower case: the word itself, and its character n-grams with marks for its beginning and end."""
-    marks = [pa.scalar(mark, pa.large_string()) for mark in ("<", ">", "")]
-    data, bounds = unpack(pc.binary_join_element_wise(marks[0], pc.utf8_lower(words), *marks[1:]))
-    lengths, sizes = np.diff(bounds), np.array(GRAM_BYTES)
-    lists, places = ragged(np.maximum(lengths[:, None] - sizes + 1, 0).ravel())
-    owners, size_numbers = np.divmod(lists, len(sizes))
-    grams = short_strings(data, bounds[owners] + places, sizes[size_numbers])
-    whole = Words(data, bounds, bounds[:-1], bounds[1:]).hashes()
-    return Features(np.arange(len(words)), whole), Features(owners, grams)
+class Spellings:
+    """Words in lower case with marks for beginning and end. A word's features are itself and its character n-grams."""
+
+    def __init__(self, words: pa.Array):
+        marks = [pa.scalar(mark, pa.large_string()) for mark in ("<", ">", "")]
+        self._data, self._bounds = unpack(pc.binary_join_element_wise(marks[0], pc.utf8_lower(words), *marks[1:]))
+
+    def features(self) -> tuple[Iterable[Features], Iterable[Features]]:
+        """Those of each kind, in portions of bounded size: a text without spaces is one word, however long."""
+        hashes = Words(self._data, self._bounds, self._bounds[:-1], self._bounds[1:]).hashes()
+        return [Features(np.arange(len(hashes)), hashes)], map(self._grams, range(0, len(self._data), _BYTES_AT_ONCE))
+
+    def _grams(self, first_byte: int) -> Features:
+        """The n-grams that begin in a portion of the bytes. They may end beyond it."""
+        sizes, firsts = np.array(GRAM_BYTES), np.maximum(self._bounds[:-1], first_byte)
+        beyond = np.minimum(self._bounds[1:, None] - sizes + 1, first_byte + _BYTES_AT_ONCE)
+        lists, places = ragged(np.maximum(beyond - firsts[:, None], 0).ravel())
+        owners, size_numbers = np.divmod(lists, len(sizes))
+        data = self._data[first_byte : first_byte + _BYTES_AT_ONCE + max(GRAM_BYTES)]
+        return Features(owners, short_strings(data, firsts[owners] + places - first_byte, sizes[size_numbers]))
 
 
 def in_batches(words: pa.Array) -> Iterator[slice]:
-    """A word has some twenty features, so those of a large vocabulary are not all made at once."""
-    return portions(np.ones(len(words), np.int64), _WORDS_AT_ONCE)
+    """A byte has three features, so those of a large vocabulary are not all made at once."""
+    return text_portions(words, _BYTES_AT_ONCE)
 
 
 def count_features(words: pa.Array, counts: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each kind of feature, its keys and for each the sums of ``counts`` over the words that have it."""
-
-    def of_batch(rows: slice) -> list[tuple[np.ndarray, np.ndarray]]:
-        return [_summed(kind.keys, counts[:, rows][:, kind.owners]) for kind in features_of(words[rows])]
-
-    for batches in zip(*map(of_batch, in_batches(words))):
-        yield _summed(*map(np.hstack, zip(*batches)))
+    sums = [], []
+    for rows in in_batches(words):
+        for of_kind, portions in zip(sums, Spellings(words[rows]).features()):
+            of_kind += [_summed(features.keys, counts[:, rows][:, features.owners]) for features in portions]
+    return (_summed(*map(np.hstack, zip(*of_kind))) for of_kind in sums)
 
 
 class Embedding:
@@ -77,17 +87,21 @@ class Embedding:
         numbers = self._keys.get_indexer(features.keys)
         return Features(features.owners[numbers >= 0], numbers[numbers >= 0])
 
-    def pool(self, known: Features, words: int) -> np.ndarray:
+    def pool(self, known: Iterable[Features], words: int) -> np.ndarray:
         """A row for each of the words, which is zero if none of its features is known."""
-        vectors = np.zeros((words, len(self.table)), np.float32)
-        firsts = run_bounds(known.owners)[:-1]
-        vectors[known.owners[firsts]] = np.maximum.reduceat(self.table.take(known.keys, axis=1), firsts, axis=1).T
+        vectors = np.full((words, len(self.table)), -np.inf, np.float32)
+        for owners, keys in known:
+            firsts = run_bounds(owners)[:-1]
+            greatest = np.maximum.reduceat(self.table.take(keys, axis=1), firsts, axis=1).T
+            vectors[owners[firsts]] = np.maximum(vectors[owners[firsts]], greatest)
+        vectors[np.isneginf(vectors[:, 0])] = 0
         return vectors
 
-    def descend(self, known: Features, pooled: np.ndarray, step: np.ndarray) -> None:
+    def descend(self, known: Iterable[Features], pooled: np.ndarray, step: np.ndarray) -> None:
         """Take ``step``, a row for each word, off the entries that gave that word's ``pooled`` vector."""
-        components, features = np.nonzero(self.table.take(known.keys, axis=1) == pooled[known.owners].T)
-        np.subtract.at(self.table, (components, known.keys[features]), step[known.owners[features], components])
+        owners, keys = map(np.concatenate, zip(*known))
+        components, features = np.nonzero(self.table.take(keys, axis=1) == pooled[owners].T)
+        np.subtract.at(self.table, (components, keys[features]), step[owners[features], components])
 
 
 def _summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
