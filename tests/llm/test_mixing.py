@@ -57,6 +57,21 @@ def test_expected_tokens_meet_the_targets_and_the_draw_comes_close(docs, classif
     assert Counter(row.doc_id for row in drawn.collect()) == Counter({row.doc_id: row.copies for row in rows})
 
 
+def test_an_open_budget_takes_nearly_all_of_the_scarcest_domain_and_keeps_the_weights(docs, classifier, caplog):
+    rows = with_rates(docs, fit_mixture(docs, classifier, WEIGHTS, 0.1, max_rate=1, or_more=True)).collect()
+    tokens = expected_tokens(rows)
+    total = sum(tokens.values())
+    assert tokens == pytest.approx({name: total * weight / 4 for name, weight in WEIGHTS.items()}, 1e-3)
+    taken = [tokens[name] / sum(row.n_tokens * row.posteriors[name] for row in rows) for name in WEIGHTS]
+    assert max(taken) > 0.85 and max(row.rate for row in rows) <= 1 and "of the wanted" not in caplog.text
+
+
+def test_an_open_budget_stays_at_its_least_if_no_rates_can_meet_the_weights(spark, docs):
+    untrained = train_domains(docs, frame(spark, LABELLED, []), list(LETTERS))
+    rows = with_rates(docs, fit_mixture(docs, untrained, WEIGHTS, 0.6, max_rate=1, max_steps=4, or_more=True)).collect()
+    assert all(row.rate == pytest.approx(0.6, abs=1e-3) for row in rows)
+
+
 def test_targets_out_of_reach_are_reported_and_rates_stay_within_their_bounds(docs, classifier, caplog):
     mixture = fit_mixture(docs, classifier, {"chat": 1}, max_rate=2, max_steps=8)
     rates = [row.rate for row in with_rates(docs, mixture).collect()]

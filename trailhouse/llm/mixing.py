@@ -62,32 +62,42 @@ def fit_mixture(
     max_rate: float = 4.0,
     tolerance: float = 1e-4,
     max_steps: int = 50,
+    or_more: bool = False,
 ) -> Mixture:
     """Fit rates up to ``max_rate`` at which ``budget`` times the corpus' tokens fall on the domains by ``weights``.
 
     Tokens are the words between white space. Weights are scaled to add up to 1 over the classifier's domains, and a
     domain without one gets none. The descent starts from equal rates and ends when the totals are within ``tolerance``
     of the budget from their targets. Where no rates get there, it ends as close as it comes, and logs a warning.
+
+    With ``or_more`` the budget is only the least, and no more is left out than the weights call for: all rates start
+    at ``max_rate``, and each step aims at the largest total in which the scarcest domain still has its share.
     """
     shares = np.array([weights.get(domain, 0) for domain in classifier.domains], np.float64)
     if shares.min() < 0 or not shares.sum() > 0 or budget < 0:
         raise ValueError("the budget and the weights must not be negative, and some domain needs a weight")
-    mixture = Mixture(classifier, min(budget, max_rate), max_rate)
+    shares /= shares.sum()
+    mixture = Mixture(classifier, max_rate if or_more else min(budget, max_rate), max_rate)
     with workspace(docs.sparkSession) as keep:
         table = keep(docs.select(mixture.assessment().alias("found")).select("found.n_tokens", "found.posteriors"))
         overlaps = _token_sums(table, lambda posteriors: posteriors, len(shares), len(shares))
         available = overlaps.sum(axis=1)
-        targets, expected = budget * available.sum() * shares / shares.sum(), mixture.first_rate * available
+
+        def targets_for(tokens: np.ndarray) -> np.ndarray:
+            supported = np.min(tokens[shares > 0] / shares[shares > 0]) if or_more else 0
+            return shares * max(budget * available.sum(), supported)
+
+        expected, progress = mixture.first_rate * available, np.inf
+        targets = targets_for(expected)
         # Measured by the inverse of the domains' overlaps, the problem has curvature 1, which makes a full step safe.
         metric = np.linalg.pinv(overlaps + _RIDGE * np.diag(available))
-        slack, progress = tolerance * targets.sum(), np.inf
-        while np.abs(expected - targets).max() > slack:
+        while np.abs(expected - targets).max() > (slack := tolerance * targets.sum()):
             if progress <= slack / 10 or len(mixture.steps) == max_steps:
                 log.warning("the mixture reaches %s of the wanted %s tokens", expected.round(), targets.round())
                 break
             mixture.steps.append(metric @ (expected - targets))
             reached = _token_sums(table, mixture.rates, len(shares), 1)[:, 0]
-            expected, progress = reached, np.abs(reached - expected).max()
+            expected, targets, progress = reached, targets_for(reached), np.abs(reached - expected).max()
     mixture.targets, mixture.expected = (dict(zip(classifier.domains, sums.tolist())) for sums in (targets, expected))
     return mixture
 
