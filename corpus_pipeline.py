@@ -18,8 +18,8 @@ from trailhouse.llm.toxicity import drop_toxic
 from trailhouse.session import build_session
 from trailhouse.sources.scratch import materialize, workspace
 
-# The share of the cleaned corpus' tokens that goes into the mixture.
-TOKEN_BUDGET = 0.5
+# The least share of the cleaned corpus' tokens that the mixture aims at, however scarce a domain is.
+LEAST_BUDGET = 0.5
 
 
 def filter_toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -42,8 +42,11 @@ def remove_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample to the target weights. No row is taken twice, which would undo deduplication, and none without words."""
-    mixture = fit_mixture(docs, domain_classifier(docs, sf_dir), DOMAIN_WEIGHTS, TOKEN_BUDGET, max_rate=1)
+    """Keep as much as the target weights allow.
+
+    No row is taken twice, which would undo deduplication, and none without words.
+    """
+    mixture = fit_mixture(docs, domain_classifier(docs, sf_dir), DOMAIN_WEIGHTS, LEAST_BUDGET, max_rate=1, or_more=True)
     return resample(docs, mixture)
 
 
