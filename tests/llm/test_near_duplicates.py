@@ -6,6 +6,7 @@ from tests.llm.corpora import edited, numbered, prose
 from tests.support import failing_once
 from trailhouse.llm import frames
 from trailhouse.llm.chosen_path import ChosenPath
+from trailhouse.llm.exact_links import ExactLinks
 from trailhouse.llm.near_duplicates import drop_near_duplicates, similarity_classes
 
 
@@ -44,6 +45,16 @@ def test_crowds_chains_and_boilerplate_are_split_and_lose_no_link(spark, tiny_ba
     assert sorted(similarity_classes(numbered(spark, texts), bucket_rows=24).collect()) == classes_by_brute_force(texts)
 
 
+def test_a_crowd_of_close_copies_is_counted_without_comparing_any_two(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("a tile was compared")
+
+    monkeypatch.setattr(ExactLinks, "_compare", refuse)
+    texts = [f"{prose('crowd', 200)} ending{number}" for number in range(150)]
+    classes = similarity_classes(numbered(spark, texts), bucket_rows=24)
+    assert sorted(classes.collect()) == [(number, 0, 149) for number in range(150)]
+
+
 def test_deeper_runs_and_higher_targets_call_for_more_runs():
     usual, strict = ChosenPath(0.8, 0.99, 512), ChosenPath(0.8, 0.9999, 512)
     planned = usual.runs_wanted([])

@@ -63,11 +63,10 @@ class ExactLinks:
         placed = keep(placed.withColumn("block", F.when(F.col("in_core"), -1 - number).otherwise(number)))
         core = placed.where("in_core").select("node", "neighbour", F.col("all_copies") - F.col("copies"))
 
-        starred = keep(stars.distinct().join(placed.select("node", "block"), "node"))
-        outer_blocks = F.collect_set(F.when(F.col("block") >= 0, F.col("block")))
-        met = in_company(starred, ["neighbour"], keep, blocks=F.collect_set("block"), outer_blocks=outer_blocks)
-        others = F.collect_set(F.when(F.col("block") < 0, F.col("outer_blocks")).otherwise(F.col("blocks")))
-        visits = met.groupBy("node").agg(F.max("block").alias("block"), F.flatten(others).alias("others"))
+        starred = keep(stars.distinct().join(placed.select("node", "block", "in_core"), "node"))
+        met = join_groups(starred, keep(_blocks_to_meet(starred)), ["neighbour", "in_core"])
+        others = F.flatten(F.collect_set("others"))
+        visits = met.groupBy("node").agg(F.max("block").alias("block"), others.alias("others"))
         visiting = texts.join(visits, "node").withColumn("other", F.explode(F.array_distinct("others")))
         tile = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
         return self._compare_in_tiles(visiting.withColumns(tile)).union(core)
@@ -102,3 +101,17 @@ class ExactLinks:
                 links[rows] = is_linked @ copies[rows]
                 neighbours[rows] = nodes[rows][least_linked(len(is_linked), *np.nonzero(is_linked))]
         yield nodes[links > 0], neighbours[links > 0], links[links > 0]
+
+
+def _blocks_to_meet(starred: DataFrame) -> DataFrame:
+    """For each star, the blocks that its members in the core have to meet, and in another row those for the rest.
+
+    With both in one row, a join would copy the list of a crowd's blocks to every member of that crowd.
+    """
+    stars = starred.groupBy("neighbour").agg(
+        F.count("*").alias("members"),
+        F.collect_set("block").alias("blocks"),
+        F.collect_set(F.when(~F.col("in_core"), F.col("block"))).alias("outer_blocks"),
+    )
+    sides = F.stack(F.lit(2), F.lit(True), "outer_blocks", F.lit(False), "blocks").alias("in_core", "others")
+    return stars.where(F.col("members") > 1).select("neighbour", "members", sides).where(F.size("others") > 0)
