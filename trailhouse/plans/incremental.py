@@ -1,6 +1,8 @@
 """Keep the month-partitioned activity fact up to date without rebuilding it."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailhouse.functions.dates import month_key
@@ -8,10 +10,30 @@ from trailhouse.functions.sums import exact_sum
 from trailhouse.plans import gold, silver_activities
 from trailhouse.plans.lake import Lake
 from trailhouse.schemas import FCT_ACTIVITIES
+from trailhouse.session import concurrently
 from trailhouse.sources.checks import refuse_any
 from trailhouse.sources.scratch import materialize, materialize_if_large
 
 
+def follow_silver(lake: Lake, categories: DataFrame, reporting_month: int) -> int:
+    """Make the stored fact what a rebuild from silver would, but shuffle and write only the months that differ.
+
+    Months are compared by a digest of their rows, so it does not matter who changed silver, whether the rules or the
+    reporting month moved, or where an earlier run stopped. A fact that is missing or has other columns is published
+    whole. Returns the fact's rows.
+    """
+    staged, fact = silver_activities.read_activities(lake), lake.fct_activities
+    if fact.version().schema != FCT_ACTIVITIES:
+        return gold.publish_activity_fact(lake, staged, categories, reporting_month)["rows"]
+    rebuilt = gold.activity_fact(staged, categories, reporting_month)
+    wanted, stored = concurrently(lake.spark, lambda: _month_digests(rebuilt), lambda: _month_digests(fact.read()))
+    if months := {month for month, _ in wanted.items() ^ stored.items()}:
+        fact.replace_partitions(rebuilt.where(_in_months(months)), months)
+    elif fact.database:
+        fact.serve()
+    return sum(rows for rows, _ in wanted.values())
+
+
 def apply_records(lake: Lake, records: DataFrame, categories: DataFrame, reporting_month: int) -> DataFrame:
     """Merge raw records into silver and rewrite only the fact's months in which an activity changed.
 
@@ -26,9 +48,8 @@ def apply_records(lake: Lake, records: DataFrame, categories: DataFrame, reporti
 
     before = lake.fct_activities.read()
     if months:
-        in_months = F.zeroifnull("snapshot_month_key").isin([month or 0 for month in months])
         changed_ids = materialize_if_large(changed.select("activity_id"))
-        kept = before.where(in_months).join(changed_ids, "activity_id", "left_anti")
+        kept = before.where(_in_months(months)).join(changed_ids, "activity_id", "left_anti")
         lake.fct_activities.replace_partitions(gold.activity_fact(changed, categories, reporting_month), months, kept)
         _follow_with_snapshot_dimension(lake)
     silver_activities.set_aside_records_without_id(lake, records)
@@ -70,6 +91,18 @@ def roll_over(lake: Lake, from_month: int, to_month: int) -> DataFrame:
     )
 
 
+def _in_months(months: Iterable[int | None]) -> Column:
+    return F.zeroifnull("snapshot_month_key").isin([month or 0 for month in months])
+
+
+def _month_digests(fact: DataFrame) -> dict[int | None, tuple[int, int]]:
+    """Each month's number of rows and a 64-bit hash of them in any order. The calendar bounds the number of months."""
+    # A hash skips nulls, and so would miss a value that moves to the next column.
+    row_hash = F.xxhash64(*FCT_ACTIVITIES, *map(F.isnull, FCT_ACTIVITIES))
+    digests = fact.groupBy("snapshot_month_key").agg(F.count("*"), F.bit_xor(row_hash))
+    return {month: (rows, digest) for month, rows, digest in digests.collect()}
+
+
 def _newer_versions(lake: Lake, records: DataFrame) -> DataFrame:
     """The versions that silver must take, each with its ``action`` and the ``months`` that it leaves or enters.
 

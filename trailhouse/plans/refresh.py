@@ -16,7 +16,7 @@ from trailhouse.audits.runs import FAILURE, IN_PROGRESS, SUCCEEDED, SUCCESS, ste
 from trailhouse.functions.sums import exact_sum
 from trailhouse.functions.text import or_unknown
 from trailhouse.operators.joins import union_all
-from trailhouse.plans import bronze, gold, silver_activities, silver_gears
+from trailhouse.plans import bronze, gold, incremental, silver_activities, silver_gears
 from trailhouse.plans.lake import Lake
 from trailhouse.plans.run_log import Run
 from trailhouse.plans.sports import categories_of
@@ -72,7 +72,7 @@ class Delivery:
 
 
 def refresh(lake: Lake, reporting: Reporting, delivery: Delivery | None = None, graph_name: str = "daily") -> Run:
-    """Land the delivery, bring silver up to date and rebuild the star.
+    """Land the delivery, and bring silver and the star up to date.
 
     'sequential' runs the steps one after another; 'daily' runs the activity, gear and calendar branches side
     by side. A failed step skips the steps that wait for it, and raises :class:`RefreshFailed` once the others
@@ -107,7 +107,7 @@ def refresh_steps(lake: Lake, reporting: Reporting, delivery: Delivery) -> Steps
     return {
         "bronze": lambda: _land(lake, delivery),
         "silver_activities": lambda: silver_activities.load_what_is_new(lake),
-        "gold_activities": lambda: _publish_activities(lake, reporting),
+        "gold_activities": lambda: incremental.follow_silver(lake, categories_of(lake), reporting.month),
         "silver_gears": lambda: silver_gears.load_what_is_new(lake)["rows"],
         "gold_gears": lambda: _publish_gears(lake),
         "dim_snapshot": lambda: gold.publish_snapshot_dimension(lake)["rows"],
@@ -207,11 +207,6 @@ def _land_responses(responses: DataFrame, lake: Lake) -> int:
     return runs.select("file_name").union(calls.select("file_name")).dropna().count()
 
 
-def _publish_activities(lake: Lake, reporting: Reporting) -> int:
-    staged = silver_activities.read_activities(lake)
-    return gold.publish_activity_fact(lake, staged, categories_of(lake), reporting.month)["rows"]
-
-
 def _publish_gears(lake: Lake) -> int:
     figures, _ = concurrently(
         lake.spark,
