@@ -35,6 +35,13 @@ def test_clustered_vectors_are_found_in_few_leaves_with_exact_scores(spark):
     assert index.leaves_for(queries.toArrow(), 5, 0.97) < index.forest.leaves_per_tree / 2
 
 
+def test_the_answer_does_not_depend_on_how_many_trees_are_ranked_at_once(spark):
+    rows = table(spark, enumerate(np.random.default_rng(2).normal(size=(400, 12)).tolist()))
+    index, queries = ForestIndex(rows, trees=3), rows.where("vec_id % 4 = 0")
+    apart, together = (sorted(index.search(queries, 4, trees_at_once=trees).collect()) for trees in (2, 3))
+    assert apart == together and len(apart) == 400
+
+
 def test_copies_of_one_vector_tie_towards_the_smaller_id(spark):
     vectors = np.random.default_rng(1).normal(size=(600, 9))
     vectors[::3] = vectors[0]

@@ -11,16 +11,17 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from trailhouse.llm.arrays import portions, ragged, run_bounds
 from trailhouse.llm.fitting import bounded_sample, fit_in_task
 from trailhouse.llm.forest import Forest
-from trailhouse.llm.frames import without_repeats
+from trailhouse.llm.frames import without_repeats, written_steps
 from trailhouse.llm.tasks import Columns, map_batches
+from trailhouse.operators.joins import union_all
 from trailhouse.operators.ranking import top_per_key
-from trailhouse.sources.scratch import materialize
+from trailhouse.sources.scratch import Keep, materialize
 
 _FOUND = "query_id long, vec_id long, score double"
 _NUMBERS_AT_ONCE = 2**20
@@ -46,47 +47,47 @@ class ForestIndex:
         self._leaf_rows = dict(self._placed.select(F.explode("leaves").alias("leaf")).groupBy("leaf").count().collect())
 
     def search(
-        self, queries: DataFrame, k: int, recall: float = 0.97, trial_queries: int = 256, tile_rows: int = 2048
+        self,
+        queries: DataFrame,
+        k: int,
+        recall: float = 0.97,
+        trial_queries: int = 256,
+        tile_rows: int = 2048,
+        trees_at_once: int = 2,
     ) -> DataFrame:
         """The ``k`` nearest rows found for each query, other than that with its id: query_id, rank, vec_id, score.
 
         ``score`` is the cosine in double precision, and ties go to the smaller id. A query gets ``k`` rows unless the
         index has fewer. Each visits as many leaves as reach ``recall`` against brute force for a sample of
         ``trial_queries``. Crowded leaves are cut into tiles of about ``tile_rows`` rows by as many queries.
+
+        The leaves are chosen from all trees together, and then ranked ``trees_at_once``. That is how many shuffled
+        copies of the vectors the executors' disks hold at a time, and it does not change the result.
         """
-        queries = materialize(_usable(queries))
-        visits = self.leaves_for(bounded_sample(queries, "vec_id", trial_queries).toArrow(), k, recall)
-        choose = partial(_choose_leaves, self.forest, self.width, self._leaf_rows, visits, k)
-        columns = f"vec_id long, embedding {dict(queries.dtypes)['embedding']}, leaves array<int>"
-        visitors = _by_leaf(materialize(map_batches(queries, choose, columns)))
-        # Copies of a vector tie, so only the first k of them other than the query itself can be in any answer.
-        residents = _by_leaf(self._with_few_copies(k + 1))
-
-        def blocks_of(rows: DataFrame, name: str) -> DataFrame:
-            return rows.groupBy("leaf").agg(F.ceil(F.count("*") / tile_rows).alias(f"{name}s"))
-
-        # One row per leaf.
-        blocks = materialize(blocks_of(visitors, "query_block").join(blocks_of(residents, "row_block"), "leaf"))
-
-        def in_tiles(rows: DataFrame, own: str, other: str):
-            dealt = rows.join(F.broadcast(blocks), "leaf").select(
-                "leaf",
-                F.pmod(F.xxhash64("vec_id"), f"{own}s").alias(own),
-                F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other),
-                "vec_id",
-                "embedding",
-            )
-            return dealt.groupBy("leaf", "query_block", "row_block")
-
-        def rerank(visiting: pa.Table, resident: pa.Table) -> pa.Table:
-            return pa.table(list(_nearest(visiting, resident, k)), ["query_id", "vec_id", "score"])
-
-        tiles = in_tiles(visitors, "query_block", "row_block").cogroup(in_tiles(residents, "row_block", "query_block"))
-        return _best(tiles.applyInArrow(rerank, _FOUND), k)
+        with written_steps(queries.sparkSession) as keep:
+            queries = keep(_usable(queries))
+            visits = self.leaves_for(bounded_sample(queries, "vec_id", trial_queries).toArrow(), k, recall)
+            choose = partial(_choose_leaves, self.forest, self.width, self._leaf_rows, visits, k)
+            columns = f"vec_id long, embedding {dict(queries.dtypes)['embedding']}, leaves array<int>"
+            visitors = _by_leaf(keep(map_batches(queries, choose, columns)))
+            # Copies of a vector tie, so only the first k of them other than the query itself can be in any answer.
+            residents = _by_leaf(self._with_few_copies(k + 1, keep))
+
+            def blocks_of(rows: DataFrame, name: str) -> DataFrame:
+                return rows.groupBy("leaf").agg(F.ceil(F.count("*") / tile_rows).alias(name))
+
+            # One row per leaf.
+            blocks = keep(blocks_of(visitors, "query_blocks").join(blocks_of(residents, "row_blocks"), "leaf"))
+            tree, found = F.floor(F.col("leaf") / self.forest.leaves_per_tree), []
+            for first in range(0, self.forest.trees, trees_at_once):
+                of_trees = blocks.where(tree.between(first, first + trees_at_once - 1))
+                # A tree finds a row at most once, so these hold the best k different ones.
+                found.append(keep(_first(_rank_tiles(visitors, residents, of_trees, k), k * trees_at_once)))
+            return materialize(_best(union_all(found), k))
 
     def leaves_for(self, trials: pa.Table, k: int, recall: float) -> int:
         """How many leaves these queries must each visit to meet that share of their true ``k`` nearest rows."""
-        truth = _best(map_batches(self._placed.drop("leaves"), lambda rows: [_nearest(trials, rows, k)], _FOUND), k)
+        truth = _first(map_batches(self._placed.drop("leaves"), lambda rows: [_nearest(trials, rows, k)], _FOUND), k)
         # At most k rows for each of the trial queries.
         wanted = self._placed.join(F.broadcast(truth), "vec_id").groupBy("query_id").agg(F.collect_list("leaves"))
         vectors = dict(zip(*_matrix(trials, self.width)))
@@ -96,12 +97,12 @@ class ForestIndex:
             needed += turns[np.array(homes)].min(axis=1).tolist()
         return max(self.forest.trees, 1 + int(np.quantile(needed or [0], recall, method="higher")))
 
-    def _with_few_copies(self, copies: int) -> DataFrame:
+    def _with_few_copies(self, copies: int, keep: Keep) -> DataFrame:
         """The rows, of equal vectors only so many. A count of their hashes mostly spares the vectors that shuffle."""
         crowds = self._placed.groupBy(F.xxhash64("embedding")).count().where(F.col("count") > copies)
         if crowds.isEmpty():
             return self._placed
-        return materialize(top_per_key(self._placed, ["embedding"], [F.asc("vec_id")], copies))
+        return keep(top_per_key(self._placed, ["embedding"], [F.asc("vec_id")], copies))
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -115,11 +116,34 @@ def _by_leaf(rows: DataFrame) -> DataFrame:
     return rows.select(F.explode("leaves").alias("leaf"), "vec_id", "embedding")
 
 
+def _rank_tiles(visitors: DataFrame, residents: DataFrame, blocks: DataFrame, k: int) -> DataFrame:
+    """For each tile of the leaves in ``blocks``, the ``k`` rows nearest to each query that visits it."""
+
+    def in_tiles(rows: DataFrame, own: str, other: str) -> GroupedData:
+        dealt = rows.join(F.broadcast(blocks), "leaf").select(
+            "leaf",
+            F.pmod(F.xxhash64("vec_id"), f"{own}s").alias(own),
+            F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)).alias(other),
+            "vec_id",
+            "embedding",
+        )
+        return dealt.groupBy("leaf", "query_block", "row_block")
+
+    def rerank(visiting: pa.Table, resident: pa.Table) -> pa.Table:
+        return pa.table(list(_nearest(visiting, resident, k)), ["query_id", "vec_id", "score"])
+
+    tiles = in_tiles(visitors, "query_block", "row_block").cogroup(in_tiles(residents, "row_block", "query_block"))
+    return tiles.applyInArrow(rerank, _FOUND)
+
+
+def _first(found: DataFrame, k: int) -> DataFrame:
+    return top_per_key(found, ["query_id"], [F.desc("score"), F.asc("vec_id")], k)
+
+
 def _best(found: DataFrame, k: int) -> DataFrame:
     """A row may be found in several trees, and then counts once."""
     once = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
-    best = top_per_key(once, ["query_id"], [F.desc("score"), F.asc("vec_id")], k)
-    return best.select("query_id", F.col("rank_no").alias("rank"), "vec_id", "score")
+    return _first(once, k).select("query_id", F.col("rank_no").alias("rank"), "vec_id", "score")
 
 
 def _matrix(rows: pa.Table | pa.RecordBatch, width: int) -> tuple[np.ndarray, np.ndarray]:
