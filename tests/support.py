@@ -2,7 +2,8 @@
 
 import math
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import takewhile
 from pathlib import Path
 from unittest.mock import patch
 
@@ -91,6 +92,23 @@ def shuffled_rows(spark: SparkSession, action: Callable[[], object]) -> int:
     return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
 
 
+def bytes_collected(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The size of all task results during ``action``, those of its streams and threads included."""
+    context = spark.sparkContext
+
+    def results_by_stage() -> Iterator[tuple[int, int]]:
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        no_quantiles = context._gateway.new_array(context._jvm.double, 0)
+        newest_first = context._jsc.sc().statusStore().stageList(None, False, False, no_quantiles, []).iterator()
+        while newest_first.hasNext():
+            stage = newest_first.next()
+            yield stage.stageId(), stage.resultSize()
+
+    last, _ = next(results_by_stage(), (-1, 0))
+    action()
+    return sum(size for _, size in takewhile(lambda stage: stage[0] > last, results_by_stage()))
+
+
 class Stopped(Exception):
     """Stands for the death of the application."""
 

@@ -7,12 +7,14 @@ from pathlib import Path
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from tests.rows import activity_file, gear_file, responses
-from tests.support import assert_same_rows, failing_once, frame, write_dataset
+from tests.support import assert_same_rows, bytes_collected, failing_once, frame, write_dataset
 from trailhouse.catalog import QUERIES
 from trailhouse.plans import silver_activities, silver_gears
+from trailhouse.plans.lake import Lake
 from trailhouse.schemas import RAW_FILES
 from trailhouse.session import settings
 from trailhouse.sources import documents
@@ -75,6 +77,42 @@ def test_a_stream_reads_each_file_once_however_old_it_looks(lake):
     assert [file.file_name for file in seen] == ["new.json", "old.json"]
 
 
+@pytest.mark.parametrize("load", [silver_gears.load_what_is_new, silver_gears.rebuild_gears_from_files])
+def test_loading_more_files_collects_no_more(spark, tmp_path, load):
+    def collected(count: int) -> int:
+        lake = Lake(spark, str(tmp_path / str(count)))
+        files = [gear_file(number, 1, {"id": f"g{number}"}) | {"athlete_id": number % 40} for number in range(count)]
+        write_files(frame(spark, RAW_FILES, files), lake.raw_gears)
+        size = bytes_collected(spark, lambda: load(lake))
+        assert lake.stg_gears.read().count() == count
+        return size
+
+    assert collected(2000) - collected(40) < 100_000
+
+
+def test_files_are_found_at_any_depth_unless_they_or_their_folders_are_hidden(lake):
+    shown = ["a.json", "b %41.txt", "x/y/c.json", "athlete_id=7/3-d.json", "_day=1/e.json"]
+    hidden = ["_f.json", ".g.json", "_x/h.json", "x/_y/i.json", "x/.y/j.json", "x/k.json._COPYING_"]
+    folder = lake.root / "_raw é"
+    for path in shown + hidden:
+        Path(folder.path, path).parent.mkdir(parents=True, exist_ok=True)
+        Path(folder.path, path).write_text(path)
+    assert_same_rows(read_files(folder).select("content"), zip(shown))
+    assert_same_rows(read_files(folder, names="{.txt,[cd].json}").select("content"), zip(shown[1:4]))
+    assert_same_rows(read_files(folder / "athlete_id=7"), [(3, 7, "d.json", shown[3])])
+
+
+def test_a_listed_file_that_is_gone_is_an_error_unless_the_session_allows_it(spark, lake):
+    write_files(frame(spark, RAW_FILES, [(1, 1, "a.json", "gone"), (2, 1, "a.json", "kept")]), lake.raw_gears)
+    strict = read_files(lake.raw_gears)
+    with settings(spark, {"spark.sql.files.ignoreMissingFiles": True}):
+        lenient = read_files(lake.raw_gears)
+        Path(lake.raw_gears.path, "athlete_id=1", "1-a.json").unlink()
+        assert_same_rows(lenient, [(2, 1, "a.json", "kept")])
+    with pytest.raises(PythonException, match="FileNotFoundError"):
+        strict.collect()
+
+
 def test_each_unusable_activity_file_gets_the_first_reason_that_applies(spark):
     contents = {
         None: ["[]", ' [{"id": "n/a"}, {}]\n'],

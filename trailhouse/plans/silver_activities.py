@@ -53,8 +53,8 @@ def load_what_is_new(lake: Lake) -> int:
     """Upsert the raw files and the bronze records that have landed since the last call, and count the activities."""
     if lake.raw_activities.exists():
         _set_aside_empty_files(lake)
-        arriving = stream_files(lake.raw_activities, in_parts=True)
-        consume(arriving, lake.streams / "activity_files", partial(merge_activity_files, lake))
+        home = lake.streams / "activity_files"
+        consume(stream_files(lake.raw_activities, in_parts=True, home=home), home, partial(merge_activity_files, lake))
     if lake.activity_records.exists():
         records, batch = lake.activity_records.unread_by(lake.stg_activities)
         if not lake.stg_activities.has_taken(batch):

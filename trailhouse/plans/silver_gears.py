@@ -118,7 +118,8 @@ def load_what_is_new(lake: Lake) -> Figures:
         lake.gear_file_readings.append(readings_of_files(lake, files, batch), batch)
 
     if lake.raw_gears.exists():
-        consume(stream_files(lake.raw_gears), lake.streams / "gear_files", keep_readings)
+        home = lake.streams / "gear_files"
+        consume(stream_files(lake.raw_gears, home=home), home, keep_readings)
         _set_aside_empty_files(lake)
     followers = (lake.stg_gears, lake.stg_gear_descriptions, lake.gear_days)
     for source in (lake.gear_file_readings, lake.gear_records):

@@ -23,6 +23,12 @@ class Feed:
     schema: Schema
     file_format: str = "parquet"
 
+    def read(self) -> DataFrame:
+        """The rows of the files that are there now."""
+        reader = self.folder.spark.read.format(self.file_format).schema(ddl(self.schema))
+        with one_listing_task_per_core(self.folder.spark):
+            return reader.load(self.folder.path, recursiveFileLookup=True)
+
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
         """The files' rows. Without a limit, all new files form one batch."""
         if not self.folder.exists():
@@ -35,6 +41,11 @@ class Feed:
             return reader.load(self.folder.path)
 
 
+def progress_folder(home: Location) -> Location:
+    """Where :func:`consume` saves the progress of the stream at ``home``."""
+    return home / "checkpoint"
+
+
 def consume(stream: DataFrame, home: Location, take: Callable[[DataFrame, Batch], object]) -> None:
     """Pass everything that has arrived since the last call to ``take``, batch by batch, then return.
 
@@ -45,7 +56,7 @@ def consume(stream: DataFrame, home: Location, take: Callable[[DataFrame, Batch]
     query_id: Future[str] = Future()
     writer = stream.writeStream.foreachBatch(lambda rows, number: take(rows, Batch(query_id.result(), number)))
     with one_listing_task_per_core(home.spark):
-        query = writer.option("checkpointLocation", (home / "checkpoint").path).trigger(availableNow=True).start()
+        query = writer.option("checkpointLocation", progress_folder(home).path).trigger(availableNow=True).start()
         try:
             query_id.set_result(query.id)
             query.awaitTermination()

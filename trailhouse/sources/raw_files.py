@@ -1,4 +1,4 @@
-"""Folders of raw JSON files, written and read by the executors.
+"""Folders of raw JSON files, written, listed and read by the executors.
 
 A file lies at ``<folder>/athlete_id=<n>/<file id>-<file name>``, so a name can arrive twice without one file
 replacing the other. In a DataFrame a file is a row of ``file_id, athlete_id, file_name, content``.
@@ -7,32 +7,29 @@ replacing the other. In a DataFrame a file is a row of ``file_id, athlete_id, fi
 import itertools
 import math
 import uuid
-import zlib
 from collections.abc import Sequence
 from functools import partial
 from typing import Literal
-from urllib.parse import unquote, urlsplit
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyarrow.fs import FileSystem, FileType
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trailhouse.schemas import RAW_FILES
-from trailhouse.session import one_listing_task_per_core
 from trailhouse.sources import json_arrays
-from trailhouse.sources.feeds import Feed
+from trailhouse.sources.feeds import progress_folder
+from trailhouse.sources.listings import Listing, keep_listing, list_files, stream_listing
 from trailhouse.sources.scratch import materialize
 from trailhouse.sources.sizes import estimated_bytes
-from trailhouse.sources.storage import Location
+from trailhouse.sources.storage import Location, glob_as_regex
 from trailhouse.sources.tables import no_rows
 
 PART_BYTES = 2 * 2**20
 
-_FILES_PER_WRITER = 2000
-_BYTES_PER_WRITER = 32 * 2**20
-_BINARY_FILES = {"path": "string", "modificationTime": "timestamp", "length": "bigint", "content": "binary"}
+_FILES_PER_TASK = 2000
+_BYTES_PER_TASK = 32 * 2**20
 _LAYOUT = r"/athlete_id=(-?\d+)/(?:(-?\d+)-)?(.+)"
 _PLAIN_NAME = r"^[\w ()-]{1,200}\.json\z"
 
@@ -51,8 +48,7 @@ def write_file_parts(parts: DataFrame, folder: Location, files: int, preference:
     Of rows with the same number, the first by ``preference`` counts. The parts are streamed to storage one after
     another, so a file is never held in memory.
     """
-    # Creating a file costs more than its bytes do, so use every core even for little data.
-    writers = math.ceil(max(_cores(folder), files / _FILES_PER_WRITER, estimated_bytes(parts) / _BYTES_PER_WRITER))
+    writers = _tasks(folder, files, estimated_bytes(parts))
     placed = parts.select("*", _relative_path()).repartition(max(1, min(writers, files)), "path")
     ordered = placed.sortWithinPartitions("path", "part_no", *preference)
     return _write(ordered.select("path", "part_no", "content"), folder)
@@ -75,51 +71,70 @@ def read_files(
         if if_missing == "error":
             raise FileNotFoundError(f"the raw folder {folder.path} does not exist")
         return no_rows(folder.spark, RAW_FILES | ({"elements_before": "bigint"} if in_parts else {}))
-    reader = folder.spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter=f"*{names}")
-    with one_listing_task_per_core(folder.spark):
-        return _with_contents(reader.load(folder.path), folder, in_parts)
+    is_wanted = F.substring_index("path", "/", -1).rlike(glob_as_regex(folder.spark, f"*{names}"))
+    return _with_contents(keep_listing(list_files(folder).where(is_wanted), materialize), folder, in_parts)
 
 
-def stream_files(folder: Location, files_per_batch: int | None = None, in_parts: bool = False) -> DataFrame:
-    """:func:`read_files` as a stream that delivers each file once, with all its parts in one batch."""
-    return _with_contents(Feed(folder, _BINARY_FILES, "binaryFile").stream(files_per_batch), folder, in_parts)
+def stream_files(
+    folder: Location, files_per_batch: int | None = None, in_parts: bool = False, home: Location | None = None
+) -> DataFrame:
+    """:func:`read_files` as a stream that delivers each file once, with all its parts in one batch.
 
+    It ends with the files that are there now; call again for later ones. The names of the files are kept with the
+    progress under the stream's ``home``. Streams without one share them in ``folder``, and must not start at once.
+    """
+    lists = file_lists(home) if home else folder / "_listed"
+    return _with_contents(stream_listing(folder, lists, files_per_batch), folder, in_parts)
 
-def empty_files(folder: Location) -> DataFrame | None:
-    """The files of zero bytes, which Spark's readers pass over; None if there are none. The executors list them."""
-    uri, tasks = folder.arrow_uri, _cores(folder)
 
-    def list_share(batches):
-        storage, root = FileSystem.from_uri(uri)
-        shares = {share for batch in batches for share in batch["id"].to_pylist()}
-        for entry in storage.get_file_info(FileSelector(root, allow_not_found=True)):
-            if zlib.crc32(entry.path.encode()) % tasks in shares and entry.base_name[0] not in "_.":
-                found = [entry] if entry.is_file else storage.get_file_info(FileSelector(entry.path, recursive=True))
-                if paths := [file.path for file in found if file.size == 0 and file.base_name[0] not in "_."]:
-                    yield pa.record_batch({"path": paths})
+def file_lists(home: Location) -> Location:
+    """Where the stream at ``home`` keeps the names of its files, for as long as it keeps its progress."""
+    return progress_folder(home) / "listed"
+
 
-    listed = folder.spark.range(tasks, numPartitions=tasks).mapInArrow(list_share, "path string")
-    return materialize(listed.select(*_identity(), F.lit("").alias("content"))) if listed.count() else None
+def empty_files(folder: Location) -> DataFrame | None:
+    """The files of zero bytes, which the readers here pass over; None if there are none."""
+    listed = list_files(folder).where(F.col("length") == 0)
+    return materialize(listed.select(*_identity(folder), F.lit("").alias("content"))) if listed.count() else None
 
 
-def _with_contents(listed: DataFrame, folder: Location, in_parts: bool) -> DataFrame:
+def _with_contents(listing: Listing, folder: Location, in_parts: bool) -> DataFrame:
     part_bytes = min(PART_BYTES, int(folder.spark.conf.get("spark.sql.sources.binaryFile.maxLength")))
-    uri, prefix = folder.arrow_uri, len(urlsplit(folder.uri).path)
+    skips_missing = folder.spark.conf.get("spark.sql.files.ignoreMissingFiles").lower() == "true"
+    uri, schema = folder.arrow_uri, pa.schema({"path": "string", "content": "binary", "elements_before": "int64"})
 
-    def read_in_parts(batches):
+    def parts_of(stream, length):
+        if length <= part_bytes:
+            return [(None, stream.read())]
+        return json_arrays.split_array(iter(partial(stream.read, part_bytes), b""), part_bytes)
+
+    def read(batches):
         storage, root = FileSystem.from_uri(uri)
+        rows, held = [], 0
         for file in (file for batch in batches for file in batch.to_pylist()):
-            with storage.open_input_stream(root + unquote(urlsplit(file["uri"]).path[prefix:]), None) as stream:
-                for before, part in json_arrays.split_array(iter(partial(stream.read, part_bytes), b""), part_bytes):
-                    yield pa.record_batch({"path": [file["path"]], "content": [part], "elements_before": [before]})
-
-    # The reader applies a filter on the length before it opens a file.
-    small = listed.where(F.col("length") <= part_bytes).select("path", "content")
-    large = listed.where(F.col("length") > part_bytes).select("path", F.col("_metadata.file_path").alias("uri"))
-    parts = large.mapInArrow(read_in_parts, "path string, content binary, elements_before bigint")
+            try:
+                stream = storage.open_input_file(root + file["path"])
+            except FileNotFoundError:
+                if skips_missing:
+                    continue
+                raise
+            with stream:
+                for before, part in parts_of(stream, file["length"]):
+                    rows.append({"path": file["path"], "content": part, "elements_before": before})
+                    held += len(part)
+                    if held >= part_bytes:
+                        yield pa.RecordBatch.from_pylist(rows, schema)
+                        rows, held = [], 0
+        yield pa.RecordBatch.from_pylist(rows, schema)
+
+    def contents(is_chosen: Column) -> DataFrame:
+        dealt = listing.rows.where(is_chosen).repartition(_tasks(folder, listing.files, listing.bytes), "path")
+        return dealt.mapInArrow(read, "path string, content binary, elements_before bigint")
+
+    small, parts = contents(F.col("length").between(1, part_bytes)), contents(F.col("length") > part_bytes)
     tasks = max(_cores(folder), int(folder.spark.conf.get("spark.sql.shuffle.partitions")))
-    files = small.unionByName(parts.repartition(tasks, "path", "elements_before"), allowMissingColumns=True)
-    rows = files.select(*_identity(), F.col("content").cast("string"), "elements_before")
+    files = small.unionByName(parts.repartition(tasks, "path", "elements_before"))
+    rows = files.select(*_identity(folder), F.col("content").cast("string"), "elements_before")
     return rows if in_parts else rows.where(F.zeroifnull("elements_before") == 0).select(*RAW_FILES)
 
 
@@ -131,9 +146,10 @@ def _relative_path() -> Column:
     return F.format_string("athlete_id=%d/%d-%s", "athlete_id", "file_id", stored_name).alias("path")
 
 
-def _identity() -> list[Column]:
-    """The id, athlete and name of the file at ``path``."""
-    athlete_id, file_id, stored_name = (F.regexp_extract("path", _LAYOUT, group) for group in (1, 2, 3))
+def _identity(folder: Location) -> list[Column]:
+    """The id, athlete and name of the file at ``path`` below ``folder``."""
+    address = F.concat(F.lit(folder.uri), "path")
+    athlete_id, file_id, stored_name = (F.regexp_extract(address, _LAYOUT, group) for group in (1, 2, 3))
     name = (
         F.when(stored_name.startswith("~"), F.unhex(F.translate(stored_name, "/~", "")).cast("string"))
         .when(file_id != "", stored_name)
@@ -146,6 +162,11 @@ def _identity() -> list[Column]:
     ]
 
 
+def _tasks(folder: Location, files: int, size: int) -> int:
+    """Opening a file costs more than its bytes do, so every core is used even for little data."""
+    return math.ceil(max(_cores(folder), files / _FILES_PER_TASK, size / _BYTES_PER_TASK))
+
+
 def _cores(folder: Location) -> int:
     return folder.spark.sparkContext.defaultParallelism
 

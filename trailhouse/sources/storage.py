@@ -10,6 +10,12 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 
+def glob_as_regex(spark: SparkSession, glob: str) -> str:
+    """A pattern for ``rlike`` that matches the same whole names as ``glob`` does in Spark's readers."""
+    pattern = getattr(spark._jvm, "org.apache.hadoop.fs.GlobPattern").compile(glob).pattern()
+    return rf"(?s)^(?:{pattern})\z"
+
+
 class Location:
     """A file or folder on any storage that the session can reach. ``location / name`` is a child of it."""
 
