@@ -8,13 +8,23 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.rows import REPORTING, activity_file, at, record, snapshot
-from tests.support import arrow_table, assert_same_rows, frame, run_sql, stopping_after_every_commit, tuples
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    bytes_collected,
+    frame,
+    run_sql,
+    stopping_after_every_commit,
+    tuples,
+)
 from trailhouse.plans.lake import Lake
 from trailhouse.plans.silver_activities import seed_activities
 from trailhouse.plans.sports import default_categories
 from trailhouse.schemas import RAW_FILES
+from trailhouse.sources import listings
 from trailhouse.sources.dataset import Dataset
-from trailhouse.sources.raw_files import write_files
+from trailhouse.sources.feeds import consume
+from trailhouse.sources.raw_files import read_files, stream_files, write_files
 from trailhouse.sources.tables import Batch
 from trailhouse.statements import statement_of
 from trailhouse.streaming import queries
@@ -166,3 +176,37 @@ def test_the_file_intake_stores_elements_with_their_file_and_sets_unusable_files
     elements = intake.elements.read().select("file_id", "snapshot_at", "element_no", "activity_id")
     assert_same_rows(elements, [(1, at(5), 1, 7), (1, at(5), 2, None)])
     assert_same_rows(intake.unusable_files.read().select("file_id", "reason"), [(2, "wrong_shape")])
+
+
+def test_the_file_intake_collects_no_more_for_more_files(spark, tmp_path):
+    def collected(count: int) -> int:
+        intake = FileIntake(Lake(spark, str(tmp_path / str(count))))
+        files = [activity_file(number, 1, [{"id": number}], athlete_id=number % 40) for number in range(count)]
+        write_files(frame(spark, RAW_FILES, files), intake.lake.raw_activities)
+        size = bytes_collected(spark, lambda: intake.catch_up(files_per_batch=count // 2))
+        assert (intake.home / "checkpoint" / "commits").names() == ["0", "1"]
+        each = count // 40
+        assert_same_rows(intake.read(), [(athlete, each, 0, each, each, at(1)) for athlete in range(40)])
+        return size
+
+    assert collected(2000) - collected(40) < 100_000
+
+
+def test_batches_of_several_lists_are_full_and_take_each_file_once(spark, lake, monkeypatch):
+    monkeypatch.setattr(listings, "FILES_PER_LIST", 4)
+    home, batches = lake.streams / "names", []
+    for count in (29, 31):
+        write_files(frame(spark, RAW_FILES, [activity_file(n, 1, []) for n in range(count)]), lake.raw_activities)
+        arriving = stream_files(lake.raw_activities, files_per_batch=12, home=home)
+        consume(arriving, home, lambda files, _: batches.append([file.file_id for file in files.collect()]))
+    assert len(batches) == 4 and max(map(len, batches)) == 12
+    assert sorted(sum(batches, [])) == list(range(31))
+
+
+def test_a_file_intake_without_the_list_of_its_files_refuses_to_count_them_again(spark, lake):
+    write_files(frame(spark, RAW_FILES, [activity_file(1, 5, [{"id": 7}])]), lake.raw_activities)
+    intake = FileIntake(lake)
+    intake.take(read_files(lake.raw_activities, in_parts=True), Batch("earlier", 0))
+    with pytest.raises(FileNotFoundError, match="count them again"):
+        intake.catch_up()
+    assert_same_rows(intake.read(), [(1, 1, 0, 1, 1, at(5))])

@@ -7,11 +7,12 @@ relative to its folder and begins with a slash.
 import math
 import re
 import uuid
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow.fs import FileSelector, FileSystem, FileType
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from trailhouse.schemas import ddl
@@ -77,7 +78,8 @@ def stream_listing(folder: Location, lists: Location, files_per_batch: int | Non
     """The files that are in ``folder`` now, as a stream that names each of them once.
 
     The files that no list in ``lists`` names yet are written to new lists there, and the stream reads those. So the
-    driver keeps track of the lists only. Files that a stopped call did not get to are found by the next one.
+    driver keeps track of the lists only. Files that a stopped call did not get to list are found by the next one;
+    the lists that it did write keep the length that its own ``files_per_batch`` gave them.
     """
     feed = Feed(lists, _LISTED)
     lists_per_batch = math.ceil(files_per_batch / FILES_PER_LIST) if files_per_batch else None
@@ -89,7 +91,17 @@ def stream_listing(folder: Location, lists: Location, files_per_batch: int | Non
     with workspace(folder.spark) as keep:
         new = keep_listing(found, keep)
         if new.files:
-            writer = new.rows.hint("rebalance").write.option("maxRecordsPerFile", files_per_list)
-            writer.parquet((lists / uuid.uuid4().hex).path)
+            dealt = _in_full_lists(new, files_per_list) if files_per_batch else new.rows.hint("rebalance")
+            dealt.write.option("maxRecordsPerFile", files_per_list).parquet((lists / uuid.uuid4().hex).path)
     at_once = min(new.files, files_per_batch or new.files)
     return Listing(feed.stream(lists_per_batch), at_once, new.bytes * at_once // max(new.files, 1))
+
+
+def _in_full_lists(listing: Listing, files_per_list: int) -> DataFrame:
+    """Dealt out so that only one list is short. Batches are counted in lists, and short ones would add batches."""
+    slices = math.ceil(listing.files / FILES_PER_LIST)
+    sliced = listing.rows.withColumn("slice", F.pmod(F.xxhash64("path"), F.lit(slices)).cast("int"))
+    sizes = dict(sliced.groupBy("slice").count().collect())
+    starts = F.lit(list(accumulate((sizes.get(number, 0) for number in range(slices)), initial=0)))
+    place = F.get(starts, "slice") + F.row_number().over(Window.partitionBy("slice").orderBy("path")) - 1
+    return sliced.withColumn("list", F.floor(place / files_per_list)).repartition(slices, "list").select(*_LISTED)

@@ -8,7 +8,7 @@ from trailhouse.plans.lake import Lake
 from trailhouse.schemas import RAW_FILES
 from trailhouse.session import concurrently
 from trailhouse.sources import documents
-from trailhouse.sources.raw_files import empty_files, stream_files
+from trailhouse.sources.raw_files import empty_files, file_lists, stream_files
 from trailhouse.sources.scratch import workspace
 from trailhouse.sources.tables import Batch, KeyedTable, Table
 from trailhouse.streaming.job import StreamJob
@@ -41,7 +41,13 @@ class FileIntake(StreamJob):
             self.unusable_files.append(judged.subtract(self.unusable_files.read(if_missing=self.UNUSABLE)))
 
     def source(self, files_per_batch: int | None) -> DataFrame:
-        return stream_files(self.lake.raw_activities, files_per_batch, in_parts=True)
+        has_taken_files = any(table.exists() for table in (self.elements, self._figures))
+        if has_taken_files and not file_lists(self.home).exists():
+            raise FileNotFoundError(
+                f"the intake at {self.home.path} has no list of the files it has taken, and would count them again; "
+                "move that folder aside to rebuild it from the raw files"
+            )
+        return stream_files(self.lake.raw_activities, files_per_batch, in_parts=True, home=self.home)
 
     def take(self, files: DataFrame, batch: Batch) -> None:
         with workspace(files.sparkSession) as keep:
