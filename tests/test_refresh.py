@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from tests.rows import REPORTING, activity_file, at, gear_file, record, responses, snapshot
-from tests.support import Stopped, assert_same_rows, frame, stopping_before_commit, write_dataset
+from tests.support import Stopped, assert_same_rows, bytes_collected, frame, stopping_before_commit, write_dataset
 from trailhouse.audits import runs
 from trailhouse.plans import refresh
 from trailhouse.plans.lake import Lake
@@ -134,3 +134,21 @@ def test_api_answers_reach_the_star_unless_their_run_broke_off(spark, tmp_path):
     totals = refresh_from_api(spark, write_dataset(tmp_path, api_responses=calls * 2, sport_categories=[]))
     expected = [("202601-Historical", 1, 1, 1.01), ("202602-Current", 1, 1, 2.0), ("(unknown)", 1, 0, None)]
     assert_same_rows(totals, expected)
+
+
+def test_a_refresh_from_more_api_runs_collects_no_more(spark, tmp_path_factory):
+    def collected(count: int) -> int:
+        calls = [
+            {"athlete_id": number % 40, "run_at": at(1 + number / 1440)} | call
+            for number in range(count)
+            for call in (
+                {"page_no": 1, "body": json.dumps([{"id": number}])},
+                {"page_no": 2, "body": "[]"},
+                {"gear_id": f"g{number}", "body": json.dumps({"id": f"g{number}"})},
+            )
+        ]
+        folder = write_dataset(tmp_path_factory.mktemp("calls"), api_responses=responses(*calls), sport_categories=[])
+        expected = [("(unknown)", count, 0, None), ("202602-Current", 0, count, None)]
+        return bytes_collected(spark, lambda: assert_same_rows(refresh_from_api(spark, folder), expected))
+
+    assert collected(1000) - collected(40) < 200_000
