@@ -6,13 +6,15 @@ from pathlib import Path
 import pytest
 
 from tests.rows import activity_file, at, gear_file, record, responses
-from tests.support import Stopped, assert_same_rows, frame, stopping_before_commit, write_dataset
+from tests.support import Stopped, assert_same_rows, frame, shuffled_rows, stopping_before_commit, write_dataset
 from trailhouse.audits import raw
 from trailhouse.plans import bronze
 from trailhouse.plans.queries import bronze_gear_refresh_ids, silver_activities_first_load
 from trailhouse.schemas import ACTIVITY_RECORDS, API_RESPONSES, RAW_FILES
+from trailhouse.session import settings
 from trailhouse.sources.dataset import Dataset
 from trailhouse.sources.raw_files import read_files
+from trailhouse.sources.sizes import SMALL_TABLE_BYTES_SETTING
 
 
 def test_only_complete_runs_land_with_their_elements_unchanged_and_in_order(spark, lake):
@@ -40,6 +42,21 @@ def test_only_complete_runs_land_with_their_elements_unchanged_and_in_order(spar
     assert json.loads(landed[2].content) == []
 
 
+def test_a_broadcast_of_the_landed_runs_needs_no_room_for_their_file_names(spark, lake):
+    runs, name = 1000, "activities_full_history_20260201_000000.json"
+    pages = [{"athlete_id": number, "page_no": 1, "body": "[]"} for number in range(runs)]
+    calls = frame(spark, API_RESPONSES, responses(*pages))
+
+    def shuffled() -> int:
+        return shuffled_rows(spark, lambda: bronze.land_activity_pages(calls, lake.raw_activities))
+
+    with settings(spark, {SMALL_TABLE_BYTES_SETTING: runs * len(name)}):
+        with_little_room = shuffled()
+    landed = read_files(lake.raw_activities).select("athlete_id", "file_name")
+    assert_same_rows(landed, [(number, name) for number in range(runs)])
+    assert with_little_room == shuffled()
+
+
 def test_a_failed_gear_call_is_reported_and_the_others_land(spark, lake):
     calls = responses(
         {"gear_id": "g1", "http_status": 500},

@@ -9,7 +9,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, physical_plan
+from tests.support import assert_same_rows, bytes_collected, frame, physical_plan
 from trailhouse.functions.dates import day_number
 from trailhouse.operators import timeline
 from trailhouse.operators.components import connected_components
@@ -108,6 +108,15 @@ def test_flag_latest_marks_one_row_per_key(rows):
     assert_same_rows(flag_latest(rows, ["key"], ["step"], "is_latest"), expected)
 
 
+def test_flag_latest_collects_no_more_for_more_keys(spark):
+    def collected(keys: int) -> int:
+        stored = materialize(spark.range(2 * keys).withColumn("key", F.format_string("g%d", F.col("id") % keys)))
+        counts = flag_latest(stored, ["key"], ["id"], "is_latest").groupBy("is_latest").agg(F.count("*"), F.min("id"))
+        return bytes_collected(spark, lambda: assert_same_rows(counts, [(False, keys, 0), (True, keys, keys)]))
+
+    assert collected(200_000) - collected(40) < 500_000
+
+
 def test_timeline_carries_values_across_slices(rows, at_both_sizes):
     value = F.col("value")
     scanned = timeline.Timeline(rows, ["key"], ["step"]).scan(

@@ -36,11 +36,12 @@ def earliest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str])
 def flag_latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], flag: str) -> DataFrame:
     """Keep all rows and add the boolean ``flag``, true for each key's row with the greatest ``order``.
 
-    The winners are joined back on key *and* order, which scatters the rows of a heavy key.
+    The winners are joined back on key *and* order, which scatters the rows of a heavy key. There is one per key, so
+    they are never broadcast: Spark would judge their size by compressed files, and collect many times its limit.
     """
     placed = rows.withColumn("_place", F.struct(*keys, *order))
     winners = placed.groupBy(*keys).agg(F.max("_place").alias("_place")).select("_place", F.lit(True).alias(flag))
-    return placed.join(winners, "_place", "left").drop("_place").fillna({flag: False})
+    return placed.join(winners.hint("merge"), "_place", "left").drop("_place").fillna({flag: False})
 
 
 def _first(rows: DataFrame, keys: Sequence[Column | str], order: Sequence[Column], k: int) -> DataFrame:

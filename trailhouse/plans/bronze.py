@@ -67,7 +67,8 @@ def land_activity_pages(responses: DataFrame, folder: Location) -> DataFrame:
     """
     runs, counts = Observation(), [F.count("*").alias("all"), F.count("file_name").alias("landed")]
     outcomes = materialize(paging_outcomes(responses).observe(runs, *counts))
-    landed = outcomes.where(F.col("outcome") == "landed").select(*RUN, "stop_page", "file_name")
+    # This table may be broadcast. File names would be most of its bytes, so they are made after the join.
+    landed = outcomes.where(F.col("outcome") == "landed").select(*RUN, "stop_page")
     page_no = F.col("page_no")
     answers = responses.where((page_no >= 1) & (F.col("http_status") == 200))
     pages = lookup(answers, landed, RUN, spread_by=["response_no"]).where(page_no <= F.col("stop_page"))
@@ -76,7 +77,8 @@ def land_activity_pages(responses: DataFrame, folder: Location) -> DataFrame:
     elements = F.substring(body, 2, F.length(body) - 2)
     opening = F.when(page_no == 1, "[").when(page_no < F.col("stop_page"), ",").otherwise("")
     content = F.concat(opening, F.when(page_no < F.col("stop_page"), elements).otherwise("]"))
-    parts = _with_file_id(pages).withColumns({"part_no": page_no, "content": content})
+    file_name = documents.activity_file_name(F.col("run_at"))
+    parts = _with_file_id(pages).withColumns({"file_name": file_name, "part_no": page_no, "content": content})
     written = write_file_parts(parts, folder, runs.get["landed"], preference=[F.desc("response_no")])
     log.info("landed %d new activity files; %d runs failed", written, runs.get["all"] - runs.get["landed"])
     return outcomes
